@@ -1,0 +1,5 @@
+SELECT column_name, value, count(*) AS estimated_rows
+FROM (SELECT COLUMNS(['athlete_id', 'result_id', 'sport', 'country_noc'])::VARCHAR FROM athlete_event_results)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name, value
+HAVING 100 * count(*) >= (SELECT count(*) FROM athlete_event_results)
