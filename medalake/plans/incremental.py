@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import BIO, BIO_LINES, GROUP, RESULT_LINES, RESULTS
-from medalake.functions.names import ddl
 from medalake.operators.cleaning import normalize_text, refine, require_present
 from medalake.operators.increments import raised_totals, unseen_rows
 from medalake.operators.joins import join_null_safe, narrow_to
@@ -58,13 +57,22 @@ class DailyLake:
 
     def changed_groups(self) -> DataFrame:
         """For every delivery so far, the groups that gained pairs, as they stood after it."""
-        changes = self.gold.written_by(*self.gold.batch_numbers())
+        if self.gold.exists():
+            changes = self.gold.written_by(*self.gold.batch_numbers())
+        else:
+            changes = FINITE_PHYSIQUE.totals(self._delivered(RESULTS, None), self._delivered(BIO, None))
+            changes = changes.withColumn("landed_on", F.lit(None).cast("date"))
         return FINITE_PHYSIQUE.per("landed_on").report(changes)
 
+    def _delivered(self, name: str, folder: str | None) -> DataFrame:
+        fields = ATHLETES.csv_fields[name]
+        if folder is None:
+            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in fields.items()))
+        return normalize_text(read_csv(self.spark, folder, fields))
+
     def _add(self, name: str, day: date, folder: str | None) -> None:
-        fields, table = ATHLETES.csv_fields[name], self.silver[name]
-        rows = read_csv(self.spark, folder, fields) if folder else self.spark.createDataFrame([], ddl(fields))
-        table.append(unseen_rows(normalize_text(rows), table.read_if_exists()), _batch_no(day))
+        table = self.silver[name]
+        table.append(unseen_rows(self._delivered(name, folder), table.read_if_exists()), _batch_no(day))
 
     def _new_pairs(self, day: date) -> DataFrame:
         """Totals over new results with all athletes, and over earlier results with new athletes."""

@@ -58,9 +58,16 @@ def audit_refinement(bronze: DataFrame) -> DataFrame:
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Exact statistics of every column, taken as text, from one count per column and value."""
-    as_text = table.select(*(column(name).cast("string") for name in table.columns))
-    counts = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
-    value, rows = F.col("value"), F.col("count")
+    as_text = table.select(F.lit(1).alias("_rows"), *(column(name).cast("string") for name in table.columns))
+    # A row of nulls that counts for nothing gives the columns of an empty table their lines.
+    weightless = table.sparkSession.range(1).select(F.lit(0).alias("_rows"))
+    counts = (
+        as_text.unionByName(weightless, allowMissingColumns=True)
+        .unpivot("_rows", None, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+    value, rows = F.col("value"), F.col("_rows")
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, rows).otherwise(0)

@@ -9,15 +9,17 @@ WITH bronze AS (
 ), compared AS (
     SELECT *, [trim(lower(text), ' ') FOR text IN texts] AS cleaned FROM bronze
 ), counts AS (
-    SELECT table_name,
-           count(*) AS bronze_rows,
-           count(*) FILTER (texts IS DISTINCT FROM cleaned) AS changed_rows,
-           count(DISTINCT (athlete_id, others, texts)) AS distinct_rows,
-           count(DISTINCT (athlete_id, others, cleaned)) AS silver_rows,
-           count(DISTINCT (others, cleaned)) FILTER (athlete_id IS NULL) AS null_id_rows,
-           count(DISTINCT athlete_id) AS athletes
-    FROM compared
-    GROUP BY table_name
+    SELECT *
+    FROM (VALUES ('athlete_bio'), ('athlete_event_results')) tables(table_name), LATERAL (
+        SELECT count(*) AS bronze_rows,
+               count(*) FILTER (texts IS DISTINCT FROM cleaned) AS changed_rows,
+               count(DISTINCT (athlete_id, others, texts)) AS distinct_rows,
+               count(DISTINCT (athlete_id, others, cleaned)) AS silver_rows,
+               count(DISTINCT (others, cleaned)) FILTER (athlete_id IS NULL) AS null_id_rows,
+               count(DISTINCT athlete_id) AS athletes
+        FROM compared
+        WHERE compared.table_name = tables.table_name
+    )
 )
 SELECT table_name, bronze_rows, changed_rows,
        bronze_rows - distinct_rows AS exact_repeats, distinct_rows - silver_rows AS variant_repeats,
