@@ -52,7 +52,8 @@ LINE_FIELDS: Fields = {
 }
 RESULT_PAYLOAD_FIELDS: Fields = RESULT_FIELDS | {"timestamp": "string"}
 
-# The columns of the CSV files that each table of landed lines holds.
+# For each table of landed CSV lines: the table that was exported, and the columns of the files.
+EXPORTED_TABLE = {BIO_LINES: BIO, RESULT_LINES: RESULTS}
 EXPORT_FIELDS = {BIO_LINES: BIO_EXPORT_FIELDS, RESULT_LINES: RESULT_FIELDS}
 
 GROUP = ("sport", "medal", "sex", "country_noc")

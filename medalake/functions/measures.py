@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from medalake.domain import PLAUSIBLE
+from medalake.functions.names import column
 from medalake.functions.parsing import to_finite_double
 from medalake.functions.text import blank_to_null, normalized
 
@@ -45,7 +46,12 @@ def weight_kg(weight: Column | str) -> Column:
     return F.when(value > 0, value)
 
 
-def plausible(measure: str) -> Column:
-    """The text column ``height`` or ``weight`` as a number, if a person could have it."""
-    value = to_finite_double(measure)
+def plausible(measure: str, value: Column | None = None) -> Column:
+    """A ``height`` or ``weight``, by default what that column reads as, if a person can have it."""
+    value = to_finite_double(measure) if value is None else value
     return F.when(value.between(*PLAUSIBLE[measure]), value)
+
+
+def body_mass_index(height: Column | str, weight: Column | str) -> Column:
+    """Kilograms per square metre, from numbers in centimetres and kilograms."""
+    return column(weight) / (column(height) / 100) ** 2

@@ -52,3 +52,8 @@ def to_finite_double(text: Column | str) -> Column:
     """A decimal number within the range of a double."""
     value = column(text).try_cast("double")
     return F.when(matches(text, rf"(?i)\s*+{_DECIMAL}\s*+"), finite(value))
+
+
+def once_per_row(parsed: Column) -> Column:
+    """A costly value as a generator of one row, which Spark will not copy into later filters."""
+    return F.explode(F.array(parsed))

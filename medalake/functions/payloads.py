@@ -5,20 +5,32 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON's names for Spark's variant types. All other types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
+
 
 def parse_json(text: Column, data_type: str) -> Column:
     """The JSON value in the text as this type, or null if it is broken or of another kind.
 
-    In a struct, a missing or mistyped field is null and leaves the others intact. The text is
-    parsed as an array's element because Spark would overlook anything after a top-level value.
+    In a struct, a missing or mistyped field is null and leaves the others intact. Spark would
+    overlook anything after a top-level value, so the text is parsed as the first of two elements.
     """
-    in_brackets = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(in_brackets, f"array<{data_type}>", _STRICT_JSON), 0)
+    in_brackets = F.concat(F.lit("["), text, F.lit(",null]"))
+    elements = F.from_json(in_brackets, f"array<{data_type}>", _STRICT_JSON)
+    if_two = F.filter(F.array(elements), lambda found: F.size(found) == 2)
+    return F.get(if_two, 0)[0]
 
 
 def unwrap(text: Column) -> Column:
     """Take a payload out of the JSON string that holds it. Bare payloads are left alone."""
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith('"'), parse_json(text, "string")).otherwise(text)
+    is_string = ~text.startswith("{") & text.rlike(r'\A\s*+"')
+    return F.when(is_string, parse_json(text, "string")).otherwise(text)
 
 
 def strip_backslashes(text: Column) -> Column:
@@ -38,20 +50,12 @@ def strip(text: Column) -> Column:
     a tab becomes ``t``, and an escaped quote breaks the whole payload.
     """
     bare = strip_backslashes(text)
-    return F.when(text.startswith("{") & text.endswith("}"), bare).otherwise(strip_outer_quotes(bare))
+    has_no_quotes = text.startswith("{") & text.endswith("}")
+    return F.when(has_no_quotes, bare).otherwise(strip_outer_quotes(bare))
 
 
 def json_type(value: Column) -> Column:
     """The JSON name for the type of a variant."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "VOID": "null",
-    }
-    lookup = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
-    return F.when(value.isNull(), "null").otherwise(
-        F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
-    )
+    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

@@ -6,6 +6,7 @@ Totals can be added, so the batch job, the daily refresh and the streams all sha
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql.types import NumericType
 
 from medalake.functions.parsing import finite, to_double, to_finite_double
 
+JOIN_KEY = "_join_key"
+
 
 @dataclass(frozen=True)
 class Averages:
@@ -20,8 +23,8 @@ class Averages:
 
     Group columns and measures may come from either table; where both have the name, the fact's
     counts. A mean skips the values that do not read as doubles. NaN and infinities spread to the
-    mean, unless ``finite_only`` has them skipped too. ``weight`` names a fact column that says how
-    many facts a row stands for.
+    mean, unless ``finite_only`` has them skipped too. ``times`` names a column of either table
+    that says how many rows a row stands for; a negative number takes rows back.
     """
 
     fact_key: str
@@ -29,38 +32,45 @@ class Averages:
     group_by: tuple[str, ...]
     measures: tuple[str, ...]
     finite_only: bool = False
-    weight: str | None = None
+    times: str | None = None
 
     @property
     def total_columns(self) -> list[str]:
         """The columns that add up."""
         return ["pairs", *(f"{kind}_{name}" for name in self.measures for kind in ("sum", "count"))]
 
-    def per(self, *columns: str) -> "Averages":
+    def per(self, *columns: str) -> Self:
         """The same averages, grouped by these columns as well."""
         return replace(self, group_by=(*columns, *self.group_by))
 
-    def totals(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """The totals per group. A left join keeps the unmatched facts' groups, with null totals."""
-        return self.add_up(self.totals_by_key(facts, dimension, how))
+    def summarize(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        """One row per group, with its averages."""
+        return self.totals(facts, dimension).select(*self.group_by, *self.means())
+
+    def totals(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        """One row per group, with its totals."""
+        return self.add_up(self.totals_by_key(facts, dimension))
 
-    def totals_by_key(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """The totals per ``join_key`` and group.
+    def totals_by_key(
+        self, facts: DataFrame, dimension: DataFrame, how: str = "inner"
+    ) -> DataFrame:
+        """The totals per `JOIN_KEY` and group. A left join gives unmatched facts null ``pairs``.
 
         The pairs are never formed. Each table is first reduced to one row per key and labels, so
         a hot key brings no more rows to the join than there are groups, and repeats on both
         sides multiply as numbers rather than as rows.
         """
         in_facts = set(facts.columns)
-        left = self._reduce(facts, self.fact_key, in_facts, "_facts")
-        right = self._reduce(dimension, self.dimension_key, set(dimension.columns) - in_facts, "_rows")
+        in_dimension = set(dimension.columns) - in_facts
+        left = self._reduce(facts, self.fact_key, in_facts, row_count="_facts")
+        right = self._reduce(dimension, self.dimension_key, in_dimension, row_count="_partners")
         scaled = [
-            (F.col(total) * F.col("_rows" if name in in_facts else "_facts")).alias(total)
+            (F.col(total) * F.col("_partners" if name in in_facts else "_facts")).alias(total)
             for name in self.measures
             for total in (f"sum_{name}", f"count_{name}")
         ]
-        pairs = (F.col("_facts") * F.col("_rows")).alias("pairs")
-        return left.join(right, "join_key", how).select("join_key", *self.group_by, pairs, *scaled)
+        pairs = (F.col("_facts") * F.col("_partners")).alias("pairs")
+        return left.join(right, JOIN_KEY, how).select(JOIN_KEY, *self.group_by, pairs, *scaled)
 
     def sums(self) -> list[Column]:
         """Aggregates that add up totals."""
@@ -81,10 +91,6 @@ class Averages:
         """Totals as the group, its ``pairs`` and its averages."""
         return totals.select(*self.group_by, "pairs", *self.means())
 
-    def summarize(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
-        """The group and its averages."""
-        return self.totals(facts, dimension).select(*self.group_by, *self.means())
-
     def _number(self, table: DataFrame, name: str) -> Column:
         if isinstance(table.schema[name].dataType, NumericType):
             value = F.col(name).cast("double")
@@ -92,16 +98,17 @@ class Averages:
         return to_finite_double(name) if self.finite_only else to_double(name)
 
     def _reduce(self, table: DataFrame, key: str, own: set[str], row_count: str) -> DataFrame:
+        """Totals per key and labels, over those labels and measures that are the table's own."""
         labels = [name for name in self.group_by if name in own]
         measures = [name for name in self.measures if name in own]
-        weight = F.col(self.weight) if self.weight in own else F.lit(1)
-        totals = [F.sum(weight).alias(row_count)]
+        times = F.col(self.times) if self.times in own else F.lit(1)
+        totals = [F.sum(times).alias(row_count)]
         for name in measures:
-            table = table.withColumn(f"_{name}", self._number(table, name))
             value = F.col(f"_{name}")
-            totals.append(F.sum(value * weight).alias(f"sum_{name}"))
-            totals.append(F.sum(value.isNotNull().cast("int") * weight).alias(f"count_{name}"))
-        return table.groupBy(F.col(key).alias("join_key"), *labels).agg(*totals)
+            totals.append(F.sum(value * times).alias(f"sum_{name}"))
+            totals.append(F.sum(F.nvl2(value, times, F.lit(0))).alias(f"count_{name}"))
+        numbers = table.withColumns({f"_{name}": self._number(table, name) for name in measures})
+        return numbers.groupBy(F.col(key).alias(JOIN_KEY), *labels).agg(*totals)
 
 
 def stamp(rows: DataFrame, at: datetime | None = None) -> DataFrame:

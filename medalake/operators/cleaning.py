@@ -36,6 +36,13 @@ def require_present(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     return table
 
 
+def require_filled(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows in which none of the text columns is null or empty."""
+    for name in columns:
+        table = table.where(column(name) != "")
+    return table
+
+
 def require_numeric(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows in which all the columns read as doubles. Values are neither retyped nor ranged."""
     for name in columns:

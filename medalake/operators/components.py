@@ -1,64 +1,85 @@
 """Connected components of a graph whose nodes are integers.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). The graph shrinks by a constant factor per step, so even a long chain takes a
-logarithmic number of steps, and no step ever has more edges than the one before.
+The graph is contracted step by step: every node merges into the first of itself and its
+neighbours. Taking the smallest id as the first collapses stars at once but crawls along chains.
+When a step gains little, the next ranks the nodes at random, which shrinks any graph by a constant
+factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). So the number
+of steps is logarithmic, and no step has more edges than the one before.
 """
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalake.operators.joins import splittable
+from medalake.operators.joins import skew_join
+from medalake.operators.skew import measure_lanes
 from medalake.workspace import materialize
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect each group: one from every member to the smallest."""
-    hubs = members.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("_largest"))
-    hubs = splittable(hubs.where(F.col("a") < F.col("_largest")).drop("_largest"))
-    return members.join(hubs, list(group)).select("a", F.col(node).alias("b"))
+    """Edges ``a``, ``b`` that connect each group of a stored table: all members to the smallest."""
+    hubs = (
+        members.groupBy(*group)
+        .agg(F.min(node).alias("a"), F.count("*").alias("_members"))
+        .where(F.col("_members") > 1)
+        .drop("_members")
+    )
+    return skew_join(members, hubs, group).select("a", F.col(node).alias("b"))
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
+def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and their number."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    stored = materialize(ordered.where("a <> b").distinct())
+    return stored, stored.count()
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
+def _elect_leaders(edges: DataFrame, rank: Column) -> DataFrame:
+    """For each ``node``, whichever of itself and its neighbours ranks first as ``leader``."""
     ends = F.explode(F.array("a", "b"))
     choices = edges.withColumn("node", ends).withColumn("leader", ends)
-    leader = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return materialize(choices.groupBy("node").agg(leader.alias("leader")))
+    return materialize(choices.groupBy("node").agg(F.min_by("leader", rank).alias("leader")))
+
 
+def _follow(stored: DataFrame, names: Sequence[str], leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in the named columns by their leaders, where they have one."""
+    rows = stored
+    for name in names:
+        lookup = leaders.toDF(name, "_leader")
+        rows = skew_join(rows, lookup, [name], "left", lanes=measure_lanes(stored, [name]))
+        rows = rows.withColumn(name, F.coalesce("_leader", name)).select(stored.columns)
+    return rows
 
-def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    lookup = leaders.toDF(name, "_leader")
-    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("_leader", name)).select(rows.columns)
+
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """The leaders of each step, until no edge is left."""
+    steps: list[DataFrame] = []
+    edges, remaining = _store_edges(edges)
+    stalled = False
+    while remaining:
+        rank = F.xxhash64(F.lit(len(steps)), "leader") if stalled else F.col("leader")
+        steps.append(_elect_leaders(edges, rank))
+        before = remaining
+        edges, remaining = _store_edges(_follow(edges, ["a", "b"], steps[-1]))
+        stalled = remaining > before / 2
+    return steps
 
 
 def connected_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add to distinct nodes their component's smallest node, ``group_id``, and its ``group_size``."""
-    steps = []
-    edges = _simplify(edges)
-    for seed in itertools.count():
-        if edges.isEmpty():
-            break
-        steps.append(_elect_leaders(edges, seed))
-        edges = _simplify(_follow(_follow(edges, "a", steps[-1]), "b", steps[-1]))
+    """Add to distinct nodes their component's smallest node, ``group_id``, and ``group_size``."""
+    steps = _contract(edges)
     if not steps:
         return nodes.withColumns({"group_id": F.col(node), "group_size": F.lit(1).cast("bigint")})
 
     # Going backwards, each step's table meets only the smaller one after it.
     roots = steps.pop()
     while steps:
-        roots = _follow(steps.pop(), "leader", roots)
-    groups = roots.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = roots.join(splittable(groups), "leader").drop("leader").withColumnRenamed("node", node)
+        roots = materialize(_follow(steps.pop(), ["leader"], roots))
+    groups = roots.groupBy("leader").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    linked = skew_join(roots, groups, ["leader"]).drop("leader").withColumnRenamed("node", node)
     return nodes.join(linked, node, "left").withColumns(
         {"group_id": F.coalesce("group_id", node), "group_size": F.coalesce("group_size", F.lit(1))}
     )

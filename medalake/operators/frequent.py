@@ -1,35 +1,39 @@
 """The values that hold a large share of a table's rows."""
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The tasks' sketches are merged in this many groups, so that no one task has to take them all.
+_MERGE_GROUPS = 256
 
-def frequent_values(table: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """``column_name``, ``value`` and ``rows`` of the values with at least this share of all rows.
+# Sketch sizes, as multiples of 1 / share, that keep the error below a quarter of the share.
+_TRACKED = 21
+_REPORTED = 8
 
-    The columns must have one type; null counts as a value. A first pass keeps a Misra-Gries
-    sketch of ``2 / share`` candidates per column, which cannot miss a frequent value. A second
-    pass counts the candidates exactly and everything else as one remainder, so memory, shuffle
-    and result are bounded by ``share`` however many distinct values there are.
+
+def frequent_values(table: DataFrame, share: float) -> DataFrame:
+    """``column_name``, ``value``, and the estimated ``rows`` and ``share`` of frequent values.
+
+    Every value with that share of the rows is found, and none with less than half of it. The
+    columns must have one type; null counts as a value. The table is read once into frequent-items
+    sketches, so memory, shuffle and result are bounded however many distinct values there are.
     """
-    sketches = table.stat.freqItems(list(columns), share / 2).first()
-    cells = []
-    for name, candidates in zip(columns, sketches):
-        known = [value for value in candidates or [] if value is not None]
-        is_candidate = F.coalesce(F.col(name).isin(known), F.lit(True)) | F.col(name).isNull()
-        cells.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                is_candidate.alias("is_candidate"),
-                F.when(is_candidate, F.col(name)).alias("value"),
-            )
+    sizes = (F.lit(math.ceil(size / share)) for size in (_REPORTED, _TRACKED))
+    sketches = (
+        table.unpivot([], None, "column_name", "value")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("column_name", "merge_group")
+        .agg(
+            F.call_function("approx_top_k", "value", *sizes).alias("top"),
+            F.count("*").alias("seen"),
         )
-    counts = (
-        table.select(F.inline(F.array(*cells)))
-        .groupBy("column_name", "is_candidate", "value")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("column_name")))
     )
-    return counts.where(F.col("is_candidate") & (F.col("share") >= share)).drop("is_candidate")
+    estimates = (
+        sketches.withColumn("total", F.sum("seen").over(Window.partitionBy("column_name")))
+        .select("column_name", "total", F.inline("top"))
+        .groupBy("column_name", F.col("item").alias("value"))
+        .agg(F.sum("count").alias("rows"), (F.sum("count") / F.max("total")).alias("share"))
+    )
+    return estimates.where(F.col("share") >= 0.75 * share)

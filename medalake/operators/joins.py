@@ -1,17 +1,13 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or one side is far smaller."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from medalake.functions.names import column
-from medalake.operators.frequent import frequent_values
-
-# A key with more than 1 / MAX_LANES of the rows can be salted; lesser skew is left to Spark.
-MAX_LANES = 1000
+from medalake.operators.skew import estimated_bytes, fits_broadcast, measure_lanes, salt
 
 # `narrow_to` broadcasts at most this many 8-byte hashes, and only to a table of at least this size.
 BROADCAST_KEYS = 1_000_000
@@ -33,92 +29,65 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare the result of an aggregation for a join on its own group key.
-
-    Spark would feed it straight into the join, but adaptive execution splits a skewed partition
-    only where both sides come from a shuffle. New columns with the same values get it one.
-    """
-    return lookup.select(F.inline(F.array(F.struct("*"))))
-
-
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys with more rows than a shuffle partition should get, and how many lanes each needs.
-
-    There are at most `MAX_LANES` of them, with at most twice as many lanes in all.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = min(4 * partitions, MAX_LANES)
-    hot = frequent_values(rows, [key], 1 / lanes).collect()
-    return {row.value: math.ceil(row.share * lanes) for row in hot}
-
-
-def salted_join(
+def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: Sequence[str],
     how: str = "inner",
-    hot: Mapping[object, int] | None = None,
+    *,
+    lanes: Column | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key out over several tasks.
+    """An inner or left join of rows that may have hot keys with a lookup that has none.
 
-    Only the lookup rows of hot keys are copied. ``hot`` comes from `hot_keys`; pass it where
-    ``rows`` is costly to compute and a stored table has the same skew.
+    Spark broadcasts a lookup that is small enough. For any other the hot keys are salted. Finding
+    them reads the rows a second time, so pass ``lanes`` unless they come from a stored table.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    lanes = F.lit(1)
-    if known := {value: count for value, count in hot.items() if value is not None}:
-        key_type = rows.schema[key].dataType
-        counts = F.map_from_arrays(
-            F.array(*(F.lit(value).cast(key_type) for value in known)), F.lit(list(known.values()))
-        )
-        lanes = F.coalesce(F.try_element_at(counts, F.col(key).try_cast(key_type)), lanes)
-    # The task number separates exact copies. Unlike a random salt, both survive a task's retry.
-    salt = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
-    lane = F.pmod(salt, F.when(F.col(key).isNull(), MAX_LANES).otherwise(lanes)).cast("int")
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    joined = rows.withColumn("_lane", lane).join(copies, [key, "_lane"], how).drop("_lane")
-    added = [name for name in joined.columns if name not in rows.columns]
-    return joined.select(*map(column, [*rows.columns, *added]))
-
-
-def enrich(facts: DataFrame, dimension: DataFrame, key: str, prefix: str) -> DataFrame:
+    keys = list(on)
+    if not fits_broadcast(lookup):
+        lanes = measure_lanes(rows, on) if lanes is None else lanes
+        rows, lookup = salt(rows, lookup, lanes, "_lane")
+        keys.append("_lane")
+    joined = join_null_safe(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
+    return joined.drop("_lane")
+
+
+def enrich(
+    facts: DataFrame, dimension: DataFrame, key: str, prefix: str, lanes: Column | None = None
+) -> DataFrame:
     """One row per fact and dimension row of its key; clashing dimension columns get the prefix.
 
-    A stream's hot keys cannot be measured ahead, so Spark's adaptive execution splits those.
+    Either table may have hot keys. A stream of facts needs its ``lanes`` declared.
     """
     dimension = prefix_collisions(dimension, facts, key, prefix)
-    if facts.isStreaming:
-        return facts.join(dimension, key)
-    return salted_join(facts, dimension, key)
+    names = [*facts.columns, *(name for name in dimension.columns if name != key)]
+    keys = [key]
+    if not fits_broadcast(dimension):
+        facts, dimension = (rows.where(column(key).isNotNull()) for rows in (facts, dimension))
+        fact_lanes = measure_lanes(facts, keys) if lanes is None else lanes
+        dimension, facts = salt(dimension, facts, measure_lanes(dimension, keys), "_dimension_lane")
+        facts, dimension = salt(facts, dimension, fact_lanes, "_fact_lane")
+        keys += ["_dimension_lane", "_fact_lane"]
+    return facts.join(dimension, keys).select(*map(column, names))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the rows' size. It is huge for a source that reports none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _comparable_keys(rows: DataFrame, on: Sequence[str]) -> list[Column]:
+    """The key columns with integers widened, so that equal keys have equal hashes."""
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return [column(name).cast("bigint") if name in integers else column(name) for name in on]
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Spare a large table the shuffle when it is about to be joined with a small batch.
 
     The result holds every row that matches the batch, null equal to null, and maybe others.
-    A batch too large to broadcast leaves the table as it is.
+    A batch with more rows than may be broadcast leaves the table as it is.
     """
-
-    def keys(rows: DataFrame) -> list[Column]:
-        return [
-            column(name).cast("bigint")
-            if isinstance(rows.schema[name].dataType, IntegralType)
-            else column(name)
-            for name in on
-        ]
-
-    def key_types(rows: DataFrame) -> list[str]:
-        return [data_type for _, data_type in rows.select(keys(rows)).dtypes]
-
-    if estimated_bytes(table) < LARGE_TABLE_BYTES or key_types(table) != key_types(batch):
+    if estimated_bytes(table) < LARGE_TABLE_BYTES:
         return table
-    hashes = batch.select(F.xxhash64(*keys(batch)).alias("_wanted"))
-    if not hashes.offset(BROADCAST_KEYS).isEmpty():
+    table_keys, batch_keys = _comparable_keys(table, on), _comparable_keys(batch, on)
+    same_types = table.select(table_keys).dtypes == batch.select(batch_keys).dtypes
+    if not same_types or not batch.offset(BROADCAST_KEYS).isEmpty():
         return table
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys(table)) == F.col("_wanted"), "left_semi")
+    wanted = F.broadcast(batch.select(F.xxhash64(*batch_keys).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(*table_keys) == F.col("_wanted"), "left_semi")

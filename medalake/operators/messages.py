@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalake.functions.names import column, ddl
+from medalake.functions.parsing import once_per_row
 from medalake.functions.payloads import parse_json, unwrap
 
 Repair = Callable[[Column], Column]
@@ -29,8 +30,7 @@ def decode(
     A message that holds no JSON object drops out or, with ``keep_broken``, has only null fields.
     """
     payload = parse_json(repair(F.col("msg_value").cast("string")), f"struct<{ddl(fields)}>")
-    # As a generator the parse runs once, where filters would each get their own copy of it.
-    parsed = messages.withColumn("_payload", F.explode(F.array(payload)))
+    parsed = messages.withColumn("_payload", once_per_row(payload))
     if not keep_broken:
         parsed = parsed.where(F.col("_payload").isNotNull())
     return parsed.select("*", "_payload.*").drop("_payload", "msg_key", "msg_value")

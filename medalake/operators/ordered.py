@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from medalake.functions.times import period_no, shifted
 
 TIME_CHUNK = timedelta(minutes=10)
-NUMBERS_PER_CHUNK = 2**16
+NUMBERS_PER_CHUNK = 2**14
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running(
@@ -30,29 +34,26 @@ def running(
     ``_overall`` the whole key. ``chunk`` must never fall along the order, which may have no ties.
     """
     along_chunk = Window.partitionBy(*key, "_chunk").orderBy(*order_by)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_chunk", chunk).withColumns(
         {
-            "_in_chunk": fold(value).over(along_chunk.rowsBetween(*so_far)),
-            "_inner": F.lead(F.lit(True), 1, False).over(along_chunk),
+            "_in_chunk": fold(value).over(along_chunk.rowsBetween(*_SO_FAR)),
+            "_ends_chunk": F.lead(F.lit(False), default=True).over(along_chunk),
         }
     )
 
     # The last rows of a key's chunks come together here, while all other rows stay apart.
-    chunk_ends = Window.partitionBy(*key, "_inner", F.when(F.col("_inner"), F.col("_chunk")))
-    chunk_ends = chunk_ends.orderBy("_chunk")
-    earlier = chunk_ends.rowsBetween(Window.unboundedPreceding, -1)
-    everything = chunk_ends.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumns(
-        {
-            "_before": F.when(~F.col("_inner"), fold("_in_chunk").over(earlier)),
-            "_overall": F.when(~F.col("_inner"), fold("_in_chunk").over(everything)),
-        }
-    )
+    ends_chunk = F.col("_ends_chunk")
+    chunk_ends = Window.partitionBy(*key, ends_chunk, F.when(~ends_chunk, F.col("_chunk")))
+    carried = {
+        name: fold("_in_chunk").over(chunk_ends.orderBy("_chunk").rowsBetween(*frame))
+        for name, frame in (("_before", _EARLIER), ("_overall", _ALL))
+    }
+    rows = rows.withColumns({name: F.when(ends_chunk, carried[name]) for name in carried})
 
-    end_first = Window.partitionBy(*key, "_chunk").orderBy("_inner").rowsBetween(*so_far)
-    shared = {name: F.first(name).over(end_first) for name in ("_before", "_overall")}
-    return rows.withColumns(shared).drop("_chunk", "_inner")
+    # Back in its chunk, the last row hands what it has learned to the others.
+    end_first = Window.partitionBy(*key, "_chunk").orderBy(ends_chunk.desc()).rowsBetween(*_SO_FAR)
+    rows = rows.withColumns({name: F.first(name).over(end_first) for name in carried})
+    return rows.drop("_chunk", "_ends_chunk")
 
 
 def asof_join(
@@ -69,9 +70,9 @@ def asof_join(
     Probes and events are sorted into one timeline, so no probe is compared with every event.
     """
     probe_values = [name for name in probes.columns if name not in (key, probe_time)]
-    event_values = [name for name in events.columns if name != key]
+    event = F.struct(*(name for name in events.columns if name != key))
     timeline = probes.unionByName(
-        events.select(key, F.col(event_time).alias(probe_time), F.struct(*event_values).alias("_event")),
+        events.select(key, F.col(event_time).alias(probe_time), event.alias("_event")),
         allowMissingColumns=True,
     )
     chunk = period_no(probe_time, TIME_CHUNK)
@@ -79,44 +80,49 @@ def asof_join(
     timeline = running(
         timeline,
         [key],
-        -chunk if forward else chunk,
-        [F.desc(probe_time) if forward else probe_time, is_probe, *probe_values],
-        "_event",
-        lambda name: F.last(name, ignorenulls=True),
+        chunk=-chunk if forward else chunk,
+        order_by=[F.desc(probe_time) if forward else probe_time, is_probe, *probe_values],
+        value="_event",
+        fold=lambda name: F.last(name, ignorenulls=True),
     )
     matched = timeline.where(is_probe).withColumn("_match", F.coalesce("_in_chunk", "_before"))
     return matched.select(*probes.columns, "_match.*")
 
 
-def collapse_runs(rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def _join_equal_runs(runs: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Within each key and ``_part``, merge every open run with the next if their values agree.
+
+    A run is open while its ``valid_to`` is null. Afterwards only a part's last run still can be,
+    and ``_first`` marks its first.
+    """
+    in_order = Window.partitionBy(*key, "_part").orderBy("valid_from")
+    state = F.struct(*values)
+    open_state_before = F.lag(F.when(F.col("valid_to").isNull(), state)).over(in_order)
+    neighbours = {
+        "_starts_at": F.when(~open_state_before.eqNullSafe(state), F.col("valid_from")),
+        "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+        "_first": F.row_number().over(in_order) == 1,
+    }
+    return (
+        runs.withColumns(neighbours)
+        .withColumn("valid_from", F.max("_starts_at").over(in_order))
+        .groupBy(*key, "_part", "valid_from", *values)
+        .agg(
+            F.when(F.count("valid_to") == F.count("*"), F.max("valid_to")).alias("valid_to"),
+            F.sum("run_length").alias("run_length"),
+            F.max("_first").alias("_first"),
+        )
+    )
+
+
+def collapse_runs(
+    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str]
+) -> DataFrame:
     """One row per stretch of time in which a key's values stay the same, null equal to null.
 
     A key may have one row per instant. ``valid_from`` is the run's first instant, ``valid_to`` the
     next run's or null, and ``run_length`` its number of rows.
     """
-
-    def join_neighbours(runs: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*key, "_part").orderBy("valid_from")
-        state = F.struct(*values)
-        open_before = F.lag(F.when(F.col("valid_to").isNull(), state)).over(in_order)
-        start = F.when(~open_before.eqNullSafe(state), F.col("valid_from"))
-        return (
-            runs.withColumns(
-                {
-                    "_start": start,
-                    "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
-                    "_first": F.row_number().over(in_order) == 1,
-                }
-            )
-            .withColumn("valid_from", F.max("_start").over(in_order))
-            .groupBy(*key, "_part", "valid_from", *values)
-            .agg(
-                F.when(F.count("valid_to") == F.count("*"), F.max("valid_to")).alias("valid_to"),
-                F.sum("run_length").alias("run_length"),
-                F.max("_first").alias("_first"),
-            )
-        )
-
     single_rows = rows.select(
         *key,
         *values,
@@ -125,10 +131,11 @@ def collapse_runs(rows: DataFrame, key: Sequence[str], time: str, values: Sequen
         F.lit(None).cast(rows.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("run_length"),
     )
-    in_chunks = join_neighbours(single_rows)
-    # Only a chunk's first and last run can go on in another chunk; the rest stay where they are.
+    in_chunks = _join_equal_runs(single_rows, key, values)
+    # Only a chunk's first and last run can go on in another chunk. They meet in the null part.
     is_settled = ~F.col("_first") & F.col("valid_to").isNotNull()
-    runs = join_neighbours(in_chunks.withColumn("_part", F.when(is_settled, F.col("_part"))))
+    regrouped = in_chunks.withColumn("_part", F.when(is_settled, F.col("_part")))
+    runs = _join_equal_runs(regrouped, key, values)
     return runs.select(*key, "valid_from", "valid_to", *values, "run_length")
 
 
@@ -140,20 +147,24 @@ def sequence_gaps(
     No key may have a number twice.
     """
     this = F.struct(*(name for name in rows.columns if name not in key))
-    is_gap = F.col("after")[number] - 1 > F.col("before")[number]
     along_chunk = Window.partitionBy(*key, "_chunk").orderBy(number)
-    neighbours = rows.withColumn("_chunk", F.call_function("div", number, F.lit(chunk_size))).select(
+    chunked = rows.withColumn("_chunk", F.call_function("div", number, F.lit(chunk_size)))
+    neighbours = chunked.select(
         *key,
         "_chunk",
         F.lag(this).over(along_chunk).alias("before"),
         this.alias("after"),
-        F.lead(F.lit(False), 1, True).over(along_chunk).alias("_last"),
+        F.lead(F.lit(False), default=True).over(along_chunk).alias("_ends_chunk"),
     )
-    on_edge = F.col("before").isNull() | F.col("_last")
-    edges = Window.partitionBy(*key, F.when(~on_edge, F.col("_chunk"))).orderBy(F.col("after")[number])
+
+    # A chunk's first row finds its neighbour among the first and last rows of all chunks.
+    on_edge = F.col("before").isNull() | F.col("_ends_chunk")
+    edges = Window.partitionBy(*key, F.when(~on_edge, F.col("_chunk")))
+    previous_edge = F.lag("after").over(edges.orderBy(F.col("after")[number]))
+    is_gap = F.col("after")[number] - 1 > F.col("before")[number]
     return (
         neighbours.where(on_edge | is_gap)
-        .withColumn("before", F.coalesce("before", F.lag("after").over(edges)))
+        .withColumn("before", F.coalesce("before", previous_edge))
         .where(is_gap)
         .select(*key, "before", "after")
     )
@@ -167,12 +178,15 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta, totals: Sequence[
     """
 
     def span_of(rows: DataFrame, part: Column | str) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in totals)
-        ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-        return rows.groupBy(key, part).agg(*ends, *sums).select(key, "first_ts", "last_ts", *totals)
+        merged = rows.groupBy(key, part).agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
+        return merged.select(key, "first_ts", "last_ts", *totals)
 
     in_order = Window.partitionBy(key).orderBy("first_ts")
-    reach = shifted(F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), gap)
+    reach = shifted(F.max("last_ts").over(in_order.rowsBetween(*_EARLIER)), gap)
     numbered = (
         span_of(spans, period_no("first_ts", gap))
         .withColumn("_starts", F.col("first_ts") > reach)

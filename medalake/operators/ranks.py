@@ -16,6 +16,11 @@ from medalake.operators.ordered import running
 _BANDS_PER_LOG_UNIT = 1024
 
 
+def _band(value: str) -> Column:
+    size = F.log1p(F.abs(F.col(value).cast("double")))
+    return F.floor(F.signum(value) * size * _BANDS_PER_LOG_UNIT)
+
+
 def rank_values(
     rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
@@ -25,10 +30,12 @@ def rank_values(
     values up to this one, and ``group_size`` for all. Null has a row but counts in neither.
     """
     copies = F.count("*") if weight is None else F.sum(weight)
-    counts = rows.groupBy(*group, value).agg(copies.alias("copies"))
-    counts = counts.withColumn("_ranked", F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0))
-    band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_LOG_UNIT)
-    return running(counts, group, band, [value], "_ranked", F.sum).select(
+    counts = (
+        rows.groupBy(*group, value)
+        .agg(copies.alias("copies"))
+        .withColumn("_ranked", F.nvl2(value, "copies", F.lit(0)))
+    )
+    return running(counts, group, _band(value), [value], "_ranked", F.sum).select(
         *group,
         value,
         "copies",

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalake.operators.components import star_edges
-from medalake.operators.joins import splittable
+from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
 
-def _half_hashes(block: Sequence[str], text: Column) -> Column:
+def _half_hashes(block: Sequence[str], text: str) -> Column:
     """Hashes of the text's two halves, cut for partners of its own length and for shorter ones."""
     hashes = []
     for length in (F.length(text), F.length(text) - 1):
@@ -20,31 +20,37 @@ def _half_hashes(block: Sequence[str], text: Column) -> Column:
     return F.array(*hashes)
 
 
-def _with_possible_partner(spellings: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """One edit leaves a half untouched, so a spelling that shares no half has no partner."""
-    halves = spellings.withColumn("_half", F.explode(_half_hashes(block, F.col(text))))
-    shared = halves.groupBy("_half").count().where(F.col("count") > 1).select("_half")
-    return halves.join(splittable(shared), "_half", "left_semi").drop("_half").distinct()
+def _with_possible_partner(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """One edit leaves a half untouched, so a row that shares no half has no partner."""
+    halves = rows.withColumn("_half", F.explode(_half_hashes(block, text)))
+    shared = halves.groupBy("_half").count().where("count > 1").select("_half")
+    return skew_join(halves, shared, ["_half"], "left_semi").drop("_half")
+
+
+def _patterns(spellings: DataFrame, text: str) -> DataFrame:
+    """Each spelling with a hole in place of each character, and with a hole in each gap.
+
+    A pattern is the hole's position, ``_at``, and a digest of the ``_rest`` of the text.
+    """
+    at, skipped = F.col("_at"), F.col("_skipped")
+    rest = F.concat(F.left(text, at), F.substr(text, at + skipped + 1))
+    return (
+        spellings.withColumn("_skipped", F.explode(F.lit([0, 1])))
+        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text) - skipped)))
+        .withColumn("_rest", F.unhex(F.sha2(rest, 256)))
+    )
 
 
 def one_edit_edges(rows: DataFrame, block: Sequence[str], text: str, node: str) -> DataFrame:
     """Edges ``a``, ``b`` that connect the nodes of a block whose texts are equal or one edit apart.
 
-    Each spelling is written with a hole in place of each character, and with a hole in each gap.
-    Two spellings share such a pattern exactly if one edit separates them, so linking everyone
-    with a pattern to its smallest node gives the same components as linking all pairs would.
-    A pattern has at most one spelling per character of the alphabet, however large the block.
+    Two spellings share a pattern exactly if one edit separates them, so linking everyone with a
+    pattern to its smallest node gives the same components as linking all pairs would. A pattern
+    has at most one spelling per character of the alphabet, however large the block.
     """
     rows = materialize(rows.select(*block, text, node).distinct())
-    spellings = rows.groupBy(*block, text).agg(F.min(node).alias(node))
-    word, at, skip = F.col(text), F.col("_at"), F.col("_skip")
-    rest = F.concat(F.left(word, at), F.substr(word, at + skip + 1))
-    patterns = (
-        _with_possible_partner(spellings, block, text)
-        .withColumn("_skip", F.explode(F.lit([0, 1])))
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(word) - skip)))
-        .select(*block, "_at", F.unhex(F.sha2(rest, 224)).alias("_rest"), node)
-    )
+    candidates = _with_possible_partner(rows, block, text)
+    spellings = candidates.groupBy(*block, text).agg(F.min(node).alias(node))
     smallest = F.min(node).over(Window.partitionBy(*block, "_at", "_rest"))
-    near = patterns.select(smallest.alias("a"), F.col(node).alias("b"))
+    near = _patterns(spellings, text).select(smallest.alias("a"), F.col(node).alias("b"))
     return near.unionByName(star_edges(rows, [*block, text], node))

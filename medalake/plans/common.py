@@ -1,17 +1,20 @@
 """Definitions that several of the athlete jobs share."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalake.domain import GROUP, MEASURES, MEDALS
-from medalake.functions.parsing import to_finite_double
+from medalake.domain import GROUP, MEASURES, MEDALS, result_payload
+from medalake.functions.parsing import to_double, to_finite_double
+from medalake.functions.payloads import strip
 from medalake.functions.text import normalized
 from medalake.functions.times import parse_instant
 from medalake.operators.averages import Averages
 from medalake.operators.cleaning import normalize_text, require_numeric
-from medalake.operators.messages import decode
+from medalake.operators.messages import Repair, decode
 
 # Average height and weight per sport, medal, sex and country.
 PHYSIQUE = Averages("athlete_id", "athlete_id", GROUP, MEASURES)
@@ -29,14 +32,27 @@ _SUMMARY_FIELDS = {
 }
 
 
+def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all the tables, with the name of each one's table in a first column."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def valid_athletes(bio: DataFrame) -> DataFrame:
     """The register rows whose height and weight both read as doubles."""
     return require_numeric(bio, MEASURES)
 
 
+def count_valid_rows(bio: DataFrame) -> DataFrame:
+    """Per registered ``athlete_id``, the number of ``valid_rows`` that `valid_athletes` keeps."""
+    is_valid = to_double("height").isNotNull() & to_double("weight").isNotNull()
+    return bio.groupBy("athlete_id").agg(F.count_if(is_valid).alias("valid_rows"))
+
+
 def measured_athletes(bio: DataFrame) -> DataFrame:
     """The register rows whose height and weight are both finite numbers."""
-    return bio.where(to_finite_double("height").isNotNull() & to_finite_double("weight").isNotNull())
+    height, weight = map(to_finite_double, MEASURES)
+    return bio.where(height.isNotNull() & weight.isNotNull())
 
 
 def refined_register(bio: DataFrame) -> DataFrame:
@@ -47,11 +63,12 @@ def refined_register(bio: DataFrame) -> DataFrame:
     return normalize_text(bio).withColumn("description", F.sha2("description", 256)).distinct()
 
 
-def by_measure(values: dict[str, Column]) -> Column:
+def by_measure(value_of: Callable[[str], Column]) -> Column:
     """A generator of the rows ``measure``, ``value``: one for height and one for weight."""
-    return F.inline(
-        F.array(*(F.struct(F.lit(name).alias("measure"), values[name].alias("value")) for name in MEASURES))
+    rows = (
+        F.struct(F.lit(name).alias("measure"), value_of(name).alias("value")) for name in MEASURES
     )
+    return F.inline(F.array(*rows))
 
 
 def has_medal() -> Column:
@@ -64,6 +81,12 @@ def medal_counts() -> list[Column]:
     return [F.count_if(F.col("medal") == medal).alias(medal) for medal in MEDALS]
 
 
+def streamed_results(messages: DataFrame, repair: Repair = strip) -> DataFrame:
+    """Each message with the three fields that the streaming job reads, null if it is broken."""
+    fields = result_payload("athlete_id", "sport", "medal")
+    return decode(messages, fields, repair, keep_broken=True)
+
+
 def event_time() -> Column:
     """When a decoded result was recorded or, if it does not say so properly, when it arrived."""
     return F.coalesce(parse_instant("timestamp"), F.col("broker_ts"))

@@ -1,9 +1,13 @@
 """Other cuts of the gold averages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import GROUP, MEASURES
+from medalake.functions.measures import height_cm, plausible, weight_kg
+from medalake.operators.averages import JOIN_KEY
 from medalake.operators.cleaning import normalize_text, refine
 from medalake.plans.common import FINITE_PHYSIQUE, refined_register
 from medalake.plans.physique import distinct_measures
@@ -12,6 +16,10 @@ from medalake.sources.lake import GOLD, Lake
 
 CUBE = "avg_stats_cube"
 
+_AS_READ_AND_REPAIRED = replace(
+    FINITE_PHYSIQUE, measures=("height", "repaired_height", "weight", "repaired_weight")
+)
+
 
 def subtotals(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
     """The averages and the exact number of athletes for every subset of the group columns.
@@ -20,7 +28,7 @@ def subtotals(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
     Spark's ``cube`` would shuffle each athlete sixteen times to count them. Here athletes are
     partitioned once, and their sixteen copies are made and merged within the task.
     """
-    cells = FINITE_PHYSIQUE.totals_by_key(silver_results, silver_bio).repartition("join_key")
+    cells = FINITE_PHYSIQUE.totals_by_key(silver_results, silver_bio).repartition(JOIN_KEY)
     subsets = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(GROUP))))))
     kept_labels = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
@@ -28,7 +36,7 @@ def subtotals(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
     }
     return (
         subsets.withColumns(kept_labels)
-        .groupBy("join_key", "rolled_up", *GROUP)
+        .groupBy(JOIN_KEY, "rolled_up", *GROUP)
         .agg(*FINITE_PHYSIQUE.sums())
         .groupBy("rolled_up", *GROUP)
         .agg(*FINITE_PHYSIQUE.sums(), F.count("*").alias("athletes"))
@@ -38,11 +46,14 @@ def subtotals(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
 
 def averages_per_athlete(results: DataFrame, bio: DataFrame) -> DataFrame:
     """The gold groups with every athlete counted once, at the mean of their distinct values."""
-    entries = normalize_text(results.select("athlete_id", "sport", "medal", "country_noc")).distinct()
-    own_means = (F.avg(F.when(F.col("measure") == name, F.col("value"))).alias(name) for name in MEASURES)
+    entries = normalize_text(results.select("athlete_id", "sport", "medal", "country_noc"))
+    own_means = (
+        F.avg(F.when(F.col("measure") == name, F.col("value"))).alias(name) for name in MEASURES
+    )
     athletes = distinct_measures(bio).groupBy("athlete_id", "sex").agg(*own_means)
     return (
-        entries.join(athletes, "athlete_id")
+        entries.distinct()
+        .join(athletes, "athlete_id")
         .groupBy(*GROUP)
         .agg(
             F.count("*").alias("athletes"),
@@ -52,6 +63,17 @@ def averages_per_athlete(results: DataFrame, bio: DataFrame) -> DataFrame:
     )
 
 
+def repaired_averages(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
+    """The averages of the measures as they read, and as repaired and kept to a plausible range."""
+    repaired = {
+        "repaired_height": plausible("height", height_cm("height")),
+        "repaired_weight": plausible("weight", weight_kg("weight")),
+    }
+    totals = _AS_READ_AND_REPAIRED.totals(silver_results, silver_bio.withColumns(repaired))
+    counts = (f"count_{name}" for name in _AS_READ_AND_REPAIRED.measures)
+    return totals.select(*GROUP, "pairs", *counts, *_AS_READ_AND_REPAIRED.means())
+
+
 def gold_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold averages with all their subtotals, ready for a reporting tool."""
     data = Dataset(spark, data_dir)
@@ -63,3 +85,9 @@ def gold_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold averages over athletes instead of results, so frequent entrants weigh no more."""
     data = Dataset(spark, data_dir)
     return averages_per_athlete(data.results, data.bio)
+
+
+def gold_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far units and typos distort gold: each average beside that of the repaired measures."""
+    data = Dataset(spark, data_dir)
+    return repaired_averages(refine(data.results), refined_register(data.bio))

@@ -1,29 +1,35 @@
-"""Who is who: ids with conflicting rows, people with several ids, and results without an athlete."""
+"""Who is who: ids with conflicting rows, people with several ids, results without an athlete."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import CATCH_ALL_ID
-from medalake.operators.cleaning import normalize_text, refine, require_present
+from medalake.operators.cleaning import normalize_text, refine, require_filled, require_present
 from medalake.operators.components import connected_groups
-from medalake.operators.joins import salted_join
+from medalake.operators.joins import skew_join
 from medalake.operators.similarity import one_edit_edges
 from medalake.plans.common import refined_register
 from medalake.sources.dataset import Dataset
 
+_ENTRANT = ["entry_name", "country_noc"]
+_ORIGIN = ["born", "country_noc"]
 
-def find_conflicts(bio: DataFrame, results: DataFrame) -> DataFrame:
-    """The ids with several silver rows, the columns they differ in, and the results this affects."""
 
-    def name_if_differing(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return F.when(partly_null | (F.min(name) != F.max(name)), name)
+def _name_if_differing(name: str) -> Column:
+    partly_null = F.count(name).between(1, F.count("*") - 1)
+    return F.when(partly_null | (F.min(name) != F.max(name)), name)
+
 
-    differing = (name_if_differing(name) for name in bio.columns if name != "athlete_id")
+def find_conflicts(bio: DataFrame, results: DataFrame) -> DataFrame:
+    """The ids with several silver rows, the columns they differ in and the results this affects."""
+    differing = (_name_if_differing(name) for name in bio.columns if name != "athlete_id")
     conflicts = (
         refined_register(require_present(bio, ["athlete_id"]))
         .groupBy("athlete_id")
-        .agg(F.count("*").alias("versions"), F.concat_ws(",", *differing).alias("differing_columns"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
+        )
         .where(F.col("versions") > 1)
     )
     entered = refine(results).groupBy("athlete_id").agg(F.count("*").alias("results"))
@@ -31,32 +37,33 @@ def find_conflicts(bio: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def identify_by_name(results: DataFrame, bio: DataFrame) -> DataFrame:
-    """For each name and country of an unidentified result, the athletes that it could be."""
+    """For each name and country of an unidentified result, the athletes that it could be.
+
+    A result is unidentified if its id is null, the catch-all or not in the register.
+    ``athlete_id`` is given where there is exactly one candidate.
+    """
     people = bio.where(F.col("athlete_id") != CATCH_ALL_ID)
-    registered = people.select("athlete_id").distinct().withColumn("registered", F.lit(True))
-    unidentified = salted_join(results, registered, "athlete_id", "left").where(F.col("registered").isNull())
-    entrant = ["entry_name", "country_noc"]
-    entrants = refine(unidentified).groupBy(*entrant).agg(F.count("*").alias("results"))
+    registered = people.select("athlete_id").distinct()
+    unidentified = skew_join(results, registered, ["athlete_id"], "left_anti")
+    entrants = refine(unidentified).groupBy(_ENTRANT).agg(F.count("*").alias("results"))
+    named = people.withColumnRenamed("full_name", "entry_name").select(*_ENTRANT, "athlete_id")
     candidates = (
-        normalize_text(people.select(F.col("full_name").alias("entry_name"), "country_noc", "athlete_id"))
-        .where((F.col("entry_name") != "") & (F.col("country_noc") != ""))
-        .distinct()
-        .groupBy(*entrant)
+        require_filled(refine(named), _ENTRANT)
+        .groupBy(_ENTRANT)
         .agg(
             F.count("*").alias("candidates"),
             F.when(F.count("*") == 1, F.min("athlete_id")).alias("athlete_id"),
         )
     )
-    return entrants.join(candidates, entrant, "left").fillna({"candidates": 0})
+    return entrants.join(candidates, _ENTRANT, "left").fillna({"candidates": 0})
 
 
 def cluster_duplicates(bio: DataFrame) -> DataFrame:
     """Group the ids that chains of the same birth, country and all but the same name connect."""
     bio = require_present(bio, ["athlete_id"])
-    described = normalize_text(bio.select("athlete_id", "full_name", "born", "country_noc")).where(
-        (F.col("full_name") != "") & (F.col("born") != "") & (F.col("country_noc") != "")
-    )
-    links = one_edit_edges(described, ["born", "country_noc"], "full_name", "athlete_id")
+    people = normalize_text(bio.select("athlete_id", "full_name", *_ORIGIN))
+    described = require_filled(people, ["full_name", *_ORIGIN])
+    links = one_edit_edges(described, _ORIGIN, "full_name", "athlete_id")
     groups = connected_groups(bio.select("athlete_id").distinct(), "athlete_id", links)
     return groups.withColumnsRenamed({"group_id": "cluster_id", "group_size": "cluster_size"})
 
@@ -74,5 +81,8 @@ def recover_unmatched_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_athlete_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every id, the cluster of ids under which the same person seems to be registered."""
+    """For every id, the cluster of ids under which the same person seems to be registered.
+
+    Two ids are linked if birth and country agree and the names are at most one edit apart.
+    """
     return cluster_duplicates(Dataset(spark, data_dir).bio)

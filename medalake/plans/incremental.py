@@ -1,27 +1,36 @@
 """Keeping silver and gold current without rebuilding them."""
 
+import logging
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalake.domain import BIO, BIO_LINES, GROUP, RESULT_LINES, RESULTS
+from medalake.domain import BIO, GROUP, MEASURES, RESULT_LINES, RESULTS
+from medalake.functions.names import ddl
+from medalake.functions.parsing import to_finite_double
 from medalake.operators.cleaning import normalize_text, refine, require_present
-from medalake.operators.increments import raised_totals, unseen_rows
-from medalake.operators.joins import join_null_safe, narrow_to
+from medalake.operators.increments import add_to_totals, append_unseen, replace_totals
+from medalake.operators.joins import narrow_to
 from medalake.plans.common import FINITE_PHYSIQUE, refined_register
-from medalake.plans.medallion import ATHLETES, build_silver
+from medalake.plans.medallion import ATHLETES, refine_table
 from medalake.plans.register import AthleteDimension
 from medalake.session import side_by_side
 from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import GOLD, SILVER, Lake
 from medalake.sources.landing import deliveries, read_csv
-from medalake.sources.tables import AppendTable, ReplaceTable, UpsertTable
-from medalake.workspace import materialize, new_folder
+from medalake.sources.tables import BATCH_NO, AppendTable, ReplaceTable, UpsertTable
+from medalake.workspace import materialize
 
-# The part of a gold group that comes from the result; the sex comes from the register.
-_RESULT_LABELS = ("sport", "medal", "country_noc")
+log = logging.getLogger(__name__)
+
+# A value beyond this has pushed digits of its group's other values out of the sum for good.
+_LARGEST_RETRACTABLE = 1e6
+
+_SIGNED_PHYSIQUE = replace(FINITE_PHYSIQUE, times="times")
 
 
 def gold_totals(lake: Lake) -> UpsertTable:
@@ -32,82 +41,102 @@ def gold_totals(lake: Lake) -> UpsertTable:
 class DailyLake:
     """Silver and gold tables that take in the landed files one daily delivery at a time.
 
-    A delivery is the same batch number in all three tables, and gold is written last. So a
+    A delivery has the same batch number in all three tables, and gold is written last. So a
     delivery that broke off is completed by the next run, and a finished one is never read again.
+    Give it a lake of its own: the batch job would replace its silver tables.
     """
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
-        self.silver = {name: AppendTable(lake.spark, lake.path(SILVER, name)) for name in ATHLETES.sources}
+        self.silver = {
+            name: AppendTable(lake.spark, lake.path(SILVER, name)) for name in ATHLETES.sources
+        }
         self.gold = gold_totals(lake)
+        self._journal = files.join(self.gold.path, "_deliveries")
 
     def refresh(self, landing: str) -> list[date]:
-        """Take in the new ``<landing>/<table>/landed_on=<date>`` folders; return their dates."""
+        """Take in the new ``<landing>/<table>/landed_on=<date>`` folders; return their dates.
+
+        A day's files must all have landed by now, and days must not land out of order.
+        """
         landed = {name: deliveries(self.spark, files.join(landing, name)) for name in self.silver}
-        finished = set(self.gold.batch_numbers())
-        pending = sorted({day for days in landed.values() for day in days if _batch_no(day) not in finished})
-        newest = max(table.last_batch() for table in self.silver.values())
-        if pending and _batch_no(pending[0]) < newest:
-            raise ValueError(f"The delivery of {pending[0]} is older than one that is already loaded.")
-        for day in pending:
-            side_by_side(self.spark, lambda name: self._add(name, day, landed[name].get(day)), landed)
-            totals = raised_totals(FINITE_PHYSIQUE, self._new_pairs(day), self.gold.read_if_exists())
-            self.gold.upsert(totals.withColumn("landed_on", F.lit(day)), _batch_no(day))
-        return pending
+        begun = self._begun()
+        days = sorted(set(begun).union(*landed.values()))
+        if days[: len(begun)] != begun:
+            raise ValueError(f"A new delivery in {landing} is older than that of {begun[-1]}.")
+        finished = self.gold.last_batch() + 1
+        for batch_no, day in enumerate(days[finished:], start=finished):
+            log.info("Taking in the delivery of %s", day)
+            files.touch(self.spark, files.join(self._journal, day.isoformat()))
+            self._take_in({name: landed[name].get(day) for name in landed}, batch_no)
+        return days[finished:]
 
     def changed_groups(self) -> DataFrame:
         """For every delivery so far, the groups that gained pairs, as they stood after it."""
         if self.gold.exists():
-            changes = self.gold.written_by(*self.gold.batch_numbers())
+            changes, landed_on = self.gold.all_batches(), F.lit(self._begun())[F.col(BATCH_NO)]
         else:
-            changes = FINITE_PHYSIQUE.totals(self._delivered(RESULTS, None), self._delivered(BIO, None))
-            changes = changes.withColumn("landed_on", F.lit(None).cast("date"))
-        return FINITE_PHYSIQUE.per("landed_on").report(changes)
+            changes = FINITE_PHYSIQUE.totals(self._rows(RESULTS, None), self._rows(BIO, None))
+            landed_on = F.lit(None).cast("date")
+        return FINITE_PHYSIQUE.per("landed_on").report(changes.withColumn("landed_on", landed_on))
 
-    def _delivered(self, name: str, folder: str | None) -> DataFrame:
+    def _begun(self) -> list[date]:
+        """The deliveries that have been begun. A delivery's place here is its batch number."""
+        return [date.fromisoformat(name) for name in files.names_in(self.spark, self._journal)]
+
+    def _rows(self, name: str, folder: str | None) -> DataFrame:
         fields = ATHLETES.csv_fields[name]
         if folder is None:
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in fields.items()))
+            return self.spark.createDataFrame([], ddl(fields)).limit(0)
         return normalize_text(read_csv(self.spark, folder, fields))
 
-    def _add(self, name: str, day: date, folder: str | None) -> None:
-        table = self.silver[name]
-        table.append(unseen_rows(self._delivered(name, folder), table.read_if_exists()), _batch_no(day))
-
-    def _new_pairs(self, day: date) -> DataFrame:
-        """Totals over new results with all athletes, and over earlier results with new athletes."""
-        results, bio, today = self.silver[RESULTS], self.silver[BIO], _batch_no(day)
-        new_results, new_bio = results.written_by(today), bio.written_by(today)
-        pairs = FINITE_PHYSIQUE.totals_by_key(new_results, narrow_to(bio.read(), new_results, ["athlete_id"]))
-        if earlier := [number for number in results.batch_numbers() if number < today]:
-            waiting = narrow_to(results.written_by(*earlier), new_bio, ["athlete_id"])
-            pairs = pairs.union(FINITE_PHYSIQUE.totals_by_key(waiting, new_bio))
-        return pairs
-
-
-def _batch_no(day: date) -> int:
-    return int(day.strftime("%Y%m%d"))
+    def _take_in(self, folders: Mapping[str, str | None], batch_no: int) -> None:
+        def extend_silver(name: str) -> None:
+            append_unseen(self.silver[name], self._rows(name, folders[name]), batch_no)
+
+        side_by_side(self.spark, extend_silver, self.silver)
+        totals = FINITE_PHYSIQUE.per("new_result", "new_athlete").totals_by_key(
+            self._pairing_rows(RESULTS, BIO, batch_no, flag="new_result"),
+            self._pairing_rows(BIO, RESULTS, batch_no, flag="new_athlete"),
+        )
+        gains = totals.where("new_result OR new_athlete")
+        add_to_totals(self.gold, FINITE_PHYSIQUE, gains, batch_no)
+
+    def _pairing_rows(self, name: str, partner: str, batch_no: int, flag: str) -> DataFrame:
+        """A table's new rows, flagged, and its earlier ones that may pair with the other's new."""
+        table, new_partners = self.silver[name], self.silver[partner].written_by(batch_no)
+        new = table.written_by(batch_no).withColumn(flag, F.lit(True))
+        earlier = table.all_batches().where(F.col(BATCH_NO) < batch_no)
+        earlier = narrow_to(earlier, new_partners, ["athlete_id"])
+        return new.unionByName(earlier, allowMissingColumns=True)
+
+
+def _retractable_differences(dimension: AthleteDimension, version: int) -> DataFrame | None:
+    """The rows by which a version differs from the one before, if totals can follow them."""
+    if version == 0:
+        return None
+    rows = materialize(normalize_text(dimension.differences(version)))
+    size = F.greatest(*(F.abs(to_finite_double(name)) for name in MEASURES))
+    too_large = rows.where((F.col("times") < 0) & (size > _LARGEST_RETRACTABLE))
+    return rows if too_large.isEmpty() else None
 
 
 def sync_gold(gold: UpsertTable, silver_results: DataFrame, dimension: AthleteDimension) -> None:
-    """Bring gold in line with the dimension: whole the first time, later only the affected groups.
+    """Take gold through the versions of the dimension that it has not seen yet.
 
-    Those groups are computed afresh. Subtracting an athlete's old values instead would leave the
-    rounding error of every corrected typo in the totals for good.
+    The results of edited athletes are subtracted with their old values and added with the new.
+    Gold is computed whole only at first, and when an absurdly large value has to be taken back.
     """
-    synced, current = gold.last_batch(), dimension.table.last_batch()
-    if synced == current:
-        return
-    stale = None
-    if synced >= 0:
-        edited = dimension.table.written_by(*range(synced + 1, current + 1)).select("athlete_id")
-        entries = narrow_to(silver_results, edited, ["athlete_id"]).select("athlete_id", *_RESULT_LABELS)
-        affected = entries.distinct().join(edited, "athlete_id", "left_semi").drop("athlete_id")
-        affected = materialize(affected.distinct())
-        silver_results = join_null_safe(silver_results, affected, _RESULT_LABELS, "left_semi")
-        stale = join_null_safe(gold.read(), affected, _RESULT_LABELS, "left_semi")
-    totals = FINITE_PHYSIQUE.totals(silver_results, normalize_text(dimension.read()))
-    gold.upsert(totals, current, remove=stale)
+    for version in range(gold.last_batch() + 1, dimension.version() + 1):
+        differences = _retractable_differences(dimension, version)
+        if differences is None:
+            athletes = normalize_text(dimension.read(version))
+            totals = FINITE_PHYSIQUE.totals_by_key(silver_results, athletes)
+            replace_totals(gold, FINITE_PHYSIQUE, totals, version)
+        else:
+            affected = narrow_to(silver_results, differences, ["athlete_id"])
+            gains = _SIGNED_PHYSIQUE.totals_by_key(affected, differences)
+            add_to_totals(gold, FINITE_PHYSIQUE, gains, version)
 
 
 def merge_export(silver: ReplaceTable, exported: DataFrame) -> None:
@@ -117,19 +146,20 @@ def merge_export(silver: ReplaceTable, exported: DataFrame) -> None:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold groups that each daily delivery changed, as they stood after that delivery."""
-    data, landing = Dataset(spark, data_dir), new_folder(spark)
-    lines = {RESULTS: RESULT_LINES, BIO: BIO_LINES}
-    side_by_side(spark, lambda name: data.landed_files(lines[name], files.join(landing, name), True), lines)
+    """The gold groups that each daily delivery changed, as they stood after that delivery.
+
+    A result that lands before its athlete is counted on the day that the athlete lands, and rows
+    that are delivered again change nothing.
+    """
     lake = DailyLake(Lake.scratch(spark))
-    lake.refresh(landing)
+    lake.refresh(Dataset(spark, data_dir).landing_folder(by_date=True))
     return lake.changed_groups()
 
 
 def gold_after_bio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold averages after they have followed the corrections to the register."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    results, gold = build_silver(lake, RESULTS, data.results), gold_totals(lake)
+    results, gold = refine_table(lake, RESULTS, data.path(RESULTS)), gold_totals(lake)
     dimension = AthleteDimension.create(refined_register(data.bio), lake.path(SILVER, BIO))
     sync_gold(gold, results, dimension)
     dimension.merge(data.changes)

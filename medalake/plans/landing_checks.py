@@ -1,4 +1,4 @@
-"""Checks of landed CSV data: which types its columns have, and which lines are not fit to load."""
+"""Checks of landed CSV data: its column types, its bad lines, and what each file brought."""
 
 from functools import reduce
 from operator import or_
@@ -6,9 +6,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalake.domain import BIO, BIO_LINES, EXPORT_FIELDS, RESULT_LINES, RESULTS, Fields
+from medalake.domain import EXPORT_FIELDS, EXPORTED_TABLE, Fields
 from medalake.functions.names import column
 from medalake.functions.parsing import matches, parse
+from medalake.operators.latest import earliest_by
+from medalake.plans.common import stack
 from medalake.session import side_by_side
 from medalake.sources import landing
 from medalake.sources.dataset import Dataset
@@ -18,6 +20,7 @@ from medalake.workspace import cached
 QUARANTINE = "quarantine"
 
 _ID_COLUMNS = ("athlete_id", "result_id")
+_FILE = ["file_name", "landed_on"]
 
 # A field in quotes, or one in which every quote is escaped. Possessive quantifiers keep the match
 # linear in the line's length.
@@ -33,8 +36,9 @@ def rejection_reason(fields: Fields) -> Column:
     typed = {name: data_type for name, data_type in fields.items() if data_type != "string"}
     mistyped = (column(name).isNotNull() & parse(name, typed[name]).isNull() for name in typed)
     missing_id = (column(name).isNull() for name in fields if name in _ID_COLUMNS)
-    bad_value = F.when(reduce(or_, mistyped, F.lit(False)), "bad_type").when(
-        reduce(or_, missing_id, F.lit(False)), "missing_id"
+    bad_value = F.coalesce(
+        F.when(reduce(or_, mistyped, F.lit(False)), "bad_type"),
+        F.when(reduce(or_, missing_id, F.lit(False)), "missing_id"),
     )
     commas = len(fields) - 1
     return (
@@ -58,27 +62,52 @@ def load_with_quarantine(lake: Lake, name: str, lines: DataFrame, fields: Fields
         return lake.replace(QUARANTINE, name, rejected)
 
 
+def count_file_lines(lines: DataFrame, fields: Fields) -> DataFrame:
+    """Per landed file its ``lines``, the ``records`` among them, and those that are new.
+
+    A record is new if no earlier line of any file has the same text.
+    """
+    is_record = landing.is_record(fields)
+    texts = lines.where(is_record).withColumn("line_text", F.unhex(F.sha2("line_text", 256)))
+    first_deliveries = earliest_by(texts, ["line_text"], ["line_id"])
+    new = first_deliveries.groupBy(_FILE).agg(F.count("*").alias("new_records"))
+    sizes = lines.groupBy(_FILE).agg(
+        F.count("*").alias("lines"), F.count_if(is_record).alias("records")
+    )
+    return sizes.join(new, _FILE, "left").fillna({"new_records": 0})
+
+
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that a load without a schema would give each column of the landed files."""
+    """The type that a load without a schema would give each column of the landed files.
+
+    It is the first of integer, double, boolean and date that all values fit, and else string.
+    """
     data = Dataset(spark, data_dir)
 
     def infer(lines: str) -> DataFrame:
         types = landing.infer_types(landing.read_csv_text(spark, data.landed_files(lines)))
-        label = F.when(F.col("data_type") == "bigint", "integer").otherwise(F.col("data_type"))
-        return types.select(
-            F.lit(lines).alias("table_name"), "column_name", "column_no", label.alias("inferred_type")
-        )
+        types = types.withColumnRenamed("data_type", "inferred_type")
+        return types.replace("bigint", "integer", "inferred_type")
 
-    return reduce(DataFrame.union, side_by_side(spark, infer, EXPORT_FIELDS))
+    return stack("table_name", side_by_side(spark, infer, EXPORT_FIELDS))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that a validating load sets aside, each with its reason."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    targets = {BIO_LINES: BIO, RESULT_LINES: RESULTS}
 
     def load(lines: str) -> DataFrame:
-        rejected = load_with_quarantine(lake, targets[lines], data.table(lines), EXPORT_FIELDS[lines])
-        return rejected.select(F.lit(lines).alias("table_name"), "*")
+        name, fields = EXPORTED_TABLE[lines], EXPORT_FIELDS[lines]
+        return load_with_quarantine(lake, name, data.table(lines), fields)
+
+    return stack("table_name", side_by_side(spark, load, EXPORT_FIELDS))
 
-    return reduce(DataFrame.union, side_by_side(spark, load, targets))
+
+def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed file brought, to spot deliveries that are short or merely repeat others."""
+    data = Dataset(spark, data_dir)
+    manifests = {
+        lines: count_file_lines(data.table(lines), fields)
+        for lines, fields in EXPORT_FIELDS.items()
+    }
+    return stack("table_name", manifests)

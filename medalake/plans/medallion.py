@@ -1,6 +1,6 @@
 """The batch job: landed CSV files, through bronze and silver, to the gold averages."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -17,6 +17,7 @@ from medalake.domain import (
 )
 from medalake.operators.averages import Averages, stamp
 from medalake.operators.cleaning import refine
+from medalake.operators.expectations import Expectation, enforce
 from medalake.operators.joins import enrich
 from medalake.plans.common import PHYSIQUE, valid_athletes
 from medalake.session import side_by_side
@@ -24,7 +25,6 @@ from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, GOLD, SILVER, Lake
 from medalake.sources.landing import read_csv
-from medalake.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class LakeSpec:
     """A fact table, its dimension and the gold table of averages over them.
 
     ``csv_fields`` declares the landed columns per table; a table left out has its types inferred.
+    Gold is replaced only if the silver tables pass their ``expectations``.
     """
 
     fact: str
@@ -39,6 +40,7 @@ class LakeSpec:
     gold: str
     averages: Averages
     csv_fields: Mapping[str, Fields] = field(default_factory=dict)
+    expectations: Mapping[str, Sequence[Expectation]] = field(default_factory=dict)
 
     @property
     def sources(self) -> tuple[str, str]:
@@ -67,28 +69,43 @@ ORDERS = LakeSpec(
 )
 
 
-def load_bronze(
+def load_table(
     lake: Lake, name: str, path: str, fields: Fields | None = None, **csv_options: object
 ) -> DataFrame:
     """Replace a bronze table by the rows of landed CSV files, uncleaned."""
     return lake.replace(BRONZE, name, read_csv(lake.spark, path, fields, **csv_options))
 
 
-def build_silver(lake: Lake, name: str, bronze: DataFrame | None = None) -> DataFrame:
-    """Replace a silver table by the refined rows of the bronze one, by default the lake's own."""
-    return lake.replace(SILVER, name, refine(lake.read(BRONZE, name) if bronze is None else bronze))
+def refine_table(lake: Lake, name: str, bronze_path: str | None = None) -> DataFrame:
+    """Replace a silver table by the refined rows of a bronze one, by default the lake's own."""
+    bronze = lake.spark.read.parquet(bronze_path or lake.path(BRONZE, name))
+    return lake.replace(SILVER, name, refine(bronze))
 
 
-def build_gold(lake: Lake, spec: LakeSpec = ATHLETES, at: datetime | None = None) -> DataFrame:
-    """Replace the gold table by the averages over the stored silver tables, with their time."""
-    facts, dimension = (lake.read(SILVER, name) for name in spec.sources)
-    return lake.replace(GOLD, spec.gold, stamp(spec.averages.summarize(facts, dimension), at))
+def build_bronze(landing: str, lake: Lake, spec: LakeSpec = ATHLETES) -> None:
+    """Load both tables, each from the file ``<name>.csv`` or else from the folder ``<name>``."""
+
+    def load(name: str) -> None:
+        path = files.join(landing, f"{name}.csv")
+        if not files.exists(lake.spark, path):
+            path = files.join(landing, name)
+        load_table(lake, name, path, spec.csv_fields.get(name))
+
+    side_by_side(lake.spark, load, spec.sources)
+
+
+def build_silver(lake: Lake, spec: LakeSpec = ATHLETES) -> None:
+    """Refine both stored bronze tables."""
+    side_by_side(lake.spark, lambda name: refine_table(lake, name), spec.sources)
 
 
-def landed_path(spark: SparkSession, landing: str, name: str) -> str:
-    """Where a table has landed: in the file ``<name>.csv`` or else in the folder ``<name>``."""
-    single_file = files.join(landing, f"{name}.csv")
-    return single_file if files.exists(spark, single_file) else files.join(landing, name)
+def build_gold(lake: Lake, spec: LakeSpec = ATHLETES, at: datetime | None = None) -> DataFrame:
+    """Replace the gold table by the averages over the stored silver tables, with their time."""
+    silver = {name: lake.read(SILVER, name) for name in spec.sources}
+    for name, expectations in spec.expectations.items():
+        enforce(silver[name], name, expectations)
+    averages = spec.averages.summarize(silver[spec.fact], silver[spec.dimension])
+    return lake.replace(GOLD, spec.gold, stamp(averages, at))
 
 
 def build_lake(landing: str, lake: Lake, spec: LakeSpec = ATHLETES) -> DataFrame:
@@ -97,59 +114,55 @@ def build_lake(landing: str, lake: Lake, spec: LakeSpec = ATHLETES) -> DataFrame
     A layer is started only when the one before is complete, and every table is replaced whole,
     so after a failure it is enough to run the job again.
     """
-
-    def load(name: str) -> None:
-        load_bronze(lake, name, landed_path(lake.spark, landing, name), spec.csv_fields.get(name))
-
-    side_by_side(lake.spark, load, spec.sources)
-    side_by_side(lake.spark, lambda name: build_silver(lake, name), spec.sources)
+    build_bronze(landing, lake, spec)
+    build_silver(lake, spec)
     return build_gold(lake, spec)
 
 
 def _summarize_dataset(data: Dataset, spec: LakeSpec) -> DataFrame:
     lake = Lake.scratch(data.spark)
-    side_by_side(data.spark, lambda name: build_silver(lake, name, data.table(name)), spec.sources)
+    side_by_side(data.spark, lambda name: refine_table(lake, name, data.path(name)), spec.sources)
     return build_gold(lake, spec)
 
 
 def landing_to_bronze_bio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze athlete table, loaded from the landed files with nothing cleaned."""
     landed = Dataset(spark, data_dir).landed_files(BIO_LINES)
-    return load_bronze(Lake.scratch(spark), BIO, landed, BIO_EXPORT_FIELDS)
+    return load_table(Lake.scratch(spark), BIO, landed, BIO_EXPORT_FIELDS)
 
 
 def landing_to_bronze_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze results table, loaded from the landed files with nothing cleaned."""
     landed = Dataset(spark, data_dir).landed_files(RESULT_LINES)
-    return load_bronze(Lake.scratch(spark), RESULTS, landed, RESULT_FIELDS)
+    return load_table(Lake.scratch(spark), RESULTS, landed, RESULT_FIELDS)
 
 
 def bronze_to_silver_bio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver athlete table: the register with its text normalized and repeats dropped."""
-    return build_silver(Lake.scratch(spark), BIO, spark.read.parquet(Dataset(spark, data_dir).path(BIO)))
+    return refine_table(Lake.scratch(spark), BIO, Dataset(spark, data_dir).path(BIO))
 
 
 def bronze_to_silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver results table: the results with their text normalized and repeats dropped."""
-    bronze = spark.read.parquet(Dataset(spark, data_dir).path(RESULTS))
-    return build_silver(Lake.scratch(spark), RESULTS, bronze)
+    return refine_table(Lake.scratch(spark), RESULTS, Dataset(spark, data_dir).path(RESULTS))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average height and weight per sport, medal, sex and country, from the database tables."""
+    """Average height and weight per sport, medal, sex and country, from the database tables.
+
+    The averages are over pairs of a result and a register row, so an athlete counts once per
+    result. The country is the one entered for, and each measure skips its own unreadable values.
+    """
     return _summarize_dataset(Dataset(spark, data_dir), ATHLETES)
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold averages of the landed CSV files, by way of the whole batch job."""
-    data, landing = Dataset(spark, data_dir), new_folder(spark)
-    lines = {RESULTS: RESULT_LINES, BIO: BIO_LINES}
-    side_by_side(spark, lambda name: data.landed_files(lines[name], files.join(landing, name)), lines)
-    return build_lake(landing, Lake.scratch(spark))
+    return build_lake(Dataset(spark, data_dir).landing_folder(), Lake.scratch(spark))
 
 
 def summarize_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same silver and gold steps on other tables: average order price and customer balance."""
+    """The silver and gold steps on other tables: average order price and customer balance."""
     return _summarize_dataset(Dataset(spark, data_dir), ORDERS)
 
 

@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medalake.domain import MEDALS
+from medalake.functions.aggregates import commonest, sum_if
 from medalake.functions.text import normalized
 from medalake.operators.cleaning import normalize_text, refine, require_present
+from medalake.operators.joins import narrow_to
 from medalake.plans.common import has_medal, medal_counts
 from medalake.sources.dataset import Dataset
+from medalake.workspace import materialize
 
 TOP_PLACES = 10
 YEARS_BETWEEN_EDITIONS = 4
 
 _TEAM_MEDAL = ("edition_year", "country_noc", "result_id", "medal", "is_team")
+_CAREER_FACETS = ("sport", "edition_year", "country_noc")
 
 
 def _best_first() -> list[Column]:
@@ -21,65 +25,83 @@ def _best_first() -> list[Column]:
 
 def rank_countries(results: DataFrame) -> DataFrame:
     """Each edition's medal table, in which a team's members share one medal."""
-    medals = normalize_text(require_present(results, ["edition_year", "country_noc"]).where(has_medal()))
+    medals = require_present(results, ["edition_year", "country_noc"]).where(has_medal())
     # With their personal columns blanked, a team's rows are repeats like any other.
     is_individual = ~F.col("is_team").eqNullSafe(True)
-    personal = {name: F.when(is_individual, F.col(name)) for name in medals.columns if name not in _TEAM_MEDAL}
-    tally = medals.withColumns(personal).distinct().groupBy("edition_year", "country_noc").agg(*medal_counts())
-    return tally.withColumn("medal_rank", F.rank().over(Window.partitionBy("edition_year").orderBy(_best_first())))
+    personal = [name for name in medals.columns if name not in _TEAM_MEDAL]
+    standing = Window.partitionBy("edition_year").orderBy(_best_first())
+    return (
+        normalize_text(medals)
+        .withColumns({name: F.when(is_individual, F.col(name)) for name in personal})
+        .distinct()
+        .groupBy("edition_year", "country_noc")
+        .agg(*medal_counts())
+        .withColumn("medal_rank", F.rank().over(standing))
+    )
 
 
 def rank_athletes(results: DataFrame, bio: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The most decorated athletes of each sport.
 
     Spark applies the limit inside every task first, so a sport's window gets only their leaders.
+    Names are then looked up for those alone.
     """
     medals = refine(require_present(results, ["sport", "athlete_id"]).where(has_medal()))
     standing = Window.partitionBy("sport").orderBy(*_best_first(), "athlete_id")
-    leaders = (
+    leaders = materialize(
         medals.groupBy("sport", "athlete_id")
         .agg(*medal_counts())
         .withColumn("place", F.row_number().over(standing))
         .where(F.col("place") <= places)
     )
-    names = bio.groupBy("athlete_id").agg(F.min(normalized("full_name")).alias("full_name"))
-    return leaders.join(names, "athlete_id", "left").select("sport", "place", "athlete_id", "full_name", *MEDALS)
-
-
-def _longest_run(years: Column) -> Column:
-    """The most editions in a row among distinct years, which may come from several cycles."""
-    step = F.lit(YEARS_BETWEEN_EDITIONS)
-    by_cycle = F.sort_array(F.transform(years, lambda year: F.struct(F.pmod(year, step), year.alias("year"))))
-
-    def state(year: Column, run: Column, best: Column) -> Column:
-        return F.struct(year.cast("bigint").alias("year"), run.alias("run"), best.alias("best"))
+    names = (
+        narrow_to(bio, leaders, ["athlete_id"])
+        .groupBy("athlete_id")
+        .agg(F.min(normalized("full_name")).alias("full_name"))
+    )
+    named = leaders.join(names, "athlete_id", "left")
+    return named.select("sport", "place", "athlete_id", "full_name", *MEDALS)
 
-    def extend(so_far: Column, year: Column) -> Column:
-        run = F.when(year == so_far["year"] + step, so_far["run"] + 1).otherwise(1)
-        return state(year, run, F.greatest(so_far["best"], run))
 
-    return F.aggregate(by_cycle["year"], state(F.lit(None), F.lit(0), F.lit(0)), extend)["best"]
+def _editions_in_a_row() -> Column:
+    """For each of an athlete's distinct years, the length of the run of editions that it ends."""
+    year = F.col("edition_year").cast("bigint")
+    cycle = F.pmod(year, F.lit(YEARS_BETWEEN_EDITIONS))
+    in_order = Window.partitionBy("athlete_id").orderBy(cycle, year)
+    continues = F.lag(year).over(in_order).eqNullSafe(year - YEARS_BETWEEN_EDITIONS)
+    run_start = F.last(F.when(~continues, year), ignorenulls=True).over(in_order)
+    return ((year - run_start) / YEARS_BETWEEN_EDITIONS + 1).cast("int")
 
 
 def careers(results: DataFrame) -> DataFrame:
     """One row per athlete that sums up their silver results.
 
-    One aggregation does it all. Its state per athlete is a set of editions, a set of countries and
-    a count per sport, which stay as small as those three lists however many results an id has.
+    Results are first counted per athlete and sport, year or country. So an athlete reaches their
+    window as no more rows than there are of those, however many results the id has.
     """
-    years = F.collect_set("edition_year")
-    return (
+    facets = (
         refine(require_present(results, ["athlete_id"]))
+        .groupingSets(
+            [("athlete_id", facet) for facet in _CAREER_FACETS], "athlete_id", *_CAREER_FACETS
+        )
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(F.col("medal").isin(*MEDALS)).alias("medals"),
+            (F.grouping("sport") == 0).alias("per_sport"),
+        )
+    )
+    return (
+        facets.withColumn("run", _editions_in_a_row())
         .groupBy("athlete_id")
         .agg(
-            F.count("*").alias("results"),
-            F.count_if(has_medal()).alias("medals"),
-            F.size(years).cast("bigint").alias("editions"),
-            F.size(F.collect_set("country_noc")).cast("bigint").alias("countries"),
+            sum_if(F.col("per_sport"), "entries").alias("results"),
+            sum_if(F.col("per_sport"), "medals").alias("medals"),
+            F.count("edition_year").alias("editions"),
+            F.count("country_noc").alias("countries"),
             F.min("edition_year").alias("first_year"),
             F.max("edition_year").alias("last_year"),
-            F.mode("sport", deterministic=True).alias("main_sport"),
-            _longest_run(years).alias("longest_run"),
+            commonest("sport", "entries").alias("main_sport"),
+            F.coalesce(F.max("run"), F.lit(0)).alias("longest_run"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Models of physique and success.
 
-Ids divisible by five are held out from training, so that each model's output can be scored.
+Ids divisible by five are held out from training, so that each model's output can be scored. They
+still get their predictions like all the others.
 """
 
 from pyspark.ml import Pipeline
@@ -12,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import MEASURES, MEDALS, PLAUSIBLE
-from medalake.functions.measures import plausible
+from medalake.functions.aggregates import commonest
+from medalake.functions.measures import body_mass_index, plausible
 from medalake.functions.text import normalized
 from medalake.operators.cleaning import require_present
-from medalake.operators.joins import splittable
+from medalake.operators.joins import skew_join
 from medalake.operators.kmeans import fit_centers, nearest_center
+from medalake.operators.skew import measure_lanes
 from medalake.plans.common import has_medal
 from medalake.sources.dataset import Dataset
 from medalake.workspace import cached, materialize
@@ -24,14 +27,20 @@ from medalake.workspace import cached, materialize
 HOLD_OUT_EVERY = 5
 BODY_TYPES = 6
 
-# Stand-ins for unknown values, and the origins from which features are measured.
-_TYPICAL_HEIGHT = 175
-_TYPICAL_BMI = 22.5
+# Stand-ins for unknown values, and the origins and steps in which features are measured.
+_TYPICAL_HEIGHT, _HEIGHT_STEP = 175, 10
+_TYPICAL_BMI, _BMI_STEP = 22.5, 3
 
 # The weight model is solved directly, from a matrix with a row and a column per trait.
 _MAX_TRAITS = 1024
-_HASHED_FEATURES = 2**13
+
+_MEDAL_FEATURES = ["field_odds", "tallness", "heaviness", "country", "sport", "sex", "is_team"]
+_HASHED_FEATURES = 2**12
 _LEAST_PROBABILITY = 1e-4
+_GREATEST_EVEN_CHANCE = 0.97
+
+# How far, in standard deviations, a body type's center may lie from the mean of its athletes.
+_CENTER_TOLERANCE = 0.01
 
 
 def _is_held_out(key: str) -> Column:
@@ -42,6 +51,10 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
 
 
+def _tallness() -> Column:
+    return (F.col("height") - _TYPICAL_HEIGHT) / _HEIGHT_STEP
+
+
 def athlete_profiles(bio: DataFrame) -> DataFrame:
     """One row per athlete, with their greatest plausible measures, sex and decade of birth."""
     return (
@@ -55,26 +68,36 @@ def athlete_profiles(bio: DataFrame) -> DataFrame:
     )
 
 
-def predict_weights(bio: DataFrame, results: DataFrame) -> DataFrame:
-    """Predict the weight of every athlete with a height, by ridge regression.
-
-    The features are the height, its square and the athlete's traits: sex, decade and main sport.
-    """
-    sports = results.groupBy("athlete_id").agg(F.mode(normalized("sport"), deterministic=True).alias("sport"))
-    above_typical = (F.col("height") - _TYPICAL_HEIGHT) / 10
+def _describe_athletes(bio: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per athlete with a height, with the features of the weight model."""
+    main_sports = (
+        results.groupBy("athlete_id", normalized("sport").alias("sport"))
+        .count()
+        .groupBy("athlete_id")
+        .agg(commonest("sport", "count").alias("sport"))
+    )
     traits = (F.concat_ws("=", F.lit(name), name) for name in ("sex", "decade", "sport"))
-    athletes = materialize(
+    return (
         require_present(athlete_profiles(bio), ["height"])
-        .join(sports, "athlete_id", "left")
+        .join(main_sports, "athlete_id", "left")
         .select(
             "athlete_id",
             *MEASURES,
             _is_held_out("athlete_id").alias("held_out"),
-            above_typical.alias("linear"),
-            (above_typical**2).alias("squared"),
+            _tallness().alias("linear"),
+            (_tallness() ** 2).alias("squared"),
             F.array(*traits).alias("traits"),
         )
     )
+
+
+def predict_weights(bio: DataFrame, results: DataFrame) -> DataFrame:
+    """Predict the weight of every athlete with a height, by ridge regression.
+
+    The features are the height, its square and the athlete's traits: sex, decade and main sport.
+    With nobody to learn from, everyone gets the weight of a typical body mass index.
+    """
+    athletes = materialize(_describe_athletes(bio, results))
     training = require_present(athletes, ["weight"]).where(~F.col("held_out"))
     if training.isEmpty():
         scored = athletes.withColumn("prediction", _TYPICAL_BMI * (F.col("height") / 100) ** 2)
@@ -89,6 +112,13 @@ def predict_weights(bio: DataFrame, results: DataFrame) -> DataFrame:
     return scored.select("athlete_id", *MEASURES, "held_out", predicted.alias("predicted_weight"))
 
 
+def _field_sizes(entries: DataFrame) -> DataFrame:
+    """Per contest its ``rivals``: the countries in a team contest, the athletes in any other."""
+    is_team_contest = F.count_if("is_team") * 2 > F.count("*")
+    rivals = F.when(is_team_contest, F.count_distinct("country")).otherwise(F.count("*"))
+    return entries.groupBy("result_id").agg(F.greatest(rivals, F.lit(1)).alias("rivals"))
+
+
 def _describe_entries(results: DataFrame, bio: DataFrame) -> DataFrame:
     """One row per contest and athlete, with the outcome and what was known beforehand."""
     entries = materialize(
@@ -101,23 +131,19 @@ def _describe_entries(results: DataFrame, bio: DataFrame) -> DataFrame:
             F.max("is_team").alias("is_team"),
         )
     )
-    is_team_contest = F.count_if("is_team") * 2 > F.count("*")
-    rivals = F.when(is_team_contest, F.count_distinct("country")).otherwise(F.count("*"))
-    fields = entries.groupBy("result_id").agg(rivals.alias("rivals"))
-    chance = _clamp(len(MEDALS) / F.greatest("rivals", F.lit(1)), _LEAST_PROBABILITY, 0.97)
-    bmi = F.col("weight") / (F.col("height") / 100) ** 2
-    return (
-        entries.join(splittable(fields), "result_id")
-        .join(splittable(athlete_profiles(bio)), "athlete_id", "left")
-        .select(
-            *entries.columns,
-            "sex",
-            _is_held_out("result_id").alias("held_out"),
-            chance.alias("even_chance"),
-            F.log(chance / (1 - chance)).alias("field_odds"),
-            F.coalesce((F.col("height") - _TYPICAL_HEIGHT) / 10, F.lit(0.0)).alias("tallness"),
-            F.coalesce((bmi - _TYPICAL_BMI) / 3, F.lit(0.0)).alias("heaviness"),
-        )
+    described = entries
+    for key, lookup in ("result_id", _field_sizes(entries)), ("athlete_id", athlete_profiles(bio)):
+        described = skew_join(described, lookup, [key], "left", lanes=measure_lanes(entries, [key]))
+    chance = _clamp(len(MEDALS) / F.col("rivals"), _LEAST_PROBABILITY, _GREATEST_EVEN_CHANCE)
+    heaviness = (body_mass_index("height", "weight") - _TYPICAL_BMI) / _BMI_STEP
+    return described.select(
+        *entries.columns,
+        "sex",
+        _is_held_out("result_id").alias("held_out"),
+        chance.alias("even_chance"),
+        F.log(chance / (1 - chance)).alias("field_odds"),
+        F.zeroifnull(F.rint(_tallness())).alias("tallness"),
+        F.zeroifnull(F.rint(heaviness)).alias("heaviness"),
     )
 
 
@@ -126,41 +152,46 @@ def predict_medals(results: DataFrame, bio: DataFrame) -> DataFrame:
 
     The main feature is the chance that a draw among the field's athletes or teams would give;
     country, sport, sex and physique adjust it. No feature is derived from a medal or a place.
+    All are discrete, so the optimizer passes over one weighted row per kind of entry.
     """
     entries = materialize(_describe_entries(results, bio))
-    training = entries.where(~F.col("held_out")).withColumn("label", F.col("won").cast("double"))
+    training = entries.where(~F.col("held_out"))
     if training.isEmpty():
         scored = entries.withColumn("chance", F.col("even_chance"))
     else:
-        features = ["field_odds", "tallness", "heaviness", "country", "sport", "sex", "is_team"]
+        label = F.col("won").cast("double").alias("label")
         stages = [
-            FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES),
-            LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4),
+            FeatureHasher(
+                inputCols=_MEDAL_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
+            ),
+            LogisticRegression(weightCol="count", regParam=0.002, maxIter=15, tol=1e-4),
         ]
-        scored = Pipeline(stages=stages).fit(training).transform(entries)
-        scored = scored.withColumn("chance", vector_to_array(F.col("probability"))[1])
+        model = Pipeline(stages=stages).fit(training.groupBy(*_MEDAL_FEATURES, label).count())
+        chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(entries).withColumn("chance", chance)
     probability = _clamp(F.col("chance"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
-    return scored.select("result_id", "athlete_id", "won", "held_out", probability.alias("probability"))
+    return scored.select(
+        "result_id", "athlete_id", "won", "held_out", probability.alias("probability")
+    )
 
 
 def cluster_physiques(bio: DataFrame, k: int = BODY_TYPES) -> DataFrame:
     """Give every measured athlete a body type, by k-means on standardized height and weight."""
-    athletes = materialize(require_present(athlete_profiles(bio).select("athlete_id", *MEASURES), MEASURES))
-    with cached(athletes.groupBy(*MEASURES).count()) as builds:
-        spreads = athletes.agg(
-            *(F.array(F.stddev_pop(name), F.max(name) - F.min(name)) for name in MEASURES)
-        ).first()
-        units = [deviation if span else 1.0 for deviation, span in spreads]
-        axes = {axis: F.col(name) / unit for axis, name, unit in zip("xy", MEASURES, units)}
-        extent = max((span or 0) / unit for (_, span), unit in zip(spreads, units))
-        points = builds.withColumns(axes).select("x", "y", F.col("count").alias("weight"))
-        centers = fit_centers(points, k, extent, tolerance=0.01)
+    athletes = athlete_profiles(bio).select("athlete_id", *MEASURES)
+    athletes = materialize(require_present(athletes, MEASURES))
+    deviations, spans = athletes.agg(
+        F.array(*map(F.stddev_pop, MEASURES)),
+        F.array(*(F.zeroifnull(F.max(name) - F.min(name)) for name in MEASURES)),
+    ).first()
+    units = [deviation if span else 1.0 for deviation, span in zip(deviations, spans)]
+    extent = max(span / unit for span, unit in zip(spans, units))
+    axes = {axis: F.col(name) / unit for axis, name, unit in zip("xy", MEASURES, units)}
+    placed = athletes.withColumns(axes)
+    with cached(placed.groupBy("x", "y").agg(F.count("*").alias("weight"))) as points:
+        centers = fit_centers(points, k, extent, _CENTER_TOLERANCE)
     center = F.lit((centers * units).tolist())[F.col("cluster_no")]
-    return (
-        athletes.withColumns(axes)
-        .select("athlete_id", *MEASURES, nearest_center(centers).alias("cluster_no"))
-        .withColumns({"center_height": center[0], "center_weight": center[1]})
-    )
+    assigned = placed.select("athlete_id", *MEASURES, nearest_center(centers).alias("cluster_no"))
+    return assigned.withColumns({"center_height": center[0], "center_weight": center[1]})
 
 
 def impute_missing_weight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.functions.text import normalized
-from medalake.operators.cleaning import normalize_text, require_present
+from medalake.operators.cleaning import refine, require_present
 from medalake.operators.components import connected_groups, star_edges
-from medalake.operators.joins import splittable
+from medalake.operators.joins import skew_join
+from medalake.operators.skew import measure_lanes
 from medalake.sources.dataset import Dataset
 from medalake.workspace import materialize
 
 DAMPING = 0.85
 RATING_STEPS = 10
 
+_TEAM = ["result_id", "country_noc"]
+_MEMBER = [*_TEAM, "athlete_id"]
+_ENTRY = ["result_id", "athlete_id"]
+
 
 def group_teammates(results: DataFrame) -> DataFrame:
     """Each team athlete's number of teams, and the group that chains of teammates put them in."""
-    team = ["result_id", "country_noc"]
-    members = require_present(results.where("is_team"), [*team, "athlete_id"]).select(*team, "athlete_id")
-    members = materialize(normalize_text(members).distinct())
+    members = require_present(results.where("is_team").select(_MEMBER), _MEMBER)
+    members = materialize(refine(members))
     athletes = members.groupBy("athlete_id").agg(F.count("*").alias("teams"))
-    groups = connected_groups(athletes, "athlete_id", star_edges(members, team, "athlete_id"))
+    groups = connected_groups(athletes, "athlete_id", star_edges(members, _TEAM, "athlete_id"))
     return groups.select("athlete_id", "group_id", "group_size", "teams")
 
 
+class _Defeats:
+    """The stored tables along which ratings flow: from losers to a contest, on to its winners.
+
+    ``athletes`` has everyone's ``wins``, and ``links``, their number of defeats by a winner.
+    ``losses`` has the ``share`` of an athlete's rating that goes to each winner of a contest.
+    """
+
+    def __init__(self, results: DataFrame):
+        entries = materialize(
+            require_present(results, _ENTRY)
+            .groupBy(_ENTRY)
+            .agg(F.max(normalized("medal").eqNullSafe("gold")).alias("won"))
+        )
+        self._lanes = {key: measure_lanes(entries, [key]) for key in _ENTRY}
+        self._wins = materialize(entries.where("won").drop("won"))
+        winners = self._wins.groupBy("result_id").agg(F.count("*").alias("winners"))
+        links = F.sum(F.when(~F.col("won"), F.col("winners")))
+        self.athletes = materialize(
+            self.join(entries, winners, "result_id", "left")
+            .groupBy("athlete_id")
+            .agg(F.count_if("won").alias("wins"), links.alias("links"))
+        )
+        self._population = self.athletes.count()
+        losses = self.join(entries.where("NOT won"), self.athletes.where("links > 0"), "athlete_id")
+        self.losses = losses.select(*_ENTRY, "wins", (DAMPING / F.col("links")).alias("share"))
+
+    def join(self, entries: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Add to some of the entries what is known about their contest or their athlete."""
+        return skew_join(entries, lookup, [on], how, lanes=self._lanes[on])
+
+    def hand_over(self, losses: DataFrame) -> DataFrame:
+        """For every win, the ``share`` that its athlete gets from these losses."""
+        pots = losses.groupBy("result_id").agg(F.sum("share").alias("share"))
+        return self.join(self._wins, pots, "result_id").select("athlete_id", "share")
+
+    def settle(self, shares: DataFrame) -> tuple[DataFrame, float]:
+        """Each winner's ``credit`` from these shares, and the base that keeps the mean at 1."""
+        credit = materialize(shares.groupBy("athlete_id").agg(F.sum("share").alias("credit")))
+        total = credit.agg(F.sum("credit")).first()[0]
+        return credit, 1 - (total / self._population if total else 0)
+
+
 def rate_athletes(results: DataFrame, steps: int = RATING_STEPS) -> DataFrame:
     """PageRank in which the losers of every contest pass their rating on to its winners.
 
@@ -35,44 +81,17 @@ def rate_athletes(results: DataFrame, steps: int = RATING_STEPS) -> DataFrame:
     plus ``credit`` from beaten opponents. Only winners have credit, so the steps work on them
     alone; what the base sends to a winner is a fixed multiple of it, their ``pull``.
     """
-    entries = materialize(
-        require_present(results, ["result_id", "athlete_id"])
-        .groupBy("result_id", "athlete_id")
-        .agg(F.max(normalized("medal").eqNullSafe("gold")).alias("won"))
-    )
-    wins = entries.where("won").drop("won")
-    winners = wins.groupBy("result_id").agg(F.count("*").alias("winners"))
-    athletes = materialize(
-        entries.join(splittable(winners), "result_id", "left")
-        .groupBy("athlete_id")
-        .agg(F.count_if("won").alias("wins"), F.sum(F.when(~F.col("won"), F.col("winners"))).alias("links"))
-    )
-    losses = entries.where(~F.col("won")).join(athletes.where(F.col("links") > 0), "athlete_id")
-
-    def received(shares: DataFrame) -> DataFrame:
-        pots = shares.groupBy("result_id").agg(F.sum("share").alias("share"))
-        return wins.join(splittable(pots), "result_id").select("athlete_id", "share")
-
-    def per_athlete(shares: DataFrame) -> DataFrame:
-        return materialize(shares.groupBy("athlete_id").agg(F.sum("share").alias("credit")))
-
-    losses = losses.select("athlete_id", "result_id", "wins", (DAMPING / F.col("links")).alias("share"))
-    pull = per_athlete(received(losses))
-    losses_of_winners = materialize(losses.where(F.col("wins") > 0).drop("wins"))
-    population = max(athletes.count(), 1)
-
-    def base_beside(credit: DataFrame) -> float:
-        return 1 - (credit.agg(F.sum("credit")).first()[0] or 0) / population
-
+    defeats = _Defeats(results)
+    pull, base = defeats.settle(defeats.hand_over(defeats.losses))
+    losses_of_winners = materialize(defeats.losses.where("wins > 0").drop("wins"))
     credit = pull
     for _ in range(steps - 1):
-        from_base = pull.select("athlete_id", (F.col("credit") * base_beside(credit)).alias("share"))
-        passed_on = losses_of_winners.join(credit, "athlete_id").withColumn(
-            "share", F.col("share") * F.col("credit")
-        )
-        credit = per_athlete(received(passed_on).union(from_base))
-    rating = base_beside(credit) + F.coalesce("credit", F.lit(0.0))
-    return athletes.join(credit, "athlete_id", "left").select("athlete_id", "wins", rating.alias("rating"))
+        losses = defeats.join(losses_of_winners, credit, "athlete_id")
+        from_credit = defeats.hand_over(losses.withColumn("share", losses.share * losses.credit))
+        from_base = pull.select("athlete_id", (pull.credit * base).alias("share"))
+        credit, base = defeats.settle(from_credit.unionByName(from_base))
+    rating = (base + F.coalesce("credit", F.lit(0.0))).alias("rating")
+    return defeats.athletes.join(credit, "athlete_id", "left").select("athlete_id", "wins", rating)
 
 
 def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

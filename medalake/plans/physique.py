@@ -1,7 +1,8 @@
 """Statistics of height and weight by sport and sex.
 
-Most of these count an athlete once per sport, however often they entered. Results and register are
-each reduced to distinct rows before they are joined, which leaves a hot id one row per sport.
+Most of these are over *observations*: an athlete's distinct finite heights and weights, counted once
+per sport however often they entered. Results and register are each reduced to distinct rows before
+they are joined, which leaves a hot id one row per sport.
 """
 
 from fractions import Fraction
@@ -10,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medalake.domain import MEASURES
-from medalake.functions.measures import plausible
+from medalake.functions.measures import body_mass_index, plausible
 from medalake.functions.parsing import to_finite_double
 from medalake.functions.text import normalized
 from medalake.operators.cleaning import refine, require_present
-from medalake.operators.joins import join_null_safe
+from medalake.operators.joins import skew_join
 from medalake.operators.ranks import quantile, rank_values
 from medalake.plans.common import by_measure, has_medal, refined_register
 from medalake.sources.dataset import Dataset
@@ -23,6 +24,7 @@ from medalake.workspace import materialize
 # The observations that are compared with one another.
 PEERS = ("sport", "sex", "measure")
 
+PERCENTILES = (5, 50, 95)
 OUTLIER_RANGES = 3
 MOVING_YEARS = 8
 MIN_FIT_POINTS = 10
@@ -31,8 +33,7 @@ _OBSERVATION = ("sport", "sex", "athlete_id", "measure", "value")
 
 
 def _measures(bio: DataFrame) -> DataFrame:
-    values = by_measure({name: to_finite_double(name) for name in MEASURES})
-    return bio.select("athlete_id", normalized("sex").alias("sex"), values)
+    return bio.select("athlete_id", normalized("sex").alias("sex"), by_measure(to_finite_double))
 
 
 def distinct_measures(bio: DataFrame) -> DataFrame:
@@ -51,15 +52,15 @@ def _observations(entered: DataFrame, bio: DataFrame) -> DataFrame:
 def find_outliers(results: DataFrame, bio: DataFrame) -> DataFrame:
     """The values more than three interquartile ranges beyond the quartiles of their peers."""
     observations = materialize(_observations(_sports_entered(results), bio))
-    quartiles = (
+    quartiles = materialize(
         rank_values(observations, PEERS, "value")
         .groupBy(*PEERS)
-        .agg(quantile("value", Fraction(1, 4)).alias("q1"), quantile("value", Fraction(3, 4)).alias("q3"))
+        .agg(*(quantile("value", Fraction(number, 4)).alias(f"q{number}") for number in (1, 3)))
     )
     q1, q3 = F.col("q1"), F.col("q3")
     reach = OUTLIER_RANGES * (q3 - q1)
     return (
-        join_null_safe(observations, quartiles, PEERS)
+        skew_join(observations, quartiles, PEERS, null_safe=True)
         .where(~F.col("value").between(q1 - reach, q3 + reach))
         .select(*_OBSERVATION, "q1", "q3")
     )
@@ -68,8 +69,8 @@ def find_outliers(results: DataFrame, bio: DataFrame) -> DataFrame:
 def percentiles(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Every value with the exact share of its peers that are no greater."""
     observations = materialize(_observations(_sports_entered(results), bio))
-    ranks = rank_values(observations, PEERS, "value")
-    return join_null_safe(observations, ranks, [*PEERS, "value"]).select(
+    ranks = materialize(rank_values(observations, PEERS, "value"))
+    return skew_join(observations, ranks, [*PEERS, "value"], null_safe=True).select(
         *_OBSERVATION,
         F.col("group_size").alias("peers"),
         (F.col("at_most") / F.col("group_size")).alias("percentile"),
@@ -81,14 +82,15 @@ def measure_quantiles(results: DataFrame, bio: DataFrame) -> DataFrame:
 
     Measures take few distinct values, so a weighted histogram is as small as a sketch, and exact.
     """
-    entries = refine(results).groupBy("athlete_id", "sport", "medal").agg(F.count("*").alias("results"))
+    entries = refine(results).groupBy("athlete_id", "sport", "medal").count()
     values = require_present(_measures(refined_register(bio)), ["value"])
-    values = values.groupBy(*values.columns).agg(F.count("*").alias("versions"))
-    weighted = entries.join(values, "athlete_id").withColumn("pairs", F.col("results") * F.col("versions"))
+    values = values.groupBy(values.columns).count()
+    pairs = entries["count"] * values["count"]
+    weighted = entries.join(values, "athlete_id").withColumn("pairs", pairs)
     group = ["sport", "medal", "sex", "measure"]
-    cuts = (quantile("value", Fraction(percent, 100)).alias(f"p{percent:02d}") for percent in (5, 50, 95))
+    cuts = (quantile("value", Fraction(cut, 100)).alias(f"p{cut:02d}") for cut in PERCENTILES)
     ranks = rank_values(weighted, group, "value", weight="pairs")
-    return ranks.groupBy(*group).agg(F.sum("copies").alias("value_count"), *cuts)
+    return ranks.groupBy(group).agg(F.sum("copies").alias("value_count"), *cuts)
 
 
 def compare_medalists(results: DataFrame, bio: DataFrame) -> DataFrame:
@@ -142,12 +144,11 @@ def fit_weight_on_height(results: DataFrame, bio: DataFrame) -> DataFrame:
     builds = bio.select("athlete_id", normalized("sex").alias("sex"), *measures)
     points = _sports_entered(results).join(require_present(builds, MEASURES).distinct(), "athlete_id")
     height, weight = F.col("height"), F.col("weight")
-    can_fit = (
-        (F.count("*") >= MIN_FIT_POINTS) & (F.min(height) < F.max(height)) & (F.min(weight) < F.max(weight))
-    )
+    both_vary = (F.min(height) < F.max(height)) & (F.min(weight) < F.max(weight))
+    can_fit = both_vary & (F.count("*") >= MIN_FIT_POINTS)
     return points.groupBy("sport", "sex").agg(
         F.count("*").alias("points"),
-        F.avg(weight / (height / 100) ** 2).alias("avg_bmi"),
+        F.avg(body_mass_index(height, weight)).alias("avg_bmi"),
         F.when(can_fit, F.regr_slope(weight, height)).alias("slope"),
         F.when(can_fit, F.regr_intercept(weight, height)).alias("intercept"),
         F.when(

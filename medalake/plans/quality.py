@@ -1,23 +1,50 @@
 """How good the source tables are, and what cleaning does to them."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalake.domain import BIO, MEASURES, RESULTS
+from medalake.domain import BIO, CATCH_ALL_ID, MEASURES, MEDALS, RESULTS
+from medalake.functions.aggregates import commonest, sum_if
 from medalake.functions.measures import height_cm, plausible, weight_kg
 from medalake.functions.names import column
-from medalake.functions.parsing import to_double
+from medalake.functions.parsing import matches, to_double
 from medalake.functions.text import blank_to_null, normalized
-from medalake.operators.cleaning import normalize_text, text_columns
-from medalake.plans.common import by_measure, refined_register
+from medalake.operators.cleaning import normalize_text, refine, text_columns
+from medalake.operators.expectations import Expectation, evaluate
+from medalake.plans.common import by_measure, refined_register, stack
 from medalake.sources.dataset import Dataset
 
 _MEASURE_CLASSES = ("missing", "unreadable", "implausible", "plausible")
 
 
+def expectations_of_silver() -> dict[str, list[Expectation]]:
+    """What each silver table must be like for gold to be trusted, given the sources' usual dirt."""
+    country_code = Expectation("country_code", matches("country_noc", "[a-z]{3}"), 0.05)
+    medal = F.coalesce("medal", F.lit(""))
+    return {
+        BIO: [
+            Expectation("has_id", F.col("athlete_id").isNotNull(), 0.01),
+            Expectation("known_sex", F.col("sex").isin("male", "female"), 0.05),
+            country_code,
+            Expectation("plausible_height", plausible("height").isNotNull(), 0.25),
+            Expectation("plausible_weight", plausible("weight").isNotNull(), 0.25),
+        ],
+        RESULTS: [
+            Expectation("has_contest", F.col("result_id").isNotNull(), 0.01),
+            Expectation("identified", F.col("athlete_id") != CATCH_ALL_ID, 0.25),
+            Expectation("has_sport", F.col("sport") != "", 0.02),
+            Expectation("known_medal", medal.isin(*MEDALS, "none", ""), 0.02),
+            country_code,
+        ],
+    }
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+
 def audit_refinement(bronze: DataFrame) -> DataFrame:
     """One row that accounts for every row of a table on its way from bronze to silver.
 
@@ -25,25 +52,22 @@ def audit_refinement(bronze: DataFrame) -> DataFrame:
     """
     texts = text_columns(bronze)
     is_changed = ~F.array(*map(column, texts)).eqNullSafe(F.array(*map(normalized, texts)))
-    distinct_rows = bronze.groupBy(*bronze.columns).agg(F.count("*").alias("bronze_rows"))
-    distinct_rows = distinct_rows.withColumn("changed_rows", is_changed.cast("int") * F.col("bronze_rows"))
-
-    def sums(*names: str) -> list[Column]:
-        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
-
-    silver_rows = (
-        normalize_text(distinct_rows)
-        .groupBy(*bronze.columns)
-        .agg(*sums("bronze_rows", "changed_rows"), F.count("*").alias("variants"))
-    )
-    athletes = silver_rows.groupBy("athlete_id").agg(
-        *sums("bronze_rows", "changed_rows", "variants"), F.count("*").alias("silver_rows")
+    variants = (
+        bronze.groupBy(bronze.columns)
+        .agg(F.count("*").alias("bronze_rows"))
+        .withColumn("changed_rows", F.when(is_changed, F.col("bronze_rows")))
     )
-    totals = athletes.withColumn(
-        "null_id_rows", F.when(F.col("athlete_id").isNull(), F.col("silver_rows"))
-    ).agg(
-        *sums("bronze_rows", "changed_rows", "variants", "silver_rows", "null_id_rows"),
-        F.count("athlete_id").alias("athletes"),
+    totals = (
+        normalize_text(variants)
+        .groupBy(bronze.columns)
+        .agg(*_sums("bronze_rows", "changed_rows"), F.count("*").alias("variants"))
+        .groupBy("athlete_id")
+        .agg(*_sums("bronze_rows", "changed_rows", "variants"), F.count("*").alias("silver_rows"))
+        .agg(
+            sum_if(F.col("athlete_id").isNull(), "silver_rows").alias("null_id_rows"),
+            F.count("athlete_id").alias("athletes"),
+            *_sums("bronze_rows", "changed_rows", "variants", "silver_rows"),
+        )
     )
     return totals.select(
         "bronze_rows",
@@ -58,44 +82,43 @@ def audit_refinement(bronze: DataFrame) -> DataFrame:
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Exact statistics of every column, taken as text, from one count per column and value."""
-    as_text = table.select(F.lit(1).alias("_rows"), *(column(name).cast("string") for name in table.columns))
+    as_text = (column(name).cast("string") for name in table.columns)
     # A row of nulls that counts for nothing gives the columns of an empty table their lines.
-    weightless = table.sparkSession.range(1).select(F.lit(0).alias("_rows"))
+    weightless = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_rows"))
     counts = (
-        as_text.unionByName(weightless, allowMissingColumns=True)
+        table.select(F.lit(1).alias("_rows"), *as_text)
+        .unionByName(weightless, allowMissingColumns=True)
         .unpivot("_rows", None, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.sum("_rows").alias("_rows"))
     )
-    value, rows = F.col("value"), F.col("_rows")
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, rows).otherwise(0)
-
+    value = F.col("value")
     return counts.groupBy("column_name").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(rows_where(value.isNull())).alias("null_count"),
-        F.sum(rows_where(F.trim(value) == "")).alias("blank_count"),
+        F.sum("_rows").alias("row_count"),
+        sum_if(value.isNull(), "_rows").alias("null_count"),
+        sum_if(F.trim(value) == "", "_rows").alias("blank_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
-        F.min_by(value, F.when(value.isNotNull(), F.struct(-rows, value))).alias("top_value"),
-        F.max(rows_where(value.isNotNull())).alias("top_count"),
+        commonest("value", "_rows").alias("top_value"),
+        F.max(F.nvl2(value, "_rows", F.lit(0))).alias("top_count"),
     )
 
 
-def classify_measures(bio: DataFrame) -> DataFrame:
-    """Per country and measure, how many silver rows have a value of each degree of usefulness."""
-    classes = {
-        name: F.when(blank_to_null(name).isNull(), "missing")
+def _measure_class(name: str) -> Column:
+    return (
+        F.when(blank_to_null(name).isNull(), "missing")
         .when(plausible(name).isNotNull(), "plausible")
         .when(to_double(name).isNull(), "unreadable")
         .otherwise("implausible")
-        for name in MEASURES
-    }
+    )
+
+
+def classify_measures(bio: DataFrame) -> DataFrame:
+    """Per country and measure, how many silver rows have a value of each degree of usefulness."""
     counts = (F.count_if(F.col("value") == name).alias(name) for name in _MEASURE_CLASSES)
     return (
         refined_register(bio)
-        .select("country_noc", by_measure(classes))
+        .select("country_noc", by_measure(_measure_class))
         .groupBy("country_noc", "measure")
         .agg(F.count("*").alias("row_count"), *counts)
     )
@@ -107,14 +130,14 @@ def with_repaired_measures(bio: DataFrame) -> DataFrame:
 
 
 def _for_both_tables(data: Dataset, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    reports = (
-        report(data.table(name)).select(F.lit(name).alias("table_name"), "*") for name in (BIO, RESULTS)
-    )
-    return reduce(DataFrame.union, reports)
+    return stack("table_name", {name: report(data.table(name)) for name in (BIO, RESULTS)})
 
 
 def layer_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each source table cleaning alters, drops as repeats and keeps."""
+    """How many rows of each source table cleaning alters, drops as repeats and keeps.
+
+    The bronze rows are the exact repeats, plus the repeats in other case or padding, plus silver.
+    """
     return _for_both_tables(Dataset(spark, data_dir), audit_refinement)
 
 
@@ -123,6 +146,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_tables(Dataset(spark, data_dir), profile_columns)
 
 
+def silver_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the silver tables pass the quality rules with which the batch job can guard gold."""
+    data = Dataset(spark, data_dir)
+    silver = {BIO: refined_register(data.bio), RESULTS: refine(data.results)}
+    rules = expectations_of_silver()
+    return stack("table_name", {name: evaluate(silver[name], rules[name]) for name in silver})
+
+
 def measure_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each country's averages can be trusted, by its missing and faulty measures."""
     return classify_measures(Dataset(spark, data_dir).bio)

@@ -8,46 +8,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import BIO_LINES, EDITABLE, GROUP, MEASURES, RESULT_TOPIC
-from medalake.functions.parsing import to_double, to_finite_double
+from medalake.functions.aggregates import sum_if
+from medalake.functions.parsing import to_finite_double
 from medalake.functions.text import blank_to_null, normalized, utf8_text
-from medalake.operators.cleaning import normalize_text, refine
-from medalake.plans.common import PHYSIQUE, refined_register, valid_athletes
+from medalake.operators.cleaning import normalize_text, refine, require_filled, require_present
+from medalake.plans.common import (
+    PHYSIQUE,
+    count_valid_rows,
+    refined_register,
+    stack,
+    valid_athletes,
+)
 from medalake.sources.dataset import Dataset
 
 
-def _stack(**sides: DataFrame) -> DataFrame:
-    first, second = (rows.withColumn("side", F.lit(name)) for name, rows in sides.items())
-    return first.unionByName(second)
-
-
-def _on(side: str) -> Column:
+def _is(side: str) -> Column:
     return F.col("side") == side
 
 
-def count_valid_rows(bio: DataFrame) -> DataFrame:
-    """Per registered ``athlete_id``, the number of ``valid_rows`` that the streaming job can use."""
-    is_valid = to_double("height").isNotNull() & to_double("weight").isNotNull()
-    return bio.groupBy("athlete_id").agg(F.count_if(is_valid).alias("valid_rows"))
-
-
 def join_losses(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Per sport, what becomes of the results in the join to the valid register rows."""
     entries = results.groupBy(normalized("sport").alias("sport"), "athlete_id").count()
     has_id, valid_rows = F.col("athlete_id").isNotNull(), F.col("valid_rows")
-
-    def results_where(condition: Column, times: Column | int = 1) -> Column:
-        return F.sum(F.when(condition, F.col("count") * times).otherwise(0))
-
     return (
         entries.join(count_valid_rows(bio), "athlete_id", "left")
         .groupBy("sport")
         .agg(
             F.sum("count").alias("results"),
-            results_where(~has_id).alias("null_id"),
-            results_where(has_id & valid_rows.isNull()).alias("unknown_id"),
-            results_where(valid_rows == 0).alias("unusable"),
-            results_where(valid_rows > 0).alias("matched"),
-            results_where(valid_rows > 0, times=valid_rows - 1).alias("extra_pairs"),
+            sum_if(~has_id, "count").alias("null_id"),
+            sum_if(has_id & valid_rows.isNull(), "count").alias("unknown_id"),
+            sum_if(valid_rows == 0, "count").alias("unusable"),
+            sum_if(valid_rows > 0, "count").alias("matched"),
+            sum_if(valid_rows > 1, F.col("count") * (valid_rows - 1)).alias("extra_pairs"),
         )
     )
 
@@ -63,52 +55,65 @@ def compare_job_rules(results: DataFrame, bio: DataFrame) -> DataFrame:
         normalize_text(results.select("athlete_id", "sport", "medal")),
         normalize_text(valid_athletes(bio), ["sex", "country_noc"]),
     )
-    sides = ("batch", "stream")
-    pairs = (F.max(F.when(_on(side), F.col("pairs")).otherwise(0)).alias(f"{side}_pairs") for side in sides)
+    sides = {"batch": PHYSIQUE.report(batch), "stream": PHYSIQUE.report(stream)}
+    pairs = (sum_if(_is(side), "pairs").alias(f"{side}_pairs") for side in sides)
     means = (
-        F.max(F.when(_on(side), F.col(f"avg_{name}"))).alias(f"{side}_avg_{name}")
+        F.max(F.when(_is(side), F.col(f"avg_{name}"))).alias(f"{side}_avg_{name}")
         for name in MEASURES
         for side in sides
     )
-    both = _stack(batch=PHYSIQUE.report(batch), stream=PHYSIQUE.report(stream))
-    return both.groupBy(*GROUP).agg(*pairs, *means)
+    return stack("side", sides).groupBy(*GROUP).agg(*pairs, *means)
 
 
-def compare_registers(landed: DataFrame, database: DataFrame) -> DataFrame:
-    """Per athlete, whether the export and the database hold the same sex, measures and country."""
+def compare_countries(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """The athletes and silver results per country entered for and other country on the register."""
+    entered = (
+        require_filled(refine(results), ["country_noc"])
+        .groupBy("athlete_id", F.col("country_noc").alias("entered_for"))
+        .count()
+    )
+    registered = require_filled(refine(bio.select("athlete_id", "country_noc")), ["country_noc"])
+    return (
+        entered.join(registered.withColumnRenamed("country_noc", "registered_in"), "athlete_id")
+        .where(F.col("entered_for") != F.col("registered_in"))
+        .groupBy("entered_for", "registered_in")
+        .agg(F.count("*").alias("athletes"), F.sum("count").alias("results"))
+    )
 
-    def versions(bio: DataFrame) -> DataFrame:
-        labels = (blank_to_null(normalized(name)).alias(name) for name in EDITABLE if name != "height")
-        height = to_finite_double(F.col("height").cast("string")).alias("height")
-        return bio.where(F.col("athlete_id").isNotNull()).select("athlete_id", height, *labels)
 
-    counts = (
-        _stack(landing=versions(landed), database=versions(database))
-        .groupBy("athlete_id", *EDITABLE)
-        .agg(F.max(_on("landing")).alias("landing"), F.max(_on("database")).alias("database"))
-        .groupBy("athlete_id")
-        .agg(
-            F.count_if("landing").alias("landing_versions"),
-            F.count_if("database").alias("database_versions"),
-            F.every(F.col("landing") & F.col("database")).alias("agree"),
-        )
-    )
+def _comparable_versions(bio: DataFrame) -> DataFrame:
+    """Register rows without the differences that a trip through a CSV file makes."""
+    values = {name: blank_to_null(normalized(name)) for name in EDITABLE}
+    values["height"] = to_finite_double(F.col("height").cast("string"))
+    return require_present(bio, ["athlete_id"]).select("athlete_id", *EDITABLE).withColumns(values)
+
+
+def compare_registers(landed: DataFrame, database: DataFrame) -> DataFrame:
+    """Per athlete, whether the export and the database hold the same sex, measures and country."""
+    sides = {"landing": _comparable_versions(landed), "database": _comparable_versions(database)}
     status = (
-        F.when(F.col("database_versions") == 0, "only_landing")
-        .when(F.col("landing_versions") == 0, "only_database")
-        .when(F.col("agree"), "same")
+        F.when(~F.some("database"), "only_landing")
+        .when(~F.some("landing"), "only_database")
+        .when(F.every(F.col("landing") & F.col("database")), "same")
         .otherwise("different")
     )
-    return counts.select("athlete_id", status.alias("status"), "landing_versions", "database_versions")
+    versions = (F.count_if(side).alias(f"{side}_versions") for side in sides)
+    return (
+        stack("side", sides)
+        .groupBy("athlete_id", *EDITABLE)
+        .agg(*(F.some(_is(side)).alias(side) for side in sides))
+        .groupBy("athlete_id")
+        .agg(status.alias("status"), *versions)
+    )
 
 
 def compare_topic_with_table(results: DataFrame, messages: DataFrame) -> DataFrame:
     """Per contest, the rows in the results table against the messages under its key."""
-    both = _stack(
-        table=results.select(F.col("result_id").cast("string").alias("key")),
-        topic=messages.select(utf8_text("msg_key").alias("key")),
-    )
-    rows, sent = F.count_if(_on("table")), F.count_if(_on("topic"))
+    sides = {
+        "table": results.select(F.col("result_id").cast("string").alias("key")),
+        "topic": messages.select(utf8_text("msg_key").alias("key")),
+    }
+    rows, sent = F.count_if(_is("table")), F.count_if(_is("topic"))
     status = (
         F.when(sent == 0, "unpublished")
         .when(rows == 0, "unexpected")
@@ -116,11 +121,18 @@ def compare_topic_with_table(results: DataFrame, messages: DataFrame) -> DataFra
         .when(sent > rows, "surplus")
         .otherwise("equal")
     )
-    return both.groupBy("key").agg(rows.alias("table_rows"), sent.alias("messages"), status.alias("status"))
+    return (
+        stack("side", sides)
+        .groupBy("key")
+        .agg(rows.alias("table_rows"), sent.alias("messages"), status.alias("status"))
+    )
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sport, the results that the join to valid athletes drops, and the pairs it adds."""
+    """Per sport, the results that the join to valid athletes drops, and the pairs it adds.
+
+    Each result has a null id, an unknown id, an athlete without usable measures, or a match.
+    """
     data = Dataset(spark, data_dir)
     return join_losses(data.results, data.bio)
 
@@ -131,6 +143,12 @@ def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return compare_job_rules(data.results, data.bio)
 
 
+def country_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that the batch job and the streaming job credit to different countries."""
+    data = Dataset(spark, data_dir)
+    return compare_countries(data.results, data.bio)
+
+
 def landing_database_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per athlete, whether the CSV export and the database table agree."""
     data = Dataset(spark, data_dir)

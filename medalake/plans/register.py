@@ -1,6 +1,7 @@
 """The athlete register over time, as its change log tells it."""
 
 from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from medalake.workspace import new_folder
 HISTORY = "athlete_bio_history"
 
 _CHANGE_ORDER = ("changed_at", "change_id")
+_BY_VERSION = replace(
+    FINITE_PHYSIQUE, fact_key="version", dimension_key="version", times="messages"
+)
 
 
 def _is_delete() -> Column:
@@ -35,14 +39,15 @@ class AthleteDimension:
     """A stored table of each athlete's current sex, measures and country.
 
     Rows remember the change that made them, and a deleted athlete leaves a hidden row behind.
-    So changes can be merged in any order and any number of times, with the same outcome.
+    So changes can be merged in any order and any number of times, with the same outcome. The
+    register is version 0, and each merge makes a new version by writing only what it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = ReplaceTable(spark, path, ["athlete_id"])
 
     @classmethod
-    def create(cls, bio: DataFrame, path: str) -> "AthleteDimension":
+    def create(cls, bio: DataFrame, path: str) -> Self:
         """Open the dimension at a path, after loading it from the register if it is not there."""
         dimension = cls(bio.sparkSession, path)
         if not dimension.table.exists():
@@ -59,16 +64,36 @@ class AthleteDimension:
         changes = require_present(changes, ["athlete_id"]).select(
             "athlete_id", *EDITABLE, *_CHANGE_ORDER, _is_delete().alias("deleted")
         )
-        applied = narrow_to(self.table.read(), changes, ["athlete_id"]).where(F.col("change_id").isNotNull())
-        contenders = changes.withColumn("applied", F.lit(False)).unionByName(
-            applied.withColumn("applied", F.lit(True))
-        )
+        # Parquet's statistics let this filter pass over the files of version 0.
+        applied = require_present(self.table.all_batches(), ["change_id"]).select(changes.columns)
+        applied = narrow_to(applied, changes, ["athlete_id"]).withColumn("applied", F.lit(True))
+        contenders = changes.withColumn("applied", F.lit(False)).unionByName(applied)
         winners = latest_by(contenders, ["athlete_id"], [*_CHANGE_ORDER, "applied"])
         self.table.replace(winners.where(~F.col("applied")).drop("applied"))
 
-    def read(self) -> DataFrame:
-        """The current rows; ``change_id`` is null in those that were never changed."""
-        return self.table.read().where(~F.col("deleted")).select("athlete_id", *EDITABLE, "change_id")
+    def version(self) -> int:
+        """The number of the current version."""
+        return self.table.last_batch()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current. Unchanged ones have no ``change_id``."""
+        return self._living(self.table.read(version))
+
+    def differences(self, version: int) -> DataFrame:
+        """The rows that a merge added or took away, and how many ``times``: negative if away."""
+        written = self.table.written_by(version)
+        added = self._living(written).drop("change_id").withColumn("times", F.lit(1))
+        replaced = (
+            narrow_to(self.read(version - 1), written, ["athlete_id"])
+            .groupBy("athlete_id", *EDITABLE)
+            .agg((-F.count("*")).alias("times"))
+            .join(written, "athlete_id", "left_semi")
+        )
+        return added.unionByName(replaced)
+
+    @staticmethod
+    def _living(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("deleted")).select("athlete_id", *EDITABLE, "change_id")
 
 
 def version_history(changes: DataFrame) -> DataFrame:
@@ -85,28 +110,31 @@ def averages_as_of(messages: DataFrame, bio: DataFrame, changes: DataFrame) -> D
     athlete and change, in which the register's rows stand for "no change yet".
     """
     changes = _one_per_instant(changes)
+    results = decode(messages, result_payload("athlete_id", "sport", "medal"))
     arrivals = (
-        require_present(decode(messages, result_payload("athlete_id", "sport", "medal")), ["athlete_id"])
+        require_present(results, ["athlete_id"])
         .groupBy("athlete_id", "broker_ts", "sport", "medal")
         .agg(F.count("*").alias("messages"))
     )
-    timeline = changes.select("athlete_id", "changed_at", "change_id")
+    timeline = changes.select("athlete_id", *_CHANGE_ORDER)
     facts = asof_join(arrivals, timeline, "athlete_id", "broker_ts", "changed_at")
-    versions = bio.select("athlete_id", *EDITABLE).unionByName(
+    athletes = bio.select("athlete_id", *EDITABLE).unionByName(
         changes.where(~_is_delete()).select("athlete_id", *EDITABLE, "change_id"),
         allowMissingColumns=True,
     )
     version = F.concat_ws("@", "athlete_id", "change_id")
-    averages = replace(FINITE_PHYSIQUE, fact_key="version", dimension_key="version", weight="messages")
-    return averages.report(
-        averages.totals(
-            facts.withColumn("version", version), measured_athletes(versions).withColumn("version", version)
-        )
+    totals = _BY_VERSION.totals(
+        facts.withColumn("version", version),
+        measured_athletes(athletes).withColumn("version", version),
     )
+    return _BY_VERSION.report(totals)
 
 
 def bio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored athlete dimension after the change log has been merged into it."""
+    """The stored athlete dimension after the change log has been merged into it.
+
+    An athlete's latest change replaces or deletes all their rows. Other rows stay as they are.
+    """
     data = Dataset(spark, data_dir)
     dimension = AthleteDimension.create(data.bio, new_folder(spark))
     dimension.merge(data.changes)

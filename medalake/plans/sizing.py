@@ -36,7 +36,8 @@ def balanced_ranges(table: DataFrame, key: str, count: int = 10) -> DataFrame:
     A quantile sketch places the cuts and a second pass counts exactly. The ``upper_id`` values
     are what `Database.read_between` takes.
     """
-    cuts = table.approxQuantile(key, [number / count for number in range(1, count + 1)], _RANK_ERROR)
+    shares = [number / count for number in range(1, count + 1)]
+    cuts = table.approxQuantile(key, shares, _RANK_ERROR)
     # The sketch holds doubles, which miss very large ids, so each cut is moved to a real id.
     reached = [F.col(key).cast("double") <= cut for cut in cuts or [0.0]]
     uppers = F.array(*(F.max(F.when(within, F.col(key))) for within in reached))
@@ -60,8 +61,8 @@ def approx_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that hold at least a hundredth of the results, and so skew their shuffles."""
-    keys = Dataset(spark, data_dir).results.select(*(F.col(name).cast("string") for name in KEY_COLUMNS))
-    heavy = frequent_values(keys, KEY_COLUMNS, HEAVY_SHARE)
+    as_text = (F.col(name).cast("string") for name in KEY_COLUMNS)
+    heavy = frequent_values(Dataset(spark, data_dir).results.select(*as_text), HEAVY_SHARE)
     return heavy.select("column_name", "value", F.col("rows").alias("estimated_rows"))
 
 

@@ -2,22 +2,24 @@
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import GROUP, RESULT_TOPIC, SUMMARY_TOPIC, result_payload
+from medalake.functions.aggregates import sum_if
+from medalake.functions.parsing import once_per_row
 from medalake.functions.payloads import json_type, parse_json, unwrap
-from medalake.functions.times import millis_between, parse_instant, utc_date
+from medalake.functions.times import millis_between, parse_instant, period_no, utc_date
 from medalake.operators.latest import latest_by
 from medalake.operators.messages import decode
-from medalake.operators.ordered import collapse_runs, sequence_gaps
+from medalake.operators.ordered import TIME_CHUNK, collapse_runs, running, sequence_gaps
 from medalake.operators.ranks import quantile, rank_values
-from medalake.plans.common import published_averages
+from medalake.plans.common import published_averages, stack
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import GOLD, Lake
 from medalake.sources.topics import POSITION
+from medalake.workspace import materialize
 
 COMPACT_HISTORY = "summary_periods"
 
@@ -40,7 +42,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the payloads, with how often and when it was seen."""
     payload = parse_json(unwrap(F.col("msg_value").cast("string")), "map<string, variant>")
     return (
-        messages.select("broker_ts", F.explode(F.array(payload)).alias("payload"))
+        messages.select("broker_ts", once_per_row(payload).alias("payload"))
         .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("payload"))))
         .groupBy("field_name", json_type(F.col("payload")[F.col("field_name")]).alias("json_type"))
         .agg(
@@ -52,7 +54,7 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def daily_delays(messages: DataFrame) -> DataFrame:
-    """Per day of arrival, exact quantiles of the time between recording a result and its arrival."""
+    """Per day of arrival, exact quantiles of the time from recording a result to its arrival."""
     delays = decode(messages, result_payload("timestamp"), keep_broken=True).select(
         utc_date("broker_ts").alias("arrival_date"),
         millis_between(parse_instant("timestamp"), "broker_ts").alias("delay"),
@@ -63,7 +65,7 @@ def daily_delays(messages: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("messages"),
             F.max("group_size").alias("timed"),
-            F.sum(F.when(F.col("delay") < 0, F.col("copies")).otherwise(0)).alias("ahead"),
+            sum_if(F.col("delay") < 0, "copies").alias("ahead"),
             quantile("delay", Fraction(1, 2)).alias("p50_ms"),
             quantile("delay", Fraction(99, 100)).alias("p99_ms"),
             F.max("delay").alias("max_ms"),
@@ -78,12 +80,29 @@ def compact_snapshots(messages: DataFrame) -> DataFrame:
     return periods.withColumnRenamed("run_length", "snapshots")
 
 
-def _for_both_topics(data: Dataset, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    reports = (
-        report(data.messages(name)).select(F.lit(name).alias("topic"), "*")
-        for name in (RESULT_TOPIC, SUMMARY_TOPIC)
+def count_snapshot_groups(messages: DataFrame) -> DataFrame:
+    """Per published snapshot, its groups, the new ones among them and the known ones it lacks."""
+    sent = materialize(published_averages(messages).groupBy("computed_at", *GROUP).count())
+    sizes = sent.groupBy("computed_at").agg(
+        F.sum("count").alias("messages"), F.count("*").alias("groups")
+    )
+    debuts = (
+        sent.groupBy(*GROUP)
+        .agg(F.min("computed_at").alias("computed_at"))
+        .groupBy("computed_at")
+        .agg(F.count("*").alias("new_groups"))
     )
-    return reduce(DataFrame.union, reports)
+    snapshots = sizes.join(debuts, "computed_at", "left").fillna({"new_groups": 0})
+    chunk = period_no("computed_at", TIME_CHUNK)
+    counted = running(snapshots, [], chunk, ["computed_at"], "new_groups", F.sum)
+    known_groups = F.col("_in_chunk") + F.coalesce("_before", F.lit(0))
+    missing_groups = (known_groups - F.col("groups")).alias("missing_groups")
+    return counted.select(*snapshots.columns, missing_groups)
+
+
+def _for_both_topics(data: Dataset, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    topics = (RESULT_TOPIC, SUMMARY_TOPIC)
+    return stack("topic", {name: report(data.messages(name)) for name in topics})
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +124,8 @@ def summary_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of published averages, with unchanged snapshots folded into periods."""
     periods = compact_snapshots(Dataset(spark, data_dir).messages(SUMMARY_TOPIC))
     return Lake.scratch(spark).replace(GOLD, COMPACT_HISTORY, periods)
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published snapshots lack groups of earlier ones, and so cannot be read on their own."""
+    return count_snapshot_groups(Dataset(spark, data_dir).messages(SUMMARY_TOPIC))

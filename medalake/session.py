@@ -9,22 +9,31 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_LOCAL_SETTINGS = {
+APP_NAME = "medalake"
+
+LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
+    # Tables on one machine are small: split their files finely and hand out memory in small pages.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "2m",
+    # Planning weighs more than the rows do, so let all queries and streams share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for work on one machine. On a cluster, pass the jobs your own session."""
-    builder = SparkSession.builder.appName("medalake").master(f"local[{cores}]")
-    return builder.config(map={**_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(APP_NAME).master(f"local[{cores}]")
+    return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -46,12 +55,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one independent job per item at once, so that none leaves the cluster idle.
+    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Submit one independent job per name at once, so that none leaves the cluster idle.
 
     Waits for all of them and then raises the first failure, if there was one.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: future.result() for name, future in futures.items()}

@@ -1,9 +1,13 @@
 """Database tables over JDBC."""
 
+import os
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from itertools import pairwise
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +53,12 @@ class Database:
         """Every row of a table once, with one task per range."""
         table = self.table_prefix + table
         lower, upper = ranges.bounds or self._bounds(table, ranges.column)
-        return self.spark.read.jdbc(
-            self.url, table, ranges.column, lower, upper, ranges.count, properties=self._properties()
+        return self._scan(
+            table,
+            column=ranges.column,
+            lowerBound=lower,
+            upperBound=upper,
+            numPartitions=ranges.count,
         )
 
     def read_between(self, table: str, column: str, cuts: Sequence[int]) -> DataFrame:
@@ -59,16 +67,18 @@ class Database:
         ends = sorted({int(cut) for cut in cuts}) or [0]
         predicates = [
             f"{key} IS NULL OR {key} <= {ends[0]}",
-            *(f"{key} > {low} AND {key} <= {high}" for low, high in zip(ends, ends[1:])),
+            *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(ends)),
             f"{key} > {ends[-1]}",
         ]
-        return self.spark.read.jdbc(
-            self.url, self.table_prefix + table, predicates=predicates, properties=self._properties()
-        )
+        return self._scan(self.table_prefix + table, predicates=predicates)
 
     def _properties(self) -> dict[str, str]:
         return {**_TRANSFER_OPTIONS, **self.options}
 
+    def _scan(self, relation: str, **partitioning: object) -> DataFrame:
+        properties = self._properties()
+        return self.spark.read.jdbc(self.url, relation, properties=properties, **partitioning)
+
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
@@ -76,32 +86,36 @@ class Database:
     def _bounds(self, table: str, column: str) -> tuple[int, int]:
         key = self._quoted(column)
         query = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) bounds"
-        lowest, highest = self.spark.read.jdbc(self.url, query, properties=self._properties()).first()
-        return lowest or 0, highest or 0
+        lowest, highest = self._scan(query).first()
+        return int(lowest or 0), int(highest or 0)
 
 
 @contextmanager
-def scratch_database(spark: SparkSession) -> Iterator[Database]:
-    """A database in which every table name is still free.
-
-    This is the one that `SCRATCH_URL_SETTING` names, with a new prefix for the tables, which are
-    left there. A local session may leave the setting out. It then gets an embedded Derby database
-    that only its own JVM can see, and that ends with the block.
-    """
-    name = f"run_{uuid.uuid4().hex[:12]}"
-    if url := spark.conf.get(SCRATCH_URL_SETTING, None):
-        yield Database(spark, url, table_prefix=f"{name}_")
-        return
-    if not is_local(spark):
-        raise RuntimeError(f"Set {SCRATCH_URL_SETTING} to a database that all executors can reach.")
-    url = f"jdbc:derby:memory:{name}"
-    connect = spark._jvm.java.sql.DriverManager.getConnection
-    connect(f"{url};create=true").close()
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """A Derby database that only the session's own JVM can see, and that ends with the block."""
+    java = spark._jvm.java
+    error_log = str(Path(tempfile.gettempdir()) / f"medalake-derby-{os.getpid()}.log")
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", error_log)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url)
     finally:
         try:
-            connect(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
         except Py4JJavaError as outcome:
             if outcome.java_exception.getSQLState() != _DATABASE_DROPPED:
                 raise
+
+
+def scratch_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """A database in which every table name is still free, for the length of a ``with`` block.
+
+    This is the one that `SCRATCH_URL_SETTING` names, with a new prefix for the tables, which are
+    left there. A local session may leave the setting out and gets an `embedded_database`.
+    """
+    if url := spark.conf.get(SCRATCH_URL_SETTING, None):
+        return nullcontext(Database(spark, url, table_prefix=f"run_{uuid.uuid4().hex[:12]}_"))
+    if not is_local(spark):
+        raise RuntimeError(f"Set {SCRATCH_URL_SETTING} to a database that all executors can reach.")
+    return embedded_database(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalake import domain
 from medalake.functions.names import ddl
+from medalake.session import side_by_side
 from medalake.sources import files, landing
 from medalake.sources.topics import FolderTopic
 from medalake.workspace import new_folder
@@ -77,3 +78,13 @@ class Dataset:
         folder = folder or new_folder(self.spark)
         landing.restore_files(self.table(lines), domain.EXPORT_FIELDS[lines], folder, by_date)
         return folder
+
+    def landing_folder(self, by_date: bool = False) -> str:
+        """Restore both CSV exports in one folder, each under the name of its table."""
+        folder = new_folder(self.spark)
+
+        def restore(lines: str) -> None:
+            self.landed_files(lines, files.join(folder, domain.EXPORTED_TABLE[lines]), by_date)
+
+        side_by_side(self.spark, restore, domain.EXPORTED_TABLE)
+        return folder

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,20 +29,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(target)
 
 
+def _entries(spark: SparkSession, path: str) -> Iterator[str]:
+    filesystem, target = locate(spark, path)
+    if filesystem.exists(target):
+        yield from (entry.getPath().getName() for entry in filesystem.listStatus(target))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
-    filesystem, target = locate(spark, folder)
-    if not filesystem.exists(target):
-        return []
-    # The paths cross over to Python as one text, "{path,path}", rather than one call each.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(target))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    parent = filesystem.makeQualified(target).toString()
-    return sorted(entry[:-1] for entry in listing.split(f"{parent}/")[1:])
+    return sorted(_entries(spark, folder))
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is, or holds, anything but the hidden files that Spark passes over."""
+    return any(not name.startswith(("_", ".")) for name in _entries(spark, path))
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+    """Create an empty file, unless there is one."""
     filesystem, target = locate(spark, path)
     filesystem.createNewFile(target)
 

@@ -1,12 +1,16 @@
 """The lake: one Parquet table per layer and name, at ``<root>/<layer>/<name>``."""
 
+import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medalake.sources import files
 from medalake.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
@@ -22,7 +26,7 @@ class Lake:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty lake in the shared working folder, for the length of the application."""
         return cls(spark, new_folder(spark))
 
@@ -38,6 +42,7 @@ class Lake:
         """Make these the table's only rows, and return the table as stored."""
         path = self.path(layer, name)
         rows.write.parquet(path, mode="overwrite")
+        log.info("Replaced %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def preview(self, layer: str, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:

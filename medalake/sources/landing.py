@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.functions.names import column, ddl
-from medalake.functions.parsing import parse
+from medalake.functions.parsing import once_per_row, parse
 from medalake.sources import files
 
 # The types that inference tries, in order, before it settles for text.
@@ -74,11 +74,10 @@ def read_csv_text(
     spark: SparkSession, path: str, names: Iterable[str] | None = None, **options: object
 ) -> DataFrame:
     """The untyped fields of CSV files. Missing files and a file with another header are errors."""
-    reader = spark.read.options(**{"header": True, "enforceSchema": False, **options})
-    text = reader.csv(path, schema=_as_text(names) if names else None)
-    if not text.inputFiles():
+    if files.exists(spark, path) and not files.has_data(spark, path):
         raise FileNotFoundError(f"No files have landed in {path}")
-    return _without_headers(text)
+    reader = spark.read.options(**{"header": True, "enforceSchema": False, **options})
+    return _without_headers(reader.csv(path, schema=_as_text(names) if names else None))
 
 
 def read_csv(
@@ -111,17 +110,17 @@ def deliveries(spark: SparkSession, folder: str) -> dict[date, str]:
     }
 
 
-def record_lines(lines: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The lines that are neither blank nor the header."""
+def is_record(names: Iterable[str]) -> Column:
+    """Whether ``line_text`` is neither blank nor the header."""
     line = F.col("line_text")
-    return lines.where(line.rlike(r"[^\x00-\x20]") & (line != ",".join(names)))
+    return line.rlike(r"[^\x00-\x20]") & (line != ",".join(names))
 
 
 def split_lines(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add each record line's untyped fields to it."""
-    # As a generator the split runs once, where filters would each get their own copy of it.
-    fields = F.inline(F.array(F.from_csv("line_text", _as_text(names))))
-    return record_lines(lines, names).select("*", fields)
+    fields = once_per_row(F.from_csv("line_text", _as_text(names)))
+    records = lines.where(is_record(names)).withColumn("_fields", fields)
+    return records.select(*lines.columns, "_fields.*")
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -138,7 +137,7 @@ def restore_files(
     them in the subfolders that `deliveries` looks for.
     """
     subfolders = ["landed_on"] if by_date else []
-    records = record_lines(lines, names).select(
+    records = lines.where(is_record(names)).select(
         *subfolders, F.col("line_text").alias(",".join(names))
     )
     writer = records.write.partitionBy(*subfolders).options(header=True, **_VERBATIM)

@@ -1,35 +1,40 @@
 """Parquet tables that are kept up to date batch by batch.
 
-Each batch is a numbered folder that counts only once its marker file is there. Writing a number
-again does nothing, which makes retries safe, and a write costs as much as the batch rather than
-the table. A table has one writer at a time.
+Batches are numbered from 0 without gaps. Each is a folder ``batch_no=<number>`` that counts only
+once its marker file is there. Writing a number again does nothing, which makes retries safe, and a
+write costs as much as the batch rather than the table. A table has one writer at a time.
 """
 
-import re
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medalake.operators.joins import splittable
+from medalake.operators.joins import skew_join
 from medalake.operators.latest import latest_by
 from medalake.sources import files
 
+log = logging.getLogger(__name__)
+
+BATCH_NO = "batch_no"
+COMPACT_EVERY = 32
+
 _MARKER = "_COMMITTED"
-_FOLDER = re.compile(r"(\d{10})-(batch|compacted)")
-_BATCH = "_batch"
-_REMOVED = "_removed"
+_WRITTEN_IN = "_written_in"
+_DELETED = "_deleted"
 
 
-class BatchTable(ABC):
+class BatchTable:
     """What all these tables share: numbered batches, and the progress of the stream behind them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
         self._schema: StructType | None = None
+        self._last_seen = -1
 
     @property
     def checkpoint(self) -> str:
@@ -38,109 +43,109 @@ class BatchTable(ABC):
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch has been written completely."""
-        return self._is_committed(self._folder(batch_no))
-
-    def batch_numbers(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return sorted(number for number, kind in self._newest_first() if kind == "batch")
+        return batch_no <= self._last_seen or self._is_complete(self._folder(batch_no))
 
     def last_batch(self) -> int:
-        """The number of the newest batch, or -1 for a table without any."""
-        return next((number for number, _ in self._newest_first()), -1)
+        """The number of the newest batch, or -1. It is searched for in growing steps."""
+        last, step = self._last_seen, 1
+        while step:
+            if self.has(last + step):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = last
+        return last
 
     def exists(self) -> bool:
         """Whether anything has been written, if only a batch without rows."""
-        return self.last_batch() >= 0
+        return self.has(0)
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    def written_by(self, batch_no: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._visible(self._load([self._folder(batch_no)]))
 
-    def read_if_exists(self) -> DataFrame | None:
-        """The table's rows, or None before the first batch."""
-        return self.read() if self.exists() else None
+    def all_batches(self) -> DataFrame:
+        """Every row that was ever written, with its ``batch_no``."""
+        last = self.last_batch()
+        return self._visible(self._load([self.path]).where(F.col(BATCH_NO) <= last))
 
-    def _folder(self, batch_no: int, kind: str = "batch") -> str:
-        return files.join(self.path, f"{batch_no:010d}-{kind}")
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        """Stored rows without what only serves the table itself."""
+        return rows
 
-    def _is_committed(self, folder: str) -> bool:
-        return files.exists(self.spark, files.join(folder, _MARKER))
+    def _folder(self, batch_no: int) -> str:
+        return files.join(self.path, f"{BATCH_NO}={batch_no}")
 
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        for name in reversed(files.names_in(self.spark, self.path)):
-            match = _FOLDER.fullmatch(name)
-            if match and self._is_committed(files.join(self.path, name)):
-                yield int(match[1]), match[2]
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, files.join(folder, _MARKER))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*folders)
 
-    def _commit(self, rows: DataFrame, folder: str) -> None:
-        if not self._is_committed(folder):
-            rows.write.parquet(folder, mode="overwrite")
-            files.touch(self.spark, files.join(folder, _MARKER))
-            self._schema = rows.schema
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="overwrite")
+        files.touch(self.spark, files.join(folder, _MARKER))
+        log.info("Wrote %s", folder)
+
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        if self.has(batch_no):
+            return
+        if not self.has(batch_no - 1):
+            raise ValueError(f"{self.path} lacks batch {batch_no - 1}; none may be left out.")
+        self._write_folder(rows, self._folder(batch_no))
+        self._schema, self._last_seen = rows.schema, batch_no
 
 
 class AppendTable(BatchTable):
-    """A table that only gains rows."""
+    """A table that only gains rows. To other tools it is Parquet partitioned by ``batch_no``."""
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add rows as this batch, unless the batch is there already."""
-        self._commit(rows, self._folder(batch_no))
-
-    def written_by(self, *numbers: int) -> DataFrame:
-        """The rows that these batches added."""
-        return self._load([self._folder(number) for number in numbers])
+        self._write_batch(rows, batch_no)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.written_by(*self.batch_numbers())
+        return self.all_batches().drop(BATCH_NO)
 
 
-class _KeyedTable(BatchTable):
+class _KeyedTable(BatchTable, ABC):
     """A table whose batches supersede earlier rows with the same key.
 
     Readers sort out which rows are current. To keep that cheap, the current rows are written to
-    one folder after every ``compact_every`` batches, and readers start from there.
+    one folder after every `COMPACT_EVERY` batches, and readers start from there. The folders
+    before it are left in place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
         self.key = list(key)
-        self.compact_every = compact_every
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._visible(self._current())
-
-    def written_by(self, *numbers: int) -> DataFrame:
-        """The rows that these batches wrote, whether or not they are still current."""
-        return self._visible(self._load([self._folder(number) for number in numbers]))
-
-    def compact(self) -> None:
-        """Write the current rows to one folder. The folders this supersedes are left in place."""
-        self._commit(self._current(), self._folder(self.last_batch(), "compacted"))
-
-    def _write(self, rows: DataFrame, batch_no: int) -> None:
-        numbered = rows.withColumn(_BATCH, F.lit(batch_no).cast("bigint"))
-        self._commit(numbered, self._folder(batch_no))
-        if len(self._live_folders()) > self.compact_every:
-            self.compact()
-
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for number, kind in self._newest_first():
-            folders.append(self._folder(number, kind))
-            if kind == "compacted":
-                break
-        return folders[::-1]
-
-    def _current(self) -> DataFrame:
-        folders = self._live_folders()
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that were current after an earlier batch."""
+        return self._visible(self._current(self.last_batch() if as_of is None else as_of))
+
+    def _compacted_folder(self, batch_no: int) -> str:
+        return files.join(self.path, "_compacted", str(batch_no))
+
+    def _write_changes(self, rows: DataFrame, batch_no: int) -> None:
+        self._write_batch(rows.withColumn(_WRITTEN_IN, F.lit(batch_no)), batch_no)
+        compacted = self._compacted_folder(batch_no)
+        if batch_no > 0 and batch_no % COMPACT_EVERY == 0 and not self._is_complete(compacted):
+            self._write_folder(self._current(batch_no), compacted)
+
+    def _live_folders(self, last: int) -> list[str]:
+        """The newest compaction up to that batch, if there is one, and the batches after it."""
+        for number in reversed(range(COMPACT_EVERY, last + 1, COMPACT_EVERY)):
+            compacted = self._compacted_folder(number)
+            if self._is_complete(compacted):
+                return [compacted, *map(self._folder, range(number + 1, last + 1))]
+        return [self._folder(number) for number in range(last + 1)]
+
+    def _current(self, last: int) -> DataFrame:
+        folders = self._live_folders(last)
         return self._load(folders) if len(folders) <= 1 else self._resolve(folders)
 
     @abstractmethod
@@ -148,43 +153,37 @@ class _KeyedTable(BatchTable):
         """The rows of several folders, oldest first, that no later folder supersedes."""
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_BATCH)
+        return rows.drop(_WRITTEN_IN)
 
 
 class UpsertTable(_KeyedTable):
     """One row per key, null being a key like any other.
 
-    The row with the greatest ``order_by`` values wins, whichever batch brought it; among equals,
-    and without ``order_by``, the later batch wins.
+    The row with the greatest ``order_by`` values wins, whichever batch brought it. Without
+    ``order_by`` the later batch wins, and a batch must hold each of its keys only once.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        order_by: Sequence[str] = (),
-        compact_every: int = 64,
+        self, spark: SparkSession, path: str, key: Sequence[str], order_by: Sequence[str] = ()
     ):
-        super().__init__(spark, path, key, compact_every)
+        super().__init__(spark, path, key)
         self.order_by = list(order_by)
 
-    def upsert(self, rows: DataFrame, batch_no: int, remove: DataFrame | None = None) -> None:
-        """Write rows as this batch, and delete the keys in ``remove`` that are not among them."""
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
-            if self.order_by:
-                raise ValueError("Keys can only be removed where the later batch always wins.")
-            removals = remove.select(*self.key, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(latest_by(changes, self.key, [*self.order_by, ~F.col(_REMOVED)]), batch_no)
+    def upsert(self, rows: DataFrame, batch_no: int, delete_when: Column | None = None) -> None:
+        """Write rows as this batch. Those that meet ``delete_when`` remove their key instead."""
+        if self.order_by:
+            if delete_when is not None:
+                raise ValueError("Keys can only be deleted where the later batch always wins.")
+            rows = latest_by(rows, self.key, self.order_by)
+        is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        self._write_changes(rows.withColumn(_DELETED, is_deleted), batch_no)
 
     def _resolve(self, folders: list[str]) -> DataFrame:
-        winners = latest_by(self._load(folders), self.key, [*self.order_by, _BATCH])
-        return winners.where(~F.col(_REMOVED))
+        winners = latest_by(self._load(folders), self.key, [*self.order_by, _WRITTEN_IN])
+        return winners.where(~F.col(_DELETED))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+        return rows.where(~F.col(_DELETED)).drop(_WRITTEN_IN, _DELETED)
 
 
 class ReplaceTable(_KeyedTable):
@@ -192,11 +191,11 @@ class ReplaceTable(_KeyedTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the only rows of their keys."""
-        self._write(rows, self.last_batch() + 1)
+        self._write_changes(rows, self.last_batch() + 1)
 
     def _resolve(self, folders: list[str]) -> DataFrame:
-        # The oldest folder holds most rows and supersedes nothing, so it stays out of this side.
-        newest = self._load(folders[1:]).groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
-        rows, newest = self._load(folders), splittable(newest)
-        superseded = [*(rows[name] == newest[name] for name in self.key), rows[_BATCH] < newest[_BATCH]]
-        return rows.join(newest, superseded, "left_anti")
+        rows = self._load(folders)
+        # The oldest folder holds most rows and supersedes nothing, so it stays out of the lookup.
+        newest = self._load(folders[1:]).groupBy(*self.key).agg(F.max(_WRITTEN_IN).alias("_newest"))
+        is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col(_WRITTEN_IN))
+        return skew_join(rows, newest, self.key, "left").where(is_current).select(rows.columns)

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.sources import files
+from medalake.workspace import new_folder
 
 ENVELOPE = (
     "partition_no int, msg_offset bigint, broker_ts timestamp, msg_key binary, msg_value binary"
@@ -94,6 +95,11 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """An empty topic in the shared working folder, for the length of the application."""
+        return cls(spark, new_folder(spark))
+
     def publish(self, messages: DataFrame) -> None:
         # The lower 33 bits of Spark's increasing id number the rows of a task.
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
@@ -114,6 +120,6 @@ class FolderTopic:
         )
 
     def _next_partition(self) -> int:
-        if not files.names_in(self.spark, self.path):
+        if not files.has_data(self.spark, self.path):
             return 0
         return self.read().agg(F.coalesce(F.max("partition_no") + 1, F.lit(0))).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medalake.domain import GROUP, RESULT_FIELDS, RESULT_TOPIC, SUMMARY_TOPIC, result_payload
 from medalake.functions.text import normalized
 from medalake.operators.cleaning import normalize_text, require_present
-from medalake.operators.increments import raised_totals
+from medalake.operators.increments import add_to_totals
 from medalake.operators.messages import decode
 from medalake.plans.common import FINITE_PHYSIQUE, event_time, published_averages, refined_register
 from medalake.plans.incremental import gold_totals
@@ -39,26 +39,28 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """
     sightings = (
         stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*stream.columns)
+        .groupBy(stream.columns)
         .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
     )
     return sightings.where("_is_new").drop("_is_new")
 
 
 def summarize_once(
-    messages: DataFrame, bio: DataFrame, gold: UpsertTable, follow: bool = False
+    messages: DataFrame, bio: DataFrame, gold: UpsertTable, *, follow: bool = False
 ) -> StreamingQuery:
-    """Keep gold totals by the batch job's rules, counting a result once however often it is sent."""
+    """Keep gold totals by the batch job's rules, counting a result once however often it comes."""
     athletes = refined_register(bio)
 
     def write(new_results: DataFrame, batch_no: int) -> None:
-        with cached(new_results.select("athlete_id", "sport", "medal", "country_noc")) as facts:
+        with cached(new_results) as facts:
             gains = batch_totals(FINITE_PHYSIQUE, facts, athletes)
-            gold.upsert(raised_totals(FINITE_PHYSIQUE, gains, gold.read_if_exists()), batch_no)
+            add_to_totals(gold, FINITE_PHYSIQUE, gains, batch_no)
 
-    results = require_present(decode(messages, RESULT_FIELDS).select(*RESULT_FIELDS), ["athlete_id"])
+    results = normalize_text(decode(messages, RESULT_FIELDS).select(*RESULT_FIELDS))
+    new_results = first_sightings(require_present(results, ["athlete_id"]))
+    facts = new_results.select("athlete_id", "sport", "medal", "country_noc")
     with default_settings(messages.sparkSession, _LARGE_STATE):
-        return maintain(gold, first_sightings(normalize_text(results)), write, follow, mode="update")
+        return maintain(gold, facts, write, follow=follow, mode="update")
 
 
 def open_placings(spark: SparkSession, path: str) -> UpsertTable:
@@ -66,7 +68,9 @@ def open_placings(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _ENTRANT, order_by=["event_time", *POSITION])
 
 
-def track_placings(messages: DataFrame, placings: UpsertTable, follow: bool = False) -> StreamingQuery:
+def track_placings(
+    messages: DataFrame, placings: UpsertTable, *, follow: bool = False
+) -> StreamingQuery:
     """Upsert a stream of result messages into `open_placings`. The table is the only state."""
     results = decode(messages, result_payload(*_ENTRANT, "medal", "pos", "timestamp"))
     rows = (
@@ -74,7 +78,7 @@ def track_placings(messages: DataFrame, placings: UpsertTable, follow: bool = Fa
         .withColumns({"entry_name": normalized("entry_name"), "event_time": event_time()})
         .drop("timestamp", "broker_ts")
     )
-    return maintain(placings, rows, placings.upsert, follow)
+    return maintain(placings, rows, placings.upsert, follow=follow)
 
 
 def open_latest_averages(spark: SparkSession, path: str) -> UpsertTable:
@@ -82,9 +86,11 @@ def open_latest_averages(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, GROUP, order_by=["computed_at", *POSITION])
 
 
-def track_averages(messages: DataFrame, latest: UpsertTable, follow: bool = False) -> StreamingQuery:
+def track_averages(
+    messages: DataFrame, latest: UpsertTable, *, follow: bool = False
+) -> StreamingQuery:
     """Upsert a stream of summary messages into `open_latest_averages`."""
-    return maintain(latest, published_averages(messages), latest.upsert, follow)
+    return maintain(latest, published_averages(messages), latest.upsert, follow=follow)
 
 
 def stream_replay_safe_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,29 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medalake.domain import GROUP, RESULT_TOPIC
 from medalake.functions.times import utc_date
-from medalake.plans.common import PHYSIQUE, valid_athletes
+from medalake.operators.increments import add_to_totals
+from medalake.plans.common import PHYSIQUE, streamed_results, valid_athletes
 from medalake.sources import files
 from medalake.sources.dataset import Dataset
-from medalake.sources.tables import AppendTable, UpsertTable
+from medalake.sources.tables import UpsertTable
 from medalake.streaming.runner import maintain
 from medalake.streaming.running import batch_totals
-from medalake.streaming.summary import streamed_results
 from medalake.workspace import new_folder
 
 _DAY = "snapshot_date"
 _DAILY = PHYSIQUE.per(_DAY)
 
 
+def _days_in(totals: DataFrame) -> list[date]:
+    return sorted(row[_DAY] for row in totals.select(_DAY).distinct().collect())
+
+
 def _snapshots(daily_totals: DataFrame, days: list[date]) -> DataFrame:
     """For each of the days, every group's averages over the daily totals up to that day."""
     # The window sees one row per day.
     by_day = Window.partitionBy(*GROUP).orderBy(_DAY)
     so_far = {name: F.sum(name).over(by_day) for name in _DAILY.total_columns}
-    cumulative = _DAILY.add_up(daily_totals.where(F.col("pairs") > 0)).withColumns(
+    cumulative = daily_totals.where(F.col("pairs") > 0).withColumns(
         {**so_far, "next_change": F.lead(_DAY, default=date.max).over(by_day)}
     )
     stands_for = F.filter(
-        F.lit(days).cast("array<date>"), lambda day: (day >= F.col(_DAY)) & (day < F.col("next_change"))
+        F.lit(days).cast("array<date>"),
+        lambda day: (day >= F.col(_DAY)) & (day < F.col("next_change")),
     )
     return _DAILY.report(cumulative.withColumn(_DAY, F.explode(stands_for)))
 
@@ -39,27 +44,33 @@ class DailySnapshots:
     """The history table, and the totals per day from which its snapshots are made."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = AppendTable(spark, files.join(path, "daily_totals"))
+        self.totals = UpsertTable(spark, files.join(path, "daily_totals"), _DAILY.group_by)
         self.history = UpsertTable(spark, files.join(path, "history"), _DAILY.group_by)
 
-    def consume(self, messages: DataFrame, bio: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Write the snapshots of each batch's first day and all later ones.
+    def consume(
+        self, messages: DataFrame, bio: DataFrame, *, follow: bool = False
+    ) -> StreamingQuery:
+        """Append the snapshots of each batch's first day and all later ones.
 
         Where a day spans batches, or a message comes late, the new snapshot supersedes the old.
         """
+        athletes = valid_athletes(bio)
 
         def write(batch: DataFrame, batch_no: int) -> None:
             # The left join leaves a trace of days on which no message found its athlete.
-            gains = _DAILY.add_up(batch_totals(_DAILY, batch, valid_athletes(bio), how="left"))
-            self.totals.append(gains.withColumn("batch_no", F.lit(batch_no)), batch_no)
-            totals = self.totals.read()
-            first_new = F.min(F.when(F.col("batch_no") == batch_no, F.col(_DAY)))
-            calendar, since = totals.agg(F.collect_set(_DAY), first_new).first()
-            days = [day for day in calendar if since is not None and day >= since]
-            self.history.upsert(_snapshots(totals, days), batch_no)
+            gains = batch_totals(_DAILY, batch, athletes, how="left")
+            add_to_totals(self.totals, _DAILY, gains, batch_no)
+            self.history.upsert(_snapshots(self.totals.read(), self._due(batch_no)), batch_no)
 
         facts = streamed_results(messages).withColumn(_DAY, utc_date("broker_ts"))
-        return maintain(self.history, facts, write, follow)
+        return maintain(self.history, facts, write, follow=follow)
+
+    def _due(self, batch_no: int) -> list[date]:
+        """The days whose snapshots this batch changes."""
+        touched = _days_in(self.totals.written_by(batch_no))
+        if batch_no == 0 or not touched:
+            return touched
+        return _days_in(self.totals.read().where(F.col(_DAY) >= touched[0]))
 
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

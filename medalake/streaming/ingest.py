@@ -1,24 +1,32 @@
 """Streams that bring rows into the lake: from the topics and from landed files."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from medalake.domain import RESULT_FIELDS, RESULT_LINES, RESULT_TOPIC, RESULTS, SUMMARY_TOPIC, Fields
+from medalake.domain import (
+    RESULT_FIELDS,
+    RESULT_LINES,
+    RESULT_TOPIC,
+    RESULTS,
+    SUMMARY_TOPIC,
+    Fields,
+)
 from medalake.functions.payloads import strip
 from medalake.functions.text import utf8_text
 from medalake.functions.times import utc_date
 from medalake.operators.cleaning import normalize_text
-from medalake.operators.increments import unseen_rows
+from medalake.operators.increments import append_unseen
 from medalake.operators.messages import Repair, decode
 from medalake.sources.dataset import FILES_PER_BATCH, Dataset
 from medalake.sources.lake import BRONZE, SILVER, Lake
 from medalake.sources.landing import watch_csv
 from medalake.sources.tables import AppendTable
 from medalake.sources.topics import POSITION
-from medalake.streaming.runner import BatchHandler, append_to_parquet, maintain, start
-from medalake.streaming.sinks import console_sink, fan_out
+from medalake.streaming.runner import Sink, append_to_parquet, maintain
+from medalake.streaming.sinks import console_sink
 
 # The fields of the summary topic's messages, which its readers take as text.
 SUMMARY_TEXT_FIELDS: Fields = dict.fromkeys(
@@ -37,40 +45,35 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def archive_topic(messages: DataFrame, path: str, follow: bool = False) -> StreamingQuery:
+def archive_topic(messages: DataFrame, path: str, *, follow: bool = False) -> StreamingQuery:
     """Append a topic's new messages to an archive with one folder per day of arrival."""
-    return append_to_parquet(archive_rows(messages), path, follow, partition_by=["arrival_date"])
+    rows = archive_rows(messages)
+    return append_to_parquet(rows, path, follow=follow, partition_by=["arrival_date"])
 
 
 def topic_to_rows(
     messages: DataFrame,
     table: AppendTable,
     fields: Fields,
-    publish_to: Sequence[BatchHandler] = (),
+    publish_to: Sequence[Sink] = (),
+    *,
     follow: bool = False,
     repair: Repair = strip,
 ) -> StreamingQuery:
     """Store one row per message, of nulls if it is broken, and pass each batch on to the sinks."""
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        table.append(batch, batch_no)
-        fan_out(publish_to, table.written_by(batch_no), batch_no)
-
     rows = decode(messages, fields, repair, keep_broken=True).select(*fields)
-    return start(rows.writeStream.foreachBatch(handle), table.checkpoint, follow)
+    return maintain(table, rows, table.append, follow=follow, publish_to=publish_to)
 
 
-def refine_landed_rows(rows: DataFrame, silver: AppendTable, follow: bool = False) -> StreamingQuery:
+def refine_landed_rows(
+    rows: DataFrame, silver: AppendTable, *, follow: bool = False
+) -> StreamingQuery:
     """Add a stream's cleaned rows to a silver table, if they are not in it yet.
 
     The table itself is the memory of what has been seen. Files come in few and large batches, for
     which a scan of it costs less than a second copy of every row in a state store.
     """
-
-    def write(batch: DataFrame, batch_no: int) -> None:
-        silver.append(unseen_rows(batch, silver.read_if_exists()), batch_no)
-
-    return maintain(silver, normalize_text(rows), write, follow)
+    return maintain(silver, normalize_text(rows), partial(append_unseen, silver), follow=follow)
 
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,57 @@
 """What becomes of each result message: enriched with its athlete, or set aside with a reason.
 
-Both jobs are joins of the stream with a static table and keep no state, so adaptive execution
-stays on: it broadcasts a small register, and otherwise splits the partitions of hot ids.
+These are joins of the stream with the static register. Spark broadcasts a small register. With a
+large one, the ids that are known to be hot are salted, and since the joins keep no state, adaptive
+execution stays on to split any other. They work on a table of messages just as well.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalake.domain import EDITABLE, GROUP, MEASURES, RESULT_TOPIC
-from medalake.functions.parsing import to_double
+from medalake.domain import CATCH_ALL_ID, EDITABLE, GROUP, MEASURES, RESULT_TOPIC
+from medalake.functions.parsing import once_per_row, parse, to_double
 from medalake.functions.payloads import parse_json, strip, unwrap
 from medalake.functions.text import utf8_text
-from medalake.operators.joins import enrich, splittable
-from medalake.plans.common import valid_athletes
-from medalake.plans.reconciliation import count_valid_rows
+from medalake.operators.joins import enrich, skew_join
+from medalake.operators.skew import declare_lanes
+from medalake.plans.common import count_valid_rows, streamed_results, valid_athletes
 from medalake.sources.dataset import Dataset
 from medalake.sources.topics import POSITION
 from medalake.streaming.runner import append_to_parquet
-from medalake.streaming.summary import streamed_results
-from medalake.workspace import new_folder
+from medalake.workspace import materialize, new_folder
 
 _ID_ONLY = "struct<athlete_id bigint>"
 
+# The reasons for which a more tolerant reading of the payload can help.
+_RECOVERABLE = ("damaged_by_repair", "bad_id")
 
-def enriched_messages(messages: DataFrame, bio: DataFrame) -> DataFrame:
-    """One row per message and valid register row of its athlete: what the averages are over."""
+
+def athlete_lanes(spark: SparkSession) -> Column:
+    """Lanes for the ids that are hot in any stream of results: the catch-all, and null."""
+    return declare_lanes(spark, "athlete_id", [CATCH_ALL_ID])
+
+
+def _with_athletes(results: DataFrame, bio: DataFrame, lanes: Column | None) -> DataFrame:
     athletes = valid_athletes(bio).select("athlete_id", *EDITABLE)
     athletes = athletes.withColumns({name: to_double(name) for name in MEASURES})
-    pairs = enrich(streamed_results(messages), athletes, "athlete_id", prefix="bio_")
+    results = results.select(*POSITION, "athlete_id", "sport", "medal")
+    pairs = enrich(results, athletes, "athlete_id", prefix="bio_", lanes=lanes)
     return pairs.select(*POSITION, "athlete_id", *GROUP, *MEASURES)
 
 
+def enriched_messages(
+    messages: DataFrame, bio: DataFrame, lanes: Column | None = None
+) -> DataFrame:
+    """One row per message and valid register row of its athlete: what the averages are over."""
+    lanes = athlete_lanes(bio.sparkSession) if lanes is None else lanes
+    return _with_athletes(streamed_results(messages), bio, lanes)
+
+
 def dead_letters(messages: DataFrame, bio: DataFrame) -> DataFrame:
     """The messages that `enriched_messages` has no row for, each with the reason and its text."""
     value, payload, valid_rows = F.col("value"), F.col("payload"), F.col("valid_rows")
-    is_empty = value.isNull() | (value == "")
     unreadable = (
-        F.when(is_empty, "empty")
+        F.when(value.isNull() | (value == ""), "empty")
         .when(parse_json(unwrap(value), _ID_ONLY).isNotNull(), "damaged_by_repair")
         .otherwise("malformed")
     )
@@ -46,16 +61,33 @@ def dead_letters(messages: DataFrame, bio: DataFrame) -> DataFrame:
         .when(valid_rows.isNull(), "unknown_athlete")
         .when(valid_rows == 0, "unusable_measures")
     )
-    return (
+    parsed = (
         messages.select(*POSITION, utf8_text("msg_value").alias("value"))
-        .withColumn("payload", F.explode(F.array(parse_json(strip(value), _ID_ONLY))))
+        .withColumn("payload", once_per_row(parse_json(strip(value), _ID_ONLY)))
         .withColumn("athlete_id", payload["athlete_id"])
-        .join(splittable(count_valid_rows(bio)), "athlete_id", "left")
+    )
+    lanes = athlete_lanes(bio.sparkSession)
+    return (
+        skew_join(parsed, count_valid_rows(bio), ["athlete_id"], "left", lanes=lanes)
         .select(*POSITION, reason.alias("reason"), "value")
         .where(F.col("reason").isNotNull())
     )
 
 
+def redrive(letters: DataFrame, bio: DataFrame) -> DataFrame:
+    """The `enriched_messages` that a table of dead letters yields when it is read tolerantly.
+
+    Escapes are decoded instead of deleted, and the id may be quoted or spelled ``Athlete_ID``.
+    """
+    fields = F.json_tuple(unwrap(F.col("value")), "athlete_id", "Athlete_ID", "sport", "medal")
+    results = (
+        letters.where(F.col("reason").isin(*_RECOVERABLE))
+        .select(*POSITION, fields.alias("usual_id", "other_id", "sport", "medal"))
+        .withColumn("athlete_id", parse(F.coalesce("usual_id", "other_id"), "bigint"))
+    )
+    return _with_athletes(materialize(results), bio, lanes=None)
+
+
 def _drained(stream: DataFrame) -> DataFrame:
     spark = stream.sparkSession
     path = new_folder(spark)
@@ -73,3 +105,9 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of messages that never reach the running averages, and why."""
     data = Dataset(spark, data_dir)
     return _drained(dead_letters(data.message_stream(RESULT_TOPIC), data.bio))
+
+
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched results that can still be won back from the dead letters."""
+    data = Dataset(spark, data_dir)
+    return redrive(materialize(dead_letters(data.messages(RESULT_TOPIC), data.bio)), data.bio)

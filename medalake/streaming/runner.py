@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from medalake.sources import files
 from medalake.sources.tables import BatchTable
 
-BatchHandler = Callable[[DataFrame, int], None]
+# Takes a batch's rows and its number.
+Sink = Callable[[DataFrame, int], None]
 
 
 def start(writer: DataStreamWriter, checkpoint: str, follow: bool = False) -> StreamingQuery:
@@ -24,24 +25,33 @@ def start(writer: DataStreamWriter, checkpoint: str, follow: bool = False) -> St
 def maintain(
     table: BatchTable,
     stream: DataFrame,
-    write: BatchHandler,
+    write: Sink,
+    *,
     follow: bool = False,
     mode: str = "append",
+    publish_to: Sequence[Sink] = (),
 ) -> StreamingQuery:
-    """Have ``write`` store each batch of a stream in a table, unless a retry finds it there."""
+    """Have ``write`` store each batch of a stream in a table, and publish what it stored.
 
-    def write_once(batch: DataFrame, batch_no: int) -> None:
+    If a sink fails, the stream stops. The restart finds the batch in the table and writes nothing,
+    but publishes the same rows under the same number to all the sinks again.
+    """
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
         if not table.has(batch_no):
             write(batch, batch_no)
         elif mode != "append":
             # An aggregation saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+        for sink in publish_to:
+            sink(table.written_by(batch_no), batch_no)
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(write_once), table.checkpoint, follow)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return start(writer, table.checkpoint, follow)
 
 
 def append_to_parquet(
-    stream: DataFrame, path: str, follow: bool = False, partition_by: Sequence[str] = ()
+    stream: DataFrame, path: str, *, follow: bool = False, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream's rows to a Parquet table. Spark's file sink shows readers each row once."""
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medalake.domain import EDITABLE, RESULT_TOPIC, result_payload
 from medalake.functions.times import shifted
 from medalake.operators.cleaning import require_present
-from medalake.operators.joins import narrow_to, splittable
+from medalake.operators.joins import skew_join
 from medalake.operators.latest import earliest_by
 from medalake.operators.messages import decode
 from medalake.operators.ordered import asof_join
@@ -17,30 +17,34 @@ from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.tables import AppendTable, UpsertTable
 from medalake.sources.topics import POSITION
+from medalake.streaming.routing import athlete_lanes
 from medalake.streaming.runner import maintain
 from medalake.workspace import new_folder
 
 MATCH_WITHIN = timedelta(hours=72)
 
-_MESSAGE = (*POSITION, "athlete_id", "broker_ts")
-_REGISTRATION = ("athlete_id", "changed_at", "change_id", *EDITABLE)
+# In the log, ``at`` is when a message arrived or when a registration took effect.
+_ARRIVAL = ["athlete_id", "at"]
+_MESSAGE = [*_ARRIVAL, *POSITION]
+_REGISTRATION = [*_ARRIVAL, "change_id", *EDITABLE]
 
 
-def match_registrations(messages: DataFrame, registrations: DataFrame, within: timedelta) -> DataFrame:
+def _match(messages: DataFrame, registrations: DataFrame, within: timedelta) -> DataFrame:
     """Each message with its athlete's earliest registration within that time of its arrival."""
-    arrival = ["athlete_id", "broker_ts"]
-    probes = messages.select(*arrival).distinct().withColumn("earliest", shifted("broker_ts", -within))
-    events = earliest_by(registrations, ["athlete_id", "changed_at"], ["change_id"])
-    matches = asof_join(probes, events, "athlete_id", "earliest", "changed_at", forward=True)
-    in_time = matches.where(F.col("changed_at") <= shifted("broker_ts", within))
-    return messages.join(in_time, arrival, "left").select(*POSITION, "athlete_id", "change_id", *EDITABLE)
+    probes = messages.select(_ARRIVAL).distinct().withColumn("earliest", shifted("at", -within))
+    events = earliest_by(registrations, _ARRIVAL, ["change_id"]).withColumnRenamed("at", "since")
+    matches = asof_join(probes, events, "athlete_id", "earliest", "since", forward=True)
+    in_time = matches.where(F.col("since") <= shifted("at", within))
+    matched = skew_join(messages, in_time, _ARRIVAL, "left")
+    return matched.select(*POSITION, "athlete_id", "change_id", *EDITABLE)
 
 
 class WaitingResults:
     """A table of the messages whose athlete the register lacks, matched as registrations come in.
 
-    Both streams are logged, and a batch matches anew the athletes that it mentions. A stream-stream
-    join would need a watermark to release waiting messages, and would then drop late ones.
+    Both streams are logged, and a batch matches anew the logged messages that it could affect. A
+    stream-stream join would need a watermark to release waiting messages, and would then drop
+    late ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = MATCH_WITHIN):
@@ -49,26 +53,41 @@ class WaitingResults:
         self.within = within
 
     def consume(
-        self, messages: DataFrame, changes: DataFrame, bio: DataFrame, follow: bool = False
+        self, messages: DataFrame, changes: DataFrame, bio: DataFrame, *, follow: bool = False
     ) -> StreamingQuery:
         """Take in a stream of result messages and a stream of changes to the register."""
         results = require_present(decode(messages, result_payload("athlete_id")), ["athlete_id"])
-        unknown = results.join(splittable(bio.select("athlete_id").distinct()), "athlete_id", "left_anti")
-        inserts = changes.where(F.col("change_type") == "insert").select(*_REGISTRATION)
-        both = unknown.unionByName(require_present(inserts, ["athlete_id"]), allowMissingColumns=True)
-        return maintain(self.matches, both, self._write, follow)
+        registered, lanes = bio.select("athlete_id").distinct(), athlete_lanes(bio.sparkSession)
+        unknown = skew_join(results, registered, ["athlete_id"], "left_anti", lanes=lanes)
+        inserts = require_present(changes, ["athlete_id"]).where(F.col("change_type") == "insert")
+        both = unknown.withColumnRenamed("broker_ts", "at").unionByName(
+            inserts.withColumnRenamed("changed_at", "at").select(_REGISTRATION),
+            allowMissingColumns=True,
+        )
+        return maintain(self.matches, both, self._write, follow=follow)
 
     def _write(self, batch: DataFrame, batch_no: int) -> None:
         self.log.append(batch, batch_no)
-        log = self.log.read()
-        if batch_no > 0:
-            news = self.log.written_by(batch_no)
-            athletes = splittable(news.select("athlete_id").distinct())
-            log = narrow_to(log, news, ["athlete_id"]).join(athletes, "athlete_id", "left_semi")
-        is_message = F.col("change_id").isNull()
-        messages, registrations = log.where(is_message), log.where(~is_message)
-        matched = match_registrations(messages.select(*_MESSAGE), registrations.select(*_REGISTRATION), self.within)
-        self.matches.upsert(matched, batch_no)
+        news = self.log.written_by(batch_no)
+        affected, candidates = (news, news) if batch_no == 0 else self._around(news)
+        messages = affected.where(F.col("change_id").isNull()).select(_MESSAGE)
+        registrations = require_present(candidates, ["change_id"]).select(_REGISTRATION)
+        self.matches.upsert(_match(messages, registrations, self.within), batch_no)
+
+    def _around(self, news: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries of the news' athletes within one waiting time of the news, and within two.
+
+        The bounds on time reach the Parquet scan, so the older part of the log is not read.
+        """
+        span = news.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
+        first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
+        athletes = news.select("athlete_id").distinct()
+
+        def entries(reach: timedelta) -> DataFrame:
+            is_near = F.col("at").between(shifted(first, -reach), shifted(last, reach))
+            return skew_join(self.log.read().where(is_near), athletes, ["athlete_id"], "left_semi")
+
+        return entries(self.within), entries(2 * self.within)
 
 
 def stream_unmatched_retry(spark: SparkSession, data_dir: str) -> DataFrame:

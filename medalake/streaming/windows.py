@@ -5,6 +5,7 @@ that a batch touches, so the tables also show the windows that are still open.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from medalake.functions.text import normalized, utf8_text
 from medalake.functions.times import period_start, shifted, utc_date
 from medalake.operators.averages import Averages
 from medalake.operators.cleaning import normalize_text
-from medalake.operators.increments import raised_totals
+from medalake.operators.increments import add_to_totals
+from medalake.operators.latest import latest_by
 from medalake.operators.messages import decode
 from medalake.operators.ordered import merge_sessions
 from medalake.plans.common import event_time, measured_athletes, medal_counts
@@ -40,7 +42,9 @@ def open_hourly_medals(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, ["window_start", "country_noc"])
 
 
-def count_hourly_medals(messages: DataFrame, hours: UpsertTable, follow: bool = False) -> StreamingQuery:
+def count_hourly_medals(
+    messages: DataFrame, hours: UpsertTable, *, follow: bool = False
+) -> StreamingQuery:
     """Count results per hour of recording and country. The state is one row for each of those."""
     on_time = F.col("on_time")
     counts = (
@@ -52,9 +56,13 @@ def count_hourly_medals(messages: DataFrame, hours: UpsertTable, follow: bool =
             F.window("event_time", "1 hour")["start"].alias("window_start"),
             normalized("country_noc").alias("country_noc"),
         )
-        .agg(F.count_if(on_time).alias("on_time"), *medal_counts(), F.count_if(~on_time).alias("late"))
+        .agg(
+            F.count_if(on_time).alias("on_time"),
+            *medal_counts(),
+            F.count_if(~on_time).alias("late"),
+        )
     )
-    return maintain(hours, counts, hours.upsert, follow, mode="update")
+    return maintain(hours, counts, hours.upsert, follow=follow, mode="update")
 
 
 def open_recent_physique(spark: SparkSession, path: str) -> UpsertTable:
@@ -63,7 +71,7 @@ def open_recent_physique(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def track_recent_physique(
-    messages: DataFrame, bio: DataFrame, windows: UpsertTable, follow: bool = False
+    messages: DataFrame, bio: DataFrame, windows: UpsertTable, *, follow: bool = False
 ) -> StreamingQuery:
     """Keep the totals of height and weight over sliding windows of arrival time.
 
@@ -77,36 +85,44 @@ def track_recent_physique(
     def write(batch: DataFrame, batch_no: int) -> None:
         steps = RECENT_PHYSIQUE.add_up(batch_totals(RECENT_PHYSIQUE, batch, athletes))
         gains = steps.withColumn("window_start", F.explode(covering))
-        windows.upsert(raised_totals(RECENT_PHYSIQUE, gains, windows.read_if_exists()), batch_no)
+        add_to_totals(windows, RECENT_PHYSIQUE, gains, batch_no)
 
     facts = decode(messages, result_payload("athlete_id", "sport")).select(
         "athlete_id",
         normalized("sport").alias("sport"),
         period_start("broker_ts", SLIDING_STEP).alias("window_start"),
     )
-    return maintain(windows, facts, write, follow)
+    return maintain(windows, facts, write, follow=follow)
 
 
 def open_sessions(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that `track_sessions` keeps. With ``last_date`` in the key, reads skip old files."""
+    """The table that `track_sessions` keeps. ``last_date`` in the key lets reads skip old files."""
     return UpsertTable(spark, path, ["key", "first_ts", "last_date"])
 
 
-def track_sessions(messages: DataFrame, sessions: UpsertTable, follow: bool = False) -> StreamingQuery:
-    """Keep each key's bursts of messages. A late message can extend a session or join two."""
+def _sessions_of(spans: DataFrame) -> DataFrame:
+    sessions = merge_sessions(spans, "key", SESSION_GAP, _SESSION_TOTALS)
+    return sessions.withColumn("last_date", utc_date("last_ts"))
 
-    def merged(spans: DataFrame) -> DataFrame:
-        return merge_sessions(spans, "key", SESSION_GAP, _SESSION_TOTALS).withColumn("last_date", utc_date("last_ts"))
 
-    def write(batch: DataFrame, batch_no: int) -> None:
-        if not sessions.exists():
-            sessions.upsert(merged(batch), batch_no)
-            return
-        with cached(merged(batch)) as new:
-            reach = new.agg(utc_date(shifted(F.min("first_ts"), -SESSION_GAP))).first()[0]
-            nearby = sessions.read().where(F.col("last_date") >= reach).join(new, "key", "left_semi")
-            sessions.upsert(merged(new.unionByName(nearby)), batch_no, remove=nearby)
+def _upsert_sessions(sessions: UpsertTable, spans: DataFrame, batch_no: int) -> None:
+    """Merge new spans with the stored sessions in their reach, and delete those they absorb."""
+    if not sessions.exists():
+        sessions.upsert(_sessions_of(spans), batch_no)
+        return
+    with cached(_sessions_of(spans)) as new:
+        reach = new.agg(utc_date(shifted(F.min("first_ts"), -SESSION_GAP))).first()[0]
+        nearby = sessions.read().where(F.col("last_date") >= reach).join(new, "key", "left_semi")
+        emptied = nearby.withColumn("messages", F.lit(0))
+        merged = _sessions_of(new.unionByName(nearby))
+        changes = latest_by(merged.unionByName(emptied), sessions.key, ["messages"])
+        sessions.upsert(changes, batch_no, delete_when=F.col("messages") == 0)
 
+
+def track_sessions(
+    messages: DataFrame, sessions: UpsertTable, *, follow: bool = False
+) -> StreamingQuery:
+    """Keep each key's bursts of messages. A late message can extend a session or join two."""
     spans = messages.where(F.col("msg_key").isNotNull()).select(
         utf8_text("msg_key").alias("key"),
         F.col("broker_ts").alias("first_ts"),
@@ -114,7 +130,7 @@ def track_sessions(messages: DataFrame, sessions: UpsertTable, follow: bool = Fa
         F.lit(1).alias("messages"),
         F.coalesce(F.length("msg_value"), F.lit(0)).alias("payload_bytes"),
     )
-    return maintain(sessions, spans, write, follow)
+    return maintain(sessions, spans, partial(_upsert_sessions, sessions), follow=follow)
 
 
 def stream_hourly_medals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,7 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared Parquet table and continue from there.
 
-    This cuts the lineage, and later joins see the rows' true size: Spark broadcasts them if
-    they are small, and is otherwise free to split the skewed partitions of the other side.
+    This cuts the lineage, and later joins can be chosen by the rows' true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
