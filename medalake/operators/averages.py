@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from medalake.functions.parsing import finite, to_double, to_finite_double
+from medalake.operators.skew import fits_broadcast
 
 JOIN_KEY = "_join_key"
 
@@ -54,16 +55,19 @@ class Averages:
     def totals_by_key(
         self, facts: DataFrame, dimension: DataFrame, how: str = "inner"
     ) -> DataFrame:
-        """The totals per `JOIN_KEY` and group. A left join gives unmatched facts null ``pairs``.
+        """Rows of totals with their `JOIN_KEY`. A left join gives unmatched facts null ``pairs``.
 
-        The pairs are never formed. Each table is first reduced to one row per key and labels, so
-        a hot key brings no more rows to the join than there are groups, and repeats on both
-        sides multiply as numbers rather than as rows.
+        The pairs are never formed. The dimension is reduced to one row per key and labels, so its
+        repeats multiply as numbers rather than as rows. If it is then too large to broadcast, the
+        facts are reduced as well, and a hot key brings the join no more rows than it has groups.
         """
         in_facts = set(facts.columns)
         in_dimension = set(dimension.columns) - in_facts
-        left = self._reduce(facts, self.fact_key, in_facts, row_count="_facts")
-        right = self._reduce(dimension, self.dimension_key, in_dimension, row_count="_partners")
+        left = self._as_totals(facts, self.fact_key, in_facts, row_count="_facts")
+        right = self._as_totals(dimension, self.dimension_key, in_dimension, row_count="_partners")
+        right = self._reduce(right)
+        if not fits_broadcast(right):
+            left = self._reduce(left)
         scaled = [
             (F.col(total) * F.col("_partners" if name in in_facts else "_facts")).alias(total)
             for name in self.measures
@@ -97,18 +101,24 @@ class Averages:
             return finite(value) if self.finite_only else value
         return to_finite_double(name) if self.finite_only else to_double(name)
 
-    def _reduce(self, table: DataFrame, key: str, own: set[str], row_count: str) -> DataFrame:
-        """Totals per key and labels, over those labels and measures that are the table's own."""
+    def _as_totals(self, table: DataFrame, key: str, own: set[str], row_count: str) -> DataFrame:
+        """Each row as totals, over those labels and measures that are the table's own."""
         labels = [name for name in self.group_by if name in own]
         measures = [name for name in self.measures if name in own]
-        times = F.col(self.times) if self.times in own else F.lit(1)
-        totals = [F.sum(times).alias(row_count)]
+        times = (F.col(self.times) if self.times in own else F.lit(1)).cast("bigint")
+        totals = [times.alias(row_count)]
         for name in measures:
             value = F.col(f"_{name}")
-            totals.append(F.sum(value * times).alias(f"sum_{name}"))
-            totals.append(F.sum(F.nvl2(value, times, F.lit(0))).alias(f"count_{name}"))
+            totals.append((value * times).alias(f"sum_{name}"))
+            totals.append(F.nvl2(value, times, F.lit(0)).alias(f"count_{name}"))
         numbers = table.withColumns({f"_{name}": self._number(table, name) for name in measures})
-        return numbers.groupBy(F.col(key).alias(JOIN_KEY), *labels).agg(*totals)
+        return numbers.select(F.col(key).alias(JOIN_KEY), *labels, *totals)
+
+    def _reduce(self, totals: DataFrame) -> DataFrame:
+        """One table's totals, added up per key and labels."""
+        keys = [name for name in totals.columns if name in (JOIN_KEY, *self.group_by)]
+        sums = (F.sum(name).alias(name) for name in totals.columns if name not in keys)
+        return totals.groupBy(keys).agg(*sums)
 
 
 def stamp(rows: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -77,13 +77,18 @@ def _comparable_keys(rows: DataFrame, on: Sequence[str]) -> list[Column]:
     return [column(name).cast("bigint") if name in integers else column(name) for name in on]
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether `narrow_to` is worth its two extra passes over a batch."""
+    return estimated_bytes(table) >= LARGE_TABLE_BYTES
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Spare a large table the shuffle when it is about to be joined with a small batch.
 
     The result holds every row that matches the batch, null equal to null, and maybe others.
     A batch with more rows than may be broadcast leaves the table as it is.
     """
-    if estimated_bytes(table) < LARGE_TABLE_BYTES:
+    if not is_large(table):
         return table
     table_keys, batch_keys = _comparable_keys(table, on), _comparable_keys(batch, on)
     same_types = table.select(table_keys).dtypes == batch.select(batch_keys).dtypes

@@ -51,6 +51,7 @@ def one_edit_edges(rows: DataFrame, block: Sequence[str], text: str, node: str)
     rows = materialize(rows.select(*block, text, node).distinct())
     candidates = _with_possible_partner(rows, block, text)
     spellings = candidates.groupBy(*block, text).agg(F.min(node).alias(node))
-    smallest = F.min(node).over(Window.partitionBy(*block, "_at", "_rest"))
+    # With the digest first, the sort tells almost all rows apart by their first bytes.
+    smallest = F.min(node).over(Window.partitionBy("_rest", "_at", *block))
     near = _patterns(spellings, text).select(smallest.alias("a"), F.col(node).alias("b"))
     return near.unionByName(star_edges(rows, [*block, text], node))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import GROUP, MEASURES
-from medalake.functions.measures import height_cm, plausible, weight_kg
+from medalake.functions.measures import plausible
 from medalake.operators.averages import JOIN_KEY
 from medalake.operators.cleaning import normalize_text, refine
 from medalake.plans.common import FINITE_PHYSIQUE, refined_register
 from medalake.plans.physique import distinct_measures
+from medalake.plans.quality import with_repaired_measures
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import GOLD, Lake
 
@@ -66,10 +67,11 @@ def averages_per_athlete(results: DataFrame, bio: DataFrame) -> DataFrame:
 def repaired_averages(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
     """The averages of the measures as they read, and as repaired and kept to a plausible range."""
     repaired = {
-        "repaired_height": plausible("height", height_cm("height")),
-        "repaired_weight": plausible("weight", weight_kg("weight")),
+        "repaired_height": plausible("height", F.col("height_cm")),
+        "repaired_weight": plausible("weight", F.col("weight_kg")),
     }
-    totals = _AS_READ_AND_REPAIRED.totals(silver_results, silver_bio.withColumns(repaired))
+    athletes = with_repaired_measures(silver_bio).withColumns(repaired)
+    totals = _AS_READ_AND_REPAIRED.totals(silver_results, athletes)
     counts = (f"count_{name}" for name in _AS_READ_AND_REPAIRED.measures)
     return totals.select(*GROUP, "pairs", *counts, *_AS_READ_AND_REPAIRED.means())
 

@@ -16,8 +16,11 @@ from medalake.session import is_local
 
 SCRATCH_URL_SETTING = "spark.medalake.scratchDatabase.url"
 
-# Many connectors would otherwise fetch a whole range into memory, or insert in tiny batches.
-_TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+# Many connectors would otherwise fetch a whole range into memory.
+_TRANSFER_OPTIONS = {"fetchsize": "10000"}
+
+# Derby takes in rows twice as fast if writers wait their turn for the table, however long it takes.
+_DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
 
 # Derby reports a dropped database by raising this SQL state.
 _DATABASE_DROPPED = "08006"
@@ -95,7 +98,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A Derby database that only the session's own JVM can see, and that ends with the block."""
     java = spark._jvm.java
     error_log = str(Path(tempfile.gettempdir()) / f"medalake-derby-{os.getpid()}.log")
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", error_log)
+    for name, value in {**_DERBY_PROPERTIES, "derby.stream.error.file": error_log}.items():
+        java.lang.System.getProperties().putIfAbsent(name, value)
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

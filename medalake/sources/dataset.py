@@ -19,8 +19,10 @@ _DECLARED = {
     domain.RESULT_LINES: domain.LINE_FIELDS,
 }
 
-# The cap on a micro-batch over a dataset's files: about 1 TB at the usual file size.
-FILES_PER_BATCH = 8192
+FILES_PER_BATCH_SETTING = "spark.medalake.filesPerBatch"
+
+# About 1 TB at the usual file size.
+_FILES_PER_BATCH = "8192"
 
 
 @dataclass(frozen=True)
@@ -56,18 +58,23 @@ class Dataset:
         """The log of edits to the register."""
         return self.table(domain.BIO_CHANGES)
 
+    @property
+    def files_per_batch(self) -> int:
+        """The cap on a micro-batch over the dataset's files; see `FILES_PER_BATCH_SETTING`."""
+        return int(self.spark.conf.get(FILES_PER_BATCH_SETTING, _FILES_PER_BATCH))
+
     def messages(self, topic: str) -> DataFrame:
         """Everything that a topic holds."""
         return FolderTopic(self.spark, self.path(topic)).read()
 
     def message_stream(self, topic: str, skip_lost: bool = False) -> DataFrame:
         """A topic as a stream, from its first message."""
-        return FolderTopic(self.spark, self.path(topic)).stream(FILES_PER_BATCH, skip_lost)
+        return FolderTopic(self.spark, self.path(topic)).stream(self.files_per_batch, skip_lost)
 
     def change_stream(self) -> DataFrame:
         """The change log as a stream."""
-        path = self.path(domain.BIO_CHANGES)
-        return files.stream_parquet(self.spark, path, ddl(domain.CHANGE_FIELDS), FILES_PER_BATCH)
+        path, schema = self.path(domain.BIO_CHANGES), ddl(domain.CHANGE_FIELDS)
+        return files.stream_parquet(self.spark, path, schema, self.files_per_batch)
 
     def exported_rows(self, lines: str) -> DataFrame:
         """The typed rows in a table of landed CSV lines."""

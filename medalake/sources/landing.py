@@ -18,8 +18,8 @@ from medalake.functions.names import column, ddl
 from medalake.functions.parsing import once_per_row, parse
 from medalake.sources import files
 
-# The types that inference tries, in order, before it settles for text.
-INFERABLE_TYPES = ("bigint", "double", "boolean", "date")
+# The types that inference tries, in order. Every integer is a double too, and anything is text.
+INFERABLE_TYPES = ["bigint", "double", "boolean", "date", "string"]
 
 _DELIVERY_PREFIX = "landed_on="
 
@@ -48,26 +48,30 @@ def with_types(text: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return text.select(*(parse(name, data_type).alias(name) for name, data_type in fields.items()))
 
 
-def infer_types(text: DataFrame) -> DataFrame:
-    """``column_name``, ``column_no`` and the first ``data_type`` that all its values fit."""
+def _first_fit(name: str) -> Column:
+    """The place in `INFERABLE_TYPES` of the first type that a value fits; null for no value."""
+    fits = (parse(name, data_type).isNotNull() for data_type in INFERABLE_TYPES)
+    return F.coalesce(*(F.when(fit, place) for place, fit in enumerate(fits)))
 
-    def first_fit(name: str) -> Column:
-        values = F.count(column(name))
-        fits = (
-            F.when((values > 0) & (F.count(parse(name, data_type)) == values), data_type)
-            for data_type in INFERABLE_TYPES
-        )
-        return F.coalesce(*fits, F.lit("string"))
 
+def _common_type(places: Column) -> Column:
+    """Aggregate the `_first_fit` of a column's values to the first type that fits them all."""
+    agree = (F.min(places) == F.max(places)) | (F.max(places) == INFERABLE_TYPES.index("double"))
+    return F.when(agree, F.lit(INFERABLE_TYPES)[F.max(places)]).otherwise("string")
+
+
+def infer_types(text: DataFrame) -> DataFrame:
+    """``column_name``, ``column_no`` and the first ``data_type`` that all its values fit."""
+    places = text.withColumns({name: _first_fit(name) for name in text.columns})
     verdicts = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(number).alias("column_no"),
-            first_fit(name).alias("data_type"),
+            _common_type(column(name)).alias("data_type"),
         )
         for number, name in enumerate(text.columns, start=1)
     )
-    return text.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return places.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def read_csv_text(

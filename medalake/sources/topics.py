@@ -17,6 +17,9 @@ ENVELOPE = (
 # The columns that identify a message within its topic.
 POSITION = ("partition_no", "msg_offset")
 
+# A hot key fills one Kafka partition, which would otherwise be read by a single task.
+MESSAGES_PER_TASK = 1_000_000
+
 
 class Topic(Protocol):
     """Takes rows of ``key`` and ``value`` and gives them back in the `ENVELOPE` columns."""
@@ -59,8 +62,13 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _subscription(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+    def _subscription(self) -> dict[str, object]:
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
+            **self._connection(),
+        }
 
     @staticmethod
     def _envelope(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from medalake.sources.tables import UpsertTable
 from medalake.sources.topics import POSITION
 from medalake.streaming.runner import maintain
 from medalake.streaming.running import batch_totals
-from medalake.workspace import cached, new_folder
+from medalake.workspace import new_folder
 
 _ENTRANT = ("result_id", "athlete_id", "entry_name")
 
@@ -52,8 +52,7 @@ def summarize_once(
     athletes = refined_register(bio)
 
     def write(new_results: DataFrame, batch_no: int) -> None:
-        with cached(new_results) as facts:
-            gains = batch_totals(FINITE_PHYSIQUE, facts, athletes)
+        with batch_totals(FINITE_PHYSIQUE, new_results, athletes) as gains:
             add_to_totals(gold, FINITE_PHYSIQUE, gains, batch_no)
 
     results = normalize_text(decode(messages, RESULT_FIELDS).select(*RESULT_FIELDS))

@@ -58,8 +58,8 @@ class DailySnapshots:
 
         def write(batch: DataFrame, batch_no: int) -> None:
             # The left join leaves a trace of days on which no message found its athlete.
-            gains = batch_totals(_DAILY, batch, athletes, how="left")
-            add_to_totals(self.totals, _DAILY, gains, batch_no)
+            with batch_totals(_DAILY, batch, athletes, how="left") as gains:
+                add_to_totals(self.totals, _DAILY, gains, batch_no)
             self.history.upsert(_snapshots(self.totals.read(), self._due(batch_no)), batch_no)
 
         facts = streamed_results(messages).withColumn(_DAY, utc_date("broker_ts"))

@@ -20,7 +20,7 @@ from medalake.functions.times import utc_date
 from medalake.operators.cleaning import normalize_text
 from medalake.operators.increments import append_unseen
 from medalake.operators.messages import Repair, decode
-from medalake.sources.dataset import FILES_PER_BATCH, Dataset
+from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, SILVER, Lake
 from medalake.sources.landing import watch_csv
 from medalake.sources.tables import AppendTable
@@ -95,7 +95,8 @@ def summary_topic_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver results table that a watcher of the landing folder builds."""
-    landed = Dataset(spark, data_dir).landed_files(RESULT_LINES)
+    data = Dataset(spark, data_dir)
+    landed = watch_csv(spark, data.landed_files(RESULT_LINES), RESULT_FIELDS, data.files_per_batch)
     silver = AppendTable(spark, Lake.scratch(spark).path(SILVER, RESULTS))
-    refine_landed_rows(watch_csv(spark, landed, RESULT_FIELDS, FILES_PER_BATCH), silver)
+    refine_landed_rows(landed, silver)
     return silver.read()

@@ -83,9 +83,9 @@ def track_recent_physique(
     covering = F.array(*(shifted("window_start", -back * SLIDING_STEP) for back in steps_back))
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        steps = RECENT_PHYSIQUE.add_up(batch_totals(RECENT_PHYSIQUE, batch, athletes))
-        gains = steps.withColumn("window_start", F.explode(covering))
-        add_to_totals(windows, RECENT_PHYSIQUE, gains, batch_no)
+        with batch_totals(RECENT_PHYSIQUE, batch, athletes) as totals:
+            gains = RECENT_PHYSIQUE.add_up(totals).withColumn("window_start", F.explode(covering))
+            add_to_totals(windows, RECENT_PHYSIQUE, gains, batch_no)
 
     facts = decode(messages, result_payload("athlete_id", "sport")).select(
         "athlete_id",
