@@ -1,4 +1,4 @@
-"""All queries of the library by name."""
+"""All queries and consumers of the library by name."""
 
 import importlib
 import inspect
@@ -8,9 +8,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from medalake import plans, streaming
+from medalake.streaming import current, history, ingest, routing, waiting, windows
+from medalake.streaming.consumer import Consumer
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+CONSUMERS: dict[str, type[Consumer]] = {
+    "archive": ingest.TopicArchive,
+    "enriched": routing.EnrichedResults,
+    "dead-letters": routing.DeadLetters,
+    "gold": current.ReplaySafeGold,
+    "placings": current.Placings,
+    "daily-snapshots": history.DailySnapshots,
+    "hourly-medals": windows.HourlyMedals,
+    "recent-physique": windows.RecentPhysique,
+    "sessions": windows.PublishSessions,
+    "waiting": waiting.WaitingResults,
+    "summary-rows": ingest.SummaryRows,
+    "latest-averages": current.LatestAverages,
+}
+
 
 def queries() -> dict[str, Query]:
     """Every function of the batch and streaming jobs that takes ``(spark, data_dir)``."""
@@ -23,5 +40,10 @@ def queries() -> dict[str, Query]:
     return found
 
 
+def purpose(job: Callable) -> str:
+    """What a query or a consumer is for: the first line of its documentation."""
+    return inspect.getdoc(job).partition("\n")[0]
+
+
 def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)

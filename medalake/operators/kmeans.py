@@ -74,6 +74,6 @@ def fit_centers(points: DataFrame, k: int, extent: float, tolerance: float) -> n
             if count > len(means):
                 centers = np.vstack([means, farthest])
                 continue
-        if len(means) == len(centers) and np.linalg.norm(means - centers, axis=1).max() <= tolerance:
+        if len(means) == len(centers) and np.hypot(*(means - centers).T).max() <= tolerance:
             return centers
         centers = means

@@ -11,11 +11,14 @@ from medalake.functions.payloads import parse_json, unwrap
 
 Repair = Callable[[Column], Column]
 
+# Consumers rely on these, so they must not follow the producer's session settings.
+_WIRE_FORMAT = {"ignoreNullFields": "true", "timeZone": "UTC"}
+
 
 def encode(rows: DataFrame, key: str | None = None) -> DataFrame:
     """``key``, which is this column as text or else null, and ``value``, the whole row as JSON."""
     message_key = F.lit(None) if key is None else column(key)
-    value = F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
+    value = F.to_json(F.struct("*"), _WIRE_FORMAT)
     return rows.select(message_key.cast("string").alias("key"), value.alias("value"))
 
 

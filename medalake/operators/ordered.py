@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from medalake.functions.times import period_no, shifted
 
-TIME_CHUNK = timedelta(minutes=10)
+TIME_CHUNK = timedelta(minutes=1)
 NUMBERS_PER_CHUNK = 2**14
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)

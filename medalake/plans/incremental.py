@@ -71,6 +71,10 @@ class DailyLake:
             self._take_in({name: landed[name].get(day) for name in landed}, batch_no)
         return days[finished:]
 
+    def averages(self) -> DataFrame:
+        """Every gold group as it now stands."""
+        return FINITE_PHYSIQUE.report(self.gold.read())
+
     def changed_groups(self) -> DataFrame:
         """For every delivery so far, the groups that gained pairs, as they stood after it."""
         if self.gold.exists():

@@ -1,8 +1,8 @@
 """Statistics of height and weight by sport and sex.
 
-Most of these are over *observations*: an athlete's distinct finite heights and weights, counted once
-per sport however often they entered. Results and register are each reduced to distinct rows before
-they are joined, which leaves a hot id one row per sport.
+Most of these are over *observations*: an athlete's distinct finite heights and weights, counted
+once per sport however often they entered. Results and register are each reduced to distinct rows
+before they are joined, which leaves a hot id one row per sport.
 """
 
 from fractions import Fraction
@@ -142,7 +142,8 @@ def fit_weight_on_height(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Mean body mass index and the least-squares line, over athletes with plausible measures."""
     measures = (plausible(name).alias(name) for name in MEASURES)
     builds = bio.select("athlete_id", normalized("sex").alias("sex"), *measures)
-    points = _sports_entered(results).join(require_present(builds, MEASURES).distinct(), "athlete_id")
+    builds = require_present(builds, MEASURES).distinct()
+    points = _sports_entered(results).join(builds, "athlete_id")
     height, weight = F.col("height"), F.col("weight")
     both_vary = (F.min(height) < F.max(height)) & (F.min(weight) < F.max(weight))
     can_fit = both_vary & (F.count("*") >= MIN_FIT_POINTS)

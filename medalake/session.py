@@ -1,5 +1,6 @@
 """Helpers around the caller's Spark session."""
 
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -36,6 +37,13 @@ def local_session(
     return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def application_session() -> SparkSession:
+    """The running session, or the one that ``spark-submit`` has configured, or else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -1,6 +1,7 @@
 """The lake: one Parquet table per layer and name, at ``<root>/<layer>/<name>``."""
 
 import logging
+import re
 from dataclasses import dataclass
 from typing import Self
 
@@ -31,7 +32,10 @@ class Lake:
         return cls(spark, new_folder(spark))
 
     def path(self, layer: str, name: str) -> str:
-        """Where a table is stored."""
+        """Where a table is stored. Names that would lead out of its own folder are refused."""
+        for part in (layer, name):
+            if not re.fullmatch(r"\w[\w.-]*", part):
+                raise ValueError(f"{part!r} cannot name a layer or a table.")
         return files.join(self.root, layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:

@@ -23,6 +23,9 @@ INFERABLE_TYPES = ["bigint", "double", "boolean", "date", "string"]
 
 _DELIVERY_PREFIX = "landed_on="
 
+# Check every file's header, and take in subfolders without turning their names into columns.
+_READING = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
+
 # A line holds no carriage return, so with these the CSV writer never quotes or escapes it.
 _VERBATIM = {
     "sep": "\r",
@@ -80,7 +83,7 @@ def read_csv_text(
     """The untyped fields of CSV files. Missing files and a file with another header are errors."""
     if files.exists(spark, path) and not files.has_data(spark, path):
         raise FileNotFoundError(f"No files have landed in {path}")
-    reader = spark.read.options(**{"header": True, "enforceSchema": False, **options})
+    reader = spark.read.options(**(_READING | options))
     return _without_headers(reader.csv(path, schema=_as_text(names) if names else None))
 
 
@@ -99,7 +102,7 @@ def watch_csv(
     spark: SparkSession, folder: str, fields: Mapping[str, str], max_files: int | None = None
 ) -> DataFrame:
     """A stream of the rows of the CSV files that land in a folder."""
-    reader = spark.readStream.options(header=True, enforceSchema=False, recursiveFileLookup=True)
+    reader = spark.readStream.options(**_READING)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return with_types(_without_headers(reader.csv(folder, schema=_as_text(fields))), fields)

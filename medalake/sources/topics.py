@@ -7,15 +7,15 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medalake.functions.names import ddl
 from medalake.sources import files
 from medalake.workspace import new_folder
 
-ENVELOPE = (
-    "partition_no int, msg_offset bigint, broker_ts timestamp, msg_key binary, msg_value binary"
-)
-
 # The columns that identify a message within its topic.
-POSITION = ("partition_no", "msg_offset")
+POSITION_FIELDS = {"partition_no": "int", "msg_offset": "bigint"}
+POSITION = tuple(POSITION_FIELDS)
+
+ENVELOPE = f"{ddl(POSITION_FIELDS)}, broker_ts timestamp, msg_key binary, msg_value binary"
 
 # A hot key fills one Kafka partition, which would otherwise be read by a single task.
 MESSAGES_PER_TASK = 1_000_000

@@ -30,5 +30,6 @@ def statement_for(query: Callable) -> str | None:
     if not source.exists():
         return None
     text = source.read_text(encoding="utf-8")
-    relations = ",\n".join(f"{name} AS (\n{body})" for name, body in _shared_relations(text).items())
+    shared = _shared_relations(text)
+    relations = ",\n".join(f"{name} AS (\n{body})" for name, body in shared.items())
     return f"WITH {relations}\nSELECT * FROM (\n{text})" if relations else text

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-A job takes a streaming DataFrame and the tables it maintains. It drains the backlog and returns,
-or keeps running with ``follow=True``; called again, it resumes where it stopped. The queries with
-the signature ``(spark, data_dir)`` run a job over a dataset folder and return what it stored.
+Each drains its backlog and returns, or keeps running with ``follow=True``; started again, it
+resumes where it stopped. Most are a `consumer.Consumer`. The queries with the signature
+``(spark, data_dir)`` run a job over a dataset folder and return what it stored.
 """

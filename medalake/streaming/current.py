@@ -10,15 +10,12 @@ from medalake.operators.cleaning import normalize_text, require_present
 from medalake.operators.increments import add_to_totals
 from medalake.operators.messages import decode
 from medalake.plans.common import FINITE_PHYSIQUE, event_time, published_averages, refined_register
-from medalake.plans.incremental import gold_totals
 from medalake.session import default_settings
-from medalake.sources.dataset import Dataset
-from medalake.sources.lake import Lake
 from medalake.sources.tables import UpsertTable
 from medalake.sources.topics import POSITION
+from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain
 from medalake.streaming.running import batch_totals
-from medalake.workspace import new_folder
 
 _ENTRANT = ("result_id", "athlete_id", "entry_name")
 
@@ -28,6 +25,7 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,69 +43,76 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
-def summarize_once(
-    messages: DataFrame, bio: DataFrame, gold: UpsertTable, *, follow: bool = False
-) -> StreamingQuery:
-    """Keep gold totals by the batch job's rules, counting a result once however often it comes."""
-    athletes = refined_register(bio)
+class ReplaySafeGold(Consumer):
+    """Gold by the batch job's rules, in which a result counts once however often it is sent."""
 
-    def write(new_results: DataFrame, batch_no: int) -> None:
-        with batch_totals(FINITE_PHYSIQUE, new_results, athletes) as gains:
-            add_to_totals(gold, FINITE_PHYSIQUE, gains, batch_no)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.table = UpsertTable(spark, path, GROUP)
 
-    results = normalize_text(decode(messages, RESULT_FIELDS).select(*RESULT_FIELDS))
-    new_results = first_sightings(require_present(results, ["athlete_id"]))
-    facts = new_results.select("athlete_id", "sport", "medal", "country_noc")
-    with default_settings(messages.sparkSession, _LARGE_STATE):
-        return maintain(gold, facts, write, follow=follow, mode="update")
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        athletes = refined_register(sources.bio)
 
+        def write(new_results: DataFrame, batch_no: int) -> None:
+            with batch_totals(FINITE_PHYSIQUE, new_results, athletes) as gains:
+                add_to_totals(self.table, FINITE_PHYSIQUE, gains, batch_no)
 
-def open_placings(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of each entrant's medal and place, in which the latest recording wins."""
-    return UpsertTable(spark, path, _ENTRANT, order_by=["event_time", *POSITION])
+        results = decode(sources.message_stream(RESULT_TOPIC), RESULT_FIELDS).select(*RESULT_FIELDS)
+        new_results = first_sightings(normalize_text(require_present(results, ["athlete_id"])))
+        facts = new_results.select("athlete_id", "sport", "medal", "country_noc")
+        with default_settings(self.spark, _LARGE_STATE):
+            return maintain(self.table, facts, write, follow=follow, mode="update")
 
+    def read(self) -> DataFrame:
+        return FINITE_PHYSIQUE.report(self.table.read())
+
+
+class Placings(Consumer):
+    """Each entrant's medal and place, from the latest recording. The table is the only state."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.table = UpsertTable(spark, path, _ENTRANT, order_by=["event_time", *POSITION])
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        fields = result_payload(*_ENTRANT, "medal", "pos", "timestamp")
+        rows = (
+            decode(sources.message_stream(RESULT_TOPIC), fields)
+            .transform(require_present, ["result_id", "athlete_id"])
+            .withColumns({"entry_name": normalized("entry_name"), "event_time": event_time()})
+            .drop("timestamp", "broker_ts")
+        )
+        return maintain(self.table, rows, self.table.upsert, follow=follow)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*POSITION)
 
-def track_placings(
-    messages: DataFrame, placings: UpsertTable, *, follow: bool = False
-) -> StreamingQuery:
-    """Upsert a stream of result messages into `open_placings`. The table is the only state."""
-    results = decode(messages, result_payload(*_ENTRANT, "medal", "pos", "timestamp"))
-    rows = (
-        require_present(results, ["result_id", "athlete_id"])
-        .withColumns({"entry_name": normalized("entry_name"), "event_time": event_time()})
-        .drop("timestamp", "broker_ts")
-    )
-    return maintain(placings, rows, placings.upsert, follow=follow)
 
+class LatestAverages(Consumer):
+    """Each group's averages from the latest snapshot in the summary topic that has the group."""
 
-def open_latest_averages(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of each group's published averages, in which the latest snapshot wins."""
-    return UpsertTable(spark, path, GROUP, order_by=["computed_at", *POSITION])
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.table = UpsertTable(spark, path, GROUP, order_by=["computed_at", *POSITION])
 
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        rows = published_averages(sources.message_stream(SUMMARY_TOPIC))
+        return maintain(self.table, rows, self.table.upsert, follow=follow)
 
-def track_averages(
-    messages: DataFrame, latest: UpsertTable, *, follow: bool = False
-) -> StreamingQuery:
-    """Upsert a stream of summary messages into `open_latest_averages`."""
-    return maintain(latest, published_averages(messages), latest.upsert, follow=follow)
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*POSITION)
 
 
 def stream_replay_safe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold averages of the result topic, which republishing the results does not move."""
-    data, gold = Dataset(spark, data_dir), gold_totals(Lake.scratch(spark))
-    summarize_once(data.message_stream(RESULT_TOPIC), data.bio, gold)
-    return FINITE_PHYSIQUE.report(gold.read())
+    return ReplaySafeGold.drain(spark, data_dir)
 
 
 def stream_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entrant's medal and place after all corrections, in whatever order they came."""
-    placings = open_placings(spark, new_folder(spark))
-    track_placings(Dataset(spark, data_dir).message_stream(RESULT_TOPIC), placings)
-    return placings.read().drop(*POSITION)
+    return Placings.drain(spark, data_dir)
 
 
 def stream_summary_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's newest averages among all the snapshots in the summary topic."""
-    latest = open_latest_averages(spark, new_folder(spark))
-    track_averages(Dataset(spark, data_dir).message_stream(SUMMARY_TOPIC), latest)
-    return latest.read().drop(*POSITION)
+    return LatestAverages.drain(spark, data_dir)

@@ -11,11 +11,10 @@ from medalake.functions.times import utc_date
 from medalake.operators.increments import add_to_totals
 from medalake.plans.common import PHYSIQUE, streamed_results, valid_athletes
 from medalake.sources import files
-from medalake.sources.dataset import Dataset
 from medalake.sources.tables import UpsertTable
+from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain
 from medalake.streaming.running import batch_totals
-from medalake.workspace import new_folder
 
 _DAY = "snapshot_date"
 _DAILY = PHYSIQUE.per(_DAY)
@@ -40,21 +39,20 @@ def _snapshots(daily_totals: DataFrame, days: list[date]) -> DataFrame:
     return _DAILY.report(cumulative.withColumn(_DAY, F.explode(stands_for)))
 
 
-class DailySnapshots:
-    """The history table, and the totals per day from which its snapshots are made."""
+class DailySnapshots(Consumer):
+    """A whole snapshot of the running averages for each day of arrivals.
+
+    A batch adds to the totals per day, and then appends the snapshots of its first day and all
+    later ones. Where a day spans batches or a message is late, the new snapshot supersedes the old.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.totals = UpsertTable(spark, files.join(path, "daily_totals"), _DAILY.group_by)
         self.history = UpsertTable(spark, files.join(path, "history"), _DAILY.group_by)
 
-    def consume(
-        self, messages: DataFrame, bio: DataFrame, *, follow: bool = False
-    ) -> StreamingQuery:
-        """Append the snapshots of each batch's first day and all later ones.
-
-        Where a day spans batches, or a message comes late, the new snapshot supersedes the old.
-        """
-        athletes = valid_athletes(bio)
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        messages, athletes = sources.message_stream(RESULT_TOPIC), valid_athletes(sources.bio)
 
         def write(batch: DataFrame, batch_no: int) -> None:
             # The left join leaves a trace of days on which no message found its athlete.
@@ -65,6 +63,9 @@ class DailySnapshots:
         facts = streamed_results(messages).withColumn(_DAY, utc_date("broker_ts"))
         return maintain(self.history, facts, write, follow=follow)
 
+    def read(self) -> DataFrame:
+        return self.history.read()
+
     def _due(self, batch_no: int) -> list[date]:
         """The days whose snapshots this batch changes."""
         touched = _days_in(self.totals.written_by(batch_no))
@@ -75,6 +76,4 @@ class DailySnapshots:
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running averages as they stood at the end of each day on which messages arrived."""
-    data, snapshots = Dataset(spark, data_dir), DailySnapshots(spark, new_folder(spark))
-    snapshots.consume(data.message_stream(RESULT_TOPIC), data.bio)
-    return snapshots.history.read()
+    return DailySnapshots.drain(spark, data_dir)

@@ -1,6 +1,5 @@
 """Streams that bring rows into the lake: from the topics and from landed files."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +18,14 @@ from medalake.functions.text import utf8_text
 from medalake.functions.times import utc_date
 from medalake.operators.cleaning import normalize_text
 from medalake.operators.increments import append_unseen
-from medalake.operators.messages import Repair, decode
+from medalake.operators.messages import decode
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, SILVER, Lake
 from medalake.sources.landing import watch_csv
 from medalake.sources.tables import AppendTable
-from medalake.sources.topics import POSITION
-from medalake.streaming.runner import Sink, append_to_parquet, maintain
+from medalake.sources.topics import POSITION, POSITION_FIELDS
+from medalake.streaming.consumer import AppendingConsumer, Consumer, Sources
+from medalake.streaming.runner import maintain
 from medalake.streaming.sinks import console_sink
 
 # The fields of the summary topic's messages, which its readers take as text.
@@ -34,35 +34,44 @@ SUMMARY_TEXT_FIELDS: Fields = dict.fromkeys(
 )
 
 
-def archive_rows(messages: DataFrame) -> DataFrame:
-    """Messages as the archive keeps them: key and value as text, and nothing repaired."""
-    return messages.select(
-        *POSITION,
-        "broker_ts",
-        utc_date("broker_ts").alias("arrival_date"),
-        utf8_text("msg_key").alias("key"),
-        utf8_text("msg_value").alias("value"),
-    )
+class TopicArchive(AppendingConsumer):
+    """Every result message as text, with nothing repaired, in one folder per day of arrival."""
 
+    fields = POSITION_FIELDS | {
+        "broker_ts": "timestamp",
+        "arrival_date": "date",
+        "key": "string",
+        "value": "string",
+    }
+    partition_by = ("arrival_date",)
 
-def archive_topic(messages: DataFrame, path: str, *, follow: bool = False) -> StreamingQuery:
-    """Append a topic's new messages to an archive with one folder per day of arrival."""
-    rows = archive_rows(messages)
-    return append_to_parquet(rows, path, follow=follow, partition_by=["arrival_date"])
+    def rows(self, sources: Sources) -> DataFrame:
+        return sources.message_stream(RESULT_TOPIC).select(
+            *POSITION,
+            "broker_ts",
+            utc_date("broker_ts").alias("arrival_date"),
+            utf8_text("msg_key").alias("key"),
+            utf8_text("msg_value").alias("value"),
+        )
 
 
-def topic_to_rows(
-    messages: DataFrame,
-    table: AppendTable,
-    fields: Fields,
-    publish_to: Sequence[Sink] = (),
-    *,
-    follow: bool = False,
-    repair: Repair = strip,
-) -> StreamingQuery:
-    """Store one row per message, of nulls if it is broken, and pass each batch on to the sinks."""
-    rows = decode(messages, fields, repair, keep_broken=True).select(*fields)
-    return maintain(table, rows, table.append, follow=follow, publish_to=publish_to)
+class SummaryRows(Consumer):
+    """One row per message of the summary topic, of nulls if it is broken, printed as it is read."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Fields = SUMMARY_TEXT_FIELDS):
+        super().__init__(spark, path)
+        self.table = AppendTable(spark, path)
+        self.fields = fields
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        # Each snapshot repeats the groups, so messages that have expired are no reason to stop.
+        messages = sources.message_stream(SUMMARY_TOPIC, skip_lost=True)
+        rows = decode(messages, self.fields, strip, keep_broken=True).select(*self.fields)
+        outputs = [console_sink()]
+        return maintain(self.table, rows, self.table.append, follow=follow, publish_to=outputs)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 def refine_landed_rows(
@@ -78,19 +87,14 @@ def refine_landed_rows(
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze archive of the result topic, once its backlog has been drained."""
-    messages = Dataset(spark, data_dir).message_stream(RESULT_TOPIC)
-    path = Lake.scratch(spark).path(BRONZE, RESULT_TOPIC)
-    archive_topic(messages, path)
-    layout = archive_rows(messages)
-    return spark.read.schema(layout.schema).parquet(path).select(layout.columns)
+    archive = TopicArchive(spark, Lake.scratch(spark).path(BRONZE, RESULT_TOPIC))
+    archive.consume(Dataset(spark, data_dir))
+    return archive.read()
 
 
 def summary_topic_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the summary topic as rows of text, printed while they are read."""
-    messages = Dataset(spark, data_dir).message_stream(SUMMARY_TOPIC, skip_lost=True)
-    table = AppendTable(spark, Lake.scratch(spark).path(BRONZE, SUMMARY_TOPIC))
-    topic_to_rows(messages, table, SUMMARY_TEXT_FIELDS, [console_sink()])
-    return table.read()
+    return SummaryRows.drain(spark, data_dir)
 
 
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from medalake.operators.joins import enrich, skew_join
 from medalake.operators.skew import declare_lanes
 from medalake.plans.common import count_valid_rows, streamed_results, valid_athletes
 from medalake.sources.dataset import Dataset
-from medalake.sources.topics import POSITION
-from medalake.streaming.runner import append_to_parquet
-from medalake.workspace import materialize, new_folder
+from medalake.sources.topics import POSITION, POSITION_FIELDS
+from medalake.streaming.consumer import AppendingConsumer, Sources
+from medalake.workspace import materialize
 
 _ID_ONLY = "struct<athlete_id bigint>"
 
@@ -88,23 +88,37 @@ def redrive(letters: DataFrame, bio: DataFrame) -> DataFrame:
     return _with_athletes(materialize(results), bio, lanes=None)
 
 
-def _drained(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
-    path = new_folder(spark)
-    append_to_parquet(stream, path)
-    return spark.read.schema(stream.schema).parquet(path)
+class EnrichedResults(AppendingConsumer):
+    """Each result message with its athlete's sex, country and measures."""
+
+    fields = {
+        **POSITION_FIELDS,
+        "athlete_id": "bigint",
+        **dict.fromkeys(GROUP, "string"),
+        **dict.fromkeys(MEASURES, "double"),
+    }
+
+    def rows(self, sources: Sources) -> DataFrame:
+        return enriched_messages(sources.message_stream(RESULT_TOPIC), sources.bio)
+
+
+class DeadLetters(AppendingConsumer):
+    """Each result message that the running averages cannot use, with the reason and its text."""
+
+    fields = POSITION_FIELDS | {"reason": "string", "value": "string"}
+
+    def rows(self, sources: Sources) -> DataFrame:
+        return dead_letters(sources.message_stream(RESULT_TOPIC), sources.bio)
 
 
 def stream_enrich_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of streamed results, each with its athlete's sex, country and measures."""
-    data = Dataset(spark, data_dir)
-    return _drained(enriched_messages(data.message_stream(RESULT_TOPIC), data.bio))
+    return EnrichedResults.drain(spark, data_dir)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of messages that never reach the running averages, and why."""
-    data = Dataset(spark, data_dir)
-    return _drained(dead_letters(data.message_stream(RESULT_TOPIC), data.bio))
+    return DeadLetters.drain(spark, data_dir)
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:

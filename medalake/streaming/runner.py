@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from medalake.sources import files
 from medalake.sources.tables import BatchTable
 
 # Takes a batch's rows and its number.
@@ -48,11 +47,3 @@ def maintain(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return start(writer, table.checkpoint, follow)
-
-
-def append_to_parquet(
-    stream: DataFrame, path: str, *, follow: bool = False, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append a stream's rows to a Parquet table. Spark's file sink shows readers each row once."""
-    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return start(writer, files.join(path, "_checkpoint"), follow)

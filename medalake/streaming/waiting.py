@@ -14,12 +14,11 @@ from medalake.operators.latest import earliest_by
 from medalake.operators.messages import decode
 from medalake.operators.ordered import asof_join
 from medalake.sources import files
-from medalake.sources.dataset import Dataset
 from medalake.sources.tables import AppendTable, UpsertTable
 from medalake.sources.topics import POSITION
+from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.routing import athlete_lanes
 from medalake.streaming.runner import maintain
-from medalake.workspace import new_folder
 
 MATCH_WITHIN = timedelta(hours=72)
 
@@ -39,8 +38,8 @@ def _match(messages: DataFrame, registrations: DataFrame, within: timedelta) ->
     return matched.select(*POSITION, "athlete_id", "change_id", *EDITABLE)
 
 
-class WaitingResults:
-    """A table of the messages whose athlete the register lacks, matched as registrations come in.
+class WaitingResults(Consumer):
+    """The messages whose athlete the register lacks, matched as registrations come in.
 
     Both streams are logged, and a batch matches anew the logged messages that it could affect. A
     stream-stream join would need a watermark to release waiting messages, and would then drop
@@ -48,16 +47,15 @@ class WaitingResults:
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = MATCH_WITHIN):
+        super().__init__(spark, path)
         self.log = AppendTable(spark, files.join(path, "log"))
         self.matches = UpsertTable(spark, files.join(path, "matches"), POSITION)
         self.within = within
 
-    def consume(
-        self, messages: DataFrame, changes: DataFrame, bio: DataFrame, *, follow: bool = False
-    ) -> StreamingQuery:
-        """Take in a stream of result messages and a stream of changes to the register."""
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        messages, changes = sources.message_stream(RESULT_TOPIC), sources.change_stream()
         results = require_present(decode(messages, result_payload("athlete_id")), ["athlete_id"])
-        registered, lanes = bio.select("athlete_id").distinct(), athlete_lanes(bio.sparkSession)
+        registered, lanes = sources.bio.select("athlete_id").distinct(), athlete_lanes(self.spark)
         unknown = skew_join(results, registered, ["athlete_id"], "left_anti", lanes=lanes)
         inserts = require_present(changes, ["athlete_id"]).where(F.col("change_type") == "insert")
         both = unknown.withColumnRenamed("broker_ts", "at").unionByName(
@@ -66,6 +64,9 @@ class WaitingResults:
         )
         return maintain(self.matches, both, self._write, follow=follow)
 
+    def read(self) -> DataFrame:
+        return self.matches.read()
+
     def _write(self, batch: DataFrame, batch_no: int) -> None:
         self.log.append(batch, batch_no)
         news = self.log.written_by(batch_no)
@@ -92,6 +93,4 @@ class WaitingResults:
 
 def stream_unmatched_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of unregistered athletes, with the registration that came within 72 hours."""
-    data, waiting = Dataset(spark, data_dir), WaitingResults(spark, new_folder(spark))
-    waiting.consume(data.message_stream(RESULT_TOPIC), data.change_stream(), data.bio)
-    return waiting.matches.read()
+    return WaitingResults.drain(spark, data_dir)

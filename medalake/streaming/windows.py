@@ -5,7 +5,6 @@ that a batch touches, so the tables also show the windows that are still open.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,140 +14,141 @@ from medalake.domain import MEASURES, RESULT_TOPIC, result_payload
 from medalake.functions.text import normalized, utf8_text
 from medalake.functions.times import period_start, shifted, utc_date
 from medalake.operators.averages import Averages
-from medalake.operators.cleaning import normalize_text
+from medalake.operators.cleaning import normalize_text, require_present
 from medalake.operators.increments import add_to_totals
 from medalake.operators.latest import latest_by
 from medalake.operators.messages import decode
 from medalake.operators.ordered import merge_sessions
 from medalake.plans.common import event_time, measured_athletes, medal_counts
-from medalake.sources.dataset import Dataset
 from medalake.sources.tables import UpsertTable
+from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain
 from medalake.streaming.running import batch_totals
-from medalake.workspace import cached, new_folder
+from medalake.workspace import cached
 
 LATE_AFTER = timedelta(hours=2)
 SLIDING_LENGTH = timedelta(hours=24)
 SLIDING_STEP = timedelta(hours=6)
 SESSION_GAP = timedelta(minutes=30)
 
-RECENT_PHYSIQUE = Averages("athlete_id", "athlete_id", ("window_start", "sport", "sex"), MEASURES)
+_PER_WINDOW = Averages("athlete_id", "athlete_id", ("window_start", "sport", "sex"), MEASURES)
+
+
+class HourlyMedals(Consumer):
+    """Results and medals per hour of recording and country, with one row of state for each."""
+
+    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = LATE_AFTER):
+        super().__init__(spark, path)
+        self.table = UpsertTable(spark, path, ["window_start", "country_noc"])
+        self.late_after = late_after
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        fields, on_time = result_payload("country_noc", "medal", "timestamp"), F.col("on_time")
+        counts = (
+            decode(sources.message_stream(RESULT_TOPIC), fields)
+            .withColumn("event_time", event_time())
+            .withColumn("on_time", F.col("broker_ts") <= shifted("event_time", self.late_after))
+            .withColumn("medal", F.when(on_time, normalized("medal")))
+            .groupBy(
+                F.window("event_time", "1 hour")["start"].alias("window_start"),
+                normalized("country_noc").alias("country_noc"),
+            )
+            .agg(
+                F.count_if(on_time).alias("on_time"),
+                *medal_counts(),
+                F.count_if(~on_time).alias("late"),
+            )
+        )
+        return maintain(self.table, counts, self.table.upsert, follow=follow, mode="update")
 
-_SESSION_TOTALS = ("messages", "payload_bytes")
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
-def open_hourly_medals(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that `count_hourly_medals` keeps."""
-    return UpsertTable(spark, path, ["window_start", "country_noc"])
+class RecentPhysique(Consumer):
+    """Average height and weight per sport and sex over sliding windows of arrival time.
 
+    Messages are joined and summed once per step of the window. Only those sums are then copied
+    into the windows that cover the step.
+    """
 
-def count_hourly_medals(
-    messages: DataFrame, hours: UpsertTable, *, follow: bool = False
-) -> StreamingQuery:
-    """Count results per hour of recording and country. The state is one row for each of those."""
-    on_time = F.col("on_time")
-    counts = (
-        decode(messages, result_payload("country_noc", "medal", "timestamp"))
-        .withColumn("event_time", event_time())
-        .withColumn("on_time", F.col("broker_ts") <= shifted("event_time", LATE_AFTER))
-        .withColumn("medal", F.when(on_time, normalized("medal")))
-        .groupBy(
-            F.window("event_time", "1 hour")["start"].alias("window_start"),
-            normalized("country_noc").alias("country_noc"),
-        )
-        .agg(
-            F.count_if(on_time).alias("on_time"),
-            *medal_counts(),
-            F.count_if(~on_time).alias("late"),
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.table = UpsertTable(spark, path, _PER_WINDOW.group_by)
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        athletes = normalize_text(measured_athletes(sources.bio), ["sex"])
+        steps_back = range(SLIDING_LENGTH // SLIDING_STEP)
+        covering = F.array(*(shifted("window_start", -back * SLIDING_STEP) for back in steps_back))
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            with batch_totals(_PER_WINDOW, batch, athletes) as totals:
+                gains = _PER_WINDOW.add_up(totals).withColumn("window_start", F.explode(covering))
+                add_to_totals(self.table, _PER_WINDOW, gains, batch_no)
+
+        messages = sources.message_stream(RESULT_TOPIC)
+        facts = decode(messages, result_payload("athlete_id", "sport")).select(
+            "athlete_id",
+            normalized("sport").alias("sport"),
+            period_start("broker_ts", SLIDING_STEP).alias("window_start"),
         )
-    )
-    return maintain(hours, counts, hours.upsert, follow=follow, mode="update")
+        return maintain(self.table, facts, write, follow=follow)
 
+    def read(self) -> DataFrame:
+        return _PER_WINDOW.report(self.table.read())
 
-def open_recent_physique(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of totals that `track_recent_physique` keeps."""
-    return UpsertTable(spark, path, RECENT_PHYSIQUE.group_by)
 
+class PublishSessions(Consumer):
+    """Each key's bursts of messages. A late message can extend a session or join two."""
 
-def track_recent_physique(
-    messages: DataFrame, bio: DataFrame, windows: UpsertTable, *, follow: bool = False
-) -> StreamingQuery:
-    """Keep the totals of height and weight over sliding windows of arrival time.
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
+        super().__init__(spark, path)
+        # With last_date in the key, a filter on it lets reads pass over old files.
+        self.table = UpsertTable(spark, path, ["key", "first_ts", "last_date"])
+        self.gap = gap
 
-    Messages are joined and summed once per step of the window. Only those sums are then copied
-    into the four windows that cover the step.
-    """
-    athletes = normalize_text(measured_athletes(bio), ["sex"])
-    steps_back = range(SLIDING_LENGTH // SLIDING_STEP)
-    covering = F.array(*(shifted("window_start", -back * SLIDING_STEP) for back in steps_back))
-
-    def write(batch: DataFrame, batch_no: int) -> None:
-        with batch_totals(RECENT_PHYSIQUE, batch, athletes) as totals:
-            gains = RECENT_PHYSIQUE.add_up(totals).withColumn("window_start", F.explode(covering))
-            add_to_totals(windows, RECENT_PHYSIQUE, gains, batch_no)
-
-    facts = decode(messages, result_payload("athlete_id", "sport")).select(
-        "athlete_id",
-        normalized("sport").alias("sport"),
-        period_start("broker_ts", SLIDING_STEP).alias("window_start"),
-    )
-    return maintain(windows, facts, write, follow=follow)
-
-
-def open_sessions(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that `track_sessions` keeps. ``last_date`` in the key lets reads skip old files."""
-    return UpsertTable(spark, path, ["key", "first_ts", "last_date"])
-
-
-def _sessions_of(spans: DataFrame) -> DataFrame:
-    sessions = merge_sessions(spans, "key", SESSION_GAP, _SESSION_TOTALS)
-    return sessions.withColumn("last_date", utc_date("last_ts"))
-
-
-def _upsert_sessions(sessions: UpsertTable, spans: DataFrame, batch_no: int) -> None:
-    """Merge new spans with the stored sessions in their reach, and delete those they absorb."""
-    if not sessions.exists():
-        sessions.upsert(_sessions_of(spans), batch_no)
-        return
-    with cached(_sessions_of(spans)) as new:
-        reach = new.agg(utc_date(shifted(F.min("first_ts"), -SESSION_GAP))).first()[0]
-        nearby = sessions.read().where(F.col("last_date") >= reach).join(new, "key", "left_semi")
-        emptied = nearby.withColumn("messages", F.lit(0))
-        merged = _sessions_of(new.unionByName(nearby))
-        changes = latest_by(merged.unionByName(emptied), sessions.key, ["messages"])
-        sessions.upsert(changes, batch_no, delete_when=F.col("messages") == 0)
-
-
-def track_sessions(
-    messages: DataFrame, sessions: UpsertTable, *, follow: bool = False
-) -> StreamingQuery:
-    """Keep each key's bursts of messages. A late message can extend a session or join two."""
-    spans = messages.where(F.col("msg_key").isNotNull()).select(
-        utf8_text("msg_key").alias("key"),
-        F.col("broker_ts").alias("first_ts"),
-        F.col("broker_ts").alias("last_ts"),
-        F.lit(1).alias("messages"),
-        F.coalesce(F.length("msg_value"), F.lit(0)).alias("payload_bytes"),
-    )
-    return maintain(sessions, spans, partial(_upsert_sessions, sessions), follow=follow)
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        spans = require_present(sources.message_stream(RESULT_TOPIC), ["msg_key"]).select(
+            utf8_text("msg_key").alias("key"),
+            F.col("broker_ts").alias("first_ts"),
+            F.col("broker_ts").alias("last_ts"),
+            F.lit(1).alias("messages"),
+            F.coalesce(F.length("msg_value"), F.lit(0)).alias("payload_bytes"),
+        )
+        return maintain(self.table, spans, self._write, follow=follow)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("last_date")
+
+    def _sessions_of(self, spans: DataFrame) -> DataFrame:
+        sessions = merge_sessions(spans, "key", self.gap, ["messages", "payload_bytes"])
+        return sessions.withColumn("last_date", utc_date("last_ts"))
+
+    def _write(self, spans: DataFrame, batch_no: int) -> None:
+        """Merge new spans with the stored sessions in their reach, and delete those they absorb."""
+        if not self.table.exists():
+            self.table.upsert(self._sessions_of(spans), batch_no)
+            return
+        with cached(self._sessions_of(spans)) as new:
+            reach = new.agg(utc_date(shifted(F.min("first_ts"), -self.gap))).first()[0]
+            recent = self.table.read().where(F.col("last_date") >= reach)
+            nearby = recent.join(new, "key", "left_semi")
+            emptied = nearby.withColumn("messages", F.lit(0))
+            merged = self._sessions_of(new.unionByName(nearby))
+            changes = latest_by(merged.unionByName(emptied), self.table.key, ["messages"])
+            self.table.upsert(changes, batch_no, delete_when=F.col("messages") == 0)
 
 
 def stream_hourly_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results and medals per country and hour of recording, with late messages counted apart."""
-    hours = open_hourly_medals(spark, new_folder(spark))
-    count_hourly_medals(Dataset(spark, data_dir).message_stream(RESULT_TOPIC), hours)
-    return hours.read()
+    return HourlyMedals.drain(spark, data_dir)
 
 
 def stream_sliding_physique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average height and weight per sport and sex over 24 hours of arrivals, every 6 hours."""
-    data, windows = Dataset(spark, data_dir), open_recent_physique(spark, new_folder(spark))
-    track_recent_physique(data.message_stream(RESULT_TOPIC), data.bio, windows)
-    return RECENT_PHYSIQUE.report(windows.read())
+    return RecentPhysique.drain(spark, data_dir)
 
 
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contest's bursts of messages: its first publication, then replays and corrections."""
-    sessions = open_sessions(spark, new_folder(spark))
-    track_sessions(Dataset(spark, data_dir).message_stream(RESULT_TOPIC), sessions)
-    return sessions.read().drop("last_date")
+    return PublishSessions.drain(spark, data_dir)
