@@ -25,9 +25,9 @@ NAMES = [
     *('Bo "Bob" Ek', "Bo Ek, Jr.", "Юра Ко", "Юра Ка", "Ed 🏅", "Ed 🥇", "", None),
 ]
 HEIGHTS = [
-    *("180", "180", "180.0", "165", "171.5", "158", "190", "120", "230", " 180 ", "\t175\n", "+177"),
-    *("1.8E2", "1.80", "1800", "0", "-1", "NaN", "-inf", "1e999", "180 cm", "180CM", "1,80 m"),
-    *("180  cm", "5'11\"", "n/a", "180d", "\xa0180", "", "  ", None),
+    *("180", "180", "180.0", "165", "171.5", "158", "190", "120", "230", " 180 ", "\t175\n"),
+    *("+177", "1.8E2", "1.80", "1800", "0", "-1", "NaN", "-inf", "1e999", "180 cm", "180CM"),
+    *("1,80 m", "180  cm", "5'11\"", "n/a", "180d", "\xa0180", "", "  ", None),
 ]
 WEIGHTS = [
     *("70", "70", "55.5", "81", "64", "92", "25", "220", "70.", ".5", "77 ", "60", "73", "-0.5"),
@@ -36,7 +36,8 @@ WEIGHTS = [
 DESCRIPTIONS = [None, None, None, "", 'said "hi"\nC:\\x', "Long " * 9000, "long " * 9000 + "end"]
 BROKEN_PAYLOADS = [
     *(None, "", " ", "heartbeat", "null", "7", "{}", '"text"', '""', '[{"athlete_id":2}]'),
-    *('{"athlete_id":2,"sport":"Ju', '{"athlete_id":2', '"{\\"athlete_id\\":2,', "{'athlete_id':2}"),
+    *('{"athlete_id":2,"sport":"Ju', '{"athlete_id":2', '"{\\"athlete_id\\":2,'),
+    "{'athlete_id':2}",
     *('{"athlete_id":2} trailing', '{"athlete_id":2}{"athlete_id":3}', '"{"athlete_id":2}'),
     *('{"athlete_id":2.0}', '{"athlete_id":99999999999999999999}', '{"Athlete_ID":2}'),
     '{"athlete_id":"2","sport":"Judo","is_team":"true","edition_year":3000000000}',
@@ -57,9 +58,13 @@ def _instant_text(rng: random.Random) -> str | None:
     return rng.choice([proper] * 12 + improper)
 
 
+def _shouted(value: object) -> object:
+    return f" {value.upper()}" if isinstance(value, str) else value
+
+
 def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
     variants = [
-        {name: f" {value.upper()}" if isinstance(value, str) else value for name, value in row.items()}
+        {name: _shouted(value) for name, value in row.items()}
         for row in rng.sample(rows, len(rows) // 10)
     ]
     return rows + rng.choices(rows, k=len(rows) // 10) + variants + [{}]
@@ -72,8 +77,9 @@ def _athlete(rng: random.Random) -> dict:
 
 def _result(rng: random.Random) -> dict:
     events, places = ["Sprint, Men", None], ["1", "=3", "DNF", None]
-    pools = CONTESTS, IDS + UNREGISTERED_IDS, SPORTS, MEDALS, COUNTRIES, YEARS, events, NAMES, places
-    return dict(zip(domain.RESULT_FIELDS, map(rng.choice, [*pools, [True, False, None]])))
+    ids, team_flags = IDS + UNREGISTERED_IDS, [True, False, None]
+    pools = CONTESTS, ids, SPORTS, MEDALS, COUNTRIES, YEARS, events, NAMES, places, team_flags
+    return dict(zip(domain.RESULT_FIELDS, map(rng.choice, pools)))
 
 
 def _changes(rng: random.Random) -> list[dict]:
@@ -175,6 +181,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return _with_repeats(rng, [make(rng) for _ in range(count)])
 
     sent = [row | {"timestamp": _instant_text(rng)} for row in draw(_result, 400)]
+    keys = [*CONTESTS[:8], "", "07", 44]
     on_a_day_of_its_own = message(0, "heartbeat", at(days=2), partition=9)
     return {
         domain.BIO: draw(_athlete, 70),
@@ -182,7 +189,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         domain.BIO_CHANGES: _changes(rng),
         domain.BIO_LINES: _csv_lines(rng, domain.BIO_FIELDS, draw(_athlete, 40), [5, 6, 8]),
         domain.RESULT_LINES: _csv_lines(rng, domain.RESULT_FIELDS, draw(_result, 150), [4, 5, 8]),
-        domain.RESULT_TOPIC: [*_topic(rng, sent, [*CONTESTS[:8], "", "07", 44]), on_a_day_of_its_own],
+        domain.RESULT_TOPIC: [*_topic(rng, sent, keys), on_a_day_of_its_own],
         domain.SUMMARY_TOPIC: _topic(rng, [_snapshot(rng) for _ in range(250)], [None]),
         **_shop(rng),
     }

@@ -1,7 +1,9 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -56,6 +58,13 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -6,18 +7,18 @@ import pytest
 from medalake.session import local_session
 from tests.awkward import awkward_tables
 from tests.datasets import write_dataset
+from tests.settings import as_if_huge, changed_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+def spark():
     session = local_session(
         settings={
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.sql.shuffle.partitions": "4",
             # Far from UTC and not by whole hours, so that any use of local time shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }
@@ -29,16 +30,22 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+@pytest.fixture
+def huge(spark):
+    """Have the library plan as it would for tables that are far too large to broadcast."""
+    with as_if_huge(spark):
+        yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run the test with the plans for small tables, and again with those for huge ones."""
+    if request.param == "huge":
+        request.getfixturevalue("huge")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building dataset folders and tables from rows given as dictionaries."""
 
 import json
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -85,6 +86,27 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, table: str, rows: list[dict]) -> None:
+    """Add a Parquet file to a table that is a folder in a dataset, as a producer would."""
+    target = folder / f"{table}.parquet"
+    write_table(target / f"part-{len(list(target.glob('*')))}.parquet", table, rows)
+
+
+def write_csv(path: Path, names: Iterable[str], rows: list[dict]) -> None:
+    """Write a CSV file with a header, from values that need no quoting."""
+    cells = (["" if row.get(name) is None else str(row[name]) for name in names] for row in rows)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(",".join(line) + "\n" for line in [names, *cells]), encoding="utf-8")
+
+
+def forget_last_commit(folder: Path) -> None:
+    """Leave the checkpoint below a folder as a crash would just before its last batch ended."""
+    (commits,) = folder.rglob("commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def frame(spark, table: str, rows: list[dict]):
     """A DataFrame with the columns of a table."""
     fields = TABLES[table]

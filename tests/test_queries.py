@@ -1,26 +1,52 @@
 """Every query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from medalake import catalog, sql
 from tests.compare import assert_matches_sql
+from tests.settings import as_if_huge
 
 QUERIES = catalog.queries()
 STATED = [name for name, query in QUERIES.items() if sql.statement_for(query)]
 UNSTATED = sorted(QUERIES.keys() - set(STATED))
 
+# For each trial, the fixture of its dataset and whether to use the plans for huge tables.
+TRIALS = {
+    "awkward": ("awkward_dir", False),
+    "awkward_as_if_huge": ("awkward_dir", True),
+    "sample": ("sample_dir", False),
+    "empty": ("empty_dir", False),
+}
 
-@pytest.mark.parametrize("dataset", ["awkward_dir", "sample_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, dataset):
+
+@pytest.fixture(scope="module", params=TRIALS)
+def comparisons(spark, request):
+    """The selected queries' comparisons, run several at a time as each leaves most cores idle."""
+    dataset, is_huge = TRIALS[request.param]
     data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+
+    with as_if_huge(spark) if is_huge else nullcontext(), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-def test_only_estimates_and_models_go_without_sql():
+def test_only_samples_estimates_and_models_go_without_sql():
     assert UNSTATED == [
         "approx_distinct_athletes",
         "balanced_scan_ranges",
+        "heavy_join_keys",
         "impute_missing_weight",
         "layer_preview",
         "medal_probability",
