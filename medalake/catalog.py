@@ -24,6 +24,7 @@ CONSUMERS: dict[str, type[Consumer]] = {
     "recent-physique": windows.RecentPhysique,
     "sessions": windows.PublishSessions,
     "waiting": waiting.WaitingResults,
+    "register": current.CurrentRegister,
     "summary-rows": ingest.SummaryRows,
     "latest-averages": current.LatestAverages,
 }

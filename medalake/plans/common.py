@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalake.domain import GROUP, MEASURES, MEDALS, result_payload
+from medalake.functions.measures import height_cm, weight_kg
 from medalake.functions.parsing import to_double, to_finite_double
 from medalake.functions.payloads import strip
 from medalake.functions.text import normalized
@@ -55,6 +56,11 @@ def measured_athletes(bio: DataFrame) -> DataFrame:
     return bio.where(height.isNotNull() & weight.isNotNull())
 
 
+def with_repaired_measures(bio: DataFrame) -> DataFrame:
+    """Add ``height_cm`` and ``weight_kg``, read from whatever form the measures were written in."""
+    return bio.withColumns({"height_cm": height_cm("height"), "weight_kg": weight_kg("weight")})
+
+
 def refined_register(bio: DataFrame) -> DataFrame:
     """The silver register for jobs that do not read descriptions.
 

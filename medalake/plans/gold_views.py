@@ -9,9 +9,8 @@ from medalake.domain import GROUP, MEASURES
 from medalake.functions.measures import plausible
 from medalake.operators.averages import JOIN_KEY
 from medalake.operators.cleaning import normalize_text, refine
-from medalake.plans.common import FINITE_PHYSIQUE, refined_register
+from medalake.plans.common import FINITE_PHYSIQUE, refined_register, with_repaired_measures
 from medalake.plans.physique import distinct_measures
-from medalake.plans.quality import with_repaired_measures
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import GOLD, Lake
 

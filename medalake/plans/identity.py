@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalake.domain import CATCH_ALL_ID
+from medalake.functions.aggregates import commonest
+from medalake.functions.measures import plausible
+from medalake.functions.text import blank_to_null, normalized
 from medalake.operators.cleaning import normalize_text, refine, require_filled, require_present
 from medalake.operators.components import connected_groups
 from medalake.operators.joins import skew_join
 from medalake.operators.similarity import one_edit_edges
-from medalake.plans.common import refined_register
+from medalake.plans.common import refined_register, with_repaired_measures
 from medalake.sources.dataset import Dataset
 
 _ENTRANT = ["entry_name", "country_noc"]
@@ -36,6 +39,26 @@ def find_conflicts(bio: DataFrame, results: DataFrame) -> DataFrame:
     return conflicts.join(entered, "athlete_id", "left").fillna({"results": 0})
 
 
+def resolve_conflicts(bio: DataFrame) -> DataFrame:
+    """One row per id, with each value from the most repeated of its ``versions`` that has one.
+
+    Text is normalized and counts unless it is empty. Measures are repaired and count if they are
+    plausible. Ties go to the smallest value.
+    """
+    values = {name: blank_to_null(normalized(name)) for name in ("full_name", "sex", *_ORIGIN)}
+    values["height_cm"] = plausible("height", F.col("height_cm"))
+    values["weight_kg"] = plausible("weight", F.col("weight_kg"))
+    winners = (commonest(name, "count").alias(name) for name in values)
+    return (
+        with_repaired_measures(require_present(bio, ["athlete_id"]))
+        .withColumns(values)
+        .groupBy("athlete_id", *values)
+        .count()
+        .groupBy("athlete_id")
+        .agg(*winners, F.count("*").alias("versions"))
+    )
+
+
 def identify_by_name(results: DataFrame, bio: DataFrame) -> DataFrame:
     """For each name and country of an unidentified result, the athletes that it could be.
 
@@ -74,6 +97,11 @@ def conflicting_athlete_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_conflicts(data.bio, data.results)
 
 
+def athlete_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register with one best row per id, so that a join to it multiplies no results."""
+    return resolve_conflicts(Dataset(spark, data_dir).bio)
+
+
 def recover_unmatched_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The athletes behind results with no usable id, where name and country give them away."""
     data = Dataset(spark, data_dir)

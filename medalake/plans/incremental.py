@@ -1,7 +1,6 @@
 """Keeping silver and gold current without rebuilding them."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -64,12 +63,22 @@ class DailyLake:
         days = sorted(set(begun).union(*landed.values()))
         if days[: len(begun)] != begun:
             raise ValueError(f"A new delivery in {landing} is older than that of {begun[-1]}.")
-        finished = self.gold.last_batch() + 1
-        for batch_no, day in enumerate(days[finished:], start=finished):
-            log.info("Taking in the delivery of %s", day)
+        for day in days[len(begun) :]:
             files.touch(self.spark, files.join(self._journal, day.isoformat()))
-            self._take_in({name: landed[name].get(day) for name in landed}, batch_no)
-        return days[finished:]
+        unfinished = days[self.gold.last_batch() + 1 :]
+
+        def extend_silver(name: str) -> None:
+            for batch_no in range(self.silver[name].last_batch() + 1, len(days)):
+                log.info("Taking in the %s of %s", name, days[batch_no])
+                rows = self._rows(name, landed[name].get(days[batch_no]))
+                append_unseen(self.silver[name], rows, batch_no)
+
+        try:
+            side_by_side(self.spark, extend_silver, self.silver)
+        finally:
+            # A bad delivery must not hold back the ones before it.
+            self._extend_gold()
+        return unfinished
 
     def averages(self) -> DataFrame:
         """Every gold group as it now stands."""
@@ -94,25 +103,35 @@ class DailyLake:
             return self.spark.createDataFrame([], ddl(fields)).limit(0)
         return normalize_text(read_csv(self.spark, folder, fields))
 
-    def _take_in(self, folders: Mapping[str, str | None], batch_no: int) -> None:
-        def extend_silver(name: str) -> None:
-            append_unseen(self.silver[name], self._rows(name, folders[name]), batch_no)
-
-        side_by_side(self.spark, extend_silver, self.silver)
-        totals = FINITE_PHYSIQUE.per("new_result", "new_athlete").totals_by_key(
-            self._pairing_rows(RESULTS, BIO, batch_no, flag="new_result"),
-            self._pairing_rows(BIO, RESULTS, batch_no, flag="new_athlete"),
+    def _extend_gold(self) -> None:
+        """Take gold through the deliveries that both silver tables have, one after the other."""
+        first = self.gold.last_batch() + 1
+        last = min(table.last_batch() for table in self.silver.values())
+        if first > last:
+            return
+        gains = materialize(self._gains_since(first))
+        for batch_no in range(first, last + 1):
+            own_gains = gains.where(F.col(BATCH_NO) == batch_no)
+            add_to_totals(self.gold, FINITE_PHYSIQUE, own_gains, batch_no)
+
+    def _gains_since(self, first: int) -> DataFrame:
+        """The totals that each delivery from this one on adds, from one join however many they are.
+
+        A pair belongs to the delivery of the later of its two rows.
+        """
+        pairs = FINITE_PHYSIQUE.per("result_batch", "athlete_batch").totals_by_key(
+            self._pairing_rows(RESULTS, BIO, first).withColumnRenamed(BATCH_NO, "result_batch"),
+            self._pairing_rows(BIO, RESULTS, first).withColumnRenamed(BATCH_NO, "athlete_batch"),
         )
-        gains = totals.where("new_result OR new_athlete")
-        add_to_totals(self.gold, FINITE_PHYSIQUE, gains, batch_no)
-
-    def _pairing_rows(self, name: str, partner: str, batch_no: int, flag: str) -> DataFrame:
-        """A table's new rows, flagged, and its earlier ones that may pair with the other's new."""
-        table, new_partners = self.silver[name], self.silver[partner].written_by(batch_no)
-        new = table.written_by(batch_no).withColumn(flag, F.lit(True))
-        earlier = table.all_batches().where(F.col(BATCH_NO) < batch_no)
-        earlier = narrow_to(earlier, new_partners, ["athlete_id"])
-        return new.unionByName(earlier, allowMissingColumns=True)
+        dated = pairs.withColumn(BATCH_NO, F.greatest("result_batch", "athlete_batch"))
+        return FINITE_PHYSIQUE.per(BATCH_NO).add_up(dated.where(F.col(BATCH_NO) >= first))
+
+    def _pairing_rows(self, name: str, partner: str, first: int) -> DataFrame:
+        """A table's new rows, and its earlier ones that may pair with the other table's new."""
+        rows, is_new = self.silver[name].all_batches(), F.col(BATCH_NO) >= first
+        new_partners = self.silver[partner].all_batches().where(is_new)
+        earlier = narrow_to(rows.where(~is_new), new_partners, ["athlete_id"])
+        return rows.where(is_new).unionByName(earlier)
 
 
 def _retractable_differences(dimension: AthleteDimension, version: int) -> DataFrame | None:

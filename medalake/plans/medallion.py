@@ -137,6 +137,15 @@ def landing_to_bronze_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(Lake.scratch(spark), RESULTS, landed, RESULT_FIELDS)
 
 
+def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze results table of a load without a schema, in which no field is lost to its type.
+
+    The types are inferred from all the files, so a single year like ``1996?`` leaves years as text.
+    """
+    landed = Dataset(spark, data_dir).landed_files(RESULT_LINES)
+    return load_table(Lake.scratch(spark), RESULTS, landed)
+
+
 def bronze_to_silver_bio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver athlete table: the register with its text normalized and repeats dropped."""
     return refine_table(Lake.scratch(spark), BIO, Dataset(spark, data_dir).path(BIO))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from medalake.domain import BIO, CATCH_ALL_ID, MEASURES, MEDALS, RESULTS
 from medalake.functions.aggregates import commonest, sum_if
-from medalake.functions.measures import height_cm, plausible, weight_kg
+from medalake.functions.measures import plausible
 from medalake.functions.names import column
 from medalake.functions.parsing import matches, to_double
 from medalake.functions.text import blank_to_null, normalized
 from medalake.operators.cleaning import normalize_text, refine, text_columns
 from medalake.operators.expectations import Expectation, evaluate
-from medalake.plans.common import by_measure, refined_register, stack
+from medalake.plans.common import by_measure, refined_register, stack, with_repaired_measures
 from medalake.sources.dataset import Dataset
 
 _MEASURE_CLASSES = ("missing", "unreadable", "implausible", "plausible")
@@ -124,11 +124,6 @@ def classify_measures(bio: DataFrame) -> DataFrame:
     )
 
 
-def with_repaired_measures(bio: DataFrame) -> DataFrame:
-    """Add ``height_cm`` and ``weight_kg``, read from whatever form the measures were written in."""
-    return bio.withColumns({"height_cm": height_cm("height"), "weight_kg": weight_kg("weight")})
-
-
 def _for_both_tables(data: Dataset, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return stack("table_name", {name: report(data.table(name)) for name in (BIO, RESULTS)})
 

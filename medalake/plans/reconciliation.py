@@ -7,11 +7,12 @@ shuffle, lets null keys meet, and reduces hot keys before they are shuffled.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalake.domain import BIO_LINES, EDITABLE, GROUP, MEASURES, RESULT_TOPIC
+from medalake.domain import BIO_LINES, EDITABLE, GROUP, MEASURES, RESULT_FIELDS, RESULT_TOPIC
 from medalake.functions.aggregates import sum_if
 from medalake.functions.parsing import to_finite_double
 from medalake.functions.text import blank_to_null, normalized, utf8_text
 from medalake.operators.cleaning import normalize_text, refine, require_filled, require_present
+from medalake.operators.messages import decode
 from medalake.plans.common import (
     PHYSIQUE,
     count_valid_rows,
@@ -128,6 +129,18 @@ def compare_topic_with_table(results: DataFrame, messages: DataFrame) -> DataFra
     )
 
 
+def find_unpublished(results: DataFrame, messages: DataFrame) -> DataFrame:
+    """The distinct results of which the table has more copies than the topic has readable ones."""
+    sides = {"table": results, "topic": decode(messages, RESULT_FIELDS).select(*RESULT_FIELDS)}
+    rows, sent = F.count_if(_is("table")), F.count_if(_is("topic"))
+    return (
+        stack("side", sides)
+        .groupBy(*RESULT_FIELDS)
+        .agg(rows.alias("table_rows"), sent.alias("messages"))
+        .where(F.col("table_rows") > F.col("messages"))
+    )
+
+
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sport, the results that the join to valid athletes drops, and the pairs it adds.
 
@@ -159,3 +172,9 @@ def topic_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contest, whether its results reached the topic in full and only once."""
     data = Dataset(spark, data_dir)
     return compare_topic_with_table(data.results, data.messages(RESULT_TOPIC))
+
+
+def unpublished_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that the topic lacks, so that they can be sent without replaying the table."""
+    data = Dataset(spark, data_dir)
+    return find_unpublished(data.results, data.messages(RESULT_TOPIC))

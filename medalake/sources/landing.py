@@ -138,14 +138,12 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def restore_files(
     lines: DataFrame, names: Iterable[str], folder: str, by_date: bool = False
 ) -> None:
-    """Write lines out as CSV files, each starting with the header.
+    """Write lines out as they are, into CSV files that each start with the header.
 
     Every task writes its own files, so a large original comes back in parts. ``by_date`` puts
     them in the subfolders that `deliveries` looks for.
     """
     subfolders = ["landed_on"] if by_date else []
-    records = lines.where(is_record(names)).select(
-        *subfolders, F.col("line_text").alias(",".join(names))
-    )
-    writer = records.write.partitionBy(*subfolders).options(header=True, **_VERBATIM)
+    texts = lines.select(*subfolders, F.col("line_text").alias(",".join(names)))
+    writer = texts.write.partitionBy(*subfolders).options(header=True, **_VERBATIM)
     writer.mode("append").csv(folder)

@@ -10,11 +10,12 @@ from medalake.operators.cleaning import normalize_text, require_present
 from medalake.operators.increments import add_to_totals
 from medalake.operators.messages import decode
 from medalake.plans.common import FINITE_PHYSIQUE, event_time, published_averages, refined_register
+from medalake.plans.register import AthleteDimension
 from medalake.session import default_settings
 from medalake.sources.tables import UpsertTable
 from medalake.sources.topics import POSITION
 from medalake.streaming.consumer import Consumer, Sources
-from medalake.streaming.runner import maintain
+from medalake.streaming.runner import maintain, start
 from medalake.streaming.running import batch_totals
 
 _ENTRANT = ("result_id", "athlete_id", "entry_name")
@@ -103,6 +104,20 @@ class LatestAverages(Consumer):
         return self.table.read().drop(*POSITION)
 
 
+class CurrentRegister(Consumer):
+    """The athlete dimension, loaded from the register once and kept up with the change stream."""
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        dimension = AthleteDimension.create(sources.bio, self.path)
+        # Merging a change again alters nothing, so a retried batch need not be recognised.
+        writer = sources.change_stream().writeStream
+        writer = writer.foreachBatch(lambda changes, _: dimension.merge(changes))
+        return start(writer, dimension.table.checkpoint, follow)
+
+    def read(self) -> DataFrame:
+        return AthleteDimension(self.spark, self.path).read()
+
+
 def stream_replay_safe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold averages of the result topic, which republishing the results does not move."""
     return ReplaySafeGold.drain(spark, data_dir)
@@ -116,3 +131,8 @@ def stream_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_summary_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's newest averages among all the snapshots in the summary topic."""
     return LatestAverages.drain(spark, data_dir)
+
+
+def stream_bio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The athlete dimension as a consumer of the change stream keeps it."""
+    return CurrentRegister.drain(spark, data_dir)

@@ -16,7 +16,7 @@ from medalake.domain import (
 from medalake.functions.payloads import strip
 from medalake.functions.text import utf8_text
 from medalake.functions.times import utc_date
-from medalake.operators.cleaning import normalize_text
+from medalake.operators.cleaning import normalize_text, refine
 from medalake.operators.increments import append_unseen
 from medalake.operators.messages import decode
 from medalake.sources.dataset import Dataset
@@ -74,6 +74,13 @@ class SummaryRows(Consumer):
         return self.table.read()
 
 
+def refine_archive(lake: Lake) -> DataFrame:
+    """Replace the silver table of the result topic by the refined results in the lake's archive."""
+    archived = TopicArchive(lake.spark, lake.path(BRONZE, RESULT_TOPIC)).read()
+    results = decode(archived.withColumnRenamed("value", "msg_value"), RESULT_FIELDS)
+    return lake.replace(SILVER, RESULT_TOPIC, refine(results.select(*RESULT_FIELDS)))
+
+
 def refine_landed_rows(
     rows: DataFrame, silver: AppendTable, *, follow: bool = False
 ) -> StreamingQuery:
@@ -92,6 +99,13 @@ def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def topic_archive_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver results rebuilt from the bronze archive, which outlasts the topic's retention."""
+    lake = Lake.scratch(spark)
+    TopicArchive(spark, lake.path(BRONZE, RESULT_TOPIC)).consume(Dataset(spark, data_dir))
+    return refine_archive(lake)
+
+
 def summary_topic_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the summary topic as rows of text, printed while they are read."""
     return SummaryRows.drain(spark, data_dir)

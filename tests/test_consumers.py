@@ -26,6 +26,7 @@ QUERY_OF = {
     "recent-physique": "stream_sliding_physique",
     "sessions": "stream_publish_sessions",
     "waiting": "stream_unmatched_retry",
+    "register": "stream_bio_upsert",
     "summary-rows": "summary_topic_to_rows",
     "latest-averages": "stream_summary_current",
 }

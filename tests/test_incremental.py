@@ -4,6 +4,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from medalake.domain import BIO, BIO_CHANGES, BIO_FIELDS, RESULT_FIELDS, RESULT_LINES, RESULTS
@@ -53,6 +54,20 @@ def test_deliveries_are_taken_in_once_and_a_broken_one_is_completed(tmp_path, la
     assert_same_rows(changes, [(TUESDAY, *group) for group in BATCH_AVERAGES])
 
 
+def test_a_bad_delivery_does_not_hold_back_the_ones_before_it(huge, tmp_path, lake):
+    _deliver(tmp_path, MONDAY, BIO, BIO_ROWS[:3])
+    _deliver(tmp_path, MONDAY, RESULTS, RESULT_ROWS[1:])
+    _deliver(tmp_path, TUESDAY, BIO, BIO_ROWS[3:])
+    write_csv(tmp_path / RESULTS / f"landed_on={TUESDAY}" / "export.csv", ["other", "header"], [])
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        DailyLake(lake).refresh(str(tmp_path))
+    assert_same_rows(DailyLake(lake).averages(), [("judo", "gold", "male", "usa", 2, 185.0, 80.0)])
+
+    _deliver(tmp_path, TUESDAY, RESULTS, RESULT_ROWS[:1])
+    assert DailyLake(lake).refresh(str(tmp_path)) == [TUESDAY]
+    assert_same_rows(DailyLake(lake).averages().drop("pairs"), BATCH_AVERAGES)
+
+
 def test_a_delivery_that_lands_out_of_order_is_refused(tmp_path, lake):
     _deliver(tmp_path, TUESDAY, BIO, BIO_ROWS)
     DailyLake(lake).refresh(str(tmp_path))

@@ -1,5 +1,6 @@
 """Reading landed CSV data. All lines here are made up, the broken ones on purpose."""
 
+import csv
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from medalake.domain import RESULT_FIELDS, RESULT_LINES
 from medalake.plans.landing_checks import load_with_quarantine
+from medalake.plans.medallion import csv_infer_scan
 from medalake.sources import landing
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, Lake
@@ -15,6 +17,7 @@ from tests.compare import assert_same_rows
 from tests.datasets import frame
 
 FIELDS = {"athlete_id": "bigint", "name": "string", "year": "int"}
+DIALECT = {"escapechar": "\\", "doublequote": False}
 
 
 def _land(folder, **files):
@@ -51,6 +54,19 @@ def test_inference_takes_the_first_type_that_fits_a_column_in_all_files(spark, t
     )
 
 
+def test_a_load_without_a_schema_loses_no_field(spark, awkward, awkward_dir):
+    header = ",".join(RESULT_FIELDS)
+    texts = [line["line_text"] for line in awkward[RESULT_LINES]]
+    records = csv.reader((text for text in texts if text.strip() not in ("", header)), **DIALECT)
+    padded = ([*record, *[""] * len(RESULT_FIELDS)][: len(RESULT_FIELDS)] for record in records)
+    bronze = csv_infer_scan(spark, awkward_dir)
+    readers = [{"bigint": int, "double": float, "string": str}[kind] for _, kind in bronze.dtypes]
+    assert_same_rows(
+        bronze,
+        [[read(text) if text else None for read, text in zip(readers, row)] for row in padded],
+    )
+
+
 def test_reader_options_allow_other_dialects(spark, tmp_path):
     path = _land(tmp_path, a=["athlete_id;name;year", '1;"two', '""lines""";2000'])
     rows = landing.read_csv(spark, path, FIELDS, sep=";", escape='"', multiLine=True)
