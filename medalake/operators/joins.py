@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows, or one side is far smaller."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from medalake.functions.names import column
 from medalake.operators.skew import estimated_bytes, fits_broadcast, measure_lanes, salt
+from medalake.workspace import cached
 
 # `narrow_to` broadcasts at most this many 8-byte hashes, and only to a table of at least this size.
 BROADCAST_KEYS = 1_000_000
@@ -53,18 +55,18 @@ def skew_join(
 
 
 def enrich(
-    facts: DataFrame, dimension: DataFrame, key: str, prefix: str, lanes: Column | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, prefix: str, backlog: DataFrame | None = None
 ) -> DataFrame:
     """One row per fact and dimension row of its key; clashing dimension columns get the prefix.
 
-    Either table may have hot keys. A stream of facts needs its ``lanes`` declared.
+    Either table may have hot keys. Those of a stream of facts are looked for in its ``backlog``.
     """
     dimension = prefix_collisions(dimension, facts, key, prefix)
     names = [*facts.columns, *(name for name in dimension.columns if name != key)]
     keys = [key]
     if not fits_broadcast(dimension):
         facts, dimension = (rows.where(column(key).isNotNull()) for rows in (facts, dimension))
-        fact_lanes = measure_lanes(facts, keys) if lanes is None else lanes
+        fact_lanes = measure_lanes(facts if backlog is None else backlog, keys)
         dimension, facts = salt(dimension, facts, measure_lanes(dimension, keys), "_dimension_lane")
         facts, dimension = salt(facts, dimension, fact_lanes, "_fact_lane")
         keys += ["_dimension_lane", "_fact_lane"]
@@ -77,22 +79,28 @@ def _comparable_keys(rows: DataFrame, on: Sequence[str]) -> list[Column]:
     return [column(name).cast("bigint") if name in integers else column(name) for name in on]
 
 
-def is_large(table: DataFrame) -> bool:
-    """Whether `narrow_to` is worth its two extra passes over a batch."""
-    return estimated_bytes(table) >= LARGE_TABLE_BYTES
-
-
 def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Spare a large table the shuffle when it is about to be joined with a small batch.
 
     The result holds every row that matches the batch, null equal to null, and maybe others.
     A batch with more rows than may be broadcast leaves the table as it is.
     """
-    if not is_large(table):
+    if estimated_bytes(table) < LARGE_TABLE_BYTES:
         return table
     table_keys, batch_keys = _comparable_keys(table, on), _comparable_keys(batch, on)
     same_types = table.select(table_keys).dtypes == batch.select(batch_keys).dtypes
-    if not same_types or not batch.offset(BROADCAST_KEYS).isEmpty():
+    if not same_types or batch.count() > BROADCAST_KEYS:
         return table
     wanted = F.broadcast(batch.select(F.xxhash64(*batch_keys).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*table_keys) == F.col("_wanted"), "left_semi")
+
+
+@contextmanager
+def partners_of(batch: DataFrame, table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The table, narrowed for a join with a micro-batch that is made within the block.
+
+    A table that cannot be broadcast calls for extra passes over the batch. The batch is then
+    cached, so that its messages are still decoded only once.
+    """
+    with nullcontext() if fits_broadcast(table) else cached(batch):
+        yield narrow_to(table, batch, [key])

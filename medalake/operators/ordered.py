@@ -1,7 +1,8 @@
 """Work along the order of a key's rows, without bringing all of them to one task.
 
 A key's rows are cut into chunks of the ordering value. Windows run inside each chunk, and only a
-row or two per chunk meet in a second window, which carries results from chunk to chunk.
+row or two per chunk meet in a second window, which carries results from chunk to chunk. Cutting by
+time reads the rows twice, so store those that are costly to compute.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalake.functions.times import period_no, shifted
+from medalake.operators.skew import with_time_chunks
 
-TIME_CHUNK = timedelta(minutes=1)
 NUMBERS_PER_CHUNK = 2**14
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -56,6 +57,13 @@ def running(
     return rows.drop("_chunk", "_ends_chunk")
 
 
+def running_sum(rows: DataFrame, key: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the sum of a key's values so far. A key may have one row per instant."""
+    chunked = with_time_chunks(rows, time, "_period")
+    parts = running(chunked, key, F.col("_period"), [time], value, F.sum)
+    return parts.select(*rows.columns, (F.col("_in_chunk") + F.zeroifnull("_before")).alias(name))
+
+
 def asof_join(
     probes: DataFrame,
     events: DataFrame,
@@ -75,10 +83,9 @@ def asof_join(
         events.select(key, F.col(event_time).alias(probe_time), event.alias("_event")),
         allowMissingColumns=True,
     )
-    chunk = period_no(probe_time, TIME_CHUNK)
-    is_probe = F.col("_event").isNull()
+    chunk, is_probe = F.col("_period"), F.col("_event").isNull()
     timeline = running(
-        timeline,
+        with_time_chunks(timeline, probe_time, "_period"),
         [key],
         chunk=-chunk if forward else chunk,
         order_by=[F.desc(probe_time) if forward else probe_time, is_probe, *probe_values],
@@ -123,10 +130,10 @@ def collapse_runs(
     A key may have one row per instant. ``valid_from`` is the run's first instant, ``valid_to`` the
     next run's or null, and ``run_length`` its number of rows.
     """
-    single_rows = rows.select(
+    single_rows = with_time_chunks(rows, time, "_part").select(
         *key,
         *values,
-        period_no(time, TIME_CHUNK).alias("_part"),
+        "_part",
         F.col(time).alias("valid_from"),
         F.lit(None).cast(rows.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("run_length"),

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medalake.functions.text import blank_to_null
 from medalake.operators.components import star_edges
 from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
+# A pattern spells out this many characters around its hole, and has a digest of any others.
+_SEGMENT = 64
+
 
 def _half_hashes(block: Sequence[str], text: str) -> Column:
     """Hashes of the text's two halves, cut for partners of its own length and for shorter ones."""
@@ -27,17 +31,26 @@ def _with_possible_partner(rows: DataFrame, block: Sequence[str], text: str) ->
     return skew_join(halves, shared, ["_half"], "left_semi").drop("_half")
 
 
+def _without(text: str, start: Column, length: Column) -> Column:
+    return F.concat(F.left(text, start), F.substr(text, start + length + 1))
+
+
 def _patterns(spellings: DataFrame, text: str) -> DataFrame:
     """Each spelling with a hole in place of each character, and with a hole in each gap.
 
-    A pattern is the hole's position, ``_at``, and a digest of the ``_rest`` of the text.
+    A pattern is the hole's position, ``_at``, and the remaining characters ``_near`` it and
+    ``_far`` from it. The far ones are hashed once per segment, which keeps long texts affordable.
     """
-    at, skipped = F.col("_at"), F.col("_skipped")
-    rest = F.concat(F.left(text, at), F.substr(text, at + skipped + 1))
+    skipped, start, offset = F.col("_skipped"), F.col("_start"), F.col("_offset")
+    starts = F.sequence(F.lit(0), F.length(text) - skipped, F.lit(_SEGMENT))
+    offsets = F.sequence(F.lit(0), F.least(F.length("_near") - skipped, F.lit(_SEGMENT - 1)))
+    far = F.unhex(F.sha2(blank_to_null(_without(text, start, skipped + _SEGMENT)), 256))
     return (
         spellings.withColumn("_skipped", F.explode(F.lit([0, 1])))
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text) - skipped)))
-        .withColumn("_rest", F.unhex(F.sha2(rest, 256)))
+        .withColumn("_start", F.explode(starts))
+        .withColumns({"_near": F.substr(text, start + 1, skipped + _SEGMENT), "_far": far})
+        .withColumn("_offset", F.explode(offsets))
+        .withColumns({"_at": start + offset, "_near": _without("_near", offset, skipped)})
     )
 
 
@@ -51,7 +64,8 @@ def one_edit_edges(rows: DataFrame, block: Sequence[str], text: str, node: str)
     rows = materialize(rows.select(*block, text, node).distinct())
     candidates = _with_possible_partner(rows, block, text)
     spellings = candidates.groupBy(*block, text).agg(F.min(node).alias(node))
-    # With the digest first, the sort tells almost all rows apart by their first bytes.
-    smallest = F.min(node).over(Window.partitionBy("_rest", "_at", *block))
+    pattern = [*block, "_at", "_near", "_far"]
+    # With a hash first, the sort tells almost all rows apart without comparing any text.
+    smallest = F.min(node).over(Window.partitionBy(F.xxhash64(*pattern), *pattern))
     near = _patterns(spellings, text).select(smallest.alias("a"), F.col(node).alias("b"))
     return near.unionByName(star_edges(rows, [*block, text], node))

@@ -1,13 +1,14 @@
-"""Salting: dealing the rows of a hot join key out over several tasks.
+"""Dealing the rows of a hot key out over several tasks: at random for joins, by time for windows.
 
-How a table is salted is stated by its *lanes*, an expression over the key columns that gives the
-number of parts for that key. It is 1 for all but the hot keys. Lanes only place rows; a join has
-the same result with any lanes.
+How a table is salted for a join is stated by its *lanes*, an expression over the key columns that
+gives the number of parts for that key. It is 1 for all but the hot keys. Lanes and time chunks come
+from sketches, but they only place rows: the results are the same with any.
 """
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +51,6 @@ def measure_lanes(rows: DataFrame, on: Sequence[str]) -> Column:
     return lanes.otherwise(1)
 
 
-def declare_lanes(spark: SparkSession, key: str, hot_values: Sequence[object]) -> Column:
-    """Lanes that spread these values and null. A stream's keys cannot be measured ahead."""
-    is_hot = column(key).isNull() | column(key).isin(*hot_values)
-    return F.when(is_hot, _all_lanes(spark)).otherwise(1)
-
-
 def salt(
     rows: DataFrame, partners: DataFrame, lanes: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -65,3 +60,16 @@ def salt(
     dealt = rows.withColumn(name, F.pmod(row_hash, lanes).cast("int"))
     copied = partners.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt, copied
+
+
+def with_time_chunks(rows: DataFrame, time: str, name: str) -> DataFrame:
+    """Number periods with about equally many rows, and add each row's as the column ``name``.
+
+    The periods come from an extra pass over the times, so even a burst is shared among all tasks.
+    """
+    chunks = _all_lanes(rows.sparkSession)
+    timed = rows.withColumn("_micros", F.unix_micros(time))
+    cuts = timed.approxQuantile("_micros", [cut / chunks for cut in range(chunks)], 0.5 / chunks)
+    splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})
+    chunked = Bucketizer(splits=splits, inputCol="_micros", outputCol="_bucket").transform(timed)
+    return chunked.withColumn(name, F.col("_bucket").cast("int")).drop("_micros", "_bucket")

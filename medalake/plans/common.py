@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalake.domain import GROUP, MEASURES, MEDALS, result_payload
+from medalake.domain import EDITABLE, GROUP, MEASURES, MEDALS, result_payload
 from medalake.functions.measures import height_cm, weight_kg
 from medalake.functions.parsing import to_double, to_finite_double
 from medalake.functions.payloads import strip
@@ -44,6 +44,11 @@ def valid_athletes(bio: DataFrame) -> DataFrame:
     return require_numeric(bio, MEASURES)
 
 
+def stream_dimension(bio: DataFrame) -> DataFrame:
+    """What the streaming job joins: the sex, measures and country of the `valid_athletes`."""
+    return valid_athletes(bio).select("athlete_id", *EDITABLE)
+
+
 def count_valid_rows(bio: DataFrame) -> DataFrame:
     """Per registered ``athlete_id``, the number of ``valid_rows`` that `valid_athletes` keeps."""
     is_valid = to_double("height").isNotNull() & to_double("weight").isNotNull()

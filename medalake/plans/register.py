@@ -16,7 +16,7 @@ from medalake.plans.common import FINITE_PHYSIQUE, measured_athletes
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import SILVER, Lake
 from medalake.sources.tables import ReplaceTable
-from medalake.workspace import new_folder
+from medalake.workspace import materialize, new_folder
 
 HISTORY = "athlete_bio_history"
 
@@ -32,7 +32,7 @@ def _is_delete() -> Column:
 
 def _one_per_instant(changes: DataFrame) -> DataFrame:
     identified = require_present(changes, ["athlete_id"])
-    return latest_by(identified, ["athlete_id", "changed_at"], ["change_id"])
+    return materialize(latest_by(identified, ["athlete_id", "changed_at"], ["change_id"]))
 
 
 class AthleteDimension:
@@ -111,7 +111,7 @@ def averages_as_of(messages: DataFrame, bio: DataFrame, changes: DataFrame) -> D
     """
     changes = _one_per_instant(changes)
     results = decode(messages, result_payload("athlete_id", "sport", "medal"))
-    arrivals = (
+    arrivals = materialize(
         require_present(results, ["athlete_id"])
         .groupBy("athlete_id", "broker_ts", "sport", "medal")
         .agg(F.count("*").alias("messages"))

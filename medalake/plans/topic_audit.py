@@ -10,10 +10,10 @@ from medalake.domain import GROUP, RESULT_TOPIC, SUMMARY_TOPIC, result_payload
 from medalake.functions.aggregates import sum_if
 from medalake.functions.parsing import once_per_row
 from medalake.functions.payloads import json_type, parse_json, unwrap
-from medalake.functions.times import millis_between, parse_instant, period_no, utc_date
+from medalake.functions.times import millis_between, parse_instant, utc_date
 from medalake.operators.latest import latest_by
 from medalake.operators.messages import decode
-from medalake.operators.ordered import TIME_CHUNK, collapse_runs, running, sequence_gaps
+from medalake.operators.ordered import collapse_runs, running_sum, sequence_gaps
 from medalake.operators.ranks import quantile, rank_values
 from medalake.plans.common import published_averages, stack
 from medalake.sources.dataset import Dataset
@@ -76,7 +76,8 @@ def daily_delays(messages: DataFrame) -> DataFrame:
 def compact_snapshots(messages: DataFrame) -> DataFrame:
     """One row per period in which a group's published averages did not change."""
     snapshots = latest_by(published_averages(messages), [*GROUP, "computed_at"], POSITION)
-    periods = collapse_runs(snapshots, GROUP, "computed_at", ["avg_height", "avg_weight"])
+    averages = ["avg_height", "avg_weight"]
+    periods = collapse_runs(materialize(snapshots), GROUP, "computed_at", averages)
     return periods.withColumnRenamed("run_length", "snapshots")
 
 
@@ -92,11 +93,9 @@ def count_snapshot_groups(messages: DataFrame) -> DataFrame:
         .groupBy("computed_at")
         .agg(F.count("*").alias("new_groups"))
     )
-    snapshots = sizes.join(debuts, "computed_at", "left").fillna({"new_groups": 0})
-    chunk = period_no("computed_at", TIME_CHUNK)
-    counted = running(snapshots, [], chunk, ["computed_at"], "new_groups", F.sum)
-    known_groups = F.col("_in_chunk") + F.coalesce("_before", F.lit(0))
-    missing_groups = (known_groups - F.col("groups")).alias("missing_groups")
+    snapshots = materialize(sizes.join(debuts, "computed_at", "left").fillna({"new_groups": 0}))
+    counted = running_sum(snapshots, [], "computed_at", "new_groups", "known_groups")
+    missing_groups = (F.col("known_groups") - F.col("groups")).alias("missing_groups")
     return counted.select(*snapshots.columns, missing_groups)
 
 

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medalake.domain import GROUP, RESULT_FIELDS, RESULT_TOPIC, SUMMARY_TOPIC, result_payload
+from medalake.domain import (
+    GROUP,
+    MEASURES,
+    RESULT_FIELDS,
+    RESULT_TOPIC,
+    SUMMARY_TOPIC,
+    result_payload,
+)
 from medalake.functions.text import normalized
 from medalake.operators.cleaning import normalize_text, require_present
 from medalake.operators.increments import add_to_totals
+from medalake.operators.joins import partners_of
 from medalake.operators.messages import decode
 from medalake.plans.common import FINITE_PHYSIQUE, event_time, published_averages, refined_register
 from medalake.plans.register import AthleteDimension
@@ -16,7 +24,6 @@ from medalake.sources.tables import UpsertTable
 from medalake.sources.topics import POSITION
 from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain, start
-from medalake.streaming.running import batch_totals
 
 _ENTRANT = ("result_id", "athlete_id", "entry_name")
 
@@ -52,10 +59,11 @@ class ReplaySafeGold(Consumer):
         self.table = UpsertTable(spark, path, GROUP)
 
     def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
-        athletes = refined_register(sources.bio)
+        register = refined_register(sources.bio).select("athlete_id", "sex", *MEASURES)
 
         def write(new_results: DataFrame, batch_no: int) -> None:
-            with batch_totals(FINITE_PHYSIQUE, new_results, athletes) as gains:
+            with partners_of(new_results, register, "athlete_id") as athletes:
+                gains = FINITE_PHYSIQUE.totals_by_key(new_results, athletes)
                 add_to_totals(self.table, FINITE_PHYSIQUE, gains, batch_no)
 
         results = decode(sources.message_stream(RESULT_TOPIC), RESULT_FIELDS).select(*RESULT_FIELDS)

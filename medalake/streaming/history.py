@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from medalake.domain import GROUP, RESULT_TOPIC
 from medalake.functions.times import utc_date
 from medalake.operators.increments import add_to_totals
-from medalake.plans.common import PHYSIQUE, streamed_results, valid_athletes
+from medalake.operators.joins import partners_of
+from medalake.plans.common import PHYSIQUE, stream_dimension, streamed_results
 from medalake.sources import files
 from medalake.sources.tables import UpsertTable
 from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain
-from medalake.streaming.running import batch_totals
 
 _DAY = "snapshot_date"
 _DAILY = PHYSIQUE.per(_DAY)
@@ -52,11 +52,12 @@ class DailySnapshots(Consumer):
         self.history = UpsertTable(spark, files.join(path, "history"), _DAILY.group_by)
 
     def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
-        messages, athletes = sources.message_stream(RESULT_TOPIC), valid_athletes(sources.bio)
+        messages, register = sources.message_stream(RESULT_TOPIC), stream_dimension(sources.bio)
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            # The left join leaves a trace of days on which no message found its athlete.
-            with batch_totals(_DAILY, batch, athletes, how="left") as gains:
+            with partners_of(batch, register, "athlete_id") as athletes:
+                # The left join leaves a trace of days on which no message found its athlete.
+                gains = _DAILY.totals_by_key(batch, athletes, how="left")
                 add_to_totals(self.totals, _DAILY, gains, batch_no)
             self.history.upsert(_snapshots(self.totals.read(), self._due(batch_no)), batch_no)
 

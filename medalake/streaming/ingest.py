@@ -13,19 +13,21 @@ from medalake.domain import (
     SUMMARY_TOPIC,
     Fields,
 )
+from medalake.functions.names import ddl
 from medalake.functions.payloads import strip
 from medalake.functions.text import utf8_text
 from medalake.functions.times import utc_date
 from medalake.operators.cleaning import normalize_text, refine
 from medalake.operators.increments import append_unseen
 from medalake.operators.messages import decode
+from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, SILVER, Lake
 from medalake.sources.landing import watch_csv
 from medalake.sources.tables import AppendTable
 from medalake.sources.topics import POSITION, POSITION_FIELDS
-from medalake.streaming.consumer import AppendingConsumer, Consumer, Sources
-from medalake.streaming.runner import maintain
+from medalake.streaming.consumer import Consumer, Sources
+from medalake.streaming.runner import maintain, start
 from medalake.streaming.sinks import console_sink
 
 # The fields of the summary topic's messages, which its readers take as text.
@@ -33,26 +35,34 @@ SUMMARY_TEXT_FIELDS: Fields = dict.fromkeys(
     ("sport", "medal", "sex", "noc_country", "avg_height", "avg_weight", "timestamp"), "string"
 )
 
+_ARCHIVE_FIELDS: Fields = POSITION_FIELDS | {
+    "broker_ts": "timestamp",
+    "arrival_date": "date",
+    "key": "string",
+    "value": "string",
+}
 
-class TopicArchive(AppendingConsumer):
-    """Every result message as text, with nothing repaired, in one folder per day of arrival."""
 
-    fields = POSITION_FIELDS | {
-        "broker_ts": "timestamp",
-        "arrival_date": "date",
-        "key": "string",
-        "value": "string",
-    }
-    partition_by = ("arrival_date",)
+class TopicArchive(Consumer):
+    """Every result message as text, with nothing repaired, in one folder per day of arrival.
 
-    def rows(self, sources: Sources) -> DataFrame:
-        return sources.message_stream(RESULT_TOPIC).select(
+    Spark's file sink logs the files of each finished batch, so readers see every message once.
+    """
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        rows = sources.message_stream(RESULT_TOPIC).select(
             *POSITION,
             "broker_ts",
             utc_date("broker_ts").alias("arrival_date"),
             utf8_text("msg_key").alias("key"),
             utf8_text("msg_value").alias("value"),
         )
+        writer = rows.writeStream.format("parquet").partitionBy("arrival_date")
+        return start(writer.option("path", self.path), files.join(self.path, "_checkpoint"), follow)
+
+    def read(self) -> DataFrame:
+        archive = self.spark.read.schema(ddl(_ARCHIVE_FIELDS)).parquet(self.path)
+        return archive.select(*_ARCHIVE_FIELDS)
 
 
 class SummaryRows(Consumer):

@@ -1,23 +1,24 @@
 """What becomes of each result message: enriched with its athlete, or set aside with a reason.
 
-These are joins of the stream with the static register. Spark broadcasts a small register. With a
-large one, the ids that are known to be hot are salted, and since the joins keep no state, adaptive
-execution stays on to split any other. They work on a table of messages just as well.
+Messages are decoded in the stream and joined to the register batch by batch, so that the join can
+salt whichever ids are hot in that batch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from medalake.domain import CATCH_ALL_ID, EDITABLE, GROUP, MEASURES, RESULT_TOPIC
+from medalake.domain import GROUP, MEASURES, RESULT_TOPIC
 from medalake.functions.parsing import once_per_row, parse, to_double
 from medalake.functions.payloads import parse_json, strip, unwrap
 from medalake.functions.text import utf8_text
-from medalake.operators.joins import enrich, skew_join
-from medalake.operators.skew import declare_lanes
-from medalake.plans.common import count_valid_rows, streamed_results, valid_athletes
+from medalake.operators.joins import enrich, partners_of, skew_join
+from medalake.plans.common import count_valid_rows, stream_dimension, streamed_results
 from medalake.sources.dataset import Dataset
-from medalake.sources.topics import POSITION, POSITION_FIELDS
-from medalake.streaming.consumer import AppendingConsumer, Sources
+from medalake.sources.tables import AppendTable
+from medalake.sources.topics import POSITION
+from medalake.streaming.consumer import Consumer, Sources
+from medalake.streaming.runner import maintain
 from medalake.workspace import materialize
 
 _ID_ONLY = "struct<athlete_id bigint>"
@@ -26,56 +27,49 @@ _ID_ONLY = "struct<athlete_id bigint>"
 _RECOVERABLE = ("damaged_by_repair", "bad_id")
 
 
-def athlete_lanes(spark: SparkSession) -> Column:
-    """Lanes for the ids that are hot in any stream of results: the catch-all, and null."""
-    return declare_lanes(spark, "athlete_id", [CATCH_ALL_ID])
-
-
-def _with_athletes(results: DataFrame, bio: DataFrame, lanes: Column | None) -> DataFrame:
-    athletes = valid_athletes(bio).select("athlete_id", *EDITABLE)
-    athletes = athletes.withColumns({name: to_double(name) for name in MEASURES})
+def with_athletes(
+    results: DataFrame, athletes: DataFrame, backlog: DataFrame | None = None
+) -> DataFrame:
+    """One row per decoded message and `stream_dimension` row: what the averages are over."""
+    measured = athletes.withColumns({name: to_double(name) for name in MEASURES})
     results = results.select(*POSITION, "athlete_id", "sport", "medal")
-    pairs = enrich(results, athletes, "athlete_id", prefix="bio_", lanes=lanes)
+    pairs = enrich(results, measured, "athlete_id", prefix="bio_", backlog=backlog)
     return pairs.select(*POSITION, "athlete_id", *GROUP, *MEASURES)
 
 
-def enriched_messages(
-    messages: DataFrame, bio: DataFrame, lanes: Column | None = None
-) -> DataFrame:
-    """One row per message and valid register row of its athlete: what the averages are over."""
-    lanes = athlete_lanes(bio.sparkSession) if lanes is None else lanes
-    return _with_athletes(streamed_results(messages), bio, lanes)
-
-
-def dead_letters(messages: DataFrame, bio: DataFrame) -> DataFrame:
-    """The messages that `enriched_messages` has no row for, each with the reason and its text."""
-    value, payload, valid_rows = F.col("value"), F.col("payload"), F.col("valid_rows")
-    unreadable = (
-        F.when(value.isNull() | (value == ""), "empty")
+def inspect_payloads(messages: DataFrame) -> DataFrame:
+    """Each message's text as ``value``, and its ``athlete_id`` or the ``flaw`` that hides it."""
+    value, payload = F.col("value"), F.col("payload")
+    flaw = (
+        F.when(payload["athlete_id"].isNotNull(), None)
+        .when(payload.isNotNull(), "bad_id")
+        .when(value.isNull() | (value == ""), "empty")
         .when(parse_json(unwrap(value), _ID_ONLY).isNotNull(), "damaged_by_repair")
         .otherwise("malformed")
     )
-    reason = (
-        F.when(payload.isNull(), unreadable)
-        .when(F.col("athlete_id").isNull(), "bad_id")
-        .when(valid_rows.isNull(), "unknown_athlete")
-        .when(valid_rows == 0, "unusable_measures")
-    )
-    parsed = (
+    return (
         messages.select(*POSITION, utf8_text("msg_value").alias("value"))
         .withColumn("payload", once_per_row(parse_json(strip(value), _ID_ONLY)))
-        .withColumn("athlete_id", payload["athlete_id"])
+        .select(*POSITION, "value", "payload.athlete_id", flaw.alias("flaw"))
+    )
+
+
+def dead_letters(inspected: DataFrame, bio: DataFrame) -> DataFrame:
+    """The inspected messages that reach no average, each with the reason and its text."""
+    valid_rows = F.col("valid_rows")
+    reason = F.coalesce(
+        "flaw",
+        F.when(valid_rows.isNull(), "unknown_athlete").when(valid_rows == 0, "unusable_measures"),
     )
-    lanes = athlete_lanes(bio.sparkSession)
     return (
-        skew_join(parsed, count_valid_rows(bio), ["athlete_id"], "left", lanes=lanes)
+        skew_join(inspected, count_valid_rows(bio), ["athlete_id"], "left")
         .select(*POSITION, reason.alias("reason"), "value")
         .where(F.col("reason").isNotNull())
     )
 
 
 def redrive(letters: DataFrame, bio: DataFrame) -> DataFrame:
-    """The `enriched_messages` that a table of dead letters yields when it is read tolerantly.
+    """The enriched results that a table of dead letters yields when it is read tolerantly.
 
     Escapes are decoded instead of deleted, and the id may be quoted or spelled ``Athlete_ID``.
     """
@@ -85,30 +79,49 @@ def redrive(letters: DataFrame, bio: DataFrame) -> DataFrame:
         .select(*POSITION, fields.alias("usual_id", "other_id", "sport", "medal"))
         .withColumn("athlete_id", parse(F.coalesce("usual_id", "other_id"), "bigint"))
     )
-    return _with_athletes(materialize(results), bio, lanes=None)
+    return with_athletes(materialize(results), stream_dimension(bio))
 
 
-class EnrichedResults(AppendingConsumer):
+class EnrichedResults(Consumer):
     """Each result message with its athlete's sex, country and measures."""
 
-    fields = {
-        **POSITION_FIELDS,
-        "athlete_id": "bigint",
-        **dict.fromkeys(GROUP, "string"),
-        **dict.fromkeys(MEASURES, "double"),
-    }
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.table = AppendTable(spark, path)
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        register = stream_dimension(sources.bio)
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            with partners_of(batch, register, "athlete_id") as athletes:
+                self.table.append(with_athletes(batch, athletes), batch_no)
 
-    def rows(self, sources: Sources) -> DataFrame:
-        return enriched_messages(sources.message_stream(RESULT_TOPIC), sources.bio)
+        results = streamed_results(sources.message_stream(RESULT_TOPIC))
+        return maintain(self.table, results, write, follow=follow)
 
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-class DeadLetters(AppendingConsumer):
+
+class DeadLetters(Consumer):
     """Each result message that the running averages cannot use, with the reason and its text."""
 
-    fields = POSITION_FIELDS | {"reason": "string", "value": "string"}
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.table = AppendTable(spark, path)
+
+    def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
+        register = sources.bio.select("athlete_id", *MEASURES)
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            with partners_of(batch, register, "athlete_id") as athletes:
+                self.table.append(dead_letters(batch, athletes), batch_no)
+
+        inspected = inspect_payloads(sources.message_stream(RESULT_TOPIC))
+        return maintain(self.table, inspected, write, follow=follow)
 
-    def rows(self, sources: Sources) -> DataFrame:
-        return dead_letters(sources.message_stream(RESULT_TOPIC), sources.bio)
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 def stream_enrich_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +136,4 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched results that can still be won back from the dead letters."""
-    data = Dataset(spark, data_dir)
-    return redrive(materialize(dead_letters(data.messages(RESULT_TOPIC), data.bio)), data.bio)
+    return redrive(DeadLetters.drain(spark, data_dir), Dataset(spark, data_dir).bio)

@@ -1,6 +1,7 @@
 """Results that arrive before, or just after, their athlete's registration."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medalake.domain import EDITABLE, RESULT_TOPIC, result_payload
 from medalake.functions.times import shifted
 from medalake.operators.cleaning import require_present
-from medalake.operators.joins import skew_join
+from medalake.operators.joins import partners_of, skew_join
 from medalake.operators.latest import earliest_by
 from medalake.operators.messages import decode
 from medalake.operators.ordered import asof_join
@@ -17,7 +18,6 @@ from medalake.sources import files
 from medalake.sources.tables import AppendTable, UpsertTable
 from medalake.sources.topics import POSITION
 from medalake.streaming.consumer import Consumer, Sources
-from medalake.streaming.routing import athlete_lanes
 from medalake.streaming.runner import maintain
 
 MATCH_WITHIN = timedelta(hours=72)
@@ -55,20 +55,21 @@ class WaitingResults(Consumer):
     def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
         messages, changes = sources.message_stream(RESULT_TOPIC), sources.change_stream()
         results = require_present(decode(messages, result_payload("athlete_id")), ["athlete_id"])
-        registered, lanes = sources.bio.select("athlete_id").distinct(), athlete_lanes(self.spark)
-        unknown = skew_join(results, registered, ["athlete_id"], "left_anti", lanes=lanes)
         inserts = require_present(changes, ["athlete_id"]).where(F.col("change_type") == "insert")
-        both = unknown.withColumnRenamed("broker_ts", "at").unionByName(
+        both = results.withColumnRenamed("broker_ts", "at").unionByName(
             inserts.withColumnRenamed("changed_at", "at").select(_REGISTRATION),
             allowMissingColumns=True,
         )
-        return maintain(self.matches, both, self._write, follow=follow)
+        write = partial(self._write, sources.bio.select("athlete_id"))
+        return maintain(self.matches, both, write, follow=follow)
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
-    def _write(self, batch: DataFrame, batch_no: int) -> None:
-        self.log.append(batch, batch_no)
+    def _write(self, register: DataFrame, batch: DataFrame, batch_no: int) -> None:
+        with partners_of(batch, register, "athlete_id") as registered:
+            unknown = skew_join(batch, registered.distinct(), ["athlete_id"], "left_anti")
+            self.log.append(unknown, batch_no)
         news = self.log.written_by(batch_no)
         affected, candidates = (news, news) if batch_no == 0 else self._around(news)
         messages = affected.where(F.col("change_id").isNull()).select(_MESSAGE)

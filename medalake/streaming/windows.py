@@ -16,6 +16,7 @@ from medalake.functions.times import period_start, shifted, utc_date
 from medalake.operators.averages import Averages
 from medalake.operators.cleaning import normalize_text, require_present
 from medalake.operators.increments import add_to_totals
+from medalake.operators.joins import partners_of
 from medalake.operators.latest import latest_by
 from medalake.operators.messages import decode
 from medalake.operators.ordered import merge_sessions
@@ -23,7 +24,6 @@ from medalake.plans.common import event_time, measured_athletes, medal_counts
 from medalake.sources.tables import UpsertTable
 from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain
-from medalake.streaming.running import batch_totals
 from medalake.workspace import cached
 
 LATE_AFTER = timedelta(hours=2)
@@ -77,13 +77,14 @@ class RecentPhysique(Consumer):
         self.table = UpsertTable(spark, path, _PER_WINDOW.group_by)
 
     def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
-        athletes = normalize_text(measured_athletes(sources.bio), ["sex"])
+        register = measured_athletes(sources.bio).select("athlete_id", "sex", *MEASURES)
         steps_back = range(SLIDING_LENGTH // SLIDING_STEP)
         covering = F.array(*(shifted("window_start", -back * SLIDING_STEP) for back in steps_back))
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            with batch_totals(_PER_WINDOW, batch, athletes) as totals:
-                gains = _PER_WINDOW.add_up(totals).withColumn("window_start", F.explode(covering))
+            with partners_of(batch, register, "athlete_id") as athletes:
+                steps = _PER_WINDOW.totals(batch, normalize_text(athletes, ["sex"]))
+                gains = steps.withColumn("window_start", F.explode(covering))
                 add_to_totals(self.table, _PER_WINDOW, gains, batch_no)
 
         messages = sources.message_stream(RESULT_TOPIC)

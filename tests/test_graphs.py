@@ -47,8 +47,11 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, any_size):
     rng = random.Random(5)
     texts = ["".join(rng.choices("abé🏅", k=rng.randint(1, 7))) for _ in range(250)]
     rows = [(node, rng.choice("xxxy"), text) for node, text in enumerate(texts)]
-    long = "long name " * 300
-    rows += [(900 + node, "x", long + end) for node, end in enumerate(["ab", "ac", "xyz"])]
+    for block, place in enumerate([0, 62, 63, 64, 65, 127, 128]):
+        long = "".join(rng.choices("abcdefgh", k=128))
+        head, tail = long[:place], long[place:]
+        edited = [head + end for end in (tail, "+" + tail, "*" + tail[1:], tail[1:], "###" + tail)]
+        rows += [(1000 + 10 * block + node, str(block), text) for node, text in enumerate(edited)]
     close = [
         (a, b)
         for (a, block, text), (b, other_block, other) in combinations(rows, 2)

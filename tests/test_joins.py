@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from medalake.operators import joins
 from medalake.operators.joins import enrich, narrow_to, skew_join
-from medalake.operators.skew import declare_lanes, measure_lanes
 from tests.compare import assert_same_rows, plan_of
 
 ROWS = 6000
@@ -46,12 +45,9 @@ def test_null_keys_can_be_made_to_meet(any_size, skewed, lookup):
     assert joined.where("note = 'for None'").count() == ROWS // 6
 
 
-def test_measured_and_declared_lanes_both_spread_a_hot_key(
-    spark, huge, skewed, lookup, busiest_share
-):
+def test_salting_spreads_a_hot_key(huge, skewed, lookup, busiest_share):
     assert busiest_share(skewed.join(lookup, "key", "left")) > 1 / 3
-    for lanes in measure_lanes(skewed, ["key"]), declare_lanes(spark, "key", [7]):
-        assert busiest_share(skew_join(skewed, lookup, ["key"], "left", lanes=lanes)) < 1 / 6
+    assert busiest_share(skew_join(skewed, lookup, ["key"], "left")) < 1 / 6
 
 
 def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):

@@ -3,25 +3,28 @@
 import math
 import random
 from collections import defaultdict
+from datetime import timedelta
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from medalake.operators.latest import earliest_by, latest_by
 from medalake.operators.ordered import (
-    TIME_CHUNK,
     asof_join,
     collapse_runs,
     merge_sessions,
+    running_sum,
     sequence_gaps,
 )
 from medalake.operators.ranks import quantile, rank_values
+from medalake.operators.skew import with_time_chunks
 from tests.compare import assert_same_rows
 from tests.datasets import START
 
 KEYS = [1, 1, 1, 1, 2, 3]
-TICK = TIME_CHUNK / 10
+TICK = timedelta(minutes=1)
 
 
 @pytest.fixture
@@ -30,7 +33,7 @@ def rng():
 
 
 def _timeline(rng, count, keys=KEYS):
-    """Distinct pairs of a key and a time, over sixty chunks."""
+    """Distinct pairs of a key and a minute within ten hours."""
     drawn = [(rng.choice(keys), START + rng.randrange(600) * TICK) for _ in range(count)]
     return list(dict.fromkeys(drawn))
 
@@ -42,6 +45,25 @@ def _by_key(rows):
     return groups.items()
 
 
+def test_a_burst_is_cut_into_chunks_like_any_other_period(spark):
+    micros = F.expr("if(id % 2 = 0, id, id * 86400000000)")
+    rows = spark.range(4000).select(F.timestamp_micros(micros).alias("at"))
+    chunks = with_time_chunks(rows, "at", "chunk").orderBy("at").toArrow()["chunk"].to_pylist()
+    assert chunks == sorted(chunks)
+    assert max(map(chunks.count, set(chunks))) <= len(chunks) / 8
+
+
+def test_running_sum(spark, rng):
+    rows = [(*row, rng.randrange(9)) for row in _timeline(rng, 200, [*KEYS, None])]
+    expected = [
+        (key, *row, total)
+        for key, history in _by_key(rows)
+        for row, total in zip(history, accumulate(value for _, value in history))
+    ]
+    table = spark.createDataFrame(rows, "key int, at timestamp, value int")
+    assert_same_rows(running_sum(table, ["key"], "at", "value", "total"), expected)
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join(spark, rng, forward):
     events = _timeline(rng, 60)

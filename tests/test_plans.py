@@ -29,9 +29,9 @@ SINGLE_PLAN = [
     "medal_table",
     "payload_field_census",
     "physique_trend",
-    "summary_as_of",
     "topic_delay_report",
     "topic_offset_gaps",
+    "unpublished_results",
 ]
 
 
