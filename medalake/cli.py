@@ -41,12 +41,12 @@ def run_query(args: Arguments) -> None:
 
 def run_batch(args: Arguments) -> None:
     """Take landed CSV files through bronze and silver to the gold averages."""
+    lake = Lake(application_session(), args.lake)
     spec = load_lake_spec(args.spec) if args.spec else medallion.ATHLETES
     if args.infer_types:
         spec = replace(spec, csv_fields={})
     if args.check:
         spec = replace(spec, expectations=expectations_of_silver())
-    lake = Lake(application_session(), args.lake)
     steps = {
         BRONZE: lambda: medallion.build_bronze(args.landing, lake, spec),
         SILVER: lambda: medallion.build_silver(lake, spec),
@@ -175,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("medalake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"medalake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,4 +1,9 @@
-"""Links between texts that are at most one edit apart, found without comparing pairs."""
+"""Links between texts that are at most one edit apart, found without comparing pairs.
+
+A *pattern* is a text with a hole in place of one character or in one gap. Two different texts share
+a pattern exactly if one edit separates them, so a pattern has at most one text per character of the
+alphabet, however many texts there are.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalake.functions.text import blank_to_null
-from medalake.operators.components import star_edges
 from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
@@ -14,58 +18,66 @@ from medalake.workspace import materialize
 _SEGMENT = 64
 
 
-def _half_hashes(block: Sequence[str], text: str) -> Column:
-    """Hashes of the text's two halves, cut for partners of its own length and for shorter ones."""
-    hashes = []
-    for length in (F.length(text), F.length(text) - 1):
-        head = F.shiftright(length, 1)
-        hashes.append(F.xxhash64(*block, length, F.lit("head"), F.left(text, head)))
-        hashes.append(F.xxhash64(*block, length, F.lit("tail"), F.right(text, length - head)))
-    return F.array(*hashes)
+def _halves(spellings: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Four rows per spelling: for a hole that covers a character or none, in either half.
 
+    ``_first`` and ``_last`` are the hole's positions, and ``_intact`` is a hash of the other half.
+    """
+    remaining, in_head = F.length(text) - F.col("_covered"), F.col("_in_head")
+    middle = F.shiftright(remaining, 1)
+    other_half = F.when(in_head, F.right(text, remaining - middle)).otherwise(F.left(text, middle))
+    return (
+        spellings.withColumn("_covered", F.explode(F.lit([0, 1])))
+        .withColumn("_in_head", F.explode(F.lit([True, False])))
+        .withColumn("_first", F.when(in_head, 0).otherwise(middle))
+        .withColumn("_last", F.when(in_head, middle).otherwise(remaining))
+        .withColumn("_intact", F.xxhash64(*block, remaining, in_head, other_half))
+    )
 
-def _with_possible_partner(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """One edit leaves a half untouched, so a row that shares no half has no partner."""
-    halves = rows.withColumn("_half", F.explode(_half_hashes(block, text)))
-    shared = halves.groupBy("_half").count().where("count > 1").select("_half")
-    return skew_join(halves, shared, ["_half"], "left_semi").drop("_half")
+
+def _promising(halves: DataFrame) -> DataFrame:
+    """The halves whose patterns another spelling may share. Most have none, and are spared them."""
+    shared = halves.groupBy("_intact").agg(F.count("*").alias("n"), F.max("_covered").alias("most"))
+    lookup = shared.where("n > 1 AND most = 1").select("_intact")
+    return skew_join(halves, lookup, ["_intact"], "left_semi")
 
 
 def _without(text: str, start: Column, length: Column) -> Column:
     return F.concat(F.left(text, start), F.substr(text, start + length + 1))
 
 
-def _patterns(spellings: DataFrame, text: str) -> DataFrame:
-    """Each spelling with a hole in place of each character, and with a hole in each gap.
+def _patterns(halves: DataFrame, text: str) -> DataFrame:
+    """One row per hole: its position, ``_at``, and the characters ``_near`` and ``_far`` from it.
 
-    A pattern is the hole's position, ``_at``, and the remaining characters ``_near`` it and
-    ``_far`` from it. The far ones are hashed once per segment, which keeps long texts affordable.
+    The far ones are hashed once per segment rather than per hole, for the sake of long texts.
     """
-    skipped, start, offset = F.col("_skipped"), F.col("_start"), F.col("_offset")
-    starts = F.sequence(F.lit(0), F.length(text) - skipped, F.lit(_SEGMENT))
-    offsets = F.sequence(F.lit(0), F.least(F.length("_near") - skipped, F.lit(_SEGMENT - 1)))
-    far = F.unhex(F.sha2(blank_to_null(_without(text, start, skipped + _SEGMENT)), 256))
+    covered, first, start = F.col("_covered"), F.col("_first"), F.col("_start")
+    starts = F.sequence(first - first % _SEGMENT, "_last", F.lit(_SEGMENT))
+    holes = F.sequence(F.greatest(first, start), F.least("_last", start + _SEGMENT - 1))
+    far = F.unhex(F.sha2(blank_to_null(_without(text, start, covered + _SEGMENT)), 256))
     return (
-        spellings.withColumn("_skipped", F.explode(F.lit([0, 1])))
-        .withColumn("_start", F.explode(starts))
-        .withColumns({"_near": F.substr(text, start + 1, skipped + _SEGMENT), "_far": far})
-        .withColumn("_offset", F.explode(offsets))
-        .withColumns({"_at": start + offset, "_near": _without("_near", offset, skipped)})
+        halves.withColumn("_start", F.explode(starts))
+        .withColumns({"_segment": F.substr(text, start + 1, covered + _SEGMENT), "_far": far})
+        .withColumn("_at", F.explode(holes))
+        .withColumn("_near", _without("_segment", F.col("_at") - start, covered))
     )
 
 
 def one_edit_edges(rows: DataFrame, block: Sequence[str], text: str, node: str) -> DataFrame:
     """Edges ``a``, ``b`` that connect the nodes of a block whose texts are equal or one edit apart.
 
-    Two spellings share a pattern exactly if one edit separates them, so linking everyone with a
-    pattern to its smallest node gives the same components as linking all pairs would. A pattern
-    has at most one spelling per character of the alphabet, however large the block.
+    Everyone with a spelling is linked to its smallest node, and that to the smallest node of each
+    of its patterns. This gives the same components as linking all pairs would.
     """
-    rows = materialize(rows.select(*block, text, node).distinct())
-    candidates = _with_possible_partner(rows, block, text)
-    spellings = candidates.groupBy(*block, text).agg(F.min(node).alias(node))
+    spelling = [*block, text]
+    spellings = materialize(
+        rows.groupBy(spelling).agg(F.min(node).alias("_smallest"), F.max(node).alias("_greatest"))
+    )
+    namesakes = skew_join(rows, spellings.where("_smallest < _greatest"), spelling)
+    equal = namesakes.select(F.col("_smallest").alias("a"), F.col(node).alias("b"))
+
+    patterns = _patterns(_promising(_halves(spellings.drop("_greatest"), block, text)), text)
     pattern = [*block, "_at", "_near", "_far"]
     # With a hash first, the sort tells almost all rows apart without comparing any text.
-    smallest = F.min(node).over(Window.partitionBy(F.xxhash64(*pattern), *pattern))
-    near = _patterns(spellings, text).select(smallest.alias("a"), F.col(node).alias("b"))
-    return near.unionByName(star_edges(rows, [*block, text], node))
+    hub = F.min("_smallest").over(Window.partitionBy(F.xxhash64(*pattern), *pattern))
+    return equal.unionByName(patterns.select(hub.alias("a"), F.col("_smallest").alias("b")))

@@ -25,10 +25,11 @@ def subtotals(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
     """The averages and the exact number of athletes for every subset of the group columns.
 
     The bits of ``rolled_up`` say which columns are left out, the first column's being the highest.
-    Spark's ``cube`` would shuffle each athlete sixteen times to count them. Here athletes are
-    partitioned once, and their sixteen copies are made and merged within the task.
+    Spark's ``cube`` would shuffle each athlete sixteen times to count them. Here an athlete is
+    reduced to one row per group and shuffled once; the sixteen copies stay within the task.
     """
-    cells = FINITE_PHYSIQUE.totals_by_key(silver_results, silver_bio).repartition(JOIN_KEY)
+    totals = FINITE_PHYSIQUE.totals_by_key(silver_results, silver_bio)
+    cells = FINITE_PHYSIQUE.per(JOIN_KEY).add_up(totals).repartition(JOIN_KEY)
     subsets = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(GROUP))))))
     kept_labels = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))

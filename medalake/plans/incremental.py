@@ -42,7 +42,7 @@ class DailyLake:
 
     A delivery has the same batch number in all three tables, and gold is written last. So a
     delivery that broke off is completed by the next run, and a finished one is never read again.
-    Give it a lake of its own: the batch job would replace its silver tables.
+    It needs a lake of its own, as the batch job keeps silver in another form.
     """
 
     def __init__(self, lake: Lake):
@@ -58,6 +58,8 @@ class DailyLake:
 
         A day's files must all have landed by now, and days must not land out of order.
         """
+        if not files.exists(self.spark, landing):
+            raise FileNotFoundError(f"There is no landing folder {landing}")
         landed = {name: deliveries(self.spark, files.join(landing, name)) for name in self.silver}
         begun = self._begun()
         days = sorted(set(begun).union(*landed.values()))

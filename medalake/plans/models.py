@@ -95,6 +95,7 @@ def predict_weights(bio: DataFrame, results: DataFrame) -> DataFrame:
     """Predict the weight of every athlete with a height, by ridge regression.
 
     The features are the height, its square and the athlete's traits: sex, decade and main sport.
+    Athletes who share them all are learned from as one weighted row, which bounds the training.
     With nobody to learn from, everyone gets the weight of a typical body mass index.
     """
     athletes = materialize(_describe_athletes(bio, results))
@@ -105,9 +106,11 @@ def predict_weights(bio: DataFrame, results: DataFrame) -> DataFrame:
         stages = [
             CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS),
             VectorAssembler(inputCols=["linear", "squared", "flags"], outputCol="features"),
-            LinearRegression(labelCol="weight", solver="normal", regParam=0.05),
+            LinearRegression(weightCol="count", solver="normal", regParam=0.05),
         ]
-        scored = Pipeline(stages=stages).fit(training).transform(athletes)
+        alike = training.groupBy("linear", "squared", "traits")
+        with cached(alike.agg(F.avg("weight").alias("label"), F.count("*").alias("count"))) as rows:
+            scored = Pipeline(stages=stages).fit(rows).transform(athletes)
     predicted = _clamp(F.col("prediction"), *PLAUSIBLE["weight"])
     return scored.select("athlete_id", *MEASURES, "held_out", predicted.alias("predicted_weight"))
 
@@ -166,7 +169,8 @@ def predict_medals(results: DataFrame, bio: DataFrame) -> DataFrame:
             ),
             LogisticRegression(weightCol="count", regParam=0.002, maxIter=15, tol=1e-4),
         ]
-        model = Pipeline(stages=stages).fit(training.groupBy(*_MEDAL_FEATURES, label).count())
+        with cached(training.groupBy(*_MEDAL_FEATURES, label).count()) as rows:
+            model = Pipeline(stages=stages).fit(rows)
         chance = vector_to_array(F.col("probability"))[1]
         scored = model.transform(entries).withColumn("chance", chance)
     probability = _clamp(F.col("chance"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)

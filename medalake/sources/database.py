@@ -19,6 +19,9 @@ SCRATCH_URL_SETTING = "spark.medalake.scratchDatabase.url"
 # Many connectors would otherwise fetch a whole range into memory.
 _TRANSFER_OPTIONS = {"fetchsize": "10000"}
 
+# How far a cut between two ranges may be off, as a share of one range.
+_RANGE_ERROR = 0.01
+
 # Derby takes in rows twice as fast if writers wait their turn for the table, however long it takes.
 _DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
 
@@ -28,10 +31,10 @@ _DATABASE_DROPPED = "08006"
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """How to split a read among tasks: ``count`` equal strides of an integer column.
+    """How to split a read among tasks: ``count`` ranges of an integer column.
 
-    The bounds only place the strides; rows outside them, or with a null key, are read too.
-    Without bounds, the database is asked for the column's least and greatest value.
+    With ``bounds`` they are equal strides, the first of which also takes lower and null keys and
+    the last all higher ones. Without, a first read of just the keys finds ranges of equal size.
     """
 
     column: str
@@ -54,15 +57,12 @@ class Database:
 
     def read(self, table: str, ranges: KeyRanges) -> DataFrame:
         """Every row of a table once, with one task per range."""
-        table = self.table_prefix + table
-        lower, upper = ranges.bounds or self._bounds(table, ranges.column)
-        return self._scan(
-            table,
-            column=ranges.column,
-            lowerBound=lower,
-            upperBound=upper,
-            numPartitions=ranges.count,
-        )
+        if ranges.bounds:
+            return self._read_strides(table, ranges, *ranges.bounds)
+        keys = self._read_strides(table, ranges, *self._bounds(table, ranges.column))
+        shares = [number / ranges.count for number in range(1, ranges.count)]
+        cuts = keys.approxQuantile(ranges.column, shares, _RANGE_ERROR / ranges.count)
+        return self.read_between(table, ranges.column, cuts)
 
     def read_between(self, table: str, column: str, cuts: Sequence[int]) -> DataFrame:
         """Every row of a table once, in ranges that end at the given keys, and one beyond them."""
@@ -82,12 +82,21 @@ class Database:
         properties = self._properties()
         return self.spark.read.jdbc(self.url, relation, properties=properties, **partitioning)
 
+    def _read_strides(self, table: str, ranges: KeyRanges, lower: int, upper: int) -> DataFrame:
+        return self._scan(
+            self.table_prefix + table,
+            column=ranges.column,
+            lowerBound=lower,
+            upperBound=upper,
+            numPartitions=ranges.count,
+        )
+
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
     def _bounds(self, table: str, column: str) -> tuple[int, int]:
-        key = self._quoted(column)
+        key, table = self._quoted(column), self.table_prefix + table
         query = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) bounds"
         lowest, highest = self._scan(query).first()
         return int(lowest or 0), int(highest or 0)

@@ -30,19 +30,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def _entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder, without the hidden ones that Spark passes over."""
     filesystem, target = locate(spark, path)
     if filesystem.exists(target):
-        yield from (entry.getPath().getName() for entry in filesystem.listStatus(target))
+        names = (entry.getPath().getName() for entry in filesystem.listStatus(target))
+        yield from (name for name in names if not name.startswith(("_", ".")))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
+    """The sorted names that are not hidden in a folder; none if the folder is missing."""
     return sorted(_entries(spark, folder))
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether the path is, or holds, anything but the hidden files that Spark passes over."""
-    return any(not name.startswith(("_", ".")) for name in _entries(spark, path))
+    """Whether the path is, or holds, anything that is not hidden."""
+    return any(_entries(spark, path))
+
+
+def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Refuse to go on if a folder that is to be written holds anything of another kind."""
+    for name in _entries(spark, folder):
+        if not name.startswith(prefix):
+            raise FileExistsError(f"{folder} holds {name}, so it belongs to something else.")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -43,8 +43,12 @@ class Lake:
         return self.spark.read.parquet(self.path(layer, name))
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Make these the table's only rows, and return the table as stored."""
+        """Make these the table's only rows, and return the table as stored.
+
+        Only a plain table is replaced, and never a folder that another job or a person has filled.
+        """
         path = self.path(layer, name)
+        files.require_only(self.spark, path, "part-")
         rows.write.parquet(path, mode="overwrite")
         log.info("Replaced %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -95,6 +95,10 @@ class BatchTable:
             return
         if not self.has(batch_no - 1):
             raise ValueError(f"{self.path} lacks batch {batch_no - 1}; none may be left out.")
+        if batch_no == 0:
+            files.require_only(self.spark, self.path, f"{BATCH_NO}=")
+        elif self._schema is None and self._load([self._folder(0)]).columns != rows.columns:
+            raise ValueError(f"{self.path} has other columns, so it belongs to another job.")
         self._write_folder(rows, self._folder(batch_no))
         self._schema, self._last_seen = rows.schema, batch_no
 

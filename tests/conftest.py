@@ -17,7 +17,6 @@ def spark():
     session = local_session(
         settings={
             "spark.log.level": "OFF",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and not by whole hours, so that any use of local time shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",

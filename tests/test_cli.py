@@ -1,4 +1,8 @@
-"""The commands, run in the tests' own session."""
+"""The commands, most of them run in the tests' own session."""
+
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -67,14 +71,25 @@ def test_the_batch_job_runs_whole_or_by_layer(run, stored, landed, capsys):
     assert run("batch --landing ~/in --lake ~/lake --infer-types --preview") == 0
     assert "avg_height" in capsys.readouterr().out
     assert stored(f"lake/bronze/{BIO}").columns == list(BIO_FIELDS)
-    assert run("batch --landing ~/in --lake ~/lake --only gold --check") == 1
-    assert "plausible_weight" in capsys.readouterr().err
+    assert run("batch --landing ~/in --lake ~/lake --only gold") == 0
     assert_same_rows(stored("lake/gold/avg_stats").drop("timestamp"), BATCH_AVERAGES)
 
 
+def test_a_process_of_its_own_starts_a_session_and_reports_a_failed_check(landed, tmp_path):
+    folders = ["--landing", tmp_path / "in", "--lake", tmp_path / "lake"]
+    command = [sys.executable, "-m", "medalake", "batch", "--check", *folders]
+    process = subprocess.run(
+        command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300
+    )
+    assert process.returncode == 1
+    assert "medalake: athlete_bio fails plausible_weight" in process.stderr
+    assert not (tmp_path / "lake" / "gold").exists()
+
+
 def test_deliveries_and_watched_files_reach_their_tables(run, stored, landed):
     assert run("daily --landing ~/in --lake ~/daily --out ~/gold") == 0
     assert_same_rows(stored("gold").drop("pairs"), BATCH_AVERAGES)
+    assert run("daily --landing ~/mistyped --lake ~/daily") == 1
     assert run(f"watch {BIO} --landing ~/in/{BIO} --lake ~/watched") == 0
     assert stored(f"watched/silver/{BIO}").count() == 6
 

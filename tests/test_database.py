@@ -41,12 +41,13 @@ def test_each_range_is_a_task(database):
     assert database.read("notes", KeyRanges("id", (1, 1_000_000))).rdd.getNumPartitions() == 10
 
 
-def test_balanced_cuts_share_out_keys_that_equal_strides_would_not(database, table):
+def test_balanced_ranges_share_out_keys_that_equal_strides_would_not(database, table):
     cuts = [row.upper_id for row in balanced_ranges(table, "id", count=4).collect()]
-    rows = database.read_between("notes", "id", cuts)
-    assert_same_rows(rows, ROWS)
-    sizes = rows.groupBy(F.spark_partition_id()).count()
-    assert sizes.agg(F.max("count")).first()[0] <= len(ROWS) / 3
+    planned = database.read_between("notes", "id", cuts)
+    for rows in planned, database.read("notes", KeyRanges("id", count=4)):
+        assert_same_rows(rows, ROWS)
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] <= len(ROWS) / 3
 
 
 def test_the_sink_keeps_what_the_database_cannot_store(spark, database):

@@ -8,6 +8,7 @@ from medalake import catalog
 from medalake.domain import RESULT_TOPIC
 from medalake.operators.cleaning import refine
 from medalake.plans.common import PHYSIQUE, published_averages
+from medalake.plans.gold_views import subtotals
 from medalake.sources.dataset import Dataset
 from tests.compare import plan_of
 
@@ -83,6 +84,13 @@ def test_with_a_huge_register_both_sides_are_reduced_before_the_join(spark, huge
     assert steps[: steps.index("SortMergeJoin")].count("HashAggregate") == 4
 
 
+def test_the_cube_reduces_an_athletes_rows_before_it_brings_them_together(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    steps = _steps(plan_of(subtotals(data.results, data.bio)))
+    after_join = steps[steps.index("BroadcastHashJoin") :]
+    assert after_join.index("HashAggregate") < after_join.index("Exchange")
+
+
 def test_a_payload_is_parsed_once_however_often_its_fields_are_filtered(spark, awkward_dir):
     averages = published_averages(Dataset(spark, awkward_dir).messages(RESULT_TOPIC))
     assert plan_of(averages.where("sport = 'Judo'")).count("from_json(ArrayType(StructType") == 1

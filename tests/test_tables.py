@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medalake.sources import tables
+from medalake.sources.lake import SILVER, Lake
 from medalake.sources.tables import AppendTable, ReplaceTable, UpsertTable
 from tests.compare import assert_same_rows
 
@@ -39,6 +40,20 @@ def test_batches_cannot_be_skipped_nor_an_unwritten_table_read(spark, tmp_path,
         table.read()
 
 
+def test_a_folder_that_belongs_to_something_else_is_left_alone(spark, tmp_path, rows):
+    lake = Lake(spark, str(tmp_path))
+    lake.replace(SILVER, "plain", rows(("a", 1)))
+    AppendTable(spark, lake.path(SILVER, "batches")).append(rows(("b", 2)), 0)
+    with pytest.raises(FileExistsError):
+        lake.replace(SILVER, "batches", rows())
+    with pytest.raises(FileExistsError):
+        AppendTable(spark, lake.path(SILVER, "plain")).append(rows(), 0)
+    with pytest.raises(ValueError, match="other columns"):
+        AppendTable(spark, lake.path(SILVER, "batches")).append(spark.range(1), 1)
+    assert_same_rows(lake.read(SILVER, "plain"), [("a", 1)])
+    assert_same_rows(lake.read(SILVER, "batches"), [("b", 2, 0)])
+
+
 def test_upserts_replace_and_delete_keys_across_compactions(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
     batches = [
