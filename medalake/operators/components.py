@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalake.operators.joins import skew_join
-from medalake.operators.skew import measure_lanes
+from medalake.operators.skew import HotKeys
 from medalake.workspace import materialize
 
 
@@ -47,7 +47,7 @@ def _follow(stored: DataFrame, names: Sequence[str], leaders: DataFrame) -> Data
     rows = stored
     for name in names:
         lookup = leaders.toDF(name, "_leader")
-        rows = skew_join(rows, lookup, [name], "left", lanes=measure_lanes(stored, [name]))
+        rows = skew_join(rows, lookup, [name], "left", hot=HotKeys(stored, [name]))
         rows = rows.withColumn(name, F.coalesce("_leader", name)).select(stored.columns)
     return rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from medalake.functions.names import column
-from medalake.operators.skew import estimated_bytes, fits_broadcast, measure_lanes, salt
+from medalake.operators.skew import HotKeys, estimated_bytes, fits_broadcast
 from medalake.workspace import cached
 
 # `narrow_to` broadcasts at most this many 8-byte hashes, and only to a table of at least this size.
@@ -37,18 +37,17 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    lanes: Column | None = None,
+    hot: HotKeys | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """An inner or left join of rows that may have hot keys with a lookup that has none.
 
     Spark broadcasts a lookup that is small enough. For any other the hot keys are salted. Finding
-    them reads the rows a second time, so pass ``lanes`` unless they come from a stored table.
+    them reads the rows a second time, so for costly rows pass those of the table behind them.
     """
-    keys = list(on)
-    if not fits_broadcast(lookup):
-        lanes = measure_lanes(rows, on) if lanes is None else lanes
-        rows, lookup = salt(rows, lookup, lanes, "_lane")
+    keys, hot = list(on), hot or HotKeys(rows, on)
+    if not fits_broadcast(lookup) and hot.lanes:
+        rows, lookup = hot.salt(rows, lookup, "_lane")
         keys.append("_lane")
     joined = join_null_safe(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
     return joined.drop("_lane")
@@ -66,10 +65,14 @@ def enrich(
     keys = [key]
     if not fits_broadcast(dimension):
         facts, dimension = (rows.where(column(key).isNotNull()) for rows in (facts, dimension))
-        fact_lanes = measure_lanes(facts if backlog is None else backlog, keys)
-        dimension, facts = salt(dimension, facts, measure_lanes(dimension, keys), "_dimension_lane")
-        facts, dimension = salt(facts, dimension, fact_lanes, "_fact_lane")
-        keys += ["_dimension_lane", "_fact_lane"]
+        hot_facts = HotKeys(facts if backlog is None else backlog, [key])
+        hot_dimension = HotKeys(dimension, [key])
+        if hot_dimension.lanes:
+            dimension, facts = hot_dimension.salt(dimension, facts, "_dimension_lane")
+            keys.append("_dimension_lane")
+        if hot_facts.lanes:
+            facts, dimension = hot_facts.salt(facts, dimension, "_fact_lane")
+            keys.append("_fact_lane")
     return facts.join(dimension, keys).select(*map(column, names))
 
 

@@ -1,12 +1,12 @@
-"""Dealing the rows of a hot key out over several tasks: at random for joins, by time for windows.
+"""Dealing the rows of a hot key out over several tasks: by a salt for joins, by time for windows.
 
-How a table is salted for a join is stated by its *lanes*, an expression over the key columns that
-gives the number of parts for that key. It is 1 for all but the hot keys. Lanes and time chunks come
-from sketches, but they only place rows: the results are the same with any.
+Hot keys and time chunks are found with sketches, but they only decide where rows go. The results
+are the same with any.
 """
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from medalake.functions.names import column
 from medalake.operators.frequent import frequent_values
 
-# Keys with less than this share of the rows are left to Spark's adaptive execution. That bounds
-# the number of hot keys at twice its inverse.
+# A key with less than this share of the rows is never hot, which bounds the number of hot keys at
+# twice its inverse.
 LEAST_HOT_SHARE = 0.001
 
-# Lanes fall into partitions at random, so it takes a few per partition to fill them evenly.
-_LANES_PER_PARTITION = 4
+# Parts fall into shuffle partitions at random, so it takes a few for each to fill them evenly.
+_PARTS_PER_PARTITION = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,33 +33,45 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _all_lanes(spark: SparkSession) -> int:
-    return _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _parts(spark: SparkSession) -> int:
+    """Into how many parts a whole table should be dealt."""
+    return _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def measure_lanes(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Lanes in proportion to each key's share of the rows, from one pass over the key columns."""
-    if fits_broadcast(rows):
-        return F.lit(1)
-    all_lanes = _all_lanes(rows.sparkSession)
-    # The casts give a key the same hash in a table that stores it in a wider or narrower type.
-    key = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot_keys = frequent_values(rows.select(key.alias("key")), max(1 / all_lanes, LEAST_HOT_SHARE))
-    lanes = F.when(F.lit(False), 1)
-    for hot in hot_keys.collect():
-        lanes = lanes.when(key == hot.value, math.ceil(hot.share * all_lanes))
-    return lanes.otherwise(1)
+class HotKeys:
+    """The values of some columns that hold too many of a table's rows for one task of a join.
 
+    They are looked for at most once, in a pass over those columns, and only if a join asks.
+    """
 
-def salt(
-    rows: DataFrame, partners: DataFrame, lanes: Column, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Put each row into one lane of its key and each partner into all, as the column ``name``."""
-    # The task number separates exact copies. Unlike a random salt, both survive a task's retry.
-    row_hash = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
-    dealt = rows.withColumn(name, F.pmod(row_hash, lanes).cast("int"))
-    copied = partners.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt, copied
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table = table
+        self.on = on
+
+    @cached_property
+    def lanes(self) -> dict[int, int]:
+        """For the hash of each hot key, the number of parts that its share of the rows needs."""
+        if fits_broadcast(self.table):
+            return {}
+        parts = _parts(self.table.sparkSession)
+        keys = self.table.select(self._hash().alias("key"))
+        hot = frequent_values(keys, max(1 / parts, LEAST_HOT_SHARE)).collect()
+        return {key.value: math.ceil(key.share * parts) for key in hot}
+
+    def salt(self, rows: DataFrame, partners: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Put each row into one lane of its key and each partner into all, as column ``name``."""
+        by_hash = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        lanes = F.when(self._hash().isin(*self.lanes), by_hash[self._hash()]).otherwise(1)
+        # The task number separates exact copies. Unlike a random salt, both survive a task's retry.
+        row_hash = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+        dealt = rows.withColumn(name, F.pmod(row_hash, lanes).cast("int"))
+        copied = partners.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return dealt, copied
+
+    def _hash(self) -> Column:
+        # The casts give a key the same hash in a table that stores it in a wider or narrower type.
+        types = self.table.schema
+        return F.xxhash64(*(column(name).try_cast(types[name].dataType) for name in self.on))
 
 
 def with_time_chunks(rows: DataFrame, time: str, name: str) -> DataFrame:
@@ -67,7 +79,7 @@ def with_time_chunks(rows: DataFrame, time: str, name: str) -> DataFrame:
 
     The periods come from an extra pass over the times, so even a burst is shared among all tasks.
     """
-    chunks = _all_lanes(rows.sparkSession)
+    chunks = _parts(rows.sparkSession)
     timed = rows.withColumn("_micros", F.unix_micros(time))
     cuts = timed.approxQuantile("_micros", [cut / chunks for cut in range(chunks)], 0.5 / chunks)
     splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})

@@ -19,7 +19,7 @@ from medalake.functions.text import normalized
 from medalake.operators.cleaning import require_present
 from medalake.operators.joins import skew_join
 from medalake.operators.kmeans import fit_centers, nearest_center
-from medalake.operators.skew import measure_lanes
+from medalake.operators.skew import HotKeys
 from medalake.plans.common import has_medal
 from medalake.sources.dataset import Dataset
 from medalake.workspace import cached, materialize
@@ -136,7 +136,7 @@ def _describe_entries(results: DataFrame, bio: DataFrame) -> DataFrame:
     )
     described = entries
     for key, lookup in ("result_id", _field_sizes(entries)), ("athlete_id", athlete_profiles(bio)):
-        described = skew_join(described, lookup, [key], "left", lanes=measure_lanes(entries, [key]))
+        described = skew_join(described, lookup, [key], "left", hot=HotKeys(entries, [key]))
     chance = _clamp(len(MEDALS) / F.col("rivals"), _LEAST_PROBABILITY, _GREATEST_EVEN_CHANCE)
     heaviness = (body_mass_index("height", "weight") - _TYPICAL_BMI) / _BMI_STEP
     return described.select(

@@ -11,7 +11,7 @@ from medalake.functions.text import normalized
 from medalake.operators.cleaning import refine, require_present
 from medalake.operators.components import connected_groups, star_edges
 from medalake.operators.joins import skew_join
-from medalake.operators.skew import measure_lanes
+from medalake.operators.skew import HotKeys
 from medalake.sources.dataset import Dataset
 from medalake.workspace import materialize
 
@@ -45,7 +45,7 @@ class _Defeats:
             .groupBy(_ENTRY)
             .agg(F.max(normalized("medal").eqNullSafe("gold")).alias("won"))
         )
-        self._lanes = {key: measure_lanes(entries, [key]) for key in _ENTRY}
+        self._hot = {key: HotKeys(entries, [key]) for key in _ENTRY}
         self._wins = materialize(entries.where("won").drop("won"))
         winners = self._wins.groupBy("result_id").agg(F.count("*").alias("winners"))
         links = F.sum(F.when(~F.col("won"), F.col("winners")))
@@ -60,7 +60,7 @@ class _Defeats:
 
     def join(self, entries: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """Add to some of the entries what is known about their contest or their athlete."""
-        return skew_join(entries, lookup, [on], how, lanes=self._lanes[on])
+        return skew_join(entries, lookup, [on], how, hot=self._hot[on])
 
     def hand_over(self, losses: DataFrame) -> DataFrame:
         """For every win, the ``share`` that its athlete gets from these losses."""

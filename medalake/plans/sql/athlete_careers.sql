@@ -7,7 +7,8 @@ WITH main_sports AS (
 ), editions AS (
     -- The years of one run all have the same origin.
     SELECT DISTINCT athlete_id, edition_year,
-           edition_year - 4 * dense_rank() OVER (PARTITION BY athlete_id, edition_year & 3 ORDER BY edition_year) AS origin
+           edition_year - 4 * dense_rank()
+               OVER (PARTITION BY athlete_id, edition_year & 3 ORDER BY edition_year) AS origin
     FROM silver_results
     WHERE edition_year IS NOT NULL
 ), runs AS (

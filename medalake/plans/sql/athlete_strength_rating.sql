@@ -10,7 +10,8 @@ WITH RECURSIVE entries AS (
     WHERE winner.won AND NOT loser.won
     GROUP BY loser.athlete_id, winner.athlete_id
 ), athletes AS (
-    SELECT athlete_id, count(*) FILTER (won) AS wins, athlete_id NOT IN (SELECT source FROM links) AS unbeaten
+    SELECT athlete_id, count(*) FILTER (won) AS wins,
+           athlete_id NOT IN (SELECT source FROM links) AS unbeaten
     FROM entries
     GROUP BY athlete_id
 ), ratings AS (

@@ -4,7 +4,8 @@ WITH headers(table_name, names) AS (
            ('result_csv_lines', ['result_id', 'athlete_id', 'sport', 'medal', 'country_noc',
                                  'edition_year', 'event_name', 'entry_name', 'pos', 'is_team'])
 ), header_columns AS (
-    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INTEGER AS column_no
+    SELECT table_name, unnest(names) AS column_name,
+           generate_subscripts(names, 1)::INTEGER AS column_no
     FROM headers
 ), fields AS (
     SELECT table_name, column_name, column_no, f[column_no] AS field

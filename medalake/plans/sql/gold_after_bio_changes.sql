@@ -1,5 +1,6 @@
 WITH register AS (
-    SELECT athlete_id, sex, TRY_CAST(height AS DOUBLE) AS height, TRY_CAST(weight AS DOUBLE) AS weight
+    SELECT athlete_id, sex, TRY_CAST(height AS DOUBLE) AS height,
+           TRY_CAST(weight AS DOUBLE) AS weight
     FROM silver_bio ANTI JOIN latest_changes USING (athlete_id)
     UNION ALL
     SELECT athlete_id, trim(lower(sex), ' '), TRY_CAST(height AS DOUBLE), TRY_CAST(weight AS DOUBLE)

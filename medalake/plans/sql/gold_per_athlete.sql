@@ -1,5 +1,6 @@
 WITH athletes AS (
-    SELECT sport, medal, sex, country_noc, avg(DISTINCT height) AS height, avg(DISTINCT weight) AS weight
+    SELECT sport, medal, sex, country_noc, avg(DISTINCT height) AS height,
+           avg(DISTINCT weight) AS weight
     FROM silver_pairs
     GROUP BY sport, medal, sex, country_noc, athlete_id
 )

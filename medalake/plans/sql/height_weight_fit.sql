@@ -7,5 +7,6 @@ WITH fits AS (
     WHERE height BETWEEN 120 AND 230 AND weight BETWEEN 25 AND 220
     GROUP BY sport, sex
 )
-SELECT sport, sex, points, avg_bmi, if(can_fit, COLUMNS(['slope', 'intercept', 'correlation']), NULL)
+SELECT sport, sex, points, avg_bmi,
+       if(can_fit, COLUMNS(['slope', 'intercept', 'correlation']), NULL)
 FROM fits

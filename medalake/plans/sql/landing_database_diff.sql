@@ -1,11 +1,13 @@
 WITH reduced AS (
     SELECT DISTINCT side, athlete_id,
            (nullif(trim(lower(sex), ' '), ''), if(isfinite(height), height, NULL),
-            nullif(trim(lower(weight), ' '), ''), nullif(trim(lower(country_noc), ' '), '')) AS version
+            nullif(trim(lower(weight), ' '), ''),
+            nullif(trim(lower(country_noc), ' '), '')) AS version
     FROM (
         SELECT 'landing' AS side, athlete_id, sex, height, weight, country_noc FROM landed_bio
         UNION ALL
-        SELECT 'database', athlete_id, sex, TRY_CAST(height AS DOUBLE), weight, country_noc FROM athlete_bio
+        SELECT 'database', athlete_id, sex, TRY_CAST(height AS DOUBLE), weight, country_noc
+        FROM athlete_bio
     )
     WHERE athlete_id IS NOT NULL
 ), counts AS (

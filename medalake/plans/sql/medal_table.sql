@@ -7,7 +7,8 @@ SELECT edition_year, country_noc,
        count(*) FILTER (medal = 'gold') AS gold,
        count(*) FILTER (medal = 'silver') AS silver,
        count(*) FILTER (medal = 'bronze') AS bronze,
-       rank() OVER (PARTITION BY edition_year ORDER BY gold DESC, silver DESC, bronze DESC)::INTEGER AS medal_rank
+       rank() OVER (PARTITION BY edition_year ORDER BY gold DESC, silver DESC, bronze DESC)::INTEGER
+           AS medal_rank
 FROM medals
 WHERE medal IN ('gold', 'silver', 'bronze') AND edition_year IS NOT NULL AND country_noc IS NOT NULL
 GROUP BY edition_year, country_noc

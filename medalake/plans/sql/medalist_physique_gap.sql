@@ -11,6 +11,7 @@ SELECT sport, sex, measure,
        count(*) FILTER (NOT won) AS "others",
        avg(value) FILTER (won) AS medalist_mean,
        avg(value) FILTER (NOT won) AS other_mean,
-       sqrt(var_samp(value) FILTER (won) / medalists + var_samp(value) FILTER (NOT won) / "others") AS std_error
+       sqrt(var_samp(value) FILTER (won) / medalists + var_samp(value) FILTER (NOT won) / "others")
+           AS std_error
 FROM sides
 GROUP BY sport, sex, measure

@@ -4,7 +4,8 @@ WITH checks AS (
         ('has_id', count(athlete_id), 0.01),
         ('known_sex', count(*) FILTER (sex IN ('male', 'female')), 0.05),
         ('country_code', count(*) FILTER (regexp_full_match(country_noc, '[a-z]{3}')), 0.05),
-        ('plausible_height', count(*) FILTER (TRY_CAST(height AS DOUBLE) BETWEEN 120 AND 230), 0.25),
+        ('plausible_height',
+         count(*) FILTER (TRY_CAST(height AS DOUBLE) BETWEEN 120 AND 230), 0.25),
         ('plausible_weight', count(*) FILTER (TRY_CAST(weight AS DOUBLE) BETWEEN 25 AND 220), 0.25)
     ] AS rules
     FROM silver_bio

@@ -8,7 +8,8 @@ WITH tallies AS (
     GROUP BY sport, athlete_id
 )
 SELECT sport,
-       row_number() OVER (PARTITION BY sport ORDER BY gold DESC, silver DESC, bronze DESC, athlete_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY sport
+                          ORDER BY gold DESC, silver DESC, bronze DESC, athlete_id)::INT AS place,
        athlete_id,
        (SELECT min(full_name) FROM silver_bio b WHERE b.athlete_id = t.athlete_id) AS full_name,
        gold, silver, bronze

@@ -3,7 +3,8 @@ WITH delays AS (
            floor((epoch_us(broker_ts) - epoch_us(recorded_at)) / 1000)::BIGINT AS delay
     FROM decoded_results
 ), days AS (
-    SELECT arrival_date, count(*) AS messages, count(delay) AS timed, count(*) FILTER (delay < 0) AS ahead,
+    SELECT arrival_date, count(*) AS messages, count(delay) AS timed,
+           count(*) FILTER (delay < 0) AS ahead,
            list(delay ORDER BY delay NULLS LAST) AS ascending
     FROM delays
     GROUP BY arrival_date

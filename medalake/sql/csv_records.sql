@@ -7,6 +7,7 @@ FROM (
     WHERE line_text <> 'athlete_id,full_name,sex,born,height,weight,country_noc,description'
     UNION ALL
     SELECT 'result_csv_lines', * FROM result_csv_lines
-    WHERE line_text <> 'result_id,athlete_id,sport,medal,country_noc,edition_year,event_name,entry_name,pos,is_team'
+    WHERE line_text <> 'result_id,athlete_id,sport,medal,country_noc,'
+                       || 'edition_year,event_name,entry_name,pos,is_team'
 )
 WHERE regexp_matches(line_text, '\S')

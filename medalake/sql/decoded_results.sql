@@ -9,7 +9,8 @@ SELECT partition_no, msg_offset,
        payload ->> 'event_name' AS event_name,
        payload ->> 'entry_name' AS entry_name,
        payload ->> 'pos' AS pos,
-       if(json_type(payload, 'is_team') = 'BOOLEAN', (payload ->> 'is_team') = 'true', NULL) AS is_team,
+       if(json_type(payload, 'is_team') = 'BOOLEAN', (payload ->> 'is_team') = 'true', NULL)
+           AS is_team,
        payload ->> 'timestamp' AS "timestamp",
        broker_ts,
        payload IS NOT NULL AS has_payload,

@@ -3,5 +3,7 @@ WITH days AS (
 )
 SELECT snapshot_date, sport, medal, sex, country_noc,
        count(*) AS pairs, avg(height) AS avg_height, avg(weight) AS avg_weight
-FROM stripped_results JOIN valid_bio USING (athlete_id) JOIN days ON broker_ts::DATE <= snapshot_date
+FROM stripped_results
+JOIN valid_bio USING (athlete_id)
+JOIN days ON broker_ts::DATE <= snapshot_date
 GROUP BY snapshot_date, sport, medal, sex, country_noc

@@ -50,6 +50,10 @@ def test_salting_spreads_a_hot_key(huge, skewed, lookup, busiest_share):
     assert busiest_share(skew_join(skewed, lookup, ["key"], "left")) < 1 / 6
 
 
+def test_keys_that_are_spread_evenly_get_no_salt(spark, huge, lookup):
+    assert "_lane" not in plan_of(skew_join(spark.range(ROWS).toDF("key"), lookup, ["key"]))
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):
     plan = plan_of(skew_join(skewed, spark.range(9).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan
