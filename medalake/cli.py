@@ -45,6 +45,8 @@ def run_batch(args: Arguments) -> None:
     spec = load_lake_spec(args.spec) if args.spec else medallion.ATHLETES
     if args.infer_types:
         spec = replace(spec, csv_fields={})
+    if args.quarantine:
+        spec = replace(spec, quarantine=True)
     if args.check:
         spec = replace(spec, expectations=expectations_of_silver())
     steps = {
@@ -142,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     batch = add("batch", run_batch, "--landing", "--lake")
     batch.add_argument("--only", choices=[BRONZE, SILVER, GOLD], help="build just this layer")
     batch.add_argument("--infer-types", action="store_true", help="ignore declared column types")
+    batch.add_argument("--quarantine", action="store_true", help="set bad lines aside")
     batch.add_argument("--preview", action="store_true", help="print some rows of each new table")
     tables = batch.add_mutually_exclusive_group()
     tables.add_argument("--spec", help="TOML file that names other tables than the athletes'")

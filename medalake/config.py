@@ -6,7 +6,8 @@
 import os
 import re
 import tomllib
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Any, Self
 
@@ -27,12 +28,12 @@ class ConfigError(ValueError):
     """A settings file cannot be read, or lacks something that the job needs."""
 
 
-class Section(dict[str, Any]):
-    """A table of a settings file, which says where a setting that is asked for is missing."""
+class Section(Mapping[str, Any]):
+    """A table of a settings file. A setting need not be complete until it is asked for."""
 
-    def __init__(self, place: str, values: dict[str, Any]):
-        self.place = place
-        super().__init__({name: self._resolve(name, value) for name, value in values.items()})
+    def __init__(self, place: str, values: Mapping[str, Any]):
+        self._place = place
+        self._values = values
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -42,18 +43,35 @@ class Section(dict[str, Any]):
         except (OSError, tomllib.TOMLDecodeError) as error:
             raise ConfigError(f"Cannot read {path}: {error}") from error
 
-    def __missing__(self, name: str) -> Any:
-        raise ConfigError(f"{self.place}{name} is missing")
+    def __getitem__(self, name: str) -> Any:
+        place = self._place + name
+        if name not in self._values:
+            raise ConfigError(f"{place} is missing")
+        value = self._values[name]
+        if isinstance(value, dict):
+            return Section(f"{place}.", value)
+        return _with_variables(value, place) if isinstance(value, str) else value
 
-    def _resolve(self, name: str, value: Any) -> Any:
-        def variable(found: re.Match[str]) -> str:
-            if found[1] not in os.environ:
-                raise ConfigError(f"{self.place}{name} needs the environment variable {found[1]}")
-            return os.environ[found[1]]
+    def get(self, name: str, default: Any = None) -> Any:
+        return self[name] if name in self else default
 
-        if isinstance(value, dict):
-            return Section(f"{self.place}{name}.", value)
-        return re.sub(r"\$\{(\w+)}", variable, value) if isinstance(value, str) else value
+    def __contains__(self, name: object) -> bool:
+        return name in self._values
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._values)
+
+    def __len__(self) -> int:
+        return len(self._values)
+
+
+def _with_variables(text: str, place: str) -> str:
+    def variable(found: re.Match[str]) -> str:
+        if found[1] not in os.environ:
+            raise ConfigError(f"{place} needs the environment variable {found[1]}")
+        return os.environ[found[1]]
+
+    return re.sub(r"\$\{(\w+)}", variable, text)
 
 
 def load_lake_spec(path: str) -> LakeSpec:
@@ -71,7 +89,7 @@ class Connections:
     """The live databases and topics. To the consumers they look like a `Dataset` folder."""
 
     spark: SparkSession
-    settings: Section = field(repr=False)
+    settings: Section
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -95,7 +113,7 @@ class Connections:
 
     @property
     def bio(self) -> DataFrame:
-        """The athlete register in the source database, which every batch reads anew."""
+        """The athlete register, read from the source database whenever it is used."""
         return self.database("source").read(BIO, self._ranges("athlete_id"))
 
     def message_stream(self, topic: str, skip_lost: bool = False) -> DataFrame:

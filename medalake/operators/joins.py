@@ -22,9 +22,7 @@ def prefix_collisions(table: DataFrame, other: DataFrame, key: str, prefix: str)
     return table.withColumnsRenamed({name: prefix + name for name in clashes})
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null equals null. The key columns come from the left."""
     aliases = {name: f"_right_{name}" for name in on}
     equal = [column(name).eqNullSafe(column(alias)) for name, alias in aliases.items()]
@@ -49,7 +47,7 @@ def skew_join(
     if not fits_broadcast(lookup) and hot.lanes:
         rows, lookup = hot.salt(rows, lookup, "_lane")
         keys.append("_lane")
-    joined = join_null_safe(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
+    joined = _join_null_safe(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
     return joined.drop("_lane")
 
 

@@ -62,6 +62,8 @@ class DailyLake:
             raise FileNotFoundError(f"There is no landing folder {landing}")
         landed = {name: deliveries(self.spark, files.join(landing, name)) for name in self.silver}
         begun = self._begun()
+        if any(table.has(len(begun)) for table in self.silver.values()):
+            raise FileExistsError("The lake's silver tables have batches from another job.")
         days = sorted(set(begun).union(*landed.values()))
         if days[: len(begun)] != begun:
             raise ValueError(f"A new delivery in {landing} is older than that of {begun[-1]}.")

@@ -20,11 +20,12 @@ from medalake.operators.cleaning import refine
 from medalake.operators.expectations import Expectation, enforce
 from medalake.operators.joins import enrich
 from medalake.plans.common import PHYSIQUE, valid_athletes
+from medalake.plans.landing_checks import load_with_quarantine
 from medalake.session import side_by_side
 from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, GOLD, SILVER, Lake
-from medalake.sources.landing import read_csv
+from medalake.sources.landing import read_csv, read_lines
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,7 @@ class LakeSpec:
     """A fact table, its dimension and the gold table of averages over them.
 
     ``csv_fields`` declares the landed columns per table; a table left out has its types inferred.
+    With ``quarantine``, which needs the columns declared, bad lines are set aside and not loaded.
     Gold is replaced only if the silver tables pass their ``expectations``.
     """
 
@@ -40,8 +42,13 @@ class LakeSpec:
     gold: str
     averages: Averages
     csv_fields: Mapping[str, Fields] = field(default_factory=dict)
+    quarantine: bool = False
     expectations: Mapping[str, Sequence[Expectation]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.quarantine and not all(name in self.csv_fields for name in self.sources):
+            raise ValueError("Lines can only be quarantined if both tables' columns are declared.")
+
     @property
     def sources(self) -> tuple[str, str]:
         """The two tables that are landed and refined."""
@@ -89,7 +96,10 @@ def build_bronze(landing: str, lake: Lake, spec: LakeSpec = ATHLETES) -> None:
         path = files.join(landing, f"{name}.csv")
         if not files.exists(lake.spark, path):
             path = files.join(landing, name)
-        load_table(lake, name, path, spec.csv_fields.get(name))
+        if spec.quarantine:
+            load_with_quarantine(lake, name, read_lines(lake.spark, path), spec.csv_fields[name])
+        else:
+            load_table(lake, name, path, spec.csv_fields.get(name))
 
     side_by_side(lake.spark, load, spec.sources)
 

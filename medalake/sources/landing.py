@@ -23,8 +23,11 @@ INFERABLE_TYPES = ["bigint", "double", "boolean", "date", "string"]
 
 _DELIVERY_PREFIX = "landed_on="
 
+# A line with more fields than this stops Spark's parser, whose own limit a garbled one can exceed.
+_PARSING = {"maxColumns": str(2**20)}
+
 # Check every file's header, and take in subfolders without turning their names into columns.
-_READING = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
+_READING = _PARSING | {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
 
 # A line holds no carriage return, so with these the CSV writer never quotes or escapes it.
 _VERBATIM = {
@@ -77,12 +80,16 @@ def infer_types(text: DataFrame) -> DataFrame:
     return places.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
+def _require_landed(spark: SparkSession, path: str) -> None:
+    if files.exists(spark, path) and not files.has_data(spark, path):
+        raise FileNotFoundError(f"No files have landed in {path}")
+
+
 def read_csv_text(
     spark: SparkSession, path: str, names: Iterable[str] | None = None, **options: object
 ) -> DataFrame:
     """The untyped fields of CSV files. Missing files and a file with another header are errors."""
-    if files.exists(spark, path) and not files.has_data(spark, path):
-        raise FileNotFoundError(f"No files have landed in {path}")
+    _require_landed(spark, path)
     reader = spark.read.options(**(_READING | options))
     return _without_headers(reader.csv(path, schema=_as_text(names) if names else None))
 
@@ -117,6 +124,16 @@ def deliveries(spark: SparkSession, folder: str) -> dict[date, str]:
     }
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of landed files as ``line_text``, each with its ``file_name`` and a ``line_id``."""
+    _require_landed(spark, path)
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def is_record(names: Iterable[str]) -> Column:
     """Whether ``line_text`` is neither blank nor the header."""
     line = F.col("line_text")
@@ -125,7 +142,7 @@ def is_record(names: Iterable[str]) -> Column:
 
 def split_lines(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add each record line's untyped fields to it."""
-    fields = once_per_row(F.from_csv("line_text", _as_text(names)))
+    fields = once_per_row(F.from_csv("line_text", _as_text(names), _PARSING))
     records = lines.where(is_record(names)).withColumn("_fields", fields)
     return records.select(*lines.columns, "_fields.*")
 

@@ -24,6 +24,7 @@ from medalake.sources.tables import UpsertTable
 from medalake.sources.topics import POSITION
 from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain, start
+from medalake.workspace import materialize
 
 _ENTRANT = ("result_id", "athlete_id", "entry_name")
 
@@ -59,7 +60,8 @@ class ReplaySafeGold(Consumer):
         self.table = UpsertTable(spark, path, GROUP)
 
     def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
-        register = refined_register(sources.bio).select("athlete_id", "sex", *MEASURES)
+        # Refining takes a shuffle of the whole register, so it is done once per run.
+        register = materialize(refined_register(sources.bio).select("athlete_id", "sex", *MEASURES))
 
         def write(new_results: DataFrame, batch_no: int) -> None:
             with partners_of(new_results, register, "athlete_id") as athletes:

@@ -1,7 +1,5 @@
 """A history of the running averages with one whole snapshot per day of arrivals."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,22 +18,22 @@ _DAY = "snapshot_date"
 _DAILY = PHYSIQUE.per(_DAY)
 
 
-def _days_in(totals: DataFrame) -> list[date]:
-    return sorted(row[_DAY] for row in totals.select(_DAY).distinct().collect())
+def _days_in(totals: DataFrame) -> list[int]:
+    """The distinct days, counted from 1970."""
+    return sorted(day for (day,) in totals.select(F.unix_date(_DAY)).distinct().collect())
 
 
-def _snapshots(daily_totals: DataFrame, days: list[date]) -> DataFrame:
+def _snapshots(daily_totals: DataFrame, days: list[int]) -> DataFrame:
     """For each of the days, every group's averages over the daily totals up to that day."""
     # The window sees one row per day.
     by_day = Window.partitionBy(*GROUP).orderBy(_DAY)
     so_far = {name: F.sum(name).over(by_day) for name in _DAILY.total_columns}
     cumulative = daily_totals.where(F.col("pairs") > 0).withColumns(
-        {**so_far, "next_change": F.lead(_DAY, default=date.max).over(by_day)}
-    )
-    stands_for = F.filter(
-        F.lit(days).cast("array<date>"),
-        lambda day: (day >= F.col(_DAY)) & (day < F.col("next_change")),
+        {**so_far, "next_change": F.lead(_DAY).over(by_day)}
     )
+    dates = F.array(*(F.date_from_unix_date(F.lit(day)) for day in days)).cast("array<date>")
+    since, until = F.col(_DAY), F.col("next_change")
+    stands_for = F.filter(dates, lambda day: (day >= since) & (until.isNull() | (day < until)))
     return _DAILY.report(cumulative.withColumn(_DAY, F.explode(stands_for)))
 
 
@@ -67,12 +65,13 @@ class DailySnapshots(Consumer):
     def read(self) -> DataFrame:
         return self.history.read()
 
-    def _due(self, batch_no: int) -> list[date]:
+    def _due(self, batch_no: int) -> list[int]:
         """The days whose snapshots this batch changes."""
         touched = _days_in(self.totals.written_by(batch_no))
         if batch_no == 0 or not touched:
             return touched
-        return _days_in(self.totals.read().where(F.col(_DAY) >= touched[0]))
+        first_day = F.date_from_unix_date(F.lit(touched[0]))
+        return _days_in(self.totals.read().where(F.col(_DAY) >= first_day))
 
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

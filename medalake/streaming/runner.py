@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from medalake.sources import files
 from medalake.sources.tables import BatchTable
 
 # Takes a batch's rows and its number.
@@ -35,6 +36,9 @@ def maintain(
     If a sink fails, the stream stops. The restart finds the batch in the table and writes nothing,
     but publishes the same rows under the same number to all the sinks again.
     """
+    if table.exists() and not files.exists(table.spark, table.checkpoint):
+        # The stream would count from 0 again, and take its first batches for already stored.
+        raise FileExistsError(f"{table.path} has batches, but no checkpoint to resume from.")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if not table.has(batch_no):

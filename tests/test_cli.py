@@ -12,7 +12,9 @@ from medalake.sources.database import embedded_database
 from medalake.streaming.sinks import read_database_sink
 from tests.by_hand import BATCH_AVERAGES, BIO_ROWS, RESULT_ROWS, STREAM_AVERAGES
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.datasets import frame, write_csv
+from tests.datasets import TABLES, frame, write_csv
+
+ROOT = Path(__file__).parents[1]
 
 
 @pytest.fixture
@@ -58,6 +60,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in purposes.values())
 
 
+def test_the_readme_describes_every_job():
+    readme = (ROOT / "README.md").read_text(encoding="utf-8")
+    for name, job in (catalog.queries() | catalog.CONSUMERS).items():
+        assert f"| `{name}` | {catalog.purpose(job)} |" in readme
+
+
 def test_a_query_is_written_only_to_a_new_folder(run, stored, awkward_dir, capsys):
     command = f"query medal_table --data {awkward_dir} --out ~/medals"
     assert run(command) == 0
@@ -68,6 +76,7 @@ def test_a_query_is_written_only_to_a_new_folder(run, stored, awkward_dir, capsy
 
 def test_the_batch_job_runs_whole_or_by_layer(run, stored, landed, capsys):
     assert run("batch --landing ~/in --lake ~/lake --only silver") == 1
+    assert run("batch --landing ~/in --lake ~/lake --infer-types --quarantine") == 1
     assert run("batch --landing ~/in --lake ~/lake --infer-types --preview") == 0
     assert "avg_height" in capsys.readouterr().out
     assert stored(f"lake/bronze/{BIO}").columns == list(BIO_FIELDS)
@@ -75,24 +84,35 @@ def test_the_batch_job_runs_whole_or_by_layer(run, stored, landed, capsys):
     assert_same_rows(stored("lake/gold/avg_stats").drop("timestamp"), BATCH_AVERAGES)
 
 
+def test_a_spec_file_points_the_batch_job_at_other_tables(run, stored, tmp_path):
+    order = {"o_custkey": 1, "o_orderstatus": "O", "o_orderpriority": " HIGH"}
+    orders = [order | {"o_orderkey": key, "o_totalprice": key * 1.5} for key in (1, 3, 3)]
+    write_csv(tmp_path / "orders.csv", TABLES["orders"], orders)
+    write_csv(tmp_path / "customer.csv", TABLES["customer"], [{"c_custkey": 1, "c_acctbal": 7}])
+    assert run(f"batch --landing ~ --lake ~/lake --spec {ROOT}/examples/orders.toml") == 0
+    gold = stored("lake/gold/order_stats").drop("timestamp")
+    assert_same_rows(gold, [("high", "o", None, None, 3.0, 7.0)])
+
+
 def test_a_process_of_its_own_starts_a_session_and_reports_a_failed_check(landed, tmp_path):
     folders = ["--landing", tmp_path / "in", "--lake", tmp_path / "lake"]
     command = [sys.executable, "-m", "medalake", "batch", "--check", *folders]
-    process = subprocess.run(
-        command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300
-    )
+    process = subprocess.run(command, cwd=ROOT, capture_output=True, text=True, timeout=300)
     assert process.returncode == 1
     assert "medalake: athlete_bio fails plausible_weight" in process.stderr
     assert not (tmp_path / "lake" / "gold").exists()
 
 
-def test_deliveries_and_watched_files_reach_their_tables(run, stored, landed):
+def test_deliveries_and_watched_files_reach_their_own_lakes_only(run, stored, landed):
     assert run("daily --landing ~/in --lake ~/daily --out ~/gold") == 0
     assert_same_rows(stored("gold").drop("pairs"), BATCH_AVERAGES)
     assert run("daily --landing ~/mistyped --lake ~/daily") == 1
     assert run(f"watch {BIO} --landing ~/in/{BIO} --lake ~/watched") == 0
     assert stored(f"watched/silver/{BIO}").count() == 6
 
+    assert run("daily --landing ~/in --lake ~/watched") == 1
+    assert run(f"watch {BIO} --landing ~/in/{BIO} --lake ~/daily") == 1
+
 
 def test_a_consumer_reads_back_what_the_streaming_job_publishes(run, stored, database):
     assert run("stream --connections ~/job.toml --state ~/running") == 0

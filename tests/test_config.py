@@ -31,6 +31,13 @@ def test_the_example_connections_describe_the_streaming_job(monkeypatch):
     assert PASSWORD not in repr(job) + repr(connections)
 
 
+def test_a_job_needs_only_the_passwords_that_it_uses(monkeypatch):
+    monkeypatch.setenv("KAFKA_PASSWORD", PASSWORD)
+    monkeypatch.delenv("SOURCE_PASSWORD", raising=False)
+    connections = Connections.load(None, EXAMPLES / "connections.toml")
+    assert connections.topic("summary_messages").name == "athlete-averages"
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [

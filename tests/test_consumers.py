@@ -1,5 +1,7 @@
 """Neither the split into batches nor a crash may change what a consumer stores."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from medalake import catalog, domain
@@ -7,7 +9,9 @@ from medalake.sources.dataset import FILES_PER_BATCH_SETTING, Dataset
 from medalake.sources.landing import watch_csv
 from medalake.sources.tables import AppendTable
 from medalake.streaming.current import ReplaySafeGold
+from medalake.streaming.history import DailySnapshots
 from medalake.streaming.ingest import SummaryRows, refine_landed_rows
+from medalake.streaming.routing import DeadLetters
 from medalake.streaming.waiting import WaitingResults
 from medalake.streaming.windows import PublishSessions
 from tests.by_hand import BATCH_AVERAGES, BIO_ROWS, RESULT_ROWS
@@ -106,6 +110,23 @@ def test_a_message_waits_across_restarts_for_its_earliest_registration(huge, fee
     assert_same_rows(register(3, hours=-72), [(3,)])
 
 
+def test_a_day_at_either_end_of_the_calendar_gets_its_snapshot(feed, run):
+    ends = [datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC)]
+    add_file(feed, domain.BIO, BIO_ROWS)
+    add_file(feed, domain.RESULT_TOPIC, [message(end.year, RESULT_ROWS[3], end) for end in ends])
+    history = run(DailySnapshots).select("snapshot_date", "pairs")
+    assert_same_rows(history, [(ends[0].date(), 1), (ends[1].date(), 2)])
+
+
+def test_no_payload_stops_the_dead_letter_stream(feed, run):
+    # These payloads are made up to trouble a parser.
+    payloads = [b"\xf0\x9f", b'"\\\xff', b"[" * 5000, b'{"athlete_id":%s}' % (b"9" * 5000)]
+    sent = [message(offset, None) | {"msg_value": value} for offset, value in enumerate(payloads)]
+    add_file(feed, domain.BIO, BIO_ROWS)
+    add_file(feed, domain.RESULT_TOPIC, sent)
+    assert run(DeadLetters).count() == len(payloads)
+
+
 def test_summary_rows_are_printed_whole(feed, run, capsys):
     sport = "a sport with a name that is far longer than Spark would print"
     add_file(feed, domain.SUMMARY_TOPIC, [message(0, {"sport": sport})])

@@ -28,7 +28,8 @@ def _land(folder, **files):
 
 def test_a_bad_field_is_null_and_leaves_the_rest_of_its_line_intact(spark, tmp_path):
     header = "athlete_id,name,year"
-    lines = [header, r'1,"Ek, \"Bo\" ",1996?', "", "2", '3,"",2000,surplus', header, ",,"]
+    surplus = ",x" * 30_000
+    lines = [header, r'1,"Ek, \"Bo\" ",1996?', "", "2", f'3,"",2000{surplus}', header, ",,"]
     assert_same_rows(
         landing.read_csv(spark, _land(tmp_path, a=lines), FIELDS),
         [(1, 'Ek, "Bo" ', None), (2, None, None), (3, None, 2000), (None, None, None)],
@@ -98,6 +99,7 @@ def test_every_record_is_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, t
         '4,a"b,x,y': "bad_quoting",
         "x,Bo": "too_few_fields",
         "4,Bo,2000,": "too_many_fields",
+        "4," * 30_000: "too_many_fields",
         ",Bo,1996?": "bad_type",
         '"",Bo,2000': "missing_id",
     }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medalake.domain import BIO, BIO_FIELDS, RESULT_FIELDS, RESULTS
 from medalake.operators.expectations import Expectation, ExpectationError
+from medalake.plans.landing_checks import QUARANTINE
 from medalake.plans.medallion import ATHLETES, build_lake, layer_preview
 from medalake.sources.lake import BRONZE, GOLD, SILVER, Lake
 from tests.by_hand import BATCH_AVERAGES, BIO_ROWS, RESULT_ROWS
@@ -47,6 +48,17 @@ def test_inferred_types_give_the_same_gold(landing, lake):
     assert (types["height"], types["weight"]) == ("bigint", "string")
 
 
+def test_quarantined_lines_stay_out_of_gold(landing, lake):
+    bad_year = RESULT_ROWS[3] | {"edition_year": "1996?", "sport": "Never loaded"}
+    write_csv(landing / RESULTS / "third.csv", RESULT_FIELDS, [bad_year])
+    gold = build_lake(str(landing), lake, replace(ATHLETES, quarantine=True))
+    assert_same_rows(gold.drop("timestamp"), BATCH_AVERAGES)
+    assert_same_rows(
+        lake.read(QUARANTINE, RESULTS).select(F.substring_index("file_name", "/", -1), "reason"),
+        [("second.csv", "missing_id"), ("third.csv", "bad_type")],
+    )
+
+
 def test_missing_input_stops_the_later_layers_until_it_has_landed(tmp_path, lake):
     write_csv(tmp_path / f"{RESULTS}.csv", RESULT_FIELDS, RESULT_ROWS)
     with pytest.raises(AnalysisException, match=BIO):

@@ -80,6 +80,14 @@ def test_a_kafka_topic_is_read_from_its_start_into_the_same_envelope(spark):
     assert load.call_args.kwargs["failOnDataLoss"] is True
 
 
+def test_messages_are_appended_to_the_kafka_topic():
+    messages = mock.Mock()
+    KafkaTopic(None, "results", "broker.example.org:9093").publish(messages)
+    options = {"kafka.bootstrap.servers": "broker.example.org:9093", "topic": "results"}
+    writer = mock.call.select("key", "value").write.format("kafka").options(**options)
+    assert messages.mock_calls == writer.mode("append").save().call_list()
+
+
 def test_a_password_can_neither_break_out_of_the_login_nor_be_printed():
     options = sasl_plain("lake", 'made"up\\')
     assert options["kafka.sasl.jaas.config"].endswith(r'username="lake" password="made\"up\\";')

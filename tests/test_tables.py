@@ -1,8 +1,11 @@
 """Tables that are written batch by batch."""
 
+from math import nan
+
 import pytest
 from pyspark.sql import functions as F
 
+from medalake.operators.increments import append_unseen
 from medalake.sources import tables
 from medalake.sources.lake import SILVER, Lake
 from medalake.sources.tables import AppendTable, ReplaceTable, UpsertTable
@@ -54,6 +57,14 @@ def test_a_folder_that_belongs_to_something_else_is_left_alone(spark, tmp_path,
     assert_same_rows(lake.read(SILVER, "batches"), [("b", 2, 0)])
 
 
+def test_null_and_nan_count_as_seen_before(spark, any_size, tmp_path):
+    table = AppendTable(spark, tmp_path)
+    for number, values in enumerate([[None, nan, 0.0, 0.0], [None, nan, -0.0, 1.5, 1.5]]):
+        batch = spark.createDataFrame([(value,) for value in values], "`a.b` double")
+        append_unseen(table, batch, number)
+    assert_same_rows(table.all_batches(), [(None, 0), (nan, 0), (0.0, 0), (1.5, 1)])
+
+
 def test_upserts_replace_and_delete_keys_across_compactions(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
     batches = [
