@@ -4,9 +4,9 @@ Ids divisible by five are held out from training, so that each model's output ca
 still get their predictions like all the others.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,11 +31,12 @@ BODY_TYPES = 6
 _TYPICAL_HEIGHT, _HEIGHT_STEP = 175, 10
 _TYPICAL_BMI, _BMI_STEP = 22.5, 3
 
-# The weight model is solved directly, from a matrix with a row and a column per trait.
-_MAX_TRAITS = 1024
+# Spark's solvers want a limit on their steps. With this one they stop on their tolerance alone.
+_UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-6}
 
-_MEDAL_FEATURES = ["field_odds", "tallness", "heaviness", "country", "sport", "sex", "is_team"]
-_HASHED_FEATURES = 2**12
+_WEIGHT_NUMBERS, _WEIGHT_LABELS = ["linear", "squared"], ["sex", "decade", "sport"]
+_MEDAL_NUMBERS = ["field_odds", "tallness", "heaviness"]
+_MEDAL_LABELS = ["country", "sport", "sex", "is_team"]
 _LEAST_PROBABILITY = 1e-4
 _GREATEST_EVEN_CHANCE = 0.97
 
@@ -55,6 +56,22 @@ def _tallness() -> Column:
     return (F.col("height") - _TYPICAL_HEIGHT) / _HEIGHT_STEP
 
 
+def _as_labels(names: list[str]) -> list[Column]:
+    """Columns as text that is never null or empty, so that a missing value is a label too."""
+    return [F.concat_ws("=", F.lit(name), F.col(name).cast("string")).alias(name) for name in names]
+
+
+def _over_sparse_features(solver: Estimator, numbers: list[str], labels: list[str]) -> Pipeline:
+    """A model with a feature for each number and for every label seen, however many there are."""
+    places, flags = ([f"{name}_{kind}" for name in labels] for kind in ("place", "flags"))
+    indexer = StringIndexer(
+        inputCols=labels, outputCols=places, handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
+    encoder = OneHotEncoder(inputCols=places, outputCols=flags)
+    assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+    return Pipeline(stages=[indexer, encoder, assembler, solver])
+
+
 def athlete_profiles(bio: DataFrame) -> DataFrame:
     """One row per athlete, with their greatest plausible measures, sex and decade of birth."""
     return (
@@ -76,7 +93,6 @@ def _describe_athletes(bio: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy("athlete_id")
         .agg(commonest("sport", "count").alias("sport"))
     )
-    traits = (F.concat_ws("=", F.lit(name), name) for name in ("sex", "decade", "sport"))
     return (
         require_present(athlete_profiles(bio), ["height"])
         .join(main_sports, "athlete_id", "left")
@@ -86,7 +102,7 @@ def _describe_athletes(bio: DataFrame, results: DataFrame) -> DataFrame:
             _is_held_out("athlete_id").alias("held_out"),
             _tallness().alias("linear"),
             (_tallness() ** 2).alias("squared"),
-            F.array(*traits).alias("traits"),
+            *_as_labels(_WEIGHT_LABELS),
         )
     )
 
@@ -103,14 +119,13 @@ def predict_weights(bio: DataFrame, results: DataFrame) -> DataFrame:
     if training.isEmpty():
         scored = athletes.withColumn("prediction", _TYPICAL_BMI * (F.col("height") / 100) ** 2)
     else:
-        stages = [
-            CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS),
-            VectorAssembler(inputCols=["linear", "squared", "flags"], outputCol="features"),
-            LinearRegression(weightCol="count", solver="normal", regParam=0.05),
-        ]
-        alike = training.groupBy("linear", "squared", "traits")
-        with cached(alike.agg(F.avg("weight").alias("label"), F.count("*").alias("count"))) as rows:
-            scored = Pipeline(stages=stages).fit(rows).transform(athletes)
+        ridge = LinearRegression(
+            weightCol="count", solver="l-bfgs", regParam=0.05, **_UNTIL_CONVERGED
+        )
+        model = _over_sparse_features(ridge, _WEIGHT_NUMBERS, _WEIGHT_LABELS)
+        alike = training.groupBy(*_WEIGHT_NUMBERS, *_WEIGHT_LABELS)
+        rows = materialize(alike.agg(F.avg("weight").alias("label"), F.count("*").alias("count")))
+        scored = model.fit(rows).transform(athletes)
     predicted = _clamp(F.col("prediction"), *PLAUSIBLE["weight"])
     return scored.select("athlete_id", *MEASURES, "held_out", predicted.alias("predicted_weight"))
 
@@ -140,8 +155,10 @@ def _describe_entries(results: DataFrame, bio: DataFrame) -> DataFrame:
     chance = _clamp(len(MEDALS) / F.col("rivals"), _LEAST_PROBABILITY, _GREATEST_EVEN_CHANCE)
     heaviness = (body_mass_index("height", "weight") - _TYPICAL_BMI) / _BMI_STEP
     return described.select(
-        *entries.columns,
-        "sex",
+        "result_id",
+        "athlete_id",
+        "won",
+        *_as_labels(_MEDAL_LABELS),
         _is_held_out("result_id").alias("held_out"),
         chance.alias("even_chance"),
         F.log(chance / (1 - chance)).alias("field_odds"),
@@ -157,20 +174,14 @@ def predict_medals(results: DataFrame, bio: DataFrame) -> DataFrame:
     country, sport, sex and physique adjust it. No feature is derived from a medal or a place.
     All are discrete, so the optimizer passes over one weighted row per kind of entry.
     """
-    entries = materialize(_describe_entries(results, bio))
-    training = entries.where(~F.col("held_out"))
+    entries, label = _describe_entries(results, bio), F.col("won").cast("double").alias("label")
+    kinds = entries.where(~F.col("held_out")).groupBy(*_MEDAL_NUMBERS, *_MEDAL_LABELS, label)
+    training = materialize(kinds.count())
     if training.isEmpty():
         scored = entries.withColumn("chance", F.col("even_chance"))
     else:
-        label = F.col("won").cast("double").alias("label")
-        stages = [
-            FeatureHasher(
-                inputCols=_MEDAL_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
-            ),
-            LogisticRegression(weightCol="count", regParam=0.002, maxIter=15, tol=1e-4),
-        ]
-        with cached(training.groupBy(*_MEDAL_FEATURES, label).count()) as rows:
-            model = Pipeline(stages=stages).fit(rows)
+        logistic = LogisticRegression(weightCol="count", regParam=0.002, **_UNTIL_CONVERGED)
+        model = _over_sparse_features(logistic, _MEDAL_NUMBERS, _MEDAL_LABELS).fit(training)
         chance = vector_to_array(F.col("probability"))[1]
         scored = model.transform(entries).withColumn("chance", chance)
     probability = _clamp(F.col("chance"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)

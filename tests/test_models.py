@@ -65,6 +65,19 @@ def test_predicted_weights_beat_the_line_on_height(spark, data_dir):
     assert _rmse(unseen.predicted_weight, unseen.weight) <= 0.95 * _rmse(line, unseen.weight)
 
 
+def test_every_sport_has_its_own_effect_however_many_there_are(spark):
+    athletes = spark.range(7500).toDF("athlete_id")
+    sport = F.floor(F.col("athlete_id") / 5)
+    unknown = dict.fromkeys(["sex", "born"], F.lit(None).cast("string"))
+    bio = athletes.withColumns(
+        unknown | {"height": F.lit("180"), "weight": (50 + sport % 60).cast("string")}
+    )
+    results = athletes.withColumn("sport", sport.cast("string"))
+    unseen = models.predict_weights(bio, results).where("held_out").toPandas()
+    assert len(unseen) == 1500
+    assert (unseen.predicted_weight - unseen.weight).abs().max() < 1
+
+
 def test_held_out_weights_affect_no_prediction(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     altered = data.bio.withColumn("weight", F.expr("if(athlete_id % 5 = 0, '219', weight)"))
