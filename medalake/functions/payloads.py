@@ -1,30 +1,38 @@
 """JSON payloads: the two repairs for twice-encoded objects, and strict parsing."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# JSON's names for Spark's variant types. All other types are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+# No payload can know this, and so none can pass its own text off as the end of the wrapper.
+_END = f"end{secrets.token_hex(6)}"
+
+# JSON's types by the first character of a value in `tagged_fields`. All others start numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def parse_json(text: Column, data_type: str) -> Column:
-    """The JSON value in the text as this type, or null if it is broken or of another kind.
+    """The JSON value in the text as a struct, a map or a string; null if it is broken or not that.
 
     In a struct, a missing or mistyped field is null and leaves the others intact. Spark would
-    overlook anything after a top-level value, so the text is parsed as the first of two elements.
+    overlook anything after a top-level value, so the text is parsed as the first of two elements,
+    and the second must be the marker that was put after it.
     """
-    in_brackets = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(in_brackets, f"array<{data_type}>", _STRICT_JSON)
-    if_two = F.filter(F.array(elements), lambda found: F.size(found) == 2)
-    return F.get(if_two, 0)[0]
+    is_text, is_struct = data_type == "string", data_type.startswith("struct<")
+    marker = f'"{_END}"' if is_text else f'{{"{_END}":""}}'
+    element = f"{data_type[:-1]}, {_END} string>" if is_struct else data_type
+    in_brackets = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
+    elements = F.from_json(in_brackets, f"array<{element}>", _STRICT_JSON)
+
+    def is_whole(found: Column) -> Column:
+        last = F.get(found, 1)
+        return (F.size(found) == 2) & (last == _END if is_text else last[_END].isNotNull())
+
+    whole = F.filter(F.array(elements), is_whole)
+    return F.get(F.transform(whole, lambda v: v[0].dropFields(_END) if is_struct else v[0]), 0)
 
 
 def unwrap(text: Column) -> Column:
@@ -54,8 +62,18 @@ def strip(text: Column) -> Column:
     return F.when(has_no_quotes, bare).otherwise(strip_outer_quotes(bare))
 
 
+def tagged_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map of texts, in which each value shows its type.
+
+    Names and strings have an ``s`` put before them. Other values are their JSON, or null for null,
+    so nothing that is nested has to be interpreted.
+    """
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')
+    return parse_json(tagged, "map<string, string>")
+
+
 def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant."""
-    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    """The JSON name for the type of a value in `tagged_fields`."""
     names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+    others = F.when(value.isNull(), "null").otherwise("number")
+    return F.coalesce(F.try_element_at(names, F.left(value, F.lit(1))), others)

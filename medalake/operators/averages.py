@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from medalake.functions.names import column
 from medalake.functions.parsing import finite, to_double, to_finite_double
 from medalake.operators.skew import fits_broadcast
 
@@ -46,7 +47,7 @@ class Averages:
 
     def summarize(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         """One row per group, with its averages."""
-        return self.totals(facts, dimension).select(*self.group_by, *self.means())
+        return self.totals(facts, dimension).select(*self._labels(), *self.means())
 
     def totals(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         """One row per group, with its totals."""
@@ -69,56 +70,60 @@ class Averages:
         if not fits_broadcast(right):
             left = self._reduce(left)
         scaled = [
-            (F.col(total) * F.col("_partners" if name in in_facts else "_facts")).alias(total)
+            (column(total) * F.col("_partners" if name in in_facts else "_facts")).alias(total)
             for name in self.measures
             for total in (f"sum_{name}", f"count_{name}")
         ]
         pairs = (F.col("_facts") * F.col("_partners")).alias("pairs")
-        return left.join(right, JOIN_KEY, how).select(JOIN_KEY, *self.group_by, pairs, *scaled)
+        return left.join(right, JOIN_KEY, how).select(JOIN_KEY, *self._labels(), pairs, *scaled)
 
     def sums(self) -> list[Column]:
         """Aggregates that add up totals."""
-        return [F.sum(name).alias(name) for name in self.total_columns]
+        return [F.sum(column(name)).alias(name) for name in self.total_columns]
 
     def add_up(self, totals: DataFrame) -> DataFrame:
         """One row of totals per group, from any number of them."""
-        return totals.groupBy(*self.group_by).agg(*self.sums())
+        return totals.groupBy(*self._labels()).agg(*self.sums())
 
     def means(self) -> list[Column]:
         """The ``avg_`` columns of a row of totals; null for a measure without values."""
         return [
-            F.try_divide(f"sum_{name}", f"count_{name}").alias(f"avg_{name}")
+            F.try_divide(column(f"sum_{name}"), column(f"count_{name}")).alias(f"avg_{name}")
             for name in self.measures
         ]
 
     def report(self, totals: DataFrame) -> DataFrame:
         """Totals as the group, its ``pairs`` and its averages."""
-        return totals.select(*self.group_by, "pairs", *self.means())
+        return totals.select(*self._labels(), "pairs", *self.means())
 
-    def _number(self, table: DataFrame, name: str) -> Column:
+    def number(self, table: DataFrame, name: str) -> Column:
+        """A measure as a double, or null where its mean skips it."""
         if isinstance(table.schema[name].dataType, NumericType):
-            value = F.col(name).cast("double")
+            value = column(name).cast("double")
             return finite(value) if self.finite_only else value
         return to_finite_double(name) if self.finite_only else to_double(name)
 
+    def _labels(self) -> list[Column]:
+        return [column(name) for name in self.group_by]
+
     def _as_totals(self, table: DataFrame, key: str, own: set[str], row_count: str) -> DataFrame:
         """Each row as totals, over those labels and measures that are the table's own."""
-        labels = [name for name in self.group_by if name in own]
+        labels = [column(name) for name in self.group_by if name in own]
         measures = [name for name in self.measures if name in own]
-        times = (F.col(self.times) if self.times in own else F.lit(1)).cast("bigint")
+        times = (column(self.times) if self.times in own else F.lit(1)).cast("bigint")
         totals = [times.alias(row_count)]
         for name in measures:
-            value = F.col(f"_{name}")
+            value = column(f"_{name}")
             totals.append((value * times).alias(f"sum_{name}"))
             totals.append(F.nvl2(value, times, F.lit(0)).alias(f"count_{name}"))
-        numbers = table.withColumns({f"_{name}": self._number(table, name) for name in measures})
-        return numbers.select(F.col(key).alias(JOIN_KEY), *labels, *totals)
+        numbers = table.withColumns({f"_{name}": self.number(table, name) for name in measures})
+        return numbers.select(column(key).alias(JOIN_KEY), *labels, *totals)
 
     def _reduce(self, totals: DataFrame) -> DataFrame:
         """One table's totals, added up per key and labels."""
         keys = [name for name in totals.columns if name in (JOIN_KEY, *self.group_by)]
-        sums = (F.sum(name).alias(name) for name in totals.columns if name not in keys)
-        return totals.groupBy(keys).agg(*sums)
+        sums = (F.sum(column(name)).alias(name) for name in totals.columns if name not in keys)
+        return totals.groupBy(*map(column, keys)).agg(*sums)
 
 
 def stamp(rows: DataFrame, at: datetime | None = None) -> DataFrame:

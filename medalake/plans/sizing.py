@@ -1,5 +1,7 @@
 """Sketches of the results table, for sizing reads, joins and topics in bounded memory."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,25 +35,26 @@ def estimate_athletes(results: DataFrame) -> DataFrame:
 def balanced_ranges(table: DataFrame, key: str, count: int = 10) -> DataFrame:
     """Ranges of an integer key with about equal numbers of rows; null keys go to the first.
 
-    A quantile sketch places the cuts and a second pass counts exactly. The ``upper_id`` values
-    are what `Database.read_between` takes.
+    A quantile sketch places the cuts roughly. It holds doubles, and up to 2,048 large ids share one
+    double, so a second pass counts the ids on each cut one by one, and those between cuts together.
+    The ``upper_id`` values are what `Database.read_between` takes.
     """
     shares = [number / count for number in range(1, count + 1)]
-    cuts = table.approxQuantile(key, shares, _RANK_ERROR)
-    # The sketch holds doubles, which miss very large ids, so each cut is moved to a real id.
-    reached = [F.col(key).cast("double") <= cut for cut in cuts or [0.0]]
-    uppers = F.array(*(F.max(F.when(within, F.col(key))) for within in reached))
-    sizes = F.array(*(F.count_if(within | F.col(key).isNull()) for within in reached))
-    ranges = table.agg(uppers.alias("uppers"), sizes.alias("sizes")).select(
-        "*", F.posexplode("uppers").alias("index", "upper_id")
-    )
-    this, previous = F.col("index"), F.col("index") - 1
-    return ranges.where(F.col("upper_id").isNotNull()).select(
-        (this + 1).alias("range_no"),
-        F.get("uppers", previous).alias("after_id"),
-        "upper_id",
-        (F.get("sizes", this) - F.coalesce(F.get("sizes", previous), F.lit(0))).alias("row_count"),
-    )
+    cuts, rough = table.approxQuantile(key, shares, _RANK_ERROR), F.col(key).cast("double")
+    cuts_below = sum(((rough > cut).cast("int") for cut in cuts), F.lit(0))
+    counted = table.groupBy(cuts_below, F.when(rough.isin(cuts), F.col(key)))
+    sizes = {last: size for *_, last, size in counted.agg(F.max(key), F.count("*")).collect()}
+    nulls, ids = sizes.pop(None, 0), sorted(sizes)
+    reached = dict(zip(ids, accumulate(map(sizes.get, ids))))
+    ranges, after, done = [], None, -nulls
+    for number, (share, cut) in enumerate(zip(shares, cuts), start=1):
+        on_cut = [value for value in ids if float(value) == cut]
+        far_enough = (value for value in on_cut if reached[value] >= share * reached[ids[-1]])
+        upper = next(far_enough, on_cut[-1])
+        ranges.append((number, after, upper, reached[upper] - done))
+        after, done = upper, reached[upper]
+    columns = "range_no int, after_id bigint, upper_id bigint, row_count bigint"
+    return table.sparkSession.createDataFrame(ranges, columns)
 
 
 def approx_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFrame:

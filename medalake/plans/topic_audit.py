@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medalake.domain import GROUP, RESULT_TOPIC, SUMMARY_TOPIC, result_payload
 from medalake.functions.aggregates import sum_if
 from medalake.functions.parsing import once_per_row
-from medalake.functions.payloads import json_type, parse_json, unwrap
+from medalake.functions.payloads import json_type, tagged_fields, unwrap
 from medalake.functions.times import millis_between, parse_instant, utc_date
 from medalake.operators.latest import latest_by
 from medalake.operators.messages import decode
@@ -40,11 +40,14 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the payloads, with how often and when it was seen."""
-    payload = parse_json(unwrap(F.col("msg_value").cast("string")), "map<string, variant>")
+    payload = tagged_fields(unwrap(F.col("msg_value").cast("string")))
     return (
         messages.select("broker_ts", once_per_row(payload).alias("payload"))
-        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("payload"))))
-        .groupBy("field_name", json_type(F.col("payload")[F.col("field_name")]).alias("json_type"))
+        .withColumn("tagged_name", F.explode(F.array_distinct(F.map_keys("payload"))))
+        .groupBy(
+            F.substr("tagged_name", F.lit(2)).alias("field_name"),
+            json_type(F.col("payload")[F.col("tagged_name")]).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_ts").alias("first_seen"),

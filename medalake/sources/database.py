@@ -11,6 +11,7 @@ from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medalake.session import is_local
 
@@ -59,10 +60,13 @@ class Database:
         """Every row of a table once, with one task per range."""
         if ranges.bounds:
             return self._read_strides(table, ranges, *ranges.bounds)
-        keys = self._read_strides(table, ranges, *self._bounds(table, ranges.column))
+        lowest, highest = self._bounds(table, ranges.column)
+        # The sketch holds doubles, in which very large keys differ only by their offsets.
+        offset = F.col(ranges.column).cast("decimal(20)") - lowest
+        keys = self._read_strides(table, ranges, lowest, highest).select(offset.alias("offset"))
         shares = [number / ranges.count for number in range(1, ranges.count)]
-        cuts = keys.approxQuantile(ranges.column, shares, _RANGE_ERROR / ranges.count)
-        return self.read_between(table, ranges.column, cuts)
+        cuts = keys.approxQuantile("offset", shares, _RANGE_ERROR / ranges.count)
+        return self.read_between(table, ranges.column, [lowest + int(cut) for cut in cuts])
 
     def read_between(self, table: str, column: str, cuts: Sequence[int]) -> DataFrame:
         """Every row of a table once, in ranges that end at the given keys, and one beyond them."""

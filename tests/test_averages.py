@@ -48,3 +48,10 @@ def test_negative_weights_take_rows_back(tables):
 
 def test_the_stamp_has_whole_milliseconds(spark):
     assert_same_rows(stamp(spark.range(1), at(microseconds=1999)), [(0, at(milliseconds=1))])
+
+
+def test_names_may_have_dots(spark):
+    facts = spark.createDataFrame([(1, "a", 2.0), (1, "a", 4.0)], ["f.id", "the.kind", "net.eur"])
+    dimension = spark.createDataFrame([(1, "180")], ["d.id", "h.cm"])
+    means = Averages("f.id", "d.id", ("the.kind",), ("net.eur", "h.cm")).summarize(facts, dimension)
+    assert means.first().asDict() == {"the.kind": "a", "avg_net.eur": 3, "avg_h.cm": 180}

@@ -11,10 +11,12 @@ from medalake.plans import sizing
 from tests.datasets import add_file
 
 
-@pytest.fixture(scope="module", params=["skewed", "awkward", "one huge id"])
+@pytest.fixture(scope="module", params=["skewed", "awkward", "one huge id", "huge ids in a row"])
 def results(request, awkward):
     if request.param == "awkward":
         return awkward[RESULTS]
+    if request.param == "huge ids in a row":
+        return [{"result_id": 2**62 + step} for step in range(2000)]
     if request.param == "one huge id":
         return [{"result_id": 2**63 - 1, "athlete_id": -1, "sport": "", "edition_year": 0}, {}]
     rng = random.Random(11)

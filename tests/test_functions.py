@@ -82,12 +82,22 @@ def test_unwrapping_decodes_escapes_and_leaves_bare_payloads_alone(assert_maps):
 
 def test_json_must_be_whole_and_strict(assert_maps):
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '[{"a":1}]', '{"a":1']
+    broken += ['{"a":1},null] junk', '{"a":1},{}]', '{"a":1}]']
     assert_maps(
         lambda value: payloads.parse_json(value, "struct<a int>")["a"],
         dict.fromkeys(broken) | {' {"a" : 1, "b": [2]} ': 1, '{"a":"1"}': None, '{"A":1}': None},
     )
 
 
+def test_a_fields_type_is_told_whatever_is_nested_beside_it(assert_maps):
+    values = {"1e3": "number", '"1"': "string", r'"\"{"': "string", '""': "string", "null": "null"}
+    values |= {"false": "boolean", '[{"k":1,"k":2}]': "array", "{}": "object"}
+    assert_maps(
+        lambda value: payloads.json_type(payloads.tagged_fields(value)["sa"]),
+        {f'{{"o":{{"k":1,"k":2}},"a": {value}}}': name for value, name in values.items()},
+    )
+
+
 def test_only_real_instants_in_the_full_form_are_read(assert_maps):
     proper = {"2026-05-04T08:54:12.957Z": datetime(2026, 5, 4, 8, 54, 12, 957_000, UTC)}
     improper = ["2026-02-30T08:54:12.957Z", "2026-05-04T24:00:00.000Z", "2026-05-04T08:54:12Z"]
