@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from medalake.operators.joins import skew_join
 from medalake.operators.skew import HotKeys
-from medalake.workspace import materialize
+from medalake.workspace import materialize, release
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -60,8 +60,9 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
     while remaining:
         rank = F.xxhash64(F.lit(len(steps)), "leader") if stalled else F.col("leader")
         steps.append(_elect_leaders(edges, rank))
-        before = remaining
-        edges, remaining = _store_edges(_follow(edges, ["a", "b"], steps[-1]))
+        earlier, before = edges, remaining
+        edges, remaining = _store_edges(_follow(earlier, ["a", "b"], steps[-1]))
+        release(earlier)
         stalled = remaining > before / 2
     return steps
 
@@ -75,7 +76,10 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     # Going backwards, each step's table meets only the smaller one after it.
     roots = steps.pop()
     while steps:
-        roots = materialize(_follow(steps.pop(), ["leader"], roots))
+        step, later = steps.pop(), roots
+        roots = materialize(_follow(step, ["leader"], later))
+        release(step)
+        release(later)
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -13,7 +13,7 @@ from medalake.operators.components import connected_groups, star_edges
 from medalake.operators.joins import skew_join
 from medalake.operators.skew import HotKeys
 from medalake.sources.dataset import Dataset
-from medalake.workspace import materialize
+from medalake.workspace import materialize, release
 
 DAMPING = 0.85
 RATING_STEPS = 10
@@ -89,7 +89,10 @@ def rate_athletes(results: DataFrame, steps: int = RATING_STEPS) -> DataFrame:
         losses = defeats.join(losses_of_winners, credit, "athlete_id")
         from_credit = defeats.hand_over(losses.withColumn("share", losses.share * losses.credit))
         from_base = pull.select("athlete_id", (pull.credit * base).alias("share"))
+        earlier = credit
         credit, base = defeats.settle(from_credit.unionByName(from_base))
+        if earlier is not pull:
+            release(earlier)
     rating = (base + F.coalesce("credit", F.lit(0.0))).alias("rating")
     return defeats.athletes.join(credit, "athlete_id", "left").select("athlete_id", "wins", rating)
 

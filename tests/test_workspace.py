@@ -6,6 +6,7 @@ import pytest
 
 from medalake import workspace
 from medalake.session import default_settings, side_by_side
+from medalake.sources import files
 from medalake.sources.database import scratch_database
 
 
@@ -36,6 +37,15 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
+def test_only_materialized_rows_can_be_released(spark):
+    stored = workspace.materialize(spark.range(3))
+    paths = stored.inputFiles()
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(*paths))
+    workspace.release(stored)
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 def test_default_settings_yield_to_the_callers_and_are_taken_back(spark, configure):
     configure({"spark.medalake.chosen": "caller"})
     ours = {"spark.medalake.chosen": "job", "spark.medalake.open": "job"}
