@@ -19,8 +19,8 @@ from medalake.session import application_session
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, GOLD, PREVIEW_ROWS, SILVER, Lake
 from medalake.sources.landing import watch_csv
-from medalake.sources.tables import AppendTable
-from medalake.streaming.ingest import refine_landed_rows
+from medalake.sources.tables import DistinctTable
+from medalake.streaming.ingest import SummaryRows, refine_landed_rows
 from medalake.streaming.summary import open_summary
 
 Arguments = argparse.Namespace
@@ -74,7 +74,7 @@ def run_watch(args: Arguments) -> None:
     spark = application_session()
     fields = medallion.ATHLETES.csv_fields[args.table]
     landed = watch_csv(spark, args.landing, fields, args.max_files)
-    silver = AppendTable(spark, Lake(spark, args.lake).path(SILVER, args.table))
+    silver = DistinctTable(spark, Lake(spark, args.lake).path(SILVER, args.table))
     refine_landed_rows(landed, silver, follow=args.follow).awaitTermination()
 
 
@@ -95,7 +95,11 @@ def run_consumer(args: Arguments) -> None:
     """Bring a consumer's table up to date with its topic."""
     spark = application_session()
     sources = Dataset(spark, args.data) if args.data else Connections.load(spark, args.connections)
-    catalog.CONSUMERS[args.name](spark, args.state).consume(sources, args.follow).awaitTermination()
+    kind = catalog.CONSUMERS[args.name]
+    if args.fields and kind is not SummaryRows:
+        raise ValueError("Only summary-rows takes --fields.")
+    settings = {"fields": dict.fromkeys(args.fields.split(","), "string")} if args.fields else {}
+    kind(spark, args.state, **settings).consume(sources, args.follow).awaitTermination()
 
 
 def show_consumer(args: Arguments) -> None:
@@ -164,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     consume = add("consume", run_consumer, "--state", "--follow")
     add_name(consume, list(catalog.CONSUMERS))
+    consume.add_argument("--fields", help="the payload fields for summary-rows, joined by commas")
     sources = consume.add_mutually_exclusive_group(required=True)
     for option in ("--connections", "--data"):
         sources.add_argument(option, help=_OPTIONS[option]["help"])

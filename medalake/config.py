@@ -145,6 +145,7 @@ class Connections:
             athlete_ranges=self._ranges("athlete_id"),
             max_per_batch=results.get("max_per_batch"),
             skip_lost=results.get("skip_lost", False),
+            columns=self.settings["databases"]["target"].get("columns"),
         )
 
     def _ranges(self, column: str) -> KeyRanges:

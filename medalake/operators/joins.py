@@ -52,18 +52,18 @@ def skew_join(
 
 
 def enrich(
-    facts: DataFrame, dimension: DataFrame, key: str, prefix: str, backlog: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, prefix: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """One row per fact and dimension row of its key; clashing dimension columns get the prefix.
 
-    Either table may have hot keys. Those of a stream of facts are looked for in its ``backlog``.
+    Either table may have hot keys. Those of a stream of facts must be given as ``hot``.
     """
     dimension = prefix_collisions(dimension, facts, key, prefix)
     names = [*facts.columns, *(name for name in dimension.columns if name != key)]
     keys = [key]
     if not fits_broadcast(dimension):
         facts, dimension = (rows.where(column(key).isNotNull()) for rows in (facts, dimension))
-        hot_facts = HotKeys(facts if backlog is None else backlog, [key])
+        hot_facts = hot or HotKeys(facts, [key])
         hot_dimension = HotKeys(dimension, [key])
         if hot_dimension.lanes:
             dimension, facts = hot_dimension.salt(dimension, facts, "_dimension_lane")

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from medalake.functions.names import column
 from medalake.operators.frequent import frequent_values
+from medalake.sources import files
 
 # A key with less than this share of the rows is never hot, which bounds the number of hot keys at
-# twice its inverse.
+# twice its inverse. Spark's adaptive skew join splits the partitions of such lesser keys.
 LEAST_HOT_SHARE = 0.001
 
 # Parts fall into shuffle partitions at random, so it takes a few for each to fill them evenly.
 _PARTS_PER_PARTITION = 4
 
+# Every cut in time has a fixed cost, so a small batch on a large cluster gets only a few.
+_FEWEST_CHUNKS, _LEAST_CHUNK_BYTES = 256, 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size. It is huge for a source that reports none."""
@@ -51,6 +55,9 @@ class HotKeys:
     @cached_property
     def lanes(self) -> dict[int, int]:
         """For the hash of each hot key, the number of parts that its share of the rows needs."""
+        return self._find_lanes()
+
+    def _find_lanes(self) -> dict[int, int]:
         if fits_broadcast(self.table):
             return {}
         parts = _parts(self.table.sparkSession)
@@ -74,12 +81,34 @@ class HotKeys:
         return F.xxhash64(*(column(name).try_cast(types[name].dataType) for name in self.on))
 
 
+class StreamKeys(HotKeys):
+    """The hot keys of a stream, whose plan is made before its rows are known.
+
+    They are the ``declared`` values, and those that were hot in the backlog at the first start.
+    These are kept in a ``note``, so that a restart need not read the backlog again.
+    """
+
+    def __init__(self, backlog: DataFrame, key: str, declared: Sequence[object], note: str):
+        super().__init__(backlog, [key])
+        self.declared = declared
+        self.note = note
+
+    def _find_lanes(self) -> dict[int, int]:
+        spark = self.table.sparkSession
+        if not files.exists(spark, self.note):
+            files.write_note(spark, self.note, list(super()._find_lanes().items()))
+        keys = spark.range(1).select(F.explode(F.lit(list(self.declared))).alias(*self.on))
+        declared = {key: _parts(spark) for (key,) in keys.select(self._hash()).collect()}
+        return declared | dict(files.read_note(spark, self.note))
+
+
 def with_time_chunks(rows: DataFrame, time: str, name: str) -> DataFrame:
     """Number periods with about equally many rows, and add each row's as the column ``name``.
 
     The periods come from an extra pass over the times, so even a burst is shared among all tasks.
     """
-    chunks = _parts(rows.sparkSession)
+    worthwhile = max(_FEWEST_CHUNKS, estimated_bytes(rows) // _LEAST_CHUNK_BYTES)
+    chunks = min(_parts(rows.sparkSession), worthwhile)
     timed = rows.withColumn("_micros", F.unix_micros(time))
     cuts = timed.approxQuantile("_micros", [cut / chunks for cut in range(chunks)], 0.5 / chunks)
     splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})

@@ -1,18 +1,17 @@
 """Keeping silver and gold current without rebuilding them."""
 
 import logging
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalake.domain import BIO, GROUP, MEASURES, RESULT_LINES, RESULTS
+from medalake.domain import BIO, GROUP, RESULT_LINES, RESULTS
 from medalake.functions.names import ddl
-from medalake.functions.parsing import to_finite_double
 from medalake.operators.cleaning import normalize_text, refine, require_present
-from medalake.operators.increments import add_to_totals, append_unseen, replace_totals
+from medalake.operators.increments import RevisableTotals, add_to_totals
 from medalake.operators.joins import narrow_to
+from medalake.operators.latest import latest_by
 from medalake.plans.common import FINITE_PHYSIQUE, refined_register
 from medalake.plans.medallion import ATHLETES, refine_table
 from medalake.plans.register import AthleteDimension
@@ -21,91 +20,120 @@ from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import GOLD, SILVER, Lake
 from medalake.sources.landing import deliveries, read_csv
-from medalake.sources.tables import BATCH_NO, AppendTable, ReplaceTable, UpsertTable
+from medalake.sources.tables import BATCH_NO, WRITTEN_IN, DistinctTable, ReplaceTable, UpsertTable
 from medalake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A value beyond this has pushed digits of its group's other values out of the sum for good.
-_LARGEST_RETRACTABLE = 1e6
-
-_SIGNED_PHYSIQUE = replace(FINITE_PHYSIQUE, times="times")
-
-
-def gold_totals(lake: Lake) -> UpsertTable:
-    """The lake's gold table in the form that can be updated: totals rather than averages."""
-    return UpsertTable(lake.spark, lake.path(GOLD, "running_stats"), GROUP)
-
 
 class DailyLake:
-    """Silver and gold tables that take in the landed files one daily delivery at a time.
+    """Silver and gold tables that take in the landed files one delivery at a time.
 
-    A delivery has the same batch number in all three tables, and gold is written last. So a
-    delivery that broke off is completed by the next run, and a finished one is never read again.
-    It needs a lake of its own, as the batch job keeps silver in another form.
+    A journal gives each delivery its date, its files and its batch number in all three tables, of
+    which gold is written last. So a delivery that broke off is completed by the next run, and a
+    finished file is never read again. It needs a lake of its own, as the batch job replaces silver.
     """
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
         self.silver = {
-            name: AppendTable(lake.spark, lake.path(SILVER, name)) for name in ATHLETES.sources
+            name: DistinctTable(lake.spark, lake.path(SILVER, name)) for name in ATHLETES.sources
         }
-        self.gold = gold_totals(lake)
+        self.gold = UpsertTable(lake.spark, lake.path(GOLD, "running_stats"), GROUP)
         self._journal = files.join(self.gold.path, "_deliveries")
 
     def refresh(self, landing: str) -> list[date]:
-        """Take in the new ``<landing>/<table>/landed_on=<date>`` folders; return their dates.
+        """Take in the new files in ``<landing>/<table>/landed_on=<date>``; return their dates.
 
-        A day's files must all have landed by now, and days must not land out of order.
+        Files that join a day already taken in are a further delivery. If a later day has been taken
+        in since, they count from that day. A new day must not be older than the others.
         """
         if not files.exists(self.spark, landing):
             raise FileNotFoundError(f"There is no landing folder {landing}")
-        landed = {name: deliveries(self.spark, files.join(landing, name)) for name in self.silver}
-        begun = self._begun()
-        if any(table.has(len(begun)) for table in self.silver.values()):
-            raise FileExistsError("The lake's silver tables have batches from another job.")
-        days = sorted(set(begun).union(*landed.values()))
-        if days[: len(begun)] != begun:
-            raise ValueError(f"A new delivery in {landing} is older than that of {begun[-1]}.")
-        for day in days[len(begun) :]:
-            files.touch(self.spark, files.join(self._journal, day.isoformat()))
-        unfinished = days[self.gold.last_batch() + 1 :]
+        landed = {
+            path: day for name in self.silver for path, day in deliveries(self.spark, landing, name)
+        }
+        journal = self._extend_journal(landed)
+        unfinished = [day for day, _ in journal[self.gold.last_batch() + 1 :]]
 
         def extend_silver(name: str) -> None:
-            for batch_no in range(self.silver[name].last_batch() + 1, len(days)):
-                log.info("Taking in the %s of %s", name, days[batch_no])
-                rows = self._rows(name, landed[name].get(days[batch_no]))
-                append_unseen(self.silver[name], rows, batch_no)
+            for batch_no in range(self.silver[name].last_batch() + 1, len(journal)):
+                day, paths = journal[batch_no]
+                log.info("Taking in the %s of %s", name, day)
+                own = [path for path in paths if path in landed and path.startswith(f"{name}/")]
+                rows = self._rows(name, [files.literal(files.join(landing, path)) for path in own])
+                self.silver[name].append(rows, batch_no)
 
         try:
             side_by_side(self.spark, extend_silver, self.silver)
         finally:
             # A bad delivery must not hold back the ones before it.
             self._extend_gold()
-        return unfinished
+        return sorted(set(unfinished))
 
     def averages(self) -> DataFrame:
         """Every gold group as it now stands."""
         return FINITE_PHYSIQUE.report(self.gold.read())
 
     def changed_groups(self) -> DataFrame:
-        """For every delivery so far, the groups that gained pairs, as they stood after it."""
-        if self.gold.exists():
-            changes, landed_on = self.gold.all_batches(), F.lit(self._begun())[F.col(BATCH_NO)]
-        else:
-            changes = FINITE_PHYSIQUE.totals(self._rows(RESULTS, None), self._rows(BIO, None))
-            landed_on = F.lit(None).cast("date")
-        return FINITE_PHYSIQUE.per("landed_on").report(changes.withColumn("landed_on", landed_on))
-
-    def _begun(self) -> list[date]:
-        """The deliveries that have been begun. A delivery's place here is its batch number."""
-        return [date.fromisoformat(name) for name in files.names_in(self.spark, self._journal)]
-
-    def _rows(self, name: str, folder: str | None) -> DataFrame:
+        """For every day so far, the groups that gained pairs, as they stood at its end."""
+        daily = FINITE_PHYSIQUE.per("landed_on")
+        if not self.gold.exists():
+            results = self._rows(RESULTS, []).withColumn("landed_on", F.lit(None).cast("date"))
+            return daily.report(daily.totals(results, self._rows(BIO, [])))
+        days = F.lit([day for day, _ in self._read_journal()])
+        changes = self.gold.all_batches().withColumn("landed_on", days[F.col(BATCH_NO)])
+        return daily.report(latest_by(changes, daily.group_by, [BATCH_NO]))
+
+    def gains_since(self, first: int) -> DataFrame:
+        """The totals that each delivery from this one on adds, all at once however many they are.
+
+        A pair belongs to the delivery of the later of its two rows. New results meet all athletes,
+        and earlier results only the new athletes.
+        """
+        is_new = F.col(BATCH_NO) >= first
+        results, athletes = (self.silver[name].all_batches() for name in (RESULTS, BIO))
+
+        def pairs(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+            return FINITE_PHYSIQUE.per("result_batch", "athlete_batch").totals_by_key(
+                facts.withColumnRenamed(BATCH_NO, "result_batch"),
+                dimension.withColumnRenamed(BATCH_NO, "athlete_batch"),
+            )
+
+        gains = pairs(results.where(is_new), athletes).unionByName(
+            pairs(results.where(~is_new), athletes.where(is_new))
+        )
+        dated = gains.withColumn(BATCH_NO, F.greatest("result_batch", "athlete_batch"))
+        return FINITE_PHYSIQUE.per(BATCH_NO).add_up(dated)
+
+    def _read_journal(self) -> list[tuple[date, list[str]]]:
+        """The date and the files of each delivery that has been begun, by batch number."""
+        names = sorted(files.names_in(self.spark, self._journal), key=int)
+        notes = (files.read_note(self.spark, files.join(self._journal, name)) for name in names)
+        return [(date.fromisoformat(day), paths) for day, paths in notes]
+
+    def _extend_journal(self, landed: dict[str, date]) -> list[tuple[date, list[str]]]:
+        """Make a delivery of each day's files that the journal lacks, and return all of it."""
+        journal = self._read_journal()
+        if any(table.has(len(journal)) for table in self.silver.values()):
+            raise FileExistsError("The lake's silver tables have batches from another job.")
+        days, known = {day for day, _ in journal}, {path for _, own in journal for path in own}
+        latest, new = max(days, default=date.min), {}
+        for path in sorted(landed.keys() - known):
+            if landed[path] < latest and landed[path] not in days:
+                raise ValueError(f"The delivery of {path} is older than that of {latest}.")
+            new.setdefault(max(landed[path], latest), []).append(path)
+        for day, paths in sorted(new.items()):
+            entry = files.join(self._journal, str(len(journal)))
+            files.write_note(self.spark, entry, [day.isoformat(), paths])
+            journal.append((day, paths))
+        return journal
+
+    def _rows(self, name: str, paths: list[str]) -> DataFrame:
         fields = ATHLETES.csv_fields[name]
-        if folder is None:
+        if not paths:
             return self.spark.createDataFrame([], ddl(fields)).limit(0)
-        return normalize_text(read_csv(self.spark, folder, fields))
+        return normalize_text(read_csv(self.spark, paths, fields))
 
     def _extend_gold(self) -> None:
         """Take gold through the deliveries that both silver tables have, one after the other."""
@@ -113,63 +141,38 @@ class DailyLake:
         last = min(table.last_batch() for table in self.silver.values())
         if first > last:
             return
-        gains = materialize(self._gains_since(first))
+        gains = materialize(self.gains_since(first))
         for batch_no in range(first, last + 1):
             own_gains = gains.where(F.col(BATCH_NO) == batch_no)
             add_to_totals(self.gold, FINITE_PHYSIQUE, own_gains, batch_no)
 
-    def _gains_since(self, first: int) -> DataFrame:
-        """The totals that each delivery from this one on adds, from one join however many they are.
-
-        A pair belongs to the delivery of the later of its two rows.
-        """
-        pairs = FINITE_PHYSIQUE.per("result_batch", "athlete_batch").totals_by_key(
-            self._pairing_rows(RESULTS, BIO, first).withColumnRenamed(BATCH_NO, "result_batch"),
-            self._pairing_rows(BIO, RESULTS, first).withColumnRenamed(BATCH_NO, "athlete_batch"),
-        )
-        dated = pairs.withColumn(BATCH_NO, F.greatest("result_batch", "athlete_batch"))
-        return FINITE_PHYSIQUE.per(BATCH_NO).add_up(dated.where(F.col(BATCH_NO) >= first))
-
-    def _pairing_rows(self, name: str, partner: str, first: int) -> DataFrame:
-        """A table's new rows, and its earlier ones that may pair with the other table's new."""
-        rows, is_new = self.silver[name].all_batches(), F.col(BATCH_NO) >= first
-        new_partners = self.silver[partner].all_batches().where(is_new)
-        earlier = narrow_to(rows.where(~is_new), new_partners, ["athlete_id"])
-        return rows.where(is_new).unionByName(earlier)
 
+def gold_totals(lake: Lake) -> RevisableTotals:
+    """The lake's gold table in the form that can follow corrections to the register."""
+    return RevisableTotals(lake.spark, lake.path(GOLD, "revised_stats"), FINITE_PHYSIQUE)
 
-def _retractable_differences(dimension: AthleteDimension, version: int) -> DataFrame | None:
-    """The rows by which a version differs from the one before, if totals can follow them."""
-    if version == 0:
-        return None
-    rows = materialize(normalize_text(dimension.differences(version)))
-    size = F.greatest(*(F.abs(to_finite_double(name)) for name in MEASURES))
-    too_large = rows.where((F.col("times") < 0) & (size > _LARGEST_RETRACTABLE))
-    return rows if too_large.isEmpty() else None
 
-
-def sync_gold(gold: UpsertTable, silver_results: DataFrame, dimension: AthleteDimension) -> None:
+def sync_gold(gold: RevisableTotals, results: DataFrame, dimension: AthleteDimension) -> None:
     """Take gold through the versions of the dimension that it has not seen yet.
 
-    The results of edited athletes are subtracted with their old values and added with the new.
-    Gold is computed whole only at first, and when an absurdly large value has to be taken back.
+    The silver results of edited athletes are subtracted with their old values and added with the
+    new, so only those athletes' groups are written.
     """
-    for version in range(gold.last_batch() + 1, dimension.version() + 1):
-        differences = _retractable_differences(dimension, version)
-        if differences is None:
-            athletes = normalize_text(dimension.read(version))
-            totals = FINITE_PHYSIQUE.totals_by_key(silver_results, athletes)
-            replace_totals(gold, FINITE_PHYSIQUE, totals, version)
-        else:
-            affected = narrow_to(silver_results, differences, ["athlete_id"])
-            gains = _SIGNED_PHYSIQUE.totals_by_key(affected, differences)
-            add_to_totals(gold, FINITE_PHYSIQUE, gains, version)
+    if not gold.table.exists():
+        gold.add(results, normalize_text(dimension.read(0)), 0)
+    for version in range(gold.table.last_batch() + 1, dimension.version() + 1):
+        differences = materialize(normalize_text(dimension.differences(version)))
+        gold.add(narrow_to(results, differences, ["athlete_id"]), differences, version)
 
 
 def merge_export(silver: ReplaceTable, exported: DataFrame) -> None:
     """Replace every contest in the export by its exported rows, and rewrite no other."""
-    contests = refine(require_present(exported, ["result_id"]))
-    silver.replace(contests.withColumn("origin", F.lit("export")))
+    silver.replace(refine(require_present(exported, ["result_id"])))
+
+
+def contests_of(lake: Lake) -> ReplaceTable:
+    """The silver results that the batch job stored, opened for `merge_export`."""
+    return ReplaceTable(lake.spark, lake.path(SILVER, RESULTS), ["result_id"])
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,13 +194,14 @@ def gold_after_bio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     sync_gold(gold, results, dimension)
     dimension.merge(data.changes)
     sync_gold(gold, results, dimension)
-    return FINITE_PHYSIQUE.report(gold.read())
+    return gold.report()
 
 
 def results_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver results after the re-exported contests have replaced their old rows."""
-    data = Dataset(spark, data_dir)
-    silver = ReplaceTable(spark, Lake.scratch(spark).path(SILVER, RESULTS), ["result_id"])
-    silver.replace(refine(data.results).withColumn("origin", F.lit("table")))
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    refine_table(lake, RESULTS, data.path(RESULTS))
+    silver = contests_of(lake)
     merge_export(silver, data.exported_rows(RESULT_LINES))
-    return silver.read()
+    origin = F.when(F.col(WRITTEN_IN) > 0, "export").otherwise("table")
+    return silver.with_origin().withColumn("origin", origin).drop(WRITTEN_IN)

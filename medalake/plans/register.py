@@ -64,8 +64,7 @@ class AthleteDimension:
         changes = require_present(changes, ["athlete_id"]).select(
             "athlete_id", *EDITABLE, *_CHANGE_ORDER, _is_delete().alias("deleted")
         )
-        # Parquet's statistics let this filter pass over the files of version 0.
-        applied = require_present(self.table.all_batches(), ["change_id"]).select(changes.columns)
+        applied = self.table.replacements().select(changes.columns)
         applied = narrow_to(applied, changes, ["athlete_id"]).withColumn("applied", F.lit(True))
         contenders = changes.withColumn("applied", F.lit(False)).unionByName(applied)
         winners = latest_by(contenders, ["athlete_id"], [*_CHANGE_ORDER, "applied"])

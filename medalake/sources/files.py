@@ -1,6 +1,10 @@
 """Paths on any file system that Spark can reach."""
 
+import json
+import re
 from collections.abc import Iterator
+from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below the path."""
+    filesystem, target = locate(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
 def _entries(spark: SparkSession, path: str) -> Iterator[str]:
     """The names directly inside a folder, without the hidden ones that Spark passes over."""
     filesystem, target = locate(spark, path)
@@ -42,6 +52,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_entries(spark, folder))
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files at any depth in a folder that are not hidden, by their paths from there."""
+    for name in names_in(spark, folder):
+        path = join(folder, name)
+        if is_file(spark, path):
+            yield name
+        else:
+            yield from (join(name, inner) for inner in files_below(spark, path))
+
+
+def literal(path: str) -> str:
+    """A pattern for Spark's readers that matches this one path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is, or holds, anything that is not hidden."""
     return any(_entries(spark, path))
@@ -60,6 +85,26 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(target)
 
 
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value as a JSON file that appears whole, unless the file is there already."""
+    filesystem, target = locate(spark, path)
+    if not filesystem.exists(target):
+        _, draft = locate(spark, join(target.getParent().toString(), f".{target.getName()}.draft"))
+        with closing(filesystem.create(draft)) as stream:
+            stream.write(json.dumps(value).encode())
+        if not filesystem.rename(draft, target):
+            raise OSError(f"Could not write {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What `write_note` stored, or None."""
+    filesystem, target = locate(spark, path)
+    if not filesystem.exists(target):
+        return None
+    with closing(filesystem.open(target)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None, **options: object
 ) -> DataFrame:

@@ -7,7 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medalake.functions.names import column
 from medalake.sources import files
+from medalake.sources.tables import read_table
 from medalake.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -39,13 +41,14 @@ class Lake:
         return files.join(self.root, layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A stored table."""
-        return self.spark.read.parquet(self.path(layer, name))
+        """The current rows of a stored table, whether it is replaced whole or batch by batch."""
+        return read_table(self.spark, self.path(layer, name))
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return the table as stored.
 
-        Only a plain table is replaced, and never a folder that another job or a person has filled.
+        Only a plain table is replaced, with any merges into it, and never a folder that another job
+        or a person has filled.
         """
         path = self.path(layer, name)
         files.require_only(self.spark, path, "part-")
@@ -53,6 +56,17 @@ class Lake:
         log.info("Replaced %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def append(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Add rows to a plain table. If there is one already, they must have just its columns."""
+        path = self.path(layer, name)
+        files.require_only(self.spark, path, "part-")
+        if files.has_data(self.spark, path):
+            stored = self.read(layer, name)
+            if sorted(stored.dtypes) != sorted(rows.dtypes):
+                raise ValueError(f"{path} has the columns {stored.dtypes}, not {rows.dtypes}.")
+            rows = rows.select(*map(column, stored.columns))
+        rows.write.parquet(path, mode="append")
+
     def preview(self, layer: str, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:
         """Any few rows of a stored table, for a person to look at."""
         return self.read(layer, name).limit(rows)

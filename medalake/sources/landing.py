@@ -6,22 +6,27 @@ fields are dropped. Fields are split as text and typed afterwards, so that loadi
 validation all agree on what fits a type.
 """
 
-from collections.abc import Iterable, Mapping
+import csv
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from medalake.functions.names import column, ddl
 from medalake.functions.parsing import once_per_row, parse
 from medalake.sources import files
 
+Paths = str | list[str]
+
 # The types that inference tries, in order. Every integer is a double too, and anything is text.
 INFERABLE_TYPES = ["bigint", "double", "boolean", "date", "string"]
 
 _DELIVERY_PREFIX = "landed_on="
+_NOT_BLANK = r"[^\x00-\x20]"
 
 # A line with more fields than this stops Spark's parser, whose own limit a garbled one can exceed.
 _PARSING = {"maxColumns": str(2**20)}
@@ -29,26 +34,14 @@ _PARSING = {"maxColumns": str(2**20)}
 # Check every file's header, and take in subfolders without turning their names into columns.
 _READING = _PARSING | {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
 
-# A line holds no carriage return, so with these the CSV writer never quotes or escapes it.
-_VERBATIM = {
-    "sep": "\r",
-    "quote": "\r",
-    "escape": "\r",
-    "comment": "\r",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# No line holds a line feed, so with these Spark's reader takes a whole line for one field.
+_WHOLE_LINES = dict.fromkeys(["sep", "quote", "escape"], "\n")
 
 
 def _as_text(names: Iterable[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
-def _without_headers(text: DataFrame) -> DataFrame:
-    return text.where(~reduce(and_, (column(name).eqNullSafe(name) for name in text.columns)))
-
-
 def with_types(text: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The named text columns, each as its type."""
     return text.select(*(parse(name, data_type).alias(name) for name, data_type in fields.items()))
@@ -80,22 +73,54 @@ def infer_types(text: DataFrame) -> DataFrame:
     return places.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
-def _require_landed(spark: SparkSession, path: str) -> None:
-    if files.exists(spark, path) and not files.has_data(spark, path):
+def _require_landed(spark: SparkSession, path: Paths) -> None:
+    if isinstance(path, str) and files.exists(spark, path) and not files.has_data(spark, path):
         raise FileNotFoundError(f"No files have landed in {path}")
 
 
+def _first_line(spark: SparkSession, path: Paths) -> tuple[str, str | None]:
+    """The header of one of the files and its line ending, which they must all share.
+
+    Knowing it keeps a lone carriage return inside its line. Without files, any ending will do.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    for (line,) in lines.where(F.col("value").rlike(_NOT_BLANK)).take(1):
+        return line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n"
+    return "", None
+
+
+def _split_files(
+    reader: DataFrameReader | DataStreamReader,
+    first_line: tuple[str, str | None],
+    path: Paths,
+    names: Iterable[str] | None,
+) -> DataFrame:
+    """Read whole lines, with Spark checking each file's header, and split them like any others."""
+    header, ending = first_line
+    found = [name or f"_c{place}" for place, name in enumerate(*csv.reader([header]))]
+    names = list(names or found)
+    if [name.lower() for name in found] != [name.lower() for name in names]:
+        header = ",".join(names)
+    lines = reader.options(**_READING, **_WHOLE_LINES).csv(path, _as_text([header]), lineSep=ending)
+    return split_lines(lines.toDF("line_text"), names, header).drop("line_text")
+
+
 def read_csv_text(
-    spark: SparkSession, path: str, names: Iterable[str] | None = None, **options: object
+    spark: SparkSession, path: Paths, names: Iterable[str] | None = None, **options: object
 ) -> DataFrame:
-    """The untyped fields of CSV files. Missing files and a file with another header are errors."""
+    """The untyped fields of CSV files. Missing files and a file with another header are errors.
+
+    Any of Spark's CSV ``options`` describe another dialect, which is then left to Spark's reader.
+    """
     _require_landed(spark, path)
-    reader = spark.read.options(**(_READING | options))
-    return _without_headers(reader.csv(path, schema=_as_text(names) if names else None))
+    if not options:
+        return _split_files(spark.read, _first_line(spark, path), path, names)
+    text = spark.read.options(**(_READING | options)).csv(path, _as_text(names) if names else None)
+    return text.where(~reduce(and_, (column(name).eqNullSafe(name) for name in text.columns)))
 
 
 def read_csv(
-    spark: SparkSession, path: str, fields: Mapping[str, str] | None = None, **options: object
+    spark: SparkSession, path: Paths, fields: Mapping[str, str] | None = None, **options: object
 ) -> DataFrame:
     """The rows of CSV files. Without ``fields``, the types are inferred in an extra pass."""
     text = read_csv_text(spark, path, fields, **options)
@@ -109,41 +134,42 @@ def watch_csv(
     spark: SparkSession, folder: str, fields: Mapping[str, str], max_files: int | None = None
 ) -> DataFrame:
     """A stream of the rows of the CSV files that land in a folder."""
-    reader = spark.readStream.options(**_READING)
+    reader = spark.readStream
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return with_types(_without_headers(reader.csv(folder, schema=_as_text(fields))), fields)
+    return with_types(_split_files(reader, _first_line(spark, folder), folder, fields), fields)
 
 
-def deliveries(spark: SparkSession, folder: str) -> dict[date, str]:
-    """The daily deliveries in a folder, oldest first: its subfolders ``landed_on=<date>``."""
-    return {
-        date.fromisoformat(name.removeprefix(_DELIVERY_PREFIX)): files.join(folder, name)
-        for name in files.names_in(spark, folder)
-        if name.startswith(_DELIVERY_PREFIX)
-    }
+def deliveries(spark: SparkSession, landing: str, table: str) -> Iterator[tuple[str, date]]:
+    """The files in the subfolders ``<table>/landed_on=<date>``, as relative paths with dates."""
+    for name in files.names_in(spark, files.join(landing, table)):
+        if name.startswith(_DELIVERY_PREFIX):
+            day = date.fromisoformat(name.removeprefix(_DELIVERY_PREFIX))
+            for inner in files.files_below(spark, files.join(landing, table, name)):
+                yield files.join(table, name, inner), day
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of landed files as ``line_text``, each with its ``file_name`` and a ``line_id``."""
     _require_landed(spark, path)
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    _, ending = _first_line(spark, path)
+    return spark.read.text(path, lineSep=ending, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
     )
 
 
-def is_record(names: Iterable[str]) -> Column:
-    """Whether ``line_text`` is neither blank nor the header."""
+def is_record(names: Iterable[str], header: str | None = None) -> Column:
+    """Whether ``line_text`` is neither blank nor exactly the header, by default the bare names."""
     line = F.col("line_text")
-    return line.rlike(r"[^\x00-\x20]") & (line != ",".join(names))
+    return line.rlike(_NOT_BLANK) & (line != (header or ",".join(names)))
 
 
-def split_lines(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+def split_lines(lines: DataFrame, names: Iterable[str], header: str | None = None) -> DataFrame:
     """Add each record line's untyped fields to it."""
     fields = once_per_row(F.from_csv("line_text", _as_text(names), _PARSING))
-    records = lines.where(is_record(names)).withColumn("_fields", fields)
+    records = lines.where(is_record(names, header)).withColumn("_fields", fields)
     return records.select(*lines.columns, "_fields.*")
 
 
@@ -160,7 +186,22 @@ def restore_files(
     Every task writes its own files, so a large original comes back in parts. ``by_date`` puts
     them in the subfolders that `deliveries` looks for.
     """
-    subfolders = ["landed_on"] if by_date else []
-    texts = lines.select(*subfolders, F.col("line_text").alias(",".join(names)))
-    writer = texts.write.partitionBy(*subfolders).options(header=True, **_VERBATIM)
-    writer.mode("append").csv(folder)
+    header = F.lit(",".join(names))
+    if by_date:
+        subfolders = ["landed_on"]
+        days = [day for (day,) in lines.select("landed_on").distinct().collect()]
+    else:
+        # One blank line sees to it that even no lines make a file with a header.
+        blank = lines.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("line_text"))
+        subfolders, days, lines = [], [None], lines.unionByName(blank, allowMissingColumns=True)
+
+    def row(day: Column, place: int, text: Column) -> Column:
+        return F.struct(day.alias("landed_on"), F.lit(place).alias("place"), text.alias("text"))
+
+    own = row(F.col("landed_on"), 1, F.col("line_text"))
+    with_headers = F.array(*(row(F.lit(day).cast("date"), 0, header) for day in days), own)
+    starts_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    rows = lines.select(F.when(starts_task, with_headers).otherwise(F.array(own)).alias("rows"))
+    texts = rows.select(F.inline("rows")).sortWithinPartitions(*subfolders, "place")
+    writer = texts.select(*subfolders, "text").write.partitionBy(*subfolders)
+    writer.mode("append").text(folder, lineSep="\n")

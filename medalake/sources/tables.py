@@ -6,13 +6,16 @@ write costs as much as the batch rather than the table. A table has one writer a
 """
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from medalake.functions.names import column
 from medalake.operators.joins import skew_join
 from medalake.operators.latest import latest_by
 from medalake.sources import files
@@ -20,14 +23,17 @@ from medalake.sources import files
 log = logging.getLogger(__name__)
 
 BATCH_NO = "batch_no"
-COMPACT_EVERY = 32
+WRITTEN_IN = "_written_in"
+MERGE_AT = 8
 
 _MARKER = "_COMMITTED"
-_WRITTEN_IN = "_written_in"
+_LAYOUT = "_layout.json"
+_SCHEMA = "_schema.json"
 _DELETED = "_deleted"
+_DIGEST = "_digest"
 
 
-class BatchTable:
+class BatchTable(ABC):
     """What all these tables share: numbered batches, and the progress of the stream behind them."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,33 +66,55 @@ class BatchTable:
         """Whether anything has been written, if only a batch without rows."""
         return self.has(0)
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
+
     def written_by(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._visible(self._load([self._folder(batch_no)]))
 
     def all_batches(self) -> DataFrame:
         """Every row that was ever written, with its ``batch_no``."""
-        last = self.last_batch()
-        return self._visible(self._load([self.path]).where(F.col(BATCH_NO) <= last))
+        rows = self._load([self.path], StructField(BATCH_NO, IntegerType()))
+        return self._visible(rows.where(F.col(BATCH_NO) <= self.last_batch()))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         """Stored rows without what only serves the table itself."""
         return rows
 
+    def _settings(self) -> dict:
+        """What it takes, besides the path, to open this table again."""
+        return {}
+
+    def _note_layout(self) -> None:
+        """Tell `read_table` what kind of table this is, or make sure that it has been told so."""
+        path = files.join(self.path, _LAYOUT)
+        layout = {"kind": type(self).__name__, "settings": self._settings()}
+        files.write_note(self.spark, path, layout)
+        if files.read_note(self.spark, path) != layout:
+            raise ValueError(f"{self.path} has another layout, so it belongs to another job.")
+
     def _folder(self, batch_no: int) -> str:
         return files.join(self.path, f"{BATCH_NO}={batch_no}")
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, files.join(folder, _MARKER))
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _first_schema(self) -> StructType:
+        return self.spark.read.parquet(self._folder(0)).schema
+
+    def _load(self, folders: Sequence[str], *from_path: StructField) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*folders)
+        schema = self._first_schema() if self._schema is None else self._schema
+        return self.spark.read.schema(StructType([*schema, *from_path])).parquet(*folders)
 
-    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+    def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, mode="overwrite")
+
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        self._save(rows, folder)
         files.touch(self.spark, files.join(folder, _MARKER))
         log.info("Wrote %s", folder)
 
@@ -97,8 +125,10 @@ class BatchTable:
             raise ValueError(f"{self.path} lacks batch {batch_no - 1}; none may be left out.")
         if batch_no == 0:
             files.require_only(self.spark, self.path, f"{BATCH_NO}=")
-        elif self._schema is None and self._load([self._folder(0)]).columns != rows.columns:
+        elif self._schema is None and self.written_by(0).columns != self._visible(rows).columns:
             raise ValueError(f"{self.path} has other columns, so it belongs to another job.")
+        if self._schema is None or batch_no == 1:
+            self._note_layout()
         self._write_folder(rows, self._folder(batch_no))
         self._schema, self._last_seen = rows.schema, batch_no
 
@@ -115,12 +145,94 @@ class AppendTable(BatchTable):
         return self.all_batches().drop(BATCH_NO)
 
 
-class _KeyedTable(BatchTable, ABC):
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for files in the catalog, which alone lets Spark write and read buckets."""
+    name = f"medalake_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _row_digest(rows: DataFrame) -> Column:
+    """128 bits of SHA-256 over a whole row. Adding zero makes the two zeros of a double one."""
+    values = (
+        (column(name) + 0.0 if data_type in ("float", "double") else column(name)).alias(name)
+        for name, data_type in rows.dtypes
+    )
+    time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    options = {"timeZone": "UTC", "timestampFormat": time, "timestampNTZFormat": time}
+    text = F.to_json(F.struct(*values), options | {"ignoreNullFields": "true"})
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+class DistinctTable(AppendTable):
+    """A table that only gains rows and holds each of them once, null being equal to null.
+
+    Every row is stored with its digest, and the files are bucketed by it. To tell which rows of a
+    batch are new, only the batch is shuffled; of the table, only the digests are read, in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        """A new table gets so many ``buckets`` for good, by default one per shuffle partition."""
+        super().__init__(spark, path)
+        layout = files.read_note(spark, files.join(path, _LAYOUT)) or {"settings": {}}
+        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = layout["settings"].get("buckets", wanted)
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add one of each row that is not stored yet, unless the batch is there already."""
+        with self.unseen(rows) as new_rows:
+            self._write_batch(new_rows, batch_no)
+
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The distinct rows that the table lacks, with their digests, to be used in the block."""
+        spark = rows.sparkSession
+        rows = rows.withColumn(_DIGEST, _row_digest(rows))
+        distinct = rows.dropDuplicates([_DIGEST]).repartition(self.buckets, _DIGEST)
+        if not self.exists():
+            yield distinct
+            return
+        with _catalog_name(spark) as name:
+            filesystem, path = files.locate(spark, self.path)
+            spark.sql(
+                f"CREATE TABLE {name} ({_DIGEST} binary, {BATCH_NO} int) USING parquet"
+                f" PARTITIONED BY ({BATCH_NO}) CLUSTERED BY ({_DIGEST}) INTO {self.buckets} BUCKETS"
+                " LOCATION {path}",
+                path=filesystem.makeQualified(path).toString(),
+            )
+            batches = (f"PARTITION ({BATCH_NO}={at})" for at in range(self.last_batch() + 1))
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(batches)}")
+            stored = spark.table(name).select(F.col(_DIGEST).alias("_stored"))
+            yield distinct.join(stored, F.col(_DIGEST) == F.col("_stored"), "left_anti")
+
+    def _settings(self) -> dict:
+        return {"buckets": self.buckets}
+
+    def _first_schema(self) -> StructType:
+        return StructType.fromJson(files.read_note(self.spark, files.join(self.path, _SCHEMA)))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        # Empty buckets leave no file that the columns could be read from.
+        files.write_note(self.spark, files.join(self.path, _SCHEMA), rows.schema.jsonValue())
+        filesystem, path = files.locate(self.spark, folder)
+        writer = rows.write.bucketBy(self.buckets, _DIGEST).format("parquet").mode("overwrite")
+        with _catalog_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, path=filesystem.makeQualified(path).toString())
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_DIGEST)
+
+
+class _KeyedTable(BatchTable):
     """A table whose batches supersede earlier rows with the same key.
 
-    Readers sort out which rows are current. To keep that cheap, the current rows are written to
-    one folder after every `COMPACT_EVERY` batches, and readers start from there. The folders
-    before it are left in place.
+    Readers sort out which rows are current. To keep their folders few, the newest are merged among
+    themselves once there are `MERGE_AT` of them. An older one joins in only when they outweigh it,
+    so a row is copied at most once for each doubling of the table. The first batch is never copied,
+    and merged folders are left in place.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -129,35 +241,50 @@ class _KeyedTable(BatchTable, ABC):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that were current after an earlier batch."""
-        return self._visible(self._current(self.last_batch() if as_of is None else as_of))
-
-    def _compacted_folder(self, batch_no: int) -> str:
-        return files.join(self.path, "_compacted", str(batch_no))
+        return self._visible(self.with_origin(as_of))
+
+    def with_origin(self, as_of: int | None = None) -> DataFrame:
+        """The same rows as they are stored, with the batch that they were `WRITTEN_IN`."""
+        first = self._load([self._folder(0)]).withColumn(WRITTEN_IN, F.lit(0))
+        later = self._live_folders(self.last_batch() if as_of is None else as_of)
+        return self._overlay(first, self._load(list(later.values()))) if later else first
+
+    def _settings(self) -> dict:
+        return {"key": self.key}
+
+    def _live_folders(self, last: int) -> dict[int, str]:
+        """The folders that cover the batches from 1 to this, newest first, by their first batch."""
+        folders = {}
+        while last > 0:
+            merges = files.join(self.path, "_merged", str(last))
+            found = {int(at): files.join(merges, at) for at in files.names_in(self.spark, merges)}
+            first = min((at for at in found if self._is_complete(found[at])), default=last)
+            folders[first] = found.get(first, self._folder(last))
+            last = first - 1
+        return folders
 
     def _write_changes(self, rows: DataFrame, batch_no: int) -> None:
-        self._write_batch(rows.withColumn(_WRITTEN_IN, F.lit(batch_no)), batch_no)
-        compacted = self._compacted_folder(batch_no)
-        if batch_no > 0 and batch_no % COMPACT_EVERY == 0 and not self._is_complete(compacted):
-            self._write_folder(self._current(batch_no), compacted)
-
-    def _live_folders(self, last: int) -> list[str]:
-        """The newest compaction up to that batch, if there is one, and the batches after it."""
-        for number in reversed(range(COMPACT_EVERY, last + 1, COMPACT_EVERY)):
-            compacted = self._compacted_folder(number)
-            if self._is_complete(compacted):
-                return [compacted, *map(self._folder, range(number + 1, last + 1))]
-        return [self._folder(number) for number in range(last + 1)]
-
-    def _current(self, last: int) -> DataFrame:
-        folders = self._live_folders(last)
-        return self._load(folders) if len(folders) <= 1 else self._resolve(folders)
+        self._write_batch(rows.withColumn(WRITTEN_IN, F.lit(batch_no)), batch_no)
+        live = self._live_folders(batch_no)
+        if len(live) < MERGE_AT:
+            return
+        sizes = [files.size(self.spark, folder) for folder in live.values()]
+        even = [n for n in range(MERGE_AT, len(live) + 1) if 2 * max(sizes[:n]) <= sum(sizes[:n])]
+        if even:
+            firsts, folders = zip(*list(live.items())[: even[-1]])
+            target = files.join(self.path, "_merged", str(batch_no), str(firsts[-1]))
+            self._write_folder(self._newest(self._load(folders)), target)
+
+    @abstractmethod
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Those of the stored rows that no other among them supersedes."""
 
     @abstractmethod
-    def _resolve(self, folders: list[str]) -> DataFrame:
-        """The rows of several folders, oldest first, that no later folder supersedes."""
+    def _overlay(self, first: DataFrame, later: DataFrame) -> DataFrame:
+        """The same for the first batch, which mostly stays as it is, and the later ones."""
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_WRITTEN_IN)
+        return rows.drop(WRITTEN_IN)
 
 
 class UpsertTable(_KeyedTable):
@@ -182,24 +309,68 @@ class UpsertTable(_KeyedTable):
         is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         self._write_changes(rows.withColumn(_DELETED, is_deleted), batch_no)
 
-    def _resolve(self, folders: list[str]) -> DataFrame:
-        winners = latest_by(self._load(folders), self.key, [*self.order_by, _WRITTEN_IN])
-        return winners.where(~F.col(_DELETED))
+    def _settings(self) -> dict:
+        return {"key": self.key, "order_by": self.order_by}
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows, self.key, [*self.order_by, WRITTEN_IN])
+
+    def _overlay(self, first: DataFrame, later: DataFrame) -> DataFrame:
+        touched = later.select(F.struct(*self.key).alias("_touched"))
+        is_touched = F.struct(*self.key) == F.col("_touched")
+        if self.order_by:
+            later = later.unionByName(first.join(touched, is_touched, "left_semi"))
+        return first.join(touched, is_touched, "left_anti").unionByName(self._newest(later))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).drop(_WRITTEN_IN, _DELETED)
+        return rows.where(~F.col(_DELETED)).drop(WRITTEN_IN, _DELETED)
 
 
 class ReplaceTable(_KeyedTable):
-    """Any number of rows per key, which a batch replaces together. Null keys are never replaced."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these the only rows of their keys."""
-        self._write_changes(rows, self.last_batch() + 1)
-
-    def _resolve(self, folders: list[str]) -> DataFrame:
-        rows = self._load(folders)
-        # The oldest folder holds most rows and supersedes nothing, so it stays out of the lookup.
-        newest = self._load(folders[1:]).groupBy(*self.key).agg(F.max(_WRITTEN_IN).alias("_newest"))
-        is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col(_WRITTEN_IN))
-        return skew_join(rows, newest, self.key, "left").where(is_current).select(rows.columns)
+    """Any number of rows per key, which a batch replaces together.
+
+    Rows without a value in the key's first column are never replaced; in the others, null equals
+    null. The first batch is a plain Parquet table, so one that another job wrote can be carried on.
+    """
+
+    def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Make these the only rows of their keys, as this batch or else as the next."""
+        self._write_changes(rows, self.last_batch() + 1 if batch_no is None else batch_no)
+
+    def replacements(self) -> DataFrame:
+        """All current rows that came after the first batch, and perhaps some that they replaced."""
+        later = list(self._live_folders(self.last_batch()).values())
+        return self._visible(self._load(later)) if later else self.read().limit(0)
+
+    def _folder(self, batch_no: int) -> str:
+        return files.join(self.path, "_changes", str(batch_no)) if batch_no else self.path
+
+    def _first_schema(self) -> StructType:
+        return self.spark.read.parquet(self.path).withColumn(WRITTEN_IN, F.lit(0)).schema
+
+    def _is_complete(self, folder: str) -> bool:
+        finished = files.join(folder, "_SUCCESS")
+        return super()._is_complete(folder) or files.exists(self.spark, finished)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self._unreplaced(rows, rows)
+
+    def _overlay(self, first: DataFrame, later: DataFrame) -> DataFrame:
+        return self._unreplaced(first.unionByName(later), later)
+
+    def _unreplaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        later = later.where(F.col(self.key[0]).isNotNull())
+        newest = later.groupBy(*self.key).agg(F.max(WRITTEN_IN).alias("_newest"))
+        is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col(WRITTEN_IN))
+        joined = skew_join(rows, newest, self.key, "left", null_safe=True)
+        return joined.where(is_current).drop("_newest")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current, committed rows of whichever table is at a path, plain Parquet included."""
+    layout = files.read_note(spark, files.join(path, _LAYOUT))
+    if layout is None:
+        return spark.read.parquet(path)
+    kinds = AppendTable, DistinctTable, UpsertTable, ReplaceTable
+    (kind,) = (kind for kind in kinds if kind.__name__ == layout["kind"])
+    return kind(spark, path, **layout["settings"]).read()

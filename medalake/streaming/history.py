@@ -56,7 +56,7 @@ class DailySnapshots(Consumer):
             with partners_of(batch, register, "athlete_id") as athletes:
                 # The left join leaves a trace of days on which no message found its athlete.
                 gains = _DAILY.totals_by_key(batch, athletes, how="left")
-                add_to_totals(self.totals, _DAILY, gains, batch_no)
+                add_to_totals(self.totals, _DAILY, gains, batch_no, _DAY)
             self.history.upsert(_snapshots(self.totals.read(), self._due(batch_no)), batch_no)
 
         facts = streamed_results(messages).withColumn(_DAY, utc_date("broker_ts"))

@@ -1,7 +1,5 @@
 """Streams that bring rows into the lake: from the topics and from landed files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,13 +16,12 @@ from medalake.functions.payloads import strip
 from medalake.functions.text import utf8_text
 from medalake.functions.times import utc_date
 from medalake.operators.cleaning import normalize_text, refine
-from medalake.operators.increments import append_unseen
 from medalake.operators.messages import decode
 from medalake.sources import files
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import BRONZE, SILVER, Lake
 from medalake.sources.landing import watch_csv
-from medalake.sources.tables import AppendTable
+from medalake.sources.tables import AppendTable, DistinctTable
 from medalake.sources.topics import POSITION, POSITION_FIELDS
 from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain, start
@@ -92,14 +89,14 @@ def refine_archive(lake: Lake) -> DataFrame:
 
 
 def refine_landed_rows(
-    rows: DataFrame, silver: AppendTable, *, follow: bool = False
+    rows: DataFrame, silver: DistinctTable, *, follow: bool = False
 ) -> StreamingQuery:
     """Add a stream's cleaned rows to a silver table, if they are not in it yet.
 
     The table itself is the memory of what has been seen. Files come in few and large batches, for
-    which a scan of it costs less than a second copy of every row in a state store.
+    which a scan of its digests costs less than a second copy of every row in a state store.
     """
-    return maintain(silver, normalize_text(rows), partial(append_unseen, silver), follow=follow)
+    return maintain(silver, normalize_text(rows), silver.append, follow=follow)
 
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +122,6 @@ def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver results table that a watcher of the landing folder builds."""
     data = Dataset(spark, data_dir)
     landed = watch_csv(spark, data.landed_files(RESULT_LINES), RESULT_FIELDS, data.files_per_batch)
-    silver = AppendTable(spark, Lake.scratch(spark).path(SILVER, RESULTS))
+    silver = DistinctTable(spark, Lake.scratch(spark).path(SILVER, RESULTS))
     refine_landed_rows(landed, silver)
     return silver.read()

@@ -13,6 +13,7 @@ from medalake.functions.parsing import once_per_row, parse, to_double
 from medalake.functions.payloads import parse_json, strip, unwrap
 from medalake.functions.text import utf8_text
 from medalake.operators.joins import enrich, partners_of, skew_join
+from medalake.operators.skew import HotKeys
 from medalake.plans.common import count_valid_rows, stream_dimension, streamed_results
 from medalake.sources.dataset import Dataset
 from medalake.sources.tables import AppendTable
@@ -27,13 +28,11 @@ _ID_ONLY = "struct<athlete_id bigint>"
 _RECOVERABLE = ("damaged_by_repair", "bad_id")
 
 
-def with_athletes(
-    results: DataFrame, athletes: DataFrame, backlog: DataFrame | None = None
-) -> DataFrame:
+def with_athletes(results: DataFrame, athletes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per decoded message and `stream_dimension` row: what the averages are over."""
     measured = athletes.withColumns({name: to_double(name) for name in MEASURES})
     results = results.select(*POSITION, "athlete_id", "sport", "medal")
-    pairs = enrich(results, measured, "athlete_id", prefix="bio_", backlog=backlog)
+    pairs = enrich(results, measured, "athlete_id", prefix="bio_", hot=hot)
     return pairs.select(*POSITION, "athlete_id", *GROUP, *MEASURES)
 
 

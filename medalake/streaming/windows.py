@@ -85,7 +85,7 @@ class RecentPhysique(Consumer):
             with partners_of(batch, register, "athlete_id") as athletes:
                 steps = _PER_WINDOW.totals(batch, normalize_text(athletes, ["sex"]))
                 gains = steps.withColumn("window_start", F.explode(covering))
-                add_to_totals(self.table, _PER_WINDOW, gains, batch_no)
+                add_to_totals(self.table, _PER_WINDOW, gains, batch_no, "window_start")
 
         messages = sources.message_stream(RESULT_TOPIC)
         facts = decode(messages, result_payload("athlete_id", "sport")).select(

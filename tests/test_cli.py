@@ -8,8 +8,10 @@ import pytest
 
 from medalake import catalog, cli
 from medalake.domain import BIO, BIO_FIELDS, RESULT_FIELDS, RESULTS
+from medalake.operators.averages import stamp
 from medalake.sources.database import embedded_database
 from medalake.streaming.sinks import read_database_sink
+from medalake.streaming.summary import SUMMARY_COLUMNS
 from tests.by_hand import BATCH_AVERAGES, BIO_ROWS, RESULT_ROWS, STREAM_AVERAGES
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.datasets import TABLES, frame, write_csv
@@ -124,6 +126,25 @@ def test_a_consumer_reads_back_what_the_streaming_job_publishes(run, stored, dat
     assert_same_rows(stored("shown"), published.drop("pairs", "batch_no"))
 
 
+def test_the_job_appends_to_a_table_that_exists_and_its_topic_keeps_the_countries(
+    spark, tmp_path, run, stored, database
+):
+    history = [("Golf", None, "Male", "SWE", 181.0, 79.0)]
+    labels = "sport string, medal string, sex string, country_noc string"
+    earlier = spark.createDataFrame(history, f"{labels}, avg_height double, avg_weight double")
+    database.append(stamp(earlier), "published")
+    settings, chosen = tmp_path / "job.toml", f"columns = {list(SUMMARY_COLUMNS)}, table ="
+    settings.write_text(settings.read_text().replace("table =", chosen))
+    assert run("stream --connections ~/job.toml --state ~/running") == 0
+    table = spark.read.jdbc(database.url, "published")
+    assert_same_rows(table.drop("timestamp"), history + STREAM_AVERAGES)
+
+    fields = "--fields sport,country_noc --connections ~/job.toml --state ~/rows"
+    assert run(f"consume placings {fields}") == 1
+    assert run(f"consume summary-rows {fields}") == 0
+    assert_same_rows(stored("rows").drop("batch_no"), [row[0:4:3] for row in STREAM_AVERAGES])
+
+
 def test_a_replay_feeds_a_consumer_that_joins_the_database(run, stored, database):
     assert run("replay --connections ~/job.toml") == 0
     assert run("consume dead-letters --connections ~/job.toml --state ~/letters") == 0

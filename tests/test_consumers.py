@@ -7,7 +7,7 @@ import pytest
 from medalake import catalog, domain
 from medalake.sources.dataset import FILES_PER_BATCH_SETTING, Dataset
 from medalake.sources.landing import watch_csv
-from medalake.sources.tables import AppendTable
+from medalake.sources.tables import DistinctTable
 from medalake.streaming.current import ReplaySafeGold
 from medalake.streaming.history import DailySnapshots
 from medalake.streaming.ingest import SummaryRows, refine_landed_rows
@@ -139,7 +139,7 @@ def test_the_watcher_adds_unseen_rows_and_does_not_reread_finished_files(spark,
         write_csv(tmp_path / "landing" / name, domain.RESULT_FIELDS, rows)
 
     def watch():
-        silver = AppendTable(spark, tmp_path / "silver")
+        silver = DistinctTable(spark, tmp_path / "silver")
         landed = watch_csv(spark, str(tmp_path / "landing"), domain.RESULT_FIELDS)
         refine_landed_rows(landed, silver)
         return silver.read()

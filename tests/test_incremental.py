@@ -1,24 +1,26 @@
 """Incremental jobs must end where a rebuild would, also when they are repeated or interrupted."""
 
+import re
 from datetime import date
 from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
+from medalake import sql
 from medalake.domain import BIO, BIO_CHANGES, BIO_FIELDS, RESULT_FIELDS, RESULT_LINES, RESULTS
 from medalake.operators.cleaning import refine
 from medalake.plans import incremental
-from medalake.plans.common import FINITE_PHYSIQUE, refined_register
-from medalake.plans.incremental import DailyLake, gold_totals, merge_export, sync_gold
+from medalake.plans.common import refined_register
+from medalake.plans.incremental import DailyLake, contests_of, gold_totals, merge_export, sync_gold
+from medalake.plans.medallion import build_gold, build_lake
 from medalake.plans.register import AthleteDimension, bio_upsert
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import Lake
-from medalake.sources.tables import ReplaceTable
+from medalake.sources.landing import read_csv
 from tests.by_hand import BATCH_AVERAGES, BIO_ROWS, RESULT_ROWS
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.datasets import at, frame, write_csv
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, run_sql
+from tests.datasets import at, frame, write_csv, write_table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 5, day) for day in (4, 5, 6))
 
@@ -28,9 +30,9 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-def _deliver(landing, day, table, rows):
+def _deliver(landing, day, table, rows, name="export.csv"):
     fields = BIO_FIELDS if table == BIO else RESULT_FIELDS
-    write_csv(landing / table / f"landed_on={day}" / "export.csv", fields, rows)
+    write_csv(landing / table / f"landed_on={day}" / name, fields, rows)
 
 
 def test_deliveries_are_taken_in_once_and_a_broken_one_is_completed(tmp_path, lake):
@@ -68,6 +70,40 @@ def test_a_bad_delivery_does_not_hold_back_the_ones_before_it(huge, tmp_path, la
     assert_same_rows(DailyLake(lake).averages().drop("pairs"), BATCH_AVERAGES)
 
 
+def test_a_day_that_lands_in_parts_ends_like_one_that_lands_at_once(tmp_path, lake):
+    parts = [(RESULTS, RESULT_ROWS[:2]), (BIO, BIO_ROWS), (RESULTS, RESULT_ROWS[1:], "b [2].csv")]
+    for part in parts:
+        _deliver(tmp_path, MONDAY, *part)
+        assert DailyLake(lake).refresh(str(tmp_path)) == [MONDAY]
+    assert_same_rows(DailyLake(lake).averages().drop("pairs"), BATCH_AVERAGES)
+    changes = DailyLake(lake).changed_groups().drop("pairs")
+    assert_same_rows(changes, [(MONDAY, *group) for group in BATCH_AVERAGES])
+
+
+def test_a_file_that_joins_an_earlier_day_counts_from_the_latest(tmp_path, lake):
+    _deliver(tmp_path, MONDAY, RESULTS, RESULT_ROWS[:2])
+    _deliver(tmp_path, TUESDAY, RESULTS, RESULT_ROWS[2:])
+    DailyLake(lake).refresh(str(tmp_path))
+    _deliver(tmp_path, MONDAY, BIO, BIO_ROWS)
+    assert DailyLake(lake).refresh(str(tmp_path)) == [TUESDAY]
+    assert_same_rows(DailyLake(lake).averages().drop("pairs"), BATCH_AVERAGES)
+
+
+def test_a_delivery_is_parsed_once_and_old_rows_never_meet_old_ones(spark, huge, tmp_path, lake):
+    for day in MONDAY, TUESDAY:
+        _deliver(tmp_path, day, RESULTS, RESULT_ROWS)
+        _deliver(tmp_path, day, BIO, BIO_ROWS)
+    daily = DailyLake(lake)
+    daily.refresh(str(tmp_path))
+    delivery = read_csv(spark, str(tmp_path / RESULTS), RESULT_FIELDS)
+    with daily.silver[RESULTS].unseen(delivery) as new_rows:
+        assert plan_of(new_rows).count(") Scan csv") == plan_of(new_rows).count("from_csv") == 1
+
+    scans = re.findall(r"\) Scan parquet.*?ReadSchema", plan_of(daily.gains_since(1)), re.DOTALL)
+    ages = ["new" if ">= 1)" in scan else "old" if "< 1)" in scan else "all" for scan in scans]
+    assert ages == ["new", "all", "old", "new"]
+
+
 def test_a_delivery_that_lands_out_of_order_is_refused(tmp_path, lake):
     _deliver(tmp_path, TUESDAY, BIO, BIO_ROWS)
     DailyLake(lake).refresh(str(tmp_path))
@@ -91,24 +127,43 @@ def test_gold_follows_several_merges_and_a_repeat_touches_no_group(spark, awkwar
     for part in ("change_id % 2 = 1", "change_id % 2 = 0", "true"):
         dimension.merge(data.changes.where(part))
     sync_gold(gold, refine(data.results), dimension)
-    revised = FINITE_PHYSIQUE.report(gold.read())
-    assert_matches_sql(revised, incremental.gold_after_bio_changes, awkward_dir)
-    assert gold.written_by(3).isEmpty()
+    assert_matches_sql(gold.report(), incremental.gold_after_bio_changes, awkward_dir)
+    assert gold.table.written_by(3).isEmpty()
 
 
-def test_correcting_an_absurd_value_leaves_no_trace_of_it(spark, lake):
-    bio = [{"athlete_id": 1, "height": "1e300"}, {"athlete_id": 2, "height": "170"}]
-    results = frame(spark, RESULTS, [{"athlete_id": 1}, {"athlete_id": 2}])
+@pytest.mark.parametrize("wrong", ["181", "1800000", "1e300", "1.7e308", "-0", "NaN"])
+def test_a_correction_leaves_no_trace_and_writes_only_its_own_group(spark, lake, wrong):
+    bio = [{"athlete_id": at, "height": wrong if at == 1 else "170"} for at in range(50)]
+    results = [{"athlete_id": at, "sport": str(at // 2)} for at in [1, *range(50)]]
     correction = {"change_id": 1, "athlete_id": 1, "change_type": "update", "changed_at": at()}
     dimension = AthleteDimension.create(frame(spark, BIO, bio), lake.path("silver", BIO))
-    dimension.merge(frame(spark, BIO_CHANGES, [correction | {"height": "180"}]))
-    sync_gold(gold_totals(lake), results, dimension)
-    assert FINITE_PHYSIQUE.report(gold_totals(lake).read()).first().avg_height == 175
-
-
-def test_merging_an_export_again_changes_nothing(spark, awkward_dir, tmp_path):
-    data, silver = Dataset(spark, awkward_dir), ReplaceTable(spark, tmp_path, ["result_id"])
-    silver.replace(refine(data.results).withColumn("origin", F.lit("table")))
+    dimension.merge(frame(spark, BIO_CHANGES, [correction | {"height": "185"}]))
+    gold = gold_totals(lake)
+    sync_gold(gold, frame(spark, RESULTS, results), dimension)
+    assert_same_rows(gold.report().where("avg_height <> 170").select("avg_height"), [(180.0,)])
+    written = spark.read.parquet(f"{gold.table.path}/batch_no=1")
+    assert {row.sport for row in written.collect()} == {"0"}
+
+
+def test_gold_sees_only_the_rows_that_a_backfill_left(spark, tmp_path, lake):
+    write_csv(tmp_path / f"{BIO}.csv", BIO_FIELDS, BIO_ROWS)
+    write_csv(tmp_path / f"{RESULTS}.csv", RESULT_FIELDS, RESULT_ROWS)
+    build_lake(str(tmp_path), lake)
+    export = frame(spark, RESULTS, [RESULT_ROWS[3] | {"athlete_id": 2}])
+    merge_export(contests_of(lake), export)
+    unfinished = tmp_path / "lake" / "silver" / RESULTS / "_changes" / "2" / "part-0.parquet"
+    write_table(unfinished, RESULTS, RESULT_ROWS)
+
+    # Athlete 2, of 190 cm and no usable weight, has taken the place of athlete 5, of 170 cm.
+    judo = ("judo", "gold", "male", "usa", 185.0, 80.0)
+    assert_same_rows(build_gold(lake).drop("timestamp"), [judo, *BATCH_AVERAGES[1:]])
+    assert_same_rows(build_lake(str(tmp_path), lake).drop("timestamp"), BATCH_AVERAGES)
+
+
+def test_merging_an_export_again_changes_nothing(spark, awkward_dir, lake):
+    data = Dataset(spark, awkward_dir)
+    lake.replace("silver", RESULTS, refine(data.results))
     for _ in range(2):
-        merge_export(silver, data.exported_rows(RESULT_LINES))
-    assert_matches_sql(silver.read(), incremental.results_backfill, awkward_dir)
+        merge_export(contests_of(lake), data.exported_rows(RESULT_LINES))
+    expected = run_sql(sql.statement_for(incremental.results_backfill), awkward_dir)
+    assert_same_rows(lake.read("silver", RESULTS), expected.drop_columns("origin"))

@@ -93,6 +93,24 @@ def test_lines_give_the_same_rows_as_the_files_that_they_make_up(spark, awkward_
     assert_same_rows(from_files, data.exported_rows(RESULT_LINES))
 
 
+@pytest.mark.parametrize("by_date", [False, True])
+def test_only_exact_headers_are_skipped_and_only_line_feeds_end_lines(spark, tmp_path, by_date):
+    texts = ["athlete_id,name,year", "athlete_id,name,year,x", '"athlete_id",name,year']
+    texts += ["1,a\rb,2000", '2,"c\r",2000', "#3,\x00d"]
+    day = {"landed_on": date(2026, 5, 4)}
+    lines = frame(spark, RESULT_LINES, [day | {"line_text": text} for text in texts])
+    landing.restore_files(lines, FIELDS, str(tmp_path), by_date)
+    expected = [(None, "name", None)] * 2 + [(1, "a\rb", 2000), (2, "c\r", 2000)]
+    expected.append((None, "\x00d", None))
+    assert_same_rows(landing.parse_lines(lines, FIELDS), expected)
+    assert_same_rows(landing.read_csv(spark, str(tmp_path), FIELDS), expected)
+
+
+def test_files_may_have_windows_line_endings_and_a_quoted_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbf"athlete_id","Name",year\r\n1,Bo,2000\r\n')
+    assert_same_rows(landing.read_csv(spark, str(tmp_path), FIELDS), [(1, "Bo", 2000)])
+
+
 def test_every_record_is_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
     rejected = {
         '4,"open,2000': "bad_quoting",

@@ -1,15 +1,15 @@
 """Tables that are written batch by batch."""
 
+import re
 from math import nan
 
 import pytest
 from pyspark.sql import functions as F
 
-from medalake.operators.increments import append_unseen
 from medalake.sources import tables
 from medalake.sources.lake import SILVER, Lake
-from medalake.sources.tables import AppendTable, ReplaceTable, UpsertTable
-from tests.compare import assert_same_rows
+from medalake.sources.tables import AppendTable, DistinctTable, ReplaceTable, UpsertTable
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -31,6 +31,7 @@ def test_a_batch_that_broke_off_is_hidden_and_then_written_anew(spark, tmp_path,
     table.append(rows(("a", 1)), 0)
     rows(("half", 0)).write.parquet(str(tmp_path / "batch_no=1"))
     assert_same_rows(table.read(), [("a", 1)])
+    assert_same_rows(tables.read_table(spark, str(tmp_path)), [("a", 1)])
     table.append(rows(("b", 2)), 1)
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
@@ -54,19 +55,40 @@ def test_a_folder_that_belongs_to_something_else_is_left_alone(spark, tmp_path,
     with pytest.raises(ValueError, match="other columns"):
         AppendTable(spark, lake.path(SILVER, "batches")).append(spark.range(1), 1)
     assert_same_rows(lake.read(SILVER, "plain"), [("a", 1)])
-    assert_same_rows(lake.read(SILVER, "batches"), [("b", 2, 0)])
+    assert_same_rows(lake.read(SILVER, "batches"), [("b", 2)])
 
 
 def test_null_and_nan_count_as_seen_before(spark, any_size, tmp_path):
-    table = AppendTable(spark, tmp_path)
+    table = DistinctTable(spark, tmp_path / "it's here")
     for number, values in enumerate([[None, nan, 0.0, 0.0], [None, nan, -0.0, 1.5, 1.5]]):
         batch = spark.createDataFrame([(value,) for value in values], "`a.b` double")
-        append_unseen(table, batch, number)
+        table.append(batch, number)
     assert_same_rows(table.all_batches(), [(None, 0), (nan, 0), (0.0, 0), (1.5, 1)])
 
 
+def test_only_the_batch_is_shuffled_to_find_its_new_rows(spark, huge, configure, tmp_path, rows):
+    DistinctTable(spark, tmp_path).append(rows(("a", 1), ("b", 1)), 0)
+    configure({"spark.sql.shuffle.partitions": "7"})
+    with DistinctTable(spark, tmp_path).unseen(rows(("a", 1), ("a", None), (None, 1))) as new_rows:
+        plan = plan_of(new_rows)
+        assert_same_rows(new_rows.select("key", "value"), [("a", None), (None, 1)])
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<_digest:binary>"]
+    assert "Bucketed: true" in plan and "hashpartitioning(_stored" not in plan
+
+
+def test_small_upserts_copy_no_untouched_rows_and_leave_few_folders(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, ["id"])
+    for number in range(66):
+        ids = (number * 10_000, number * 10_000 + 10_000) if number < 2 else (number, number + 1)
+        table.upsert(spark.range(*ids, numPartitions=1).withColumn("by", F.lit(number)), number)
+    copies = spark.read.parquet(*map(str, tmp_path.glob("_merged/*/*")))
+    assert copies.where("by < 2").isEmpty()
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) < 10
+    assert table.read().agg(F.count("*"), F.count_if(F.expr("by > 1"))).first() == (20_000, 64)
+
+
 def test_upserts_replace_and_delete_keys_across_compactions(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(tables, "MERGE_AT", 3)
     batches = [
         [("a", 1), ("b", 1), (None, 1)],
         [("a", 0), (None, 2)],
@@ -90,11 +112,16 @@ def test_an_ordered_upsert_is_not_overwritten_by_an_older_row(spark, tmp_path, r
     assert_same_rows(table.read(), [("a", 5), ("b", 2)])
 
 
-def test_replacing_swaps_all_rows_of_a_key_and_no_others(spark, any_size, tmp_path, rows):
+def test_replacing_swaps_all_rows_of_a_key_and_no_others(
+    spark, any_size, tmp_path, rows, monkeypatch
+):
+    monkeypatch.setattr(tables, "MERGE_AT", 3)
     table = ReplaceTable(spark, tmp_path, ["key"])
     table.replace(rows(("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 1)))
     table.replace(rows(("a", 3), ("c", 1), (None, 2)))
+    table.replace(rows(("c", 9)))
     table.replace(rows(("c", 2), ("c", 2)))
+    assert all("_merged" in path for path in table.replacements().inputFiles())
     assert_same_rows(
         table.read(), [("a", 3), ("b", 1), ("b", 1), ("c", 2), ("c", 2), (None, 1), (None, 2)]
     )
