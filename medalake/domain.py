@@ -60,6 +60,9 @@ GROUP = ("sport", "medal", "sex", "country_noc")
 MEASURES = ("height", "weight")
 MEDALS = ("gold", "silver", "bronze")
 
+# What tells one entrant of a contest from another; the name, because some share the catch-all id.
+ENTRANT = ("result_id", "athlete_id", "entry_name")
+
 # The columns of the register that the change log edits.
 EDITABLE = ("sex", "height", "weight", "country_noc")
 

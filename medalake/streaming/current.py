@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medalake.domain import (
+    ENTRANT,
     GROUP,
     MEASURES,
     RESULT_FIELDS,
@@ -26,8 +27,6 @@ from medalake.streaming.consumer import Consumer, Sources
 from medalake.streaming.runner import maintain, start
 from medalake.workspace import materialize
 
-_ENTRANT = ("result_id", "athlete_id", "entry_name")
-
 # State with an entry per result belongs on the executors' disks rather than on their heaps.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,10 +82,10 @@ class Placings(Consumer):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = UpsertTable(spark, path, _ENTRANT, order_by=["event_time", *POSITION])
+        self.table = UpsertTable(spark, path, ENTRANT, order_by=["event_time", *POSITION])
 
     def consume(self, sources: Sources, follow: bool = False) -> StreamingQuery:
-        fields = result_payload(*_ENTRANT, "medal", "pos", "timestamp")
+        fields = result_payload(*ENTRANT, "medal", "pos", "timestamp")
         rows = (
             decode(sources.message_stream(RESULT_TOPIC), fields)
             .transform(require_present, ["result_id", "athlete_id"])

@@ -52,6 +52,7 @@ def test_only_these_queries_go_without_sql():
         "layer_preview",
         "medal_probability",
         "physique_clusters",
+        "results_star_schema",
     ]
 
 
