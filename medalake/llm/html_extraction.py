@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from medalake.llm.html_page import Page, path_of
+from medalake.llm.html_page import Page, paths_to
 from medalake.llm.rows import or_empty, packed, unpacked
 from medalake.llm.words import per_slice
 from medalake.operators.joins import skew_join
@@ -23,7 +23,7 @@ _TEMPLATES = 4
 _LEAST_VOTES = 2
 _LEAST_SHARE = 0.2
 
-_VOTE = pa.struct({"path": pa.string(), "content": pa.binary()})
+_VOTE = pa.struct({"paths": pa.list_(pa.string()), "content": pa.binary()})
 
 
 def _host() -> Column:
@@ -37,7 +37,7 @@ def _votes(markups: pa.Array) -> pa.Array:
         page = Page(markup, described)
         best = page.best_container()
         text = page.text_in([best])
-        votes.append((path_of(best), xxhash.xxh3_64_digest(text)) if text else None)
+        votes.append((paths_to(best), xxhash.xxh3_64_digest(text)) if text else None)
     return pa.array(votes, _VOTE)
 
 
@@ -54,16 +54,19 @@ def elect_paths(pages: DataFrame) -> DataFrame:
     """Per ``host``, its winning ``paths``, best first; ties go to the first in code point order.
 
     Pages that show the same text at a path share one vote, so neither a notice that is on every
-    page nor a page that was fetched many times can win by repetition.
+    page nor a page that was fetched many times can win by repetition. A path with ``#`` for its
+    numbers counts half, so that it wins only where they really change from page to page.
     """
     vote = F.arrow_udf(lambda markups: per_slice(_votes, markups), from_arrow_type(_VOTE))
     votes, ranking = F.col("votes"), Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
         pages.where(_host() != "")
         .select(_host(), vote(or_empty("html")).alias("vote"))
-        .groupBy("host", "vote.path")
-        .agg(F.count_distinct("vote.content").alias("votes"))
+        .select("host", F.explode_outer("vote.paths").alias("path"), "vote.content")
+        .groupBy("host", "path")
+        .agg(F.count_distinct("content").alias("votes"))
         .where((votes >= _LEAST_VOTES) & (F.col("path") != "body"))
+        .withColumn("votes", F.when(F.col("path").contains("#"), votes / 2).otherwise(votes))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= _TEMPLATES)
         .withColumn("most", F.first(votes).over(ranking))

@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -33,10 +35,11 @@ _IMPLIED_ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr
 _NOISE_TAGS = frozenset("nav aside header footer form dialog menu button select svg".split())
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
 _NOISE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
-    " cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup recommended related replies reply share sharing sidebar signup"
-    " social subscribe toolbar topbar widget".split()
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    " cookie cookies copyright dialog disclaimer disqus foot footer gdpr header masthead menu modal"
+    " nav navbar navigation newsletter notice pager pagination popup rail recommended related"
+    " replies reply respond share sharing side sidebar signup social subscribe toolbar topbar"
+    " widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -49,14 +52,32 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # A container earns this share of the containers in it, so it wins if the text is split among them.
 _INHERITED = 0.7
 
+# A title with so many characters under it is an article, whatever the classes around it say.
+_TITLED_ARTICLE = 200
+
+
+class _StartTag(NamedTuple):
+    """What an element's name and attributes say about it.
+
+    A number in a class may name a column or just this page, so beside its ``step`` in a path the
+    element has a general one, with ``#`` for each number.
+    """
+
+    step: str
+    general_step: str
+    bonus: float
+    is_noise: bool
+    is_header: bool
+
 
 @dataclass(eq=False)
 class Element:
-    """An element, with what its name and attributes say and what was found inside it."""
+    """An element, with the fields of its `_StartTag` and what was found inside it."""
 
     parent: "Element | None"
     tag: str
     step: str
+    general_step: str
     bonus: float
     is_noise: bool
     is_header: bool
@@ -69,22 +90,18 @@ class Element:
     holds_article: bool = False
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, float, bool, bool]:
-    """An element's generalised step in a path, its bonus, and whether it is noise or a header.
-
-    Classes and ids with digits mostly name one page, so the step has ``#`` for each number.
-    """
+def _describe(tag: str, attributes: str) -> _StartTag:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = _DESCRIPTIVE_CLASS.sub("", values.get("class", ""))
     names = f"{classes} {values.get('id', '')} {values.get('role', '')}"
     words = {word.lower() for word in _NAME_WORD.findall(classes if tag in _HEADINGS else names)}
-    general = _NUMBER.sub("#", classes or values.get("id", ""))
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     marks = words & (_ADVERT_WORDS if tag in _INLINE or tag in _HEADINGS else _NOISE_WORDS)
     marks |= {tag} & _NOISE_TAGS
     bonus = 2.0 if tag == "article" else 1.25 if tag == "main" or words & _CONTENT_WORDS else 1.0
-    step = ".".join([tag, *sorted(set(general.split()))])
-    return step, bonus, hidden or bool(marks), not hidden and marks == {"header"}
+    step = ".".join([tag, *sorted(set(classes.split() or values.get("id", "").split()))])
+    is_header = not hidden and marks == {"header"}
+    return _StartTag(step, _NUMBER.sub("#", step), bonus, hidden or bool(marks), is_header)
 
 
 def _decoded(text: str) -> str:
@@ -92,57 +109,68 @@ def _decoded(text: str) -> str:
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
+def _runs_of_text(markup: str, described: dict) -> Iterator[tuple]:
+    """Cut a page at its block tags, leaving out inline noise such as buttons and hidden spans.
+
+    Each run is its tidied text, the characters and the number of its links, the block tag that ends
+    it and, if that opens an element, its `_StartTag`.
+    """
+    pieces, linked, links, in_link, muted_by, muted = [], 0, 0, False, "", 0
+    parts = iter([*_MARKUP.split(markup), None, "/", "page-end", ""])
+    for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
+        if text and not muted:
+            pieces.append(_decoded(text) if "&" in text else text)
+            linked += len(text.strip()) if in_link else 0
+        if not tag or (tag := tag.lower()) in _IGNORED:
+            continue
+        start = None if closing else described.get((tag, attributes))
+        if not closing and start is None:
+            start = described[tag, attributes] = _describe(tag, attributes)
+        if tag == "a":
+            in_link, links = not closing, links + (not closing)
+
+        if tag == "br":
+            pieces.append(" ")
+        elif muted and tag == muted_by:
+            muted += -1 if closing else 1
+        elif tag in _INLINE:
+            if not muted and start and start.is_noise and not attributes.endswith("/"):
+                muted_by, muted = tag, 1
+        elif not (muted and muted_by in ("svg", "select")) or tag == "page-end":
+            yield " ".join("".join(pieces).split()), linked, links, tag, start
+            pieces, linked, links, muted = [], 0, 0, 0
+            in_link = in_link and tag not in ("p", "li", "td")
+
+
 class Page:
     """The ``elements`` in the order in which they open, and the ``blocks`` of text in them."""
 
     def __init__(self, markup: str, described: dict):
         """``described`` remembers the start tags of earlier pages, as a site repeats its own."""
-        self.elements = [Element(None, "body", "body", 1.0, False, False)]
+        self.elements = [Element(None, "body", "body", "body", 1.0, False, False)]
         self.blocks: list[tuple[Element, str]] = []
-        self._parse(markup, described)
+        self._nest(_runs_of_text(markup, described))
         self._score()
 
-    def _parse(self, markup: str, described: dict) -> None:
-        current, pieces = self.elements[0], []
-        opened, in_link, muted_by, muted = Counter(), False, "", 0
-        parts = iter([*_MARKUP.split(markup), None, "", "hr", ""])
-        for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
-            if text and not muted:
-                pieces.append(_decoded(text) if "&" in text else text)
-                current.linked += len(text.strip()) * in_link
-            if not tag or (tag := tag.lower()) in _IGNORED:
-                continue
-            if tag == "br":
-                pieces.append(" ")
-                continue
-            if not closing and (tag, attributes) not in described:
-                described[tag, attributes] = _describe(tag, attributes)
-            if tag in _INLINE or muted and muted_by in ("svg", "select"):
-                if tag == "a":
-                    in_link = not closing
-                    current.links += in_link
-                if muted:
-                    muted += (tag == muted_by) * (-1 if closing else 1)
-                elif not closing and described[tag, attributes][2] and attributes[-1:] != "/":
-                    muted_by, muted = tag, 1
-                continue
-
-            if pieces and (block := " ".join("".join(pieces).split())):
-                self.blocks.append((current, block))
-                current.characters += len(block)
-            pieces, muted = [], 0
-            in_link = in_link and tag not in ("p", "li", "td")
-            if closing:
-                while opened[tag]:
-                    closed, current = current.tag, current.parent
-                    opened[closed] -= 1
-                    if closed == tag:
-                        break
+    def _nest(self, runs: Iterator[tuple]) -> None:
+        """Build the tree, closing what the markup leaves open and ignoring stray end tags."""
+        current, opened = self.elements[0], Counter()
+        for text, linked, links, tag, start in runs:
+            if text:
+                self.blocks.append((current, text))
+            current.characters += len(text)
+            current.linked += linked
+            current.links += links
+            if start is None:
+                still_open = max(opened[tag] - 1, 0)
+                while opened[tag] > still_open:
+                    opened[current.tag] -= 1
+                    current = current.parent
             elif tag != "hr":
                 while current.tag == "p" or current.tag in _IMPLIED_ENDS.get(tag, ()):
                     opened[current.tag] -= 1
                     current = current.parent
-                current = Element(current, tag, *described[tag, attributes])
+                current = Element(current, tag, *start)
                 self.elements.append(current)
                 opened[tag] += 1
 
@@ -153,10 +181,13 @@ class Page:
         for element in reversed(self.elements[1:]):
             parent, tag = element.parent, element.tag
             element.has_title |= tag == "h1"
-            element.holds_article |= tag == "main" or tag == "article" and element.has_title
+            is_long = element.characters > _TITLED_ARTICLE and not element.is_header
+            is_article = element.has_title and (tag == "article" or is_long)
+            element.holds_article |= tag == "main" or is_article
             is_menu = tag != "p" and element.links > 2 and element.linked > 0.8 * element.characters
             element.is_noise = (element.is_noise or is_menu) and not element.holds_article
             parent.holds_article |= element.holds_article
+            element.is_header &= parent.bonus > 1
             parent.has_title |= element.has_title and (tag in _PROSE or element.is_header)
             if not element.is_noise:
                 parent.characters += element.characters
@@ -177,33 +208,34 @@ class Page:
         return max(outside, key=outside.get)
 
     def at_path(self, path: str) -> list[Element]:
-        """The elements at a path. Of those that have nothing but a common tag, only the best."""
+        """The best element at a path and, unless it is a whole article, its like beside it."""
         steps = path.split(" ")
         depths = {self.elements[0]: 1}
         for element in self.elements[1:]:
-            depth = depths.get(element.parent, len(steps))
-            if depth < len(steps) and element.step == steps[depth] and not element.is_noise:
+            depth = len(steps) if element.is_noise else depths.get(element.parent, len(steps))
+            if depth < len(steps) and steps[depth] in (element.step, element.general_step):
                 depths[element] = depth + 1
         found = [element for element, depth in depths.items() if depth == len(steps)]
-        if found and steps[-1] in ("div", "td", "article"):
-            return [max(found, key=lambda element: (element.has_title, element.prose))]
-        return found
+        best = max(found, key=lambda element: (element.has_title, element.prose), default=None)
+        if best and (best.has_title or best.step in ("div", "td", "article")):
+            return [best]
+        return [other for other in found if (other.parent, other.step) == (best.parent, best.step)]
 
     def text_in(self, containers: list[Element]) -> str:
         """The containers' blocks, without noise. Of a header in an article, the headings stay."""
         inside, headers = set(containers), set()
         for element in self.elements[1:]:
             in_header = element.parent in headers
-            if element.parent in inside and element.is_header and element.parent.parent:
+            if element.parent in inside and element.is_header:
                 headers.add(element)
             elif not element.is_noise and (in_header or element.parent in inside):
                 (headers if in_header and element.tag not in _HEADINGS else inside).add(element)
         return "\n\n".join(block for element, block in self.blocks if element in inside)
 
 
-def path_of(element: Element) -> str:
-    """The generalised steps from the body down to an element, joined by spaces."""
-    steps = [element.step]
+def paths_to(element: Element) -> list[str]:
+    """The steps from the body to an element, joined by spaces: as they are, and generalised."""
+    steps = [(element.step, element.general_step)]
     while element := element.parent:
-        steps.append(element.step)
-    return " ".join(reversed(steps))
+        steps.append((element.step, element.general_step))
+    return sorted(set(map(" ".join, zip(*reversed(steps)))))

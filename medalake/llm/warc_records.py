@@ -33,8 +33,8 @@ def skippable_header(magic: int, size: int) -> bytes:
 
 def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A whole record. The header values must have no line breaks."""
-    lines = [f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items()]
-    return _BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
+    lines = ["WARC/1.1", *map(": ".join, headers.items()), f"Content-Length: {len(block)}"]
+    return _BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
 
 
 def _check_digest(stated: str, content: bytes, name: str) -> None:
@@ -112,7 +112,8 @@ def read_records(stream: BinaryIO, limit: int) -> Iterator[dict]:
     decoder, offset = zstandard.ZstdDecompressor(), 0
     try:
         while frame := _next_frame(stream):
-            magic, place = int.from_bytes(frame[:4], "little"), {"offset": offset, "length": len(frame)}
+            magic = int.from_bytes(frame[:4], "little")
+            place = {"offset": offset, "length": len(frame)}
             if magic == DICTIONARY and offset == 0:
                 content = frame[8:]
                 if content.startswith(zstandard.FRAME_HEADER):

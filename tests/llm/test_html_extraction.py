@@ -36,9 +36,11 @@ def pages(spark, rows):
         f"<table><tr><td>{LINKS}<td><H1>Title</H1><P>{FIRST}<P>{SECOND}<tr><td>Legal</table>",
         f"<article><h1>Title</h1><p>{FIRST}<span hidden>x<span>y</span>z</span><div class=ad>Buy"
         f"</div>{LINKS}<script>'</p>'</script><!-- <p>no --><p>{SECOND}<button>Go</button>",
+        f"<div><header><h1>Site</h1></header><div><h2>Title</h2>{STORY}</div><div>Us</div></div>",
+        f"<div class=sidebar-left><div><h1>Title</h1>{STORY}</div><div class=side>Us</div></div>",
         f"<title>Tab</title><style>p{{}}</style><h1>Title</h1>{STORY}<aside>{CHATTER}</aside>",
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_the_article_is_found_in_common_layouts(markup):
     assert alone(markup) == ARTICLE
@@ -81,6 +83,16 @@ def test_the_host_overrules_pages_that_mislead(spark, any_size):
     assert [row.text for row in extract_main_text(table).orderBy("page_id").collect()] == stories
 
 
+def test_numbers_that_all_pages_share_tell_containers_apart(spark):
+    stories = [text(prose(at, length)) for at, length in enumerate([300, 300, 300, 5])]
+    markups = [
+        f"<div class=c1><p>{story}</p></div><div class=c2><p>{text(prose(story, 60))}</p></div>"
+        for story in stories
+    ]
+    extracted = extract_main_text(pages(spark, [("http://h/", markup) for markup in markups]))
+    assert [row.text for row in extracted.orderBy("page_id").collect()] == stories
+
+
 def test_odd_rows(spark):
     usual = [("http://h/", f"<article><p>Story {at}</p></article>") for at in (1, 2, 2)]
     deep, long = "<div>" * 50_000 + "deep", "<article>" + "<p>word</p>" * 100_000
