@@ -35,6 +35,22 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = files.locate(spark, own_folder)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A `new_folder` that lasts only until the end of the block."""
+    folder = new_folder(spark)
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared Parquet table and continue from there.
 
@@ -50,8 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def release(stored: DataFrame) -> None:
     """Free the folder that `materialize` made for these rows, once nothing will read them again."""
-    filesystem, path = files.locate(stored.sparkSession, _FOLDERS.pop(stored))
-    filesystem.delete(path, True)
+    _remove(stored.sparkSession, _FOLDERS.pop(stored))
 
 
 @contextmanager
