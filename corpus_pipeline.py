@@ -6,6 +6,8 @@ Null, empty and repeated rows are treated as each operator's documentation says,
 pass through, and an empty table gives an empty mix.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from medalake.llm.decontamination import drop_contaminated
@@ -14,8 +16,9 @@ from medalake.llm.jaccard import drop_near_copies
 from medalake.llm.language import keep_identified, train_languages
 from medalake.llm.mixing import repeat_by_epoch
 from medalake.llm.queries import standard_mix
+from medalake.session import application_session
 from medalake.sources.dataset import Dataset
-from medalake.workspace import materialize
+from medalake.workspace import materialize, release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +60,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix that is left of the dataset's documents after all stages."""
-    docs = Dataset(spark, sf_dir).table("documents")
+    docs = given = Dataset(spark, sf_dir).table("documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if earlier is not given:
+            release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(application_session(), args.data).write.parquet(args.out)
