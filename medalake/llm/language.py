@@ -157,7 +157,8 @@ def train_languages(
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be from 0 to 6.")
-    labelled = docs.select("lang", "text", uniform("doc_id", "text").alias("draw"))
+    lang, draw = F.col("lang").cast("string"), uniform("doc_id", or_empty())
+    labelled = docs.select(lang, or_empty().alias("text"), draw.alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
     counts = (
         bounded_sample(labelled, "lang", F.col("draw"), docs_per_language)

@@ -14,9 +14,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["id_hash", "text_hash"]
 
 
-def or_empty(text: Column | str = "text") -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+def or_empty(text: str = "text") -> Column:
+    """The named text, with null read as empty."""
+    return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
 def key_columns() -> list[Column]:
