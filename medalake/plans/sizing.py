@@ -42,7 +42,7 @@ def balanced_ranges(table: DataFrame, key: str, count: int = 10) -> DataFrame:
     shares = [number / count for number in range(1, count + 1)]
     cuts, rough = table.approxQuantile(key, shares, _RANK_ERROR), F.col(key).cast("double")
     cuts_below = sum(((rough > cut).cast("int") for cut in cuts), F.lit(0))
-    counted = table.groupBy(cuts_below, F.when(rough.isin(cuts), F.col(key)))
+    counted = table.groupBy(cuts_below.alias("cuts"), F.when(rough.isin(cuts), F.col(key)))
     sizes = {last: size for *_, last, size in counted.agg(F.max(key), F.count("*")).collect()}
     nulls, ids = sizes.pop(None, 0), sorted(sizes)
     reached = dict(zip(ids, accumulate(map(sizes.get, ids))))
