@@ -64,28 +64,31 @@ def _ones(mask: str) -> list[int]:
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A ``seed`` per token and mask, with its ``position`` and the tokens ``around`` it.
+    """A ``seed`` per token and ``mask``, with its ``position`` among the text's ``tokens``.
 
-    The seed is null where the mask would reach beyond the text.
+    This runs for every token of the corpus, so its generated code must stay small enough for the
+    JVM to compile. Nulls on either side of the tokens spare it all tests for the text's ends.
     """
-    position, masks = F.col("position"), len(rule.masks)
-
-    def seed(number: int, mask: str) -> Column:
-        fits = (F.col("slot") % masks == number) & (position + len(mask) <= F.size("tokens"))
-        chosen = (F.get("tokens", position + offset) for offset in _ones(mask))
-        return F.when(fits, F.xxhash64(F.lit(number), *chosen))
-
     tokens = F.regexp_extract_all(F.lower(or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    around = F.array(*(F.get("tokens", position + at) for at in range(-rule.reach, rule.length)))
+    position, nothing = F.col("position"), F.lit(None).cast("string")
+    before, after = (F.array_repeat(nothing, count) for count in (rule.reach, rule.length))
+    seeds = (
+        F.xxhash64(F.lit(number), *(F.get("padded", position + rule.reach + at) for at in ones))
+        for number, ones in enumerate(map(_ones, rule.masks))
+    )
     return (
-        texts.withColumn("tokens", tokens)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.size("tokens") * masks)))
-        .withColumn("position", (F.col("slot") / masks).cast("int"))
-        .withColumn("seed", F.coalesce(*(seed(*numbered) for numbered in enumerate(rule.masks))))
-        .withColumn("around", around)
+        texts.withColumn("padded", F.concat(before, tokens, after))
+        .withColumn("tokens", F.size("padded") - rule.reach - rule.length)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), "tokens")))
+        .select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
     )
 
 
+def _around(rule: OverlapRule) -> Column:
+    """The tokens of all runs that could contain a seed."""
+    return F.slice("padded", F.col("position") + 1, rule.reach + rule.length)
+
+
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """The hits that lie in an overlap, with the ``start`` and ``end`` of the runs that show it."""
     agree, aligned, item_tokens = F.col("agree"), F.col("aligned"), F.col("item_tokens")
@@ -122,26 +125,28 @@ def overlaps(
     Items that have a passage and its surroundings in common, such as copies or a shared preamble,
     are represented there by the smallest id, so a common passage does not multiply the rows.
     """
-    short = F.size("tokens") < rule.length
+    tokens, position = F.col("tokens"), F.col("position")
+    span = F.lit([len(mask) for mask in rule.masks])[F.col("mask")]
     index = materialize(
         _seeds(benchmark.select("item_id", "text"), rule)
-        .where(F.col("seed").isNotNull() & (F.size("tokens") >= rule.shortest_item))
+        .where((position + span <= tokens) & (tokens >= rule.shortest_item))
         .groupBy(
             "seed",
-            F.col("around").alias("item_around"),
-            F.when(short, F.size("tokens")).alias("item_tokens"),
-            F.when(short, F.col("position")).alias("offset"),
+            _around(rule).alias("item_around"),
+            F.when(tokens < rule.length, tokens).alias("item_tokens"),
+            F.when(tokens < rule.length, position).alias("offset"),
         )
         .agg(F.min("item_id").alias("item_id"))
     )
     blocks = max(1, math.ceil(index.count() / seeds_per_block))
-    seeds = _seeds(docs.select(*key_columns(), "text"), rule).fillna({"seed": 0})
+    seeds = _seeds(docs.select(*key_columns(), "text"), rule)
 
     def hits(block: int) -> DataFrame:
         wanted = index.select("seed").where(F.pmod("seed", F.lit(blocks)) == block).distinct()
-        return seeds.join(F.broadcast(wanted), "seed").select(*KEY, "seed", "position", "around")
+        found = seeds.join(F.broadcast(wanted), "seed")
+        return found.select(*KEY, "seed", position, _around(rule).alias("around"))
 
-    candidates = reduce(DataFrame.union, map(hits, range(blocks))).join(index, "seed")
+    candidates = materialize(reduce(DataFrame.union, map(hits, range(blocks)))).join(index, "seed")
     return (
         _verified(candidates, rule)
         .groupBy(*KEY, "item_id")
