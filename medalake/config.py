@@ -20,9 +20,12 @@ from medalake.plans.medallion import LakeSpec
 from medalake.plans.transfer import replay_table
 from medalake.sources import files
 from medalake.sources.database import Database, KeyRanges
+from medalake.sources.dataset import FILES_PER_BATCH
 from medalake.sources.topics import FolderTopic, KafkaTopic, Topic, sasl_plain
 from medalake.streaming.summary import SUMMARY_TABLE, StreamingJob
 
+MESSAGES_PER_BATCH = 100_000_000
+
 
 class ConfigError(ValueError):
     """A settings file cannot be read, or lacks something that the job needs."""
@@ -120,7 +123,7 @@ class Connections:
         """A topic as a stream, from its first message."""
         settings = self.settings["topics"][topic]
         skip_lost = settings.get("skip_lost", skip_lost)
-        return self.topic(topic).stream(settings.get("max_per_batch"), skip_lost)
+        return self.topic(topic).stream(_batch_cap(settings), skip_lost)
 
     def change_stream(self) -> DataFrame:
         """The change log as a stream of the Parquet files that are added to its folder."""
@@ -143,9 +146,10 @@ class Connections:
             target_table=self.settings["databases"]["target"].get("table", SUMMARY_TABLE),
             result_ranges=self._ranges("result_id"),
             athlete_ranges=self._ranges("athlete_id"),
-            max_per_batch=results.get("max_per_batch"),
+            max_per_batch=_batch_cap(results),
             skip_lost=results.get("skip_lost", False),
             columns=self.settings["databases"]["target"].get("columns"),
+            register_max_age=self.settings["databases"]["source"].get("register_max_age", 0),
         )
 
     def _ranges(self, column: str) -> KeyRanges:
@@ -153,5 +157,10 @@ class Connections:
         return KeyRanges(column, source.get("bounds"), source.get("ranges", KeyRanges.count))
 
 
+def _batch_cap(topic: Section) -> int:
+    """How much of a topic one batch may take, so that a long backlog does not come all at once."""
+    return topic.get("max_per_batch", FILES_PER_BATCH if "folder" in topic else MESSAGES_PER_BATCH)
+
+
 def _as_options(settings: Section) -> dict[str, str]:
     return {name: str(value) for name, value in settings.get("options", {}).items()}

@@ -15,7 +15,7 @@ from medalake.operators.ordered import asof_join, collapse_runs
 from medalake.plans.common import FINITE_PHYSIQUE, measured_athletes
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import SILVER, Lake
-from medalake.sources.tables import ReplaceTable
+from medalake.sources.tables import DELETED, ReplaceTable
 from medalake.workspace import materialize, new_folder
 
 HISTORY = "athlete_bio_history"
@@ -54,7 +54,7 @@ class AthleteDimension:
             unchanged = {
                 "changed_at": F.lit(None).cast("timestamp_ltz"),
                 "change_id": F.lit(None).cast("bigint"),
-                "deleted": F.lit(False),
+                DELETED: F.lit(False),
             }
             dimension.table.replace(bio.select("athlete_id", *EDITABLE).withColumns(unchanged))
         return dimension
@@ -62,7 +62,7 @@ class AthleteDimension:
     def merge(self, changes: DataFrame) -> None:
         """Apply each athlete's latest change, unless a change as new has been applied before."""
         changes = require_present(changes, ["athlete_id"]).select(
-            "athlete_id", *EDITABLE, *_CHANGE_ORDER, _is_delete().alias("deleted")
+            "athlete_id", *EDITABLE, *_CHANGE_ORDER, _is_delete().alias(DELETED)
         )
         applied = self.table.replacements().select(changes.columns)
         applied = narrow_to(applied, changes, ["athlete_id"]).withColumn("applied", F.lit(True))
@@ -76,12 +76,13 @@ class AthleteDimension:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current. Unchanged ones have no ``change_id``."""
-        return self._living(self.table.read(version))
+        return self.table.read(version).drop("changed_at")
 
     def differences(self, version: int) -> DataFrame:
         """The rows that a merge added or took away, and how many ``times``: negative if away."""
         written = self.table.written_by(version)
-        added = self._living(written).drop("change_id").withColumn("times", F.lit(1))
+        living = written.where(~F.col(DELETED))
+        added = living.select("athlete_id", *EDITABLE, F.lit(1).alias("times"))
         replaced = (
             narrow_to(self.read(version - 1), written, ["athlete_id"])
             .groupBy("athlete_id", *EDITABLE)
@@ -90,10 +91,6 @@ class AthleteDimension:
         )
         return added.unionByName(replaced)
 
-    @staticmethod
-    def _living(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("deleted")).select("athlete_id", *EDITABLE, "change_id")
-
 
 def version_history(changes: DataFrame) -> DataFrame:
     """One row per period in which an athlete existed with the same four values."""

@@ -22,7 +22,7 @@ _DECLARED = {
 FILES_PER_BATCH_SETTING = "spark.medalake.filesPerBatch"
 
 # About 1 TB at the usual file size.
-_FILES_PER_BATCH = "8192"
+FILES_PER_BATCH = 8192
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Dataset:
     @property
     def files_per_batch(self) -> int:
         """The cap on a micro-batch over the dataset's files; see `FILES_PER_BATCH_SETTING`."""
-        return int(self.spark.conf.get(FILES_PER_BATCH_SETTING, _FILES_PER_BATCH))
+        return int(self.spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH)))
 
     def messages(self, topic: str) -> DataFrame:
         """Everything that a topic holds."""

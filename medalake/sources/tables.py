@@ -24,12 +24,12 @@ log = logging.getLogger(__name__)
 
 BATCH_NO = "batch_no"
 WRITTEN_IN = "_written_in"
+DELETED = "_deleted"
 MERGE_AT = 8
 
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
 _SCHEMA = "_schema.json"
-_DELETED = "_deleted"
 _DIGEST = "_digest"
 
 
@@ -127,7 +127,7 @@ class BatchTable(ABC):
             files.require_only(self.spark, self.path, f"{BATCH_NO}=")
         elif self._schema is None and self.written_by(0).columns != self._visible(rows).columns:
             raise ValueError(f"{self.path} has other columns, so it belongs to another job.")
-        if self._schema is None or batch_no == 1:
+        if self._schema is None:
             self._note_layout()
         self._write_folder(rows, self._folder(batch_no))
         self._schema, self._last_seen = rows.schema, batch_no
@@ -307,7 +307,7 @@ class UpsertTable(_KeyedTable):
                 raise ValueError("Keys can only be deleted where the later batch always wins.")
             rows = latest_by(rows, self.key, self.order_by)
         is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._write_changes(rows.withColumn(_DELETED, is_deleted), batch_no)
+        self._write_changes(rows.withColumn(DELETED, is_deleted), batch_no)
 
     def _settings(self) -> dict:
         return {"key": self.key, "order_by": self.order_by}
@@ -323,7 +323,7 @@ class UpsertTable(_KeyedTable):
         return first.join(touched, is_touched, "left_anti").unionByName(self._newest(later))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).drop(WRITTEN_IN, _DELETED)
+        return rows.where(~F.col(DELETED)).drop(WRITTEN_IN, DELETED)
 
 
 class ReplaceTable(_KeyedTable):
@@ -337,20 +337,30 @@ class ReplaceTable(_KeyedTable):
         """Make these the only rows of their keys, as this batch or else as the next."""
         self._write_changes(rows, self.last_batch() + 1 if batch_no is None else batch_no)
 
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows. Those marked as `DELETED` only take the place of their key's others."""
+        rows = super().read(as_of)
+        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
+
     def replacements(self) -> DataFrame:
         """All current rows that came after the first batch, and perhaps some that they replaced."""
         later = list(self._live_folders(self.last_batch()).values())
-        return self._visible(self._load(later)) if later else self.read().limit(0)
+        return self._visible(self._load(later)) if later else self.written_by(0).limit(0)
 
     def _folder(self, batch_no: int) -> str:
         return files.join(self.path, "_changes", str(batch_no)) if batch_no else self.path
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        super()._save(rows, folder)
+        # Writing the first batch clears the table's whole folder.
+        self._note_layout()
+
     def _first_schema(self) -> StructType:
         return self.spark.read.parquet(self.path).withColumn(WRITTEN_IN, F.lit(0)).schema
 
     def _is_complete(self, folder: str) -> bool:
-        finished = files.join(folder, "_SUCCESS")
-        return super()._is_complete(folder) or files.exists(self.spark, finished)
+        carried_on = folder == self.path and files.exists(self.spark, f"{folder}/_SUCCESS")
+        return carried_on or super()._is_complete(folder)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return self._unreplaced(rows, rows)

@@ -1,6 +1,7 @@
 """Working storage that every executor can reach, so that losing one loses no data."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -69,6 +70,22 @@ def release(stored: DataFrame) -> None:
     _remove(stored.sparkSession, _FOLDERS.pop(stored))
 
 
+class RefreshedCopy:
+    """A function for a stored copy of rows, which is taken anew once it is so many seconds old."""
+
+    def __init__(self, rows: DataFrame, max_age: float):
+        self._rows, self._max_age = rows, max_age
+        self._copy, self._taken = None, 0.0
+
+    def __call__(self) -> DataFrame:
+        if self._copy is None or time.monotonic() - self._taken >= self._max_age:
+            stale, self._copy = self._copy, materialize(self._rows)
+            self._taken = time.monotonic()
+            if stale is not None:
+                release(stale)
+        return self._copy
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while the block uses them more than once."""

@@ -18,6 +18,7 @@ from medalake.plans.register import AthleteDimension, bio_upsert
 from medalake.sources.dataset import Dataset
 from medalake.sources.lake import Lake
 from medalake.sources.landing import read_csv
+from medalake.sources.tables import read_table
 from tests.by_hand import BATCH_AVERAGES, BIO_ROWS, RESULT_ROWS
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, run_sql
 from tests.datasets import at, frame, write_csv, write_table
@@ -118,6 +119,7 @@ def test_changes_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_pa
         dimension = AthleteDimension.create(data.bio, str(tmp_path))
         dimension.merge(data.changes.where(part))
     assert_matches_sql(dimension.read(), bio_upsert, awkward_dir)
+    assert_same_rows(read_table(spark, str(tmp_path)).drop("changed_at"), dimension.read())
     assert dimension.differences(dimension.version()).isEmpty()
 
 

@@ -46,6 +46,12 @@ def test_only_materialized_rows_can_be_released(spark):
     assert not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_copy_is_reused_until_it_is_too_old(spark):
+    lasting, fleeting = (workspace.RefreshedCopy(spark.range(3), age) for age in (3600, 0))
+    assert lasting() is lasting()
+    assert fleeting() is not fleeting() and fleeting().count() == 3
+
+
 def test_default_settings_yield_to_the_callers_and_are_taken_back(spark, configure):
     configure({"spark.medalake.chosen": "caller"})
     ours = {"spark.medalake.chosen": "job", "spark.medalake.open": "job"}
