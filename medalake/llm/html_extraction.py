@@ -7,7 +7,6 @@ paths. Only the votes are shuffled, and the pages only if the winners are too ma
 """
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -18,12 +17,15 @@ from medalake.llm.words import per_slice
 from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
-# A host may have a few templates. A path wins with enough votes, and a share of the first one's.
-_TEMPLATES = 4
+# A page votes for its best container and against its closest rivals.
+_RIVALS = 5
+
+# A host may have several templates. A path wins with enough votes, and enough of those cast on it.
+_TEMPLATES = 16
 _LEAST_VOTES = 2
-_LEAST_SHARE = 0.2
+_LEAST_SUPPORT = 0.25
 
-_VOTE = pa.struct({"paths": pa.list_(pa.string()), "content": pa.binary()})
+_BALLOT = pa.list_(pa.struct({"path": pa.string(), "content": pa.int64(), "best": pa.bool_()}))
 
 
 def _host() -> Column:
@@ -31,14 +33,18 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), authority, 1)).alias("host")
 
 
-def _votes(markups: pa.Array) -> pa.Array:
-    votes, described = [], {}
-    for markup in markups.to_pylist():
-        page = Page(markup, described)
-        best = page.best_container()
-        text = page.text_in([best])
-        votes.append((paths_to(best), xxhash.xxh3_64_digest(text)) if text else None)
-    return pa.array(votes, _VOTE)
+def _ballots(markups: pa.Array) -> pa.Array:
+    described = {}
+    rankings = (Page(markup, described).ranked_containers() for markup in markups.to_pylist())
+    ballots = [
+        [
+            (path, container.text_hash % 2**63, place == 0)
+            for place, container in enumerate(ranked[: 1 + _RIVALS])
+            for path in paths_to(container)
+        ]
+        for ranked in rankings
+    ]
+    return pa.array(ballots, _BALLOT)
 
 
 def _texts(markups: pa.Array, winners: pa.Array) -> pa.Array:
@@ -46,31 +52,32 @@ def _texts(markups: pa.Array, winners: pa.Array) -> pa.Array:
     for markup, paths in zip(markups.to_pylist(), winners.to_pylist()):
         page = Page(markup, described)
         containers = next(filter(None, map(page.at_path, paths or [])), None)
-        texts.append(page.text_in(containers or [page.best_container()]))
+        texts.append(page.text_in(containers or page.ranked_containers()[:1]))
     return pa.array(texts, pa.string())
 
 
 def elect_paths(pages: DataFrame) -> DataFrame:
     """Per ``host``, its winning ``paths``, best first; ties go to the first in code point order.
 
-    Pages that show the same text at a path share one vote, so neither a notice that is on every
-    page nor a page that was fetched many times can win by repetition. A path with ``#`` for its
-    numbers counts half, so that it wins only where they really change from page to page.
+    Paths are ranked by how often they are the best where they occur, so that one template's article
+    does not lose to a path that only another template keeps its article at. Pages that show the
+    same text at a path share one vote, so neither a notice that is on every page nor a page that
+    was fetched many times can win by repetition.
     """
-    vote = F.arrow_udf(lambda markups: per_slice(_votes, markups), from_arrow_type(_VOTE))
-    votes, ranking = F.col("votes"), Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    ballot = F.arrow_udf(lambda markups: per_slice(_ballots, markups), from_arrow_type(_BALLOT))
+    votes, ranking = F.count_if("best"), Window.partitionBy("host").orderBy(F.desc("share"), "path")
     return (
         pages.where(_host() != "")
-        .select(_host(), vote(or_empty("html")).alias("vote"))
-        .select("host", F.explode_outer("vote.paths").alias("path"), "vote.content")
+        .select(_host(), ballot(or_empty("html")).alias("ballot"))
+        .select("host", F.inline_outer("ballot"))
+        .where(F.col("path") != "body")
+        .groupBy("host", "path", "content")
+        .agg(F.max("best").alias("best"))
         .groupBy("host", "path")
-        .agg(F.count_distinct("content").alias("votes"))
-        .where((votes >= _LEAST_VOTES) & (F.col("path") != "body"))
-        .withColumn("votes", F.when(F.col("path").contains("#"), votes / 2).otherwise(votes))
+        .agg(votes.alias("votes"), (votes / (F.count("*") + 1)).alias("share"))
+        .where((F.col("votes") >= _LEAST_VOTES) & (F.col("share") >= _LEAST_SUPPORT))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= _TEMPLATES)
-        .withColumn("most", F.first(votes).over(ranking))
-        .where(votes >= _LEAST_SHARE * F.col("most"))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
     )

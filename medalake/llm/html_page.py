@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import xxhash
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z)) | [!?][^>]*+>?
@@ -83,6 +85,7 @@ class Element:
     is_header: bool
     prose: float = 0.0
     inner_best: float = 0.0
+    text_hash: int = 0
     characters: int = 0
     linked: int = 0
     links: int = 0
@@ -158,6 +161,7 @@ class Page:
         for text, linked, links, tag, start in runs:
             if text:
                 self.blocks.append((current, text))
+                current.text_hash += xxhash.xxh3_64_intdigest(text)
             current.characters += len(text)
             current.linked += linked
             current.links += links
@@ -190,6 +194,7 @@ class Page:
             element.is_header &= parent.bonus > 1
             parent.has_title |= element.has_title and (tag in _PROSE or element.is_header)
             if not element.is_noise:
+                parent.text_hash += element.text_hash
                 parent.characters += element.characters
                 if tag != "p":
                     parent.linked += element.linked
@@ -198,14 +203,15 @@ class Page:
                 parent.prose += element.prose if tag in _PROSE else _INHERITED * best
                 parent.inner_best = max(parent.inner_best, best)
 
-    def best_container(self) -> Element:
-        """The highest-scoring container outside all noise; the body if nothing scores."""
-        outside = {self.elements[0]: self.elements[0].prose}
+    def ranked_containers(self) -> list[Element]:
+        """The containers that score and lie outside all noise, best first; at least the body."""
+        body = self.elements[0]
+        scores = {body: body.prose}
         for element in self.elements[1:]:
-            if element.parent in outside and not element.is_noise:
+            if element.parent in scores and not element.is_noise:
                 weight = element.bonus * (2 if element.has_title else 1)
-                outside[element] = 0 if element.tag in _PROSE else element.prose * weight
-        return max(outside, key=outside.get)
+                scores[element] = 0 if element.tag in _PROSE else element.prose * weight
+        return sorted(filter(scores.get, scores), key=scores.get, reverse=True) or [body]
 
     def at_path(self, path: str) -> list[Element]:
         """The best element at a path and, unless it is a whole article, its like beside it."""

@@ -16,7 +16,7 @@ LINKS = "<ul>" + "<li><a href='/a>b'>Some section</a>" * 4 + "</ul>"
 
 def alone(markup):
     page = Page(markup, {})
-    return page.text_in([page.best_container()])
+    return page.text_in(page.ranked_containers()[:1])
 
 
 def pages(spark, rows):
@@ -93,6 +93,14 @@ def test_numbers_that_all_pages_share_tell_containers_apart(spark):
     assert [row.text for row in extracted.orderBy("page_id").collect()] == stories
 
 
+def test_a_rarer_template_is_not_read_at_the_path_of_the_commoner_one(spark):
+    stories = [text(prose(at, 100)) for at in range(9)]
+    markups = [f"<div><p>{story}</p></div>" for story in stories[:6]]
+    markups += [f"<div>Offer {story[:9]}</div><section>{story}</section>" for story in stories[6:]]
+    extracted = extract_main_text(pages(spark, [("http://h/", markup) for markup in markups]))
+    assert [row.text for row in extracted.orderBy("page_id").collect()] == stories
+
+
 def test_odd_rows(spark):
     usual = [("http://h/", f"<article><p>Story {at}</p></article>") for at in (1, 2, 2)]
     deep, long = "<div>" * 50_000 + "deep", "<article>" + "<p>word</p>" * 100_000
