@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
-from medalake.llm.words import extend_hash, per_slice, sequence_hashes, split_words
+from medalake.llm.words import extend_hash, hash_words, per_slice, sequence_hashes
 from medalake.operators.components import connected_groups
 from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
@@ -102,15 +102,14 @@ class Similarity:
 
     def gram_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct n-grams as sorted 64-bit hashes. A short text is one n-gram."""
-        words = split_words(texts)
-        hashes = words.hashes()
-        grams = sequence_hashes(hashes, np.arange(len(hashes) - self.words + 1), self.words)
+        words = hash_words(texts)
+        grams = words.grams(self.words)
         for start, count in zip(words.bounds.tolist(), words.counts.tolist()):
             if count >= self.words:
                 own = np.sort(grams[start : start + count - self.words + 1])
                 yield own[np.append(True, own[1:] != own[:-1])]
             else:
-                yield sequence_hashes(hashes, np.full(min(count, 1), start), count)
+                yield sequence_hashes(words.codes, np.full(min(count, 1), start), count)
 
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Per text a digest of its n-gram set, the set's size, and the hash of each band."""

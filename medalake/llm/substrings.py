@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
 from medalake.llm.suffix_tree import below_internal_node, maximal_repeats, sample_suffixes
-from medalake.llm.words import per_slice, sequence_hashes, slices
+from medalake.llm.words import per_slice, sequence_hashes, single_spaced, slices
 from medalake.session import default_settings
 from medalake.workspace import materialize
 
@@ -37,9 +37,8 @@ _HEAD_WORDS = 5
 # The crowded prefixes are broadcast as 8 bytes each. Beyond this many the groups are made larger.
 _MAX_CROWDED = 2**24
 
-# Prose has about one leaf for so many bytes, which only guides the choice of partitions.
+# Prose has about one leaf for so many bytes, which only guides the balance between tasks.
 _BYTES_PER_LEAF = 100
-_LEAVES_PER_TASK = 1_000_000
 _LEAVES_PER_BATCH = 20_000
 _SMALLEST_GROUP = 256
 
@@ -82,7 +81,7 @@ class _Partitioning:
         if self.crowded is None:
             return short
         starts = suffixes.window_starts(self.is_crowded(short[self.head]))
-        return {self.window: sequence_hashes(suffixes.hashes, starts, self.window)}
+        return {self.window: sequence_hashes(suffixes.words.codes, starts, self.window)}
 
     def count(self, batches: Batches, per_byte: float) -> Batches:
         """Each batch's counts of the prefixes that it holds at least at the given rate."""
@@ -110,7 +109,7 @@ class _Partitioning:
             prefixes[crowded] = longer[crowded]
             crowded &= self.is_crowded(longer)
         starts = suffixes.window_starts(crowded)
-        windows = sequence_hashes(suffixes.hashes, starts, window)
+        windows = sequence_hashes(words.codes, starts, window)
         is_known = self.is_crowded(windows)
 
         # A leaf's lead, head and tail lie between its four cuts.
@@ -125,9 +124,7 @@ class _Partitioning:
             rows = words.text_of(positions)
             return [docs[name].take(rows) for name in KEY], positions - words.bounds[rows]
 
-        spaced = pc.binary_replace_slice(words.vocabulary, 2**31, 2**31, " ").take(words.codes)
-        offsets = np.append(0, np.cumsum(pc.binary_length(spaced).to_numpy()))
-        text = spaced.buffers()[2].to_pybytes() if len(spaced) else b""
+        text, offsets = single_spaced(docs["text"])
         for at in range(0, len(due), _LEAVES_PER_BATCH):
             chosen = due[at : at + _LEAVES_PER_BATCH]
             key, positions = locate(cuts[1, chosen])
@@ -207,7 +204,7 @@ def repeated_spans(docs: DataFrame, window: int, group_leaves: int, passes: int)
     texts = docs.select(*key_columns(), or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     leaves = size // _BYTES_PER_LEAF // passes
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), leaves // _LEAVES_PER_TASK)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = max(math.ceil(leaves / tasks / 2), _SMALLEST_GROUP)
     plan = _partition(texts.select("text"), window, min(group_leaves, even_share), size)
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from medalake.llm.words import Words, extend_hash, ranges, sequence_hashes, split_words
+from medalake.llm.words import Words, extend_hash, hash_words, ranges, split_words
 
 _POSITION_BITS = np.uint64(2**32 - 1)
 
@@ -22,7 +22,6 @@ class Suffixes:
     """The anchors of some texts, each chosen by ``windows`` consecutive windows from ``firsts``."""
 
     words: Words
-    hashes: np.ndarray
     anchors: np.ndarray
     firsts: np.ndarray
     windows: np.ndarray
@@ -31,7 +30,7 @@ class Suffixes:
         """The hashes of all anchors' first word, then of their first two words, and so on."""
         prefix = np.zeros(len(self.anchors), np.uint64)
         for offset in range(longest):
-            prefix = extend_hash(prefix, self.hashes[self.anchors + offset])
+            prefix = extend_hash(prefix, self.words.codes[self.anchors + offset])
             yield prefix
 
     def window_starts(self, chosen: np.ndarray) -> np.ndarray:
@@ -41,17 +40,16 @@ class Suffixes:
 
 def sample_suffixes(texts: pa.Array, window: int, head: int) -> Suffixes:
     """Find each window's anchor; among equal heads it is the leftmost."""
-    words = split_words(texts)
-    hashes, starts = words.hashes(), words.starts(window)
-    positions = np.arange(max(len(hashes) - head + 1, 0))
-    lowest = sequence_hashes(hashes, positions, head) & ~_POSITION_BITS | positions.view(np.uint64)
+    words = hash_words(texts)
+    heads, starts = words.grams(head), words.starts(window)
+    lowest = heads & ~_POSITION_BITS | np.arange(len(heads), dtype=np.uint64)
     covered, choices = 1, window - head + 1
     while covered < choices:
         step = min(covered, choices - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     anchors = (lowest[starts] & _POSITION_BITS).view(np.int64)
     runs = np.flatnonzero(np.diff(anchors, prepend=-1))
-    return Suffixes(words, hashes, anchors[runs], starts[runs], np.diff(runs, append=len(starts)))
+    return Suffixes(words, anchors[runs], starts[runs], np.diff(runs, append=len(starts)))
 
 
 def _word_matrix(texts: pa.Array, width: int, backwards: bool = False) -> np.ndarray:

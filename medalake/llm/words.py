@@ -14,6 +14,10 @@ SLICE_BYTES = 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words are hashed eight bytes at a time, all at once. The rare longer ones are hashed one by one.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_LONG_WORD = 24
+
 
 def slices(texts: pa.Array) -> list[slice]:
     """Consecutive ranges of whole texts, at least one, with about `SLICE_BYTES` each."""
@@ -38,7 +42,7 @@ def extend_hash(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (prefix ^ (prefix >> np.uint64(29))) * _ODD_MULTIPLIER + word
 
 
-def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
     """The hash of the ``length`` words from each start."""
     result = hashes[starts]
     for offset in range(1, length):
@@ -48,21 +52,23 @@ def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.n
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: those of text ``i`` are ``codes[bounds[i]:bounds[i + 1]]``."""
+    """The words of some texts: those of text ``i`` are ``codes[bounds[i]:bounds[i + 1]]``.
+
+    A code is the word's place in the ``vocabulary`` or, without one, its hash.
+    """
 
     codes: np.ndarray
     bounds: np.ndarray
-    vocabulary: pa.Array
+    vocabulary: pa.Array | None = None
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which unlike its code is the same in every batch."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
+    def grams(self, length: int) -> np.ndarray:
+        """The hash of every run of so many hashed words, also of those that span two texts."""
+        return sequence_hashes(self.codes, slice(max(len(self.codes) - length + 1, 0)), length)
 
     def starts(self, length: int) -> np.ndarray:
         """The positions from which so many words lie within one text."""
@@ -81,3 +87,38 @@ def split_words(texts: pa.Array) -> Words:
     encoded = (pieces if filled.all() else pieces.filter(filled)).dictionary_encode()
     bounds = offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
     return Words(encoded.indices.to_numpy(), bounds, encoded.dictionary)
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes, with a space before each and several at the end, and which are spaces."""
+    pieces = [b"", *texts.cast(pa.large_binary()).to_pylist(), b" " * 8]
+    data = np.frombuffer(b" ".join(pieces), np.uint8)
+    return data, (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+
+
+def hash_words(texts: pa.Array) -> Words:
+    """The words of `split_words` as 64-bit hashes, which are the same in every batch."""
+    data, is_space = _joined(texts)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
+        wanted = _FIRST_BYTES[np.minimum(sizes[words] - offset, 8)]
+        return eight_bytes[offset:][starts[words]] & wanted
+
+    hashes = extend_hash(piece(slice(None), 0), sizes.view(np.uint64))
+    for offset in range(8, _LONG_WORD, 8):
+        longer = np.flatnonzero(sizes > offset)
+        hashes[longer] = extend_hash(hashes[longer], piece(longer, offset))
+    for at in np.flatnonzero(sizes > _LONG_WORD):
+        hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] :][: sizes[at]])
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    return Words(extend_hash(hashes, 0), np.searchsorted(starts, np.append(0, text_ends)))
+
+
+def single_spaced(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All the texts' words, each with one space after it, and the offsets between them."""
+    data, is_space = _joined(texts)
+    spaced = np.where(is_space, ord(" "), data)[1:][~(is_space[1:] & is_space[:-1])]
+    return spaced.tobytes(), np.append(0, np.flatnonzero(spaced == ord(" ")) + 1)
