@@ -7,8 +7,8 @@
    from its largest bucket, and two blocks that have a bucket in common form a *tile*. A family of
    near copies is mostly one block, so its texts travel once and not once per band; a huge one is
    many tiles, in many tasks.
-4. A task takes the pairs of a tile that agree in a band and verifies them on their full n-gram
-   sets. It returns one row per node, and connected components join these into classes.
+4. A task verifies a tile's pairs on their full n-gram sets, with one matrix product. It returns one
+   row per node, and connected components join these into classes.
 """
 
 import math
@@ -29,7 +29,7 @@ from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
 # More permutations allow longer bands, and so fewer needless candidates, for the same recall.
-_PERMUTATIONS = 192
+_PERMUTATIONS = 288
 
 # So many n-grams are permuted, or put in the columns of a matrix, at a time.
 _GRAMS_AT_ONCE = 2048
@@ -89,14 +89,14 @@ def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Similarity:
     """Which texts are linked: those whose sets of ``words`` consecutive words reach the threshold.
 
-    No link is false. One exactly at the threshold is found with the probability ``recall``. A block
-    has about ``block_texts`` texts or ``block_grams`` n-grams, which bounds a task's memory and
-    does not change the result.
+    No link is false. One exactly at the threshold is found with at least the probability
+    ``recall``. A block has about ``block_texts`` texts or ``block_grams`` n-grams, which bounds a
+    task's memory.
     """
 
     words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 0.999999
     block_texts: int = 512
     block_grams: int = 1_000_000
 
@@ -137,17 +137,13 @@ class Similarity:
         """The row numbers and the similarity of the linked pairs that a tile is responsible for."""
         block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        candidates = np.zeros((len(left), len(right)), bool)
-        for band in tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
-            candidates |= band[left, None] == band[right]
-        a, b = np.nonzero(np.triu(candidates, 1) if low[0] == high[0] else candidates)
         sets = list(self.gram_sets(tile["text"].combine_chunks()))
         sizes = np.array([len(grams) for grams in sets])
-        common = _common_counts(sets, left, right)[a, b]
-        a, b = left[a], right[b]
-        jaccard = common / (sizes[a] + sizes[b] - common)
+        common = _common_counts(sets, left, right)
+        jaccard = common / (sizes[left, None] + sizes[right] - common)
         linked = jaccard >= self.threshold
-        return a[linked], b[linked], jaccard[linked]
+        a, b = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
+        return left[a], right[b], jaccard[a, b]
 
     def pairs_in(self, tile: pa.Table) -> pa.Table:
         """A tile's links."""
@@ -197,7 +193,7 @@ def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Grouped
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
     )
-    wanted = materialize(nodes.drop("gram_set", "unnamed", "grams").join(partners, "node"))
+    wanted = materialize(nodes.drop("gram_set", "unnamed", "grams", "bands").join(partners, "node"))
     return (
         docs.select(*key_columns(), "text")
         .dropDuplicates(KEY)
