@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
-from medalake.llm.suffix_tree import below_internal_node, maximal_repeats, sample_suffixes
-from medalake.llm.words import per_slice, sequence_hashes, single_spaced, slices
+from medalake.llm.suffix_tree import Suffixes, below_internal_node, maximal_repeats, sample_suffixes
+from medalake.llm.words import Words, per_slice, sequence_hashes, single_spaced, slices
 from medalake.session import default_settings
 from medalake.workspace import materialize
 
@@ -44,13 +45,14 @@ _SMALLEST_GROUP = 256
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_PARTS = ["lead", "head", "tail"]
 _KEY = [(name, pa.int64()) for name in KEY]
 _SPAN = [("start", pa.int32()), ("end", pa.int32())]
 _REPEATS = pa.schema(_KEY + _SPAN)
 _LEAVES = pa.schema(
     _KEY
     + [("prefix", pa.int64()), ("position", pa.int32()), ("known_repeat", pa.int32())]
-    + [(name, pa.string()) for name in ("lead", "head", "tail")]
+    + [(name, pa.string()) for name in _PARTS]
 )
 _RESULT = pa.struct(
     {
@@ -97,76 +99,89 @@ class _Partitioning:
 
     def leaves(self, batches: Batches, turn: int, passes: int) -> Batches:
         """The leaves of those subtrees whose turn it is."""
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield from self._leaves_of(batch[part], turn, passes)
-
-    def _leaves_of(self, docs: pa.RecordBatch, turn: int, passes: int) -> Batches:
-        window, suffixes = self.window, sample_suffixes(docs["text"], self.window, self.head)
-        words, anchors, firsts = suffixes.words, suffixes.anchors, suffixes.firsts
+        for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+            suffixes = sample_suffixes(docs["text"], self.window, self.head)
+            prefixes, cuts, known = self._route(suffixes)
+            due = prefixes % passes == turn
+            yield from _leaf_rows(docs, suffixes.words, prefixes[due], cuts[:, due])
+            if turn == 0 and len(known):
+                yield _known_rows(docs, suffixes.words, known, self.window)
+
+    def _route(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each leaf's prefix, the four cuts around its lead, head and tail, and the known repeats.
+
+        These are the starts of the windows that are crowded themselves.
+        """
+        anchors, firsts = suffixes.anchors, suffixes.firsts
         prefixes, crowded = np.zeros(len(anchors), np.uint64), np.ones(len(anchors), bool)
         for longer in suffixes.prefixes(self.head):
             prefixes[crowded] = longer[crowded]
             crowded &= self.is_crowded(longer)
+        ends = firsts + suffixes.windows - 1 + self.window
+        sparse = np.stack([firsts, anchors, anchors + self.head, ends])
+
         starts = suffixes.window_starts(crowded)
-        windows = sequence_hashes(words.codes, starts, window)
-        is_known = self.is_crowded(windows)
-
-        # A leaf's lead, head and tail lie between its four cuts.
-        sparse = np.stack([firsts, anchors, anchors + self.head, firsts + suffixes.windows])
-        sparse[3] += window - 1
-        dense = np.stack([starts, starts, starts + window, starts + window])
-        cuts = np.hstack([sparse[:, ~crowded], dense[:, ~is_known]])
-        prefixes = np.concatenate([prefixes[~crowded], windows[~is_known]]).view(np.int64)
-        due = np.flatnonzero(prefixes % passes == turn)
-
-        def locate(positions: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
-            rows = words.text_of(positions)
-            return [docs[name].take(rows) for name in KEY], positions - words.bounds[rows]
-
-        text, offsets = single_spaced(docs["text"])
-        for at in range(0, len(due), _LEAVES_PER_BATCH):
-            chosen = due[at : at + _LEAVES_PER_BATCH]
-            key, positions = locate(cuts[1, chosen])
-            ends = offsets[cuts[:, chosen]].tolist()
-            parts = [[text[a:b] for a, b in zip(ends[i], ends[i + 1])] for i in range(3)]
-            columns = [*key, prefixes[chosen], positions, np.zeros(len(chosen), int), *parts]
-            yield pa.record_batch(columns, schema=_LEAVES)
-
-        if turn == 0 and is_known.any():
-            known = starts[is_known]
-            runs = np.flatnonzero(np.diff(known, prepend=-2) > 1)
-            key, positions = locate(known[runs])
-            lengths = np.diff(runs, append=len(known)) + window - 1
-            anywhere, blank = key[0].to_numpy() ^ known[runs], [""] * len(runs)
-            columns = [*key, anywhere, positions, lengths, blank, blank, blank]
-            yield pa.record_batch(columns, schema=_LEAVES)
+        windows = sequence_hashes(suffixes.words.codes, starts, self.window)
+        dense = np.stack([starts, starts, starts + self.window, starts + self.window])
+        known = self.is_crowded(windows)
+        prefixes = np.concatenate([prefixes[~crowded], windows[~known]]).view(np.int64)
+        return prefixes, np.hstack([sparse[:, ~crowded], dense[:, ~known]]), starts[known]
+
+
+def _locate(docs: pa.RecordBatch, words: Words, positions: np.ndarray) -> dict:
+    """The document key, and the ``position`` within that document, of positions among all words."""
+    rows = words.text_of(positions)
+    key = {name: docs[name].to_numpy()[rows] for name in KEY}
+    return key | {"position": positions - words.bounds[rows]}
+
+
+def _leaf_rows(
+    docs: pa.RecordBatch, words: Words, prefixes: np.ndarray, cuts: np.ndarray
+) -> Batches:
+    text, offsets = single_spaced(docs["text"])
+    for at in range(0, len(prefixes), _LEAVES_PER_BATCH):
+        some = slice(at, at + _LEAVES_PER_BATCH)
+        leaves = _locate(docs, words, cuts[1, some])
+        leaves |= {"prefix": prefixes[some], "known_repeat": np.zeros_like(prefixes[some])}
+        for name, (starts, stops) in zip(_PARTS, pairwise(offsets[cuts[:, some]].tolist())):
+            leaves[name] = [text[start:stop] for start, stop in zip(starts, stops)]
+        yield pa.record_batch(leaves, schema=_LEAVES)
+
+
+def _known_rows(
+    docs: pa.RecordBatch, words: Words, starts: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """One row without text for each run of windows that are known to repeat; any task will do."""
+    runs = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
+    rows = _locate(docs, words, starts[runs]) | dict.fromkeys(_PARTS, [""] * len(runs))
+    rows["known_repeat"] = np.diff(runs, append=len(starts)) + window - 1
+    rows["prefix"] = rows["id_hash"] ^ starts[runs]
+    return pa.record_batch(rows, schema=_LEAVES)
 
 
 def _partition(texts: DataFrame, window: int, group_leaves: int, size: int) -> _Partitioning:
-    """Lengthen prefixes until each has fewer than ``group_leaves`` leaves, or is a whole window.
+    """Lengthen prefixes until each has at most ``group_leaves`` leaves, or is a whole window.
 
     What the batches leave unreported of a prefix adds up to less than half a group.
     """
     plan = _Partitioning(window, min(_HEAD_WORDS, window))
     crowded = np.zeros(0, np.uint64)
-    for _ in {plan.head, window}:
+    while True:
         count = partial(plan.count, per_byte=group_leaves / 2 / max(size, 1))
-        found = (
+        found = materialize(
             texts.mapInArrow(count, "length long, prefix long, leaves long")
             .groupBy("length", "prefix")
             .agg(F.sum("leaves").alias("leaves"))
             .where(F.col("leaves") > group_leaves / 2)
+            .drop("leaves")
         )
-        found = materialize(found.select("length", "prefix"))
         if found.count() > _MAX_CROWDED:
             return _partition(texts, window, 2 * group_leaves, size)
         lengths, prefixes = (values.to_numpy() for values in found.toArrow().columns)
         crowded = np.union1d(crowded, prefixes.view(np.uint64))
         plan = replace(plan, crowded=texts.sparkSession.sparkContext.broadcast(crowded))
-        if plan.head not in lengths:
-            break
-    return plan
+        if plan.head == window or plan.head not in lengths:
+            return plan
 
 
 def _whole_nodes(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -190,7 +205,7 @@ def _repeats(batches: Batches, window: int) -> Batches:
         before, after = np.zeros(len(nodes), np.int32), leaves["known_repeat"].to_numpy().copy()
         shared = below_internal_node(nodes)
         if shared.any():
-            leads, heads, tails = leaves.select(["lead", "head", "tail"]).filter(shared).columns
+            leads, heads, tails = leaves.select(_PARTS).filter(shared).columns
             suffixes = pc.binary_join_element_wise(heads, tails, pa.scalar("", heads.type))
             before[shared], after[shared] = maximal_repeats(nodes[shared], leads, suffixes, window)
         positions = leaves["position"].to_numpy()
@@ -256,8 +271,8 @@ def remove_repeats(
     ``passes`` scans; the leaves hold three times the corpus's text, and only one pass's share of
     them is on disk at a time. Neither setting changes the result.
     """
-    if window < 1 or group_leaves < 2 or passes < 1:
-        raise ValueError("The window and the passes must be positive, and a group hold two leaves.")
+    if window < 2 or group_leaves < 2 or passes < 1:
+        raise ValueError("It takes two words to a window, two leaves to a group, and one pass.")
     span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
     spans = repeated_spans(docs, window, group_leaves, passes)
     by_document = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
