@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from medalake.llm.bloom import BloomFilter
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
 from medalake.llm.words import extend_hash, hash_words, per_slice, sequence_hashes
 from medalake.operators.components import connected_groups
@@ -194,9 +195,9 @@ def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Grouped
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
     )
     wanted = materialize(nodes.drop("gram_set", "unnamed", "grams", "bands").join(partners, "node"))
+    _, texts = BloomFilter(wanted, KEY).split(docs.select(*key_columns(), "text"))
     return (
-        docs.select(*key_columns(), "text")
-        .dropDuplicates(KEY)
+        texts.dropDuplicates(KEY)
         .join(wanted, KEY)
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
