@@ -7,76 +7,24 @@ and passes straight through. Only the others are shuffled and grouped by their f
 Texts are equal if they are identical once each run of ASCII white space is a single space.
 """
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medalake.llm.bloom import FILTER_BYTES, BloomFilter
 from medalake.llm.rows import or_empty, packed, unpacked
 from medalake.operators.joins import skew_join
 from medalake.operators.skew import HotKeys
 from medalake.workspace import materialize
 
-FILTER_BYTES = 256 * 2**20
-
-# All bits of a hash lie in one block, which is one of Spark's bitmaps. With these sizes about one
-# unique text in 250 is taken for a possible repeat.
-_BLOCK_BITS = 32_768
-_BITS_PER_ROW = 32
-_PROBES = 2
-
 
 def text_digest() -> Column:
     """The SHA-256, in hex, of a document's text with its white space made single spaces."""
     return F.sha2(F.regexp_replace(or_empty(), r"[\x09-\x0D]\s*| \s+", " "), 256)
 
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("text_sha256"), blocks)
-
-
-def _bits() -> list[Column]:
-    """The bits that a row sets in its block: consecutive pieces of its digest."""
-    pieces = (F.substring("text_sha256", 1 + 4 * probe, 4) for probe in range(_PROBES))
-    return [F.conv(piece, 16, 10).cast("int") % _BLOCK_BITS for piece in pieces]
-
-
-class RepeatFilter:
-    """A Bloom filter of the digests that occur more than once in a table with ``text_sha256``.
-
-    Bits are counted in a space that grows with the rows and exists only in the shuffle. Those set
-    twice are few, and are folded into at most ``max_bytes``, which bounds the broadcast. A filter
-    that is too small sends more rows to be grouped, but never changes a result.
-    """
-
-    def __init__(self, digests: DataFrame, max_bytes: int):
-        wanted = max(1, math.ceil(digests.count() * _BITS_PER_ROW / _BLOCK_BITS))
-        self.blocks = min(wanted, max(1, max_bytes * 8 // _BLOCK_BITS))
-        unfolded = _block(self.blocks * math.ceil(wanted / self.blocks))
-        self.bitmaps = materialize(
-            digests.select(unfolded.alias("block"), F.explode(F.array(*_bits())).alias("bit"))
-            .groupBy("block", "bit")
-            .count()
-            .where("count > 1")
-            .withColumn("block", F.col("block") % self.blocks)
-            .repartition("block")
-            .groupBy("block")
-            .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-        )
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that are certainly unique, and those that may have copies."""
-
-        def is_set(bit: Column) -> Column:
-            byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10)
-            return F.bit_get(byte.cast("int"), bit % 8).eqNullSafe(1)
-
-        probed = rows.join(F.broadcast(self.bitmaps), _block(self.blocks) == F.col("block"), "left")
-        suspect = reduce(operator.and_, map(is_set, _bits()))
-        unique, suspects = probed.where(~suspect), probed.where(suspect)
-        return unique.select(rows.columns), suspects.select(rows.columns)
+def repeat_filter(digests: DataFrame, max_bytes: int) -> BloomFilter:
+    """The first pass: a filter of the ``text_sha256`` values whose bits were all set twice."""
+    return BloomFilter(digests, ["text_sha256"], times=2, max_bytes=max_bytes)
 
 
 def find_copies(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
@@ -88,7 +36,7 @@ def find_copies(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """
     row_number = F.monotonically_increasing_id().alias("row_no")
     digests = materialize(docs.select("doc_id", text_digest().alias("text_sha256"), row_number))
-    unique, suspects = RepeatFilter(digests, filter_bytes).split(digests)
+    unique, suspects = repeat_filter(digests, filter_bytes).split(digests)
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_no"))
     groups = suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("size"))
     on = ["text_sha256"]
@@ -105,7 +53,7 @@ def find_copies(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
 def drop_copies(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """The rows that `find_copies` keeps, with all their columns, whatever these are called."""
     rows = packed(docs, text_digest().alias("text_sha256"))
-    unique, suspects = RepeatFilter(rows.drop("row"), filter_bytes).split(rows)
+    unique, suspects = repeat_filter(rows.drop("row"), filter_bytes).split(rows)
     first = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id"))
     survivors = suspects.groupBy("text_sha256").agg(first.alias("row"))
     return unpacked(unique.unionByName(survivors))

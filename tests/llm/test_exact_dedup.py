@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from medalake.llm.exact_dedup import RepeatFilter, drop_copies, find_copies, text_digest
+from medalake.llm.exact_dedup import drop_copies, find_copies, repeat_filter, text_digest
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import documents, passed_through, with_clashing_columns
 
@@ -38,7 +38,7 @@ def test_unique_rows_pass_the_filter_without_a_shuffle(spark, filter_bytes, most
     body = F.when(F.col("id") < 10_000, F.greatest(F.col("id") % 5000, F.lit(4900)))
     docs = spark.range(30_000).select(F.coalesce(body, "id").cast("string").alias("text"), "id")
     digests = docs.select("id", text_digest().alias("text_sha256"))
-    unique, suspects = RepeatFilter(digests, filter_bytes).split(digests)
+    unique, suspects = repeat_filter(digests, filter_bytes).split(digests)
     assert unique.where("id < 10000").count() == 0
     assert 10_000 <= suspects.count() == 30_000 - unique.count() < most_suspects
     assert "hashpartitioning" not in plan_of(unique) and "Python" not in plan_of(unique)
