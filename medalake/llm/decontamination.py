@@ -19,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medalake.llm.bloom import BloomFilter
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
 from medalake.workspace import materialize
 
@@ -190,4 +191,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` calls clean, with all their columns."""
     contaminated = materialize(overlaps(docs, benchmark, rule).select(KEY))
-    return unpacked(packed(docs, *key_columns()).join(contaminated, KEY, "left_anti"))
+    clean, suspects = BloomFilter(contaminated, KEY).split(packed(docs, *key_columns()))
+    return unpacked(clean.unionByName(suspects.join(contaminated, KEY, "left_anti")))

@@ -14,6 +14,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -259,6 +260,16 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `link_documents` keeps, with all their columns, and no row twice."""
-    kept = materialize(_classes(docs, similarity).where("kept").select(KEY))
-    return unpacked(packed(docs, *key_columns()).dropDuplicates(KEY).join(kept, KEY, "left_semi"))
+    """The rows that `link_documents` keeps, with all their columns.
+
+    Only rows whose key may be a dropped one are shuffled. If it is also a kept one, they are
+    repeats of one row, which stays once.
+    """
+    verdicts = materialize(_classes(docs, similarity).where("class_size > 1").select(*KEY, "kept"))
+    doubtful = BloomFilter(verdicts.where("NOT kept"), KEY)
+    safe, suspects = doubtful.split(packed(docs, *key_columns()))
+    by_key = verdicts.groupBy(KEY).agg(F.max("kept").alias("kept"))
+    judged = materialize(suspects.join(by_key, KEY, "left").where("kept IS NOT FALSE"))
+    once = judged.where("kept").dropDuplicates(KEY)
+    parts = (rows.select("row") for rows in (safe, judged.where("kept IS NULL"), once))
+    return unpacked(reduce(DataFrame.union, parts))
