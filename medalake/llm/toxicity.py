@@ -48,6 +48,7 @@ _ORDINARY = -0.02
 
 _SIGNIFICANCE = 0.05
 
+_SCORED = pa.schema({"fold": pa.int64(), "form": pa.string(), "score": pa.float64()})
 _SCANNED = pa.schema({"toxic": pa.bool_(), "tokens": pa.int64(), "scores": pa.list_(pa.float64())})
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "p_value": pa.float64()})
 _RESULT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
@@ -72,14 +73,14 @@ def _forms(tokens: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     yield np.arange(len(tokens)), pc.binary_replace_slice(tokens, 2**31, 2**31, " ")
 
 
-def fit_lexicon(tokens: pa.Array, toxic: np.ndarray, clean: np.ndarray) -> Lexicon:
+def _fit_lexicon(tokens: pa.Array, toxic: np.ndarray, clean: np.ndarray, rate: float) -> Lexicon:
     """Score the forms of tokens, given the numbers of toxic and of clean texts that have them.
 
-    Only the forms that are not ordinary are kept, and those that overrule such a stem.
+    ``rate`` is the toxic share of those numbers over all tokens. Only the forms that are not
+    ordinary are kept, and those that overrule such a stem.
     """
     names, scores = [tokens[:0]], [np.zeros(0)]
-    if toxic.any() and clean.any():
-        rate = toxic.sum() / (toxic.sum() + clean.sum())
+    if 0 < rate < 1:
         shares = np.tile([[rate], [1 - rate]], len(tokens))
         latest = np.full(len(tokens), _ORDINARY)
         for chosen, forms in _forms(tokens):
@@ -202,6 +203,38 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch(columns, names=["token", "cell", "texts"])
 
 
+def _without_each_fold(cells: np.ndarray) -> list[np.ndarray]:
+    """From counts by cell, those of clean and toxic texts without each fold, and then with all."""
+    by_fold = cells.reshape(_FOLDS, 2, *cells.shape[1:])
+    return [*(by_fold.sum(axis=0) - by_fold), by_fold.sum(axis=0)]
+
+
+def _fit_lexicons(sample: DataFrame) -> list[Lexicon]:
+    """A lexicon that has not seen each fold, and last one that has seen them all.
+
+    Only tokens with the same shortest stem share a prior, so the vocabulary is fitted in parts.
+    """
+    counted = sample.mapInArrow(_count_tokens, "token string, cell long, texts long")
+    counted = counted.groupBy("token").pivot("cell", list(range(2 * _FOLDS))).sum("texts")
+    counted = materialize(counted.fillna(0))
+    totals = np.array([total or 0 for total in counted.groupBy().sum().first()])
+    rates = [toxic / max(clean + toxic, 1) for clean, toxic in _without_each_fold(totals)]
+
+    def fit(part: pa.Table) -> pa.Table:
+        tokens, *cells = (values.combine_chunks() for values in part.columns)
+        tables = []
+        for fold, (clean, toxic) in enumerate(_without_each_fold(np.stack(cells))):
+            forms, scores = _fit_lexicon(tokens, toxic, clean, rates[fold])
+            tables.append(pa.table([np.full(len(forms), fold), forms, scores], schema=_SCORED))
+        return pa.concat_tables(tables)
+
+    parts = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(F.substring("token", 1, _STEM_LENGTHS[0])), parts)
+    scored = counted.groupBy(part).applyInArrow(fit, from_arrow_schema(_SCORED)).toArrow()
+    folds = (scored.filter(pc.equal(scored["fold"], fold)) for fold in range(_FOLDS + 1))
+    return [(own["form"].combine_chunks(), own["score"].to_numpy()) for own in folds]
+
+
 def _scan_unseen(batches: Batches, lexicons: Broadcast) -> Batches:
     for cell, texts in _by_cell(batches):
         sizes, segments = zip(*_scan(texts, lexicons.value[cell // 2]))
@@ -227,14 +260,7 @@ def train_toxicity(
         .groupBy("text")
         .agg((F.pmod(F.xxhash64("text"), _FOLDS) * 2 + F.max("toxic")).alias("cell"))
     )
-    cells = [F.sum(F.when(F.col("cell") == cell, F.col("texts"))) for cell in range(2 * _FOLDS)]
-    counted = sample.mapInArrow(_count_tokens, "token string, cell long, texts long")
-    counted = counted.groupBy("token").agg(*(F.zeroifnull(cell).cast("int") for cell in cells))
-    tokens, *counts = (values.combine_chunks() for values in counted.toArrow().columns)
-    counts = np.stack([values.to_numpy() for values in counts]).reshape(_FOLDS, 2, len(tokens))
-    total = counts.sum(axis=0)
-    lexicons = [fit_lexicon(tokens, toxic, clean) for clean, toxic in [*(total - counts), total]]
-
+    lexicons = _fit_lexicons(sample)
     scan = partial(_scan_unseen, lexicons=context.broadcast(lexicons[:-1]))
     scanned = sorted(sample.mapInArrow(scan, from_arrow_schema(_SCANNED)).collect())
     by_chance = [score for row in scanned if not row.toxic for score in row.scores] + [1.0]
