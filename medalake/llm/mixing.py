@@ -96,6 +96,7 @@ def mix_sources(
     max_epochs: int = 2,
     quality: Column | None = None,
     seed: int = 0,
+    only: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how often each document goes into a mix of ``share`` times the corpus's words.
 
@@ -108,6 +109,9 @@ def mix_sources(
     input columns of their names; other columns pass through. A source misses its target by at most
     half a document. The result depends only on the rows and the seed.
 
+    If ``only`` names the input columns to return, they are stored beside the keys, and the texts
+    are read once instead of twice.
+
     Null is a source like any other. A null or empty text has size 0, and long ones are counted
     whole. A source without a positive weight gives nothing, and a document without a positive
     quality comes last. Rows that repeat both id and text draw one key, and are taken or left
@@ -120,8 +124,11 @@ def mix_sources(
     key = -F.log(uniform(F.lit(seed), "doc_id", or_empty())) / F.least(quality, F.lit(1e200))
     size = F.regexp_count(or_empty(), F.lit(WORD)).cast("bigint")
     rows = packed(docs, "source", size.alias("size"), key.alias("key"))
+    if only:
+        wanted = F.struct(*(F.col("row")[name].alias(name) for name in only))
+        rows = materialize(rows.withColumn("row", wanted))
 
-    draws = materialize(rows.drop("row"))
+    draws = rows.drop("row") if only else materialize(rows.drop("row"))
     targets = materialize(_targets(draws, weight, share, max_epochs))
     cutoffs = _cutoffs(draws, targets).withColumnRenamed("source", "of")
     plan = materialize(targets.join(cutoffs, F.expr("source <=> of"), "left").drop("of"))

@@ -1,5 +1,7 @@
 """The operators applied to a dataset's ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
+def standard_mix(docs: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """150% of the corpus, from sources that weigh 3, 1, 2 in turn, in at most two epochs."""
-    return mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), share=1.5, max_epochs=2)
+    weight = mixing.repeating_weights([3, 1, 2])
+    return mixing.mix_sources(docs, weight, share=1.5, max_epochs=2, only=only)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
-    mixed = standard_mix(Dataset(spark, data_dir).table("documents"))
+    mixed = standard_mix(Dataset(spark, data_dir).table("documents"), only=["doc_id", "source"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
