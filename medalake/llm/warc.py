@@ -146,7 +146,7 @@ def _record(page: dict, date: str) -> bytes:
 
 def _train_dictionary(pages: DataFrame, date: str) -> bytes:
     sample = pages.withColumn("payload", F.substring("payload", 1, _SAMPLE_CHARACTERS))
-    records = [_record(page, date) for page in sample.limit(_SAMPLE_PAGES).toArrow().to_pylist()]
+    records = [_record(page.asDict(), date) for page in sample.take(_SAMPLE_PAGES)]
     # The trainer refuses a handful of records, so blank ones make up the number.
     blank = {"url": None, "payload": b"", "sha256": ""}
     records += [_record(blank | {"page_id": number}, date) for number in range(32)]
