@@ -5,30 +5,32 @@
 2. A shuffle on the band hashes finds the buckets that nodes share.
 3. The pairs of a bucket are never listed. Each node joins one *block* of bounded size, with others
    from its largest bucket, and two blocks that have a bucket in common form a *tile*. A family of
-   near copies is mostly one block, so its texts travel once and not once per band; a huge one is
-   many tiles, in many tasks.
-4. A task verifies a tile's pairs on their full n-gram sets, with one matrix product. It returns one
+   near copies is mostly one block, so its texts travel once and not once per band.
+4. A bucket that fills several blocks is crowded. `crowds` proves most of its pairs linked or apart
+   from their full n-gram sets, in linear time, and only the rest get tiles.
+5. A task verifies a tile's pairs on their full n-gram sets, with one matrix product. It returns one
    row per node, and connected components join these into classes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from medalake.llm import crowds
 from medalake.llm.bloom import BloomFilter
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
 from medalake.llm.words import extend_hash, hash_words, per_slice, sequence_hashes
 from medalake.operators.components import connected_groups
 from medalake.operators.joins import skew_join
-from medalake.workspace import materialize
+from medalake.workspace import materialize, release
 
 # More permutations allow longer bands, and so fewer needless candidates, for the same recall.
 _PERMUTATIONS = 288
@@ -36,6 +38,9 @@ _PERMUTATIONS = 288
 # So many n-grams are permuted, or put in the columns of a matrix, at a time.
 _GRAMS_AT_ONCE = 2048
 
+# The blocks of a huge family are listed in several rows, each for so many of its lanes.
+_LANES_PER_LIST = 1024
+
 _SIGNATURE = pa.struct(
     {"gram_set": pa.binary(), "grams": pa.int64(), "bands": pa.list_(pa.int64())}
 )
@@ -113,6 +118,11 @@ class Similarity:
             else:
                 yield sequence_hashes(words.codes, np.full(min(count, 1), start), count)
 
+    def gram_lists(self, texts: pa.Array) -> pa.Array:
+        """The `gram_sets` as Arrow lists."""
+        sets = [grams.view(np.int64) for grams in self.gram_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Per text a digest of its n-gram set, the set's size, and the hash of each band."""
         bands, rows = choose_banding(self.threshold, self.recall)
@@ -175,31 +185,67 @@ def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
     return signed, materialize(nodes.select("gram_set", "copies", "first.*"))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
-    """The nodes with their texts, grouped so that each candidate pair is in exactly one tile."""
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to stored nodes their ``text``. Hardly any other texts are shuffled."""
+    _, texts = BloomFilter(nodes, KEY).split(docs.select(*key_columns(), or_empty().alias("text")))
+    return texts.dropDuplicates(KEY).join(nodes, KEY)
+
+
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share ``buckets``, with the largest as ``home`` and whether it is crowded."""
     load = F.greatest(F.lit(1 / similarity.block_texts), F.col("grams") / similarity.block_grams)
-    members = nodes.select("node", load.alias("load"), F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.sum("load").alias("blocks"), F.count("*").alias("n"))
-    buckets = materialize(buckets.where("n > 1").withColumn("blocks", F.ceil("blocks")))
-    members = materialize(skew_join(members.drop("load"), buckets, ["bucket"]))
-
-    block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), F.col("home.blocks")))
-    homes = members.groupBy("node").agg(
-        F.max(F.struct("n", "bucket", "blocks")).alias("home"), F.collect_set("bucket").alias("all")
+    nodes = nodes.select("node", "doc_id", *KEY, "copies", "grams", "bands", load.alias("load"))
+    members = nodes.select("node", "load", F.explode("bands").alias("home"))
+    buckets = members.groupBy("home")
+    buckets = buckets.agg(F.count("*").alias("n"), (F.sum("load") > 1).alias("crowded"))
+    largest = F.max(F.struct("n", "home", "crowded")).alias("largest")
+    homes = (
+        skew_join(members.drop("load"), materialize(buckets.where("n > 1")), ["home"])
+        .groupBy("node")
+        .agg(largest, F.collect_set("home").alias("buckets"))
+        .select("node", "largest.home", "largest.crowded", "buckets")
     )
-    homes = materialize(homes.select("node", block.alias("block"), "all"))
-    members = homes.select("node", "block", F.explode("all").alias("bucket"))
-    meetings = materialize(members.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
+    return materialize(nodes.drop("bands").join(homes, "node"))
+
+
+def _place(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `_candidates` with their ``standing`` among the `crowds`, ``lane`` and ``block``."""
+    candidates = _candidates(nodes, similarity)
+    in_one_block = {"standing": F.lit(crowds.UNCROWDED), "lane": F.lit(0)}
+    placed = candidates.where("NOT crowded").withColumns(in_one_block)
+    crowd = candidates.where("crowded")
+    if not crowd.isEmpty():
+        crowd = materialize(_with_texts(crowd, docs))
+        gram_set = F.arrow_udf(lambda v: per_slice(similarity.gram_lists, v), "array<bigint>")
+        placed = placed.unionByName(crowds.sort_out(crowd, gram_set("text"), similarity.threshold))
+        release(crowd)
+    return placed.withColumn("block", F.xxhash64("home", "standing", "lane"))
+
+
+def _partners(placed: DataFrame, *settled: Callable[[Column, Column], Column]) -> DataFrame:
+    """Per node, the blocks that it shares a bucket with, unless their standings settle the pair."""
+    members = placed.withColumn("bucket", F.explode("buckets"))
+    part = F.floor(F.col("lane") / _LANES_PER_LIST).alias("part")
+    listed = members.groupBy("bucket", F.col("standing").alias("theirs"), part)
+    listed = listed.agg(F.collect_set("block").alias("blocks"))
+    meetings = members.select("bucket", "standing").distinct().join(listed, "bucket")
+    for is_settled in settled:
+        meetings = meetings.where(~is_settled(F.col("standing"), F.col("theirs")))
+    on = ["bucket", "standing"]
     partners = (
-        skew_join(members, meetings, ["bucket"])
-        .groupBy("node", "block")
+        skew_join(members.select("node", *on), materialize(meetings.drop("theirs")), on)
+        .groupBy("node", "part")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+        .drop("part")
     )
-    wanted = materialize(nodes.drop("gram_set", "unnamed", "grams", "bands").join(partners, "node"))
-    _, texts = BloomFilter(wanted, KEY).split(docs.select(*key_columns(), "text"))
+    nodes = placed.select("node", "doc_id", *KEY, "copies", "block")
+    return materialize(nodes.join(partners, "node"))
+
+
+def _tiles(docs: DataFrame, partners: DataFrame) -> GroupedData:
+    """The nodes with their texts, grouped so that each pair to compare is in exactly one tile."""
     return (
-        texts.dropDuplicates(KEY)
-        .join(wanted, KEY)
+        _with_texts(partners, docs)
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop(*KEY, "partners", "partner")
@@ -213,16 +259,18 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Documents with equal n-gram sets are represented by the one with the smallest id.
     """
     id_type = docs.select("doc_id").dtypes[0][1]
-    tiles = _tiles(docs, _sign(docs, similarity)[1], similarity)
+    placed = _place(docs, _sign(docs, similarity)[1], similarity)
+    tiles = _tiles(docs, _partners(placed, crowds.known_apart))
     schema = f"doc_id {id_type}, other_id {id_type}, jaccard double"
     return tiles.applyInArrow(lambda tile: similarity.pairs_in(tile), schema)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed, nodes = _sign(docs, similarity)
-    tiles = _tiles(docs, nodes, similarity)
+    placed = _place(docs, nodes, similarity)
+    tiles = _tiles(docs, _partners(placed, crowds.known_apart, crowds.same_clique))
     links = tiles.applyInArrow(lambda tile: similarity.links_in(tile), "a long, b long, links long")
-    links = materialize(links)
+    links = materialize(links.unionByName(crowds.clique_links(placed)))
     counts = (
         links.select(F.col("a").alias("node"), "links")
         .union(nodes.where("copies > 1").select("node", F.col("copies") - 1))

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from medalake.llm import jaccard as join
 from medalake.llm.jaccard import (
     Similarity,
     choose_banding,
@@ -53,6 +54,43 @@ def test_families_that_fill_many_tiles_lose_and_repeat_no_link(spark, huge):
     assert_same_rows(found, classes_by_brute_force(families()))
 
 
+def edited(words, seed, edits):
+    generator, copy = random.Random(seed), list(words)
+    for number in range(edits):
+        copy[generator.randrange(len(copy))] = f"edit{seed}.{number}"
+    return copy
+
+
+def test_crowds_of_every_kind_lose_and_repeat_no_link(spark):
+    story, passage = prose("story", 200), prose("passage", 120)
+    texts = [edited(story, at, edits) for at, edits in enumerate([1, 1, 2, 2, 3, 4, 6, 12] * 12)]
+    texts += [passage + prose(at, at) for at in range(60)]
+    texts += [story + prose(at, 3 * at) for at in range(25)]
+    texts += texts[::7]
+    found = link_documents(documents(spark, map(text, texts)), Similarity(block_texts=16))
+    assert_same_rows(found, classes_by_brute_force(texts))
+
+
+def test_cliques_and_loners_are_not_compared_in_pairs(spark, monkeypatch):
+    story, passage, shipped, tiles = prose("story", 200), prose("passage", 150), [], join._tiles
+    texts = [edited(story, at, 1) for at in range(1500)]
+    texts += [passage + prose(at, 50) for at in range(1500)]
+
+    def counted_tiles(docs, partners):
+        shipped.extend(len(row.partners) for row in partners.collect())
+        return tiles(docs, partners)
+
+    monkeypatch.setattr(join, "_tiles", counted_tiles)
+    found = link_documents(documents(spark, map(text, texts)), Similarity(block_texts=16))
+    assert_same_rows(
+        found,
+        [(at, 0, 1499, 1500, at == 0) for at in range(1500)]
+        + [(at, at, 0, 1, True) for at in range(1500, 3000)],
+    )
+    # Comparing all pairs would ship each near copy to about a hundred tiles.
+    assert sum(shipped) < 3 * len(texts)
+
+
 def test_pairs_are_listed_once_with_their_similarity(spark):
     texts = [list(words) for words in dict.fromkeys(map(tuple, families()))]
     found = similar_pairs(documents(spark, map(text, texts)), Similarity(block_grams=2000))
