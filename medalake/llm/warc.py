@@ -5,6 +5,7 @@ Spark lists, deals out and commits the files, so a lost executor leaves no half
 """
 
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -44,6 +45,8 @@ _RECORDS = pa.schema(
     }
 )
 
+_PARTS = pa.schema({"path": pa.string(), "start": pa.int64(), "stop": pa.int64()})
+
 _BATCH_BYTES = 8 * 2**20
 
 # The dictionary is trained on the beginnings of some pages. It only affects the files' size.
@@ -55,17 +58,30 @@ _HTTP_HEAD = (
 )
 
 
-def _read_files(batches: Batches, limit: int) -> Batches:
-    for archive in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        path, content = archive["path"][0].as_py(), archive["content"][0]
-        if content.is_valid:
-            stream = pa.BufferReader(content.as_buffer())
-        else:
-            filesystem, inner_path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-            stream = filesystem.open_input_stream(inner_path, compression=None)
+def _open(path: str, content: pa.Buffer | None = None) -> io.BufferedReader:
+    """An archive, from the content that Spark has read or else from its store."""
+    if content is not None:
+        return io.BufferedReader(pa.BufferReader(content), 2**20)
+    uri = quote(re.sub("^s3a:", "s3:", path), safe="/:@")
+    filesystem, inner_path = pyarrow.fs.FileSystem.from_uri(uri)
+    return io.BufferedReader(filesystem.open_input_file(inner_path), _BATCH_BYTES)
+
+
+def _cut_files(batches: Batches, limit: int, part_bytes: int) -> Batches:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _open(path) as stream:
+            ranges = list(warc_records.cut_into_parts(stream, limit, part_bytes))
+        parts = [{"path": path, "start": start, "stop": stop} for start, stop in ranges]
+        yield pa.RecordBatch.from_pylist(parts, _PARTS)
+
+
+def _read_parts(batches: Batches, limit: int) -> Batches:
+    for part in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        path, start, stop = (part[name][0].as_py() for name in _PARTS.names)
+        content = part["content"][0]
         rows, size = [], 0
-        with io.BufferedReader(stream, 2**20) as buffered:
-            for row in warc_records.read_records(buffered, limit):
+        with _open(path, content.as_buffer() if content.is_valid else None) as stream:
+            for row in warc_records.read_records(stream, limit, start, stop):
                 if headers := row.get("headers"):
                     row["record_type"] = headers["warc-type"]
                     row["url"] = headers.get("warc-target-uri")
@@ -80,7 +96,11 @@ def _read_files(batches: Batches, limit: int) -> Batches:
 
 
 def read_archives(
-    spark: SparkSession, path: str, stream_from: int = 2**26, max_record_bytes: int = 2**30
+    spark: SparkSession,
+    path: str,
+    stream_from: int = 2**26,
+    max_record_bytes: int = 2**30,
+    part_bytes: int = 2**26,
 ) -> DataFrame:
     """One row per record of the ``.warc.zst`` files at or below a path.
 
@@ -88,17 +108,25 @@ def read_archives(
     ``url``, the ``headers`` by lowercase name, the ``payload`` without HTTP headers, its base-32
     SHA-1 as ``payload_digest``, and ``error``. A record whose frame, headers, length or digest is
     wrong, or that expands beyond ``max_record_bytes``, is a row with only its place and the error.
-    An empty file or folder gives no rows.
+    So is a stretch that holds no frame; the records after it are still read. An empty file or
+    folder gives no rows.
 
     Spark reads the files, from any store that it can reach. Those of ``stream_from`` bytes or more
-    are streamed by Arrow instead, so that a task never holds more than a few records of them.
+    are streamed by Arrow instead, so that a task never holds more than a few records of them. They
+    are first cut between frames into parts of ``part_bytes``, which are decoded side by side.
     """
     reader = spark.read.format("binaryFile")
     listed = reader.load(path, pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    small = listed.where(F.col("length") < stream_from).select("path", "content")
-    large = listed.where(F.col("length") >= stream_from).select("path", F.lit(None).cast("binary"))
-    read = partial(_read_files, limit=max_record_bytes)
-    return small.union(large).mapInArrow(read, from_arrow_schema(_RECORDS))
+    whole = F.lit(0).cast("bigint").alias("start"), F.col("length").alias("stop")
+    parts = listed.where(F.col("length") < stream_from).select("path", *whole, "content")
+    large = listed.where(F.col("length") >= stream_from)
+    if large_bytes := large.agg(F.sum("length")).first()[0]:
+        cut = partial(_cut_files, limit=max_record_bytes, part_bytes=part_bytes)
+        pieces = large.select("path").mapInArrow(cut, from_arrow_schema(_PARTS))
+        pieces = pieces.repartition(math.ceil(large_bytes / part_bytes), "path", "start")
+        parts = parts.unionByName(pieces, allowMissingColumns=True)
+    read = partial(_read_parts, limit=max_record_bytes)
+    return parts.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import struct
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -16,6 +17,10 @@ _COMPRESSED, SKIPPABLE, DICTIONARY = 0xFD2FB528, 0x184D2A50, 0x184D2A5D
 _MANDATORY = ("warc-record-id", "content-length", "warc-date", "warc-type")
 _BLANK_LINE = b"\r\n\r\n"
 
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+
+_SEARCH_BYTES = 2**16
+
 
 class DamagedArchive(ValueError):
     """A frame or a record is not what the format demands."""
@@ -38,10 +43,14 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 def _check_digest(stated: str, content: bytes, name: str) -> None:
-    """Hold content to its SHA-1, in base 32 or hex. Other algorithms are not checked."""
-    algorithm, _, value = stated.upper().partition(":")
-    if algorithm == "SHA1" and value != sha1_base32(content):
-        if value != hashlib.sha1(content).hexdigest().upper():
+    """Hold content to its digest in base 16, 32 or 64. Unknown algorithms are not checked."""
+    algorithm, _, value = stated.rstrip("=").partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm in _DIGESTS:
+        digest = hashlib.new(algorithm, content, usedforsecurity=False).digest()
+        encodings = base64.b32encode, base64.b16encode, base64.b64encode, base64.urlsafe_b64encode
+        spellings = (encode(digest).decode().rstrip("=").upper() for encode in encodings)
+        if value.upper() not in spellings:
             raise DamagedArchive(f"the {name} does not match its digest")
 
 
@@ -76,7 +85,7 @@ def _take(stream: BinaryIO, size: int) -> bytes:
     return data
 
 
-def _next_frame(stream: BinaryIO) -> bytes:
+def _next_frame(stream: BinaryIO, limit: int) -> bytes:
     """The next whole frame, found by its block headers without decoding; empty at the end."""
     if not (first := stream.read(1)):
         return b""
@@ -84,14 +93,19 @@ def _next_frame(stream: BinaryIO) -> bytes:
     magic = int.from_bytes(head[:4], "little")
     if magic & ~0xF == SKIPPABLE:
         head += _take(stream, 3)
-        return head + _take(stream, int.from_bytes(head[4:], "little"))
+        if (size := int.from_bytes(head[4:], "little")) > limit:
+            raise DamagedArchive(f"the frame is longer than {limit} bytes")
+        return head + _take(stream, size)
     if magic != _COMPRESSED:
         raise DamagedArchive("no Zstandard frame starts here")
-    parts, is_last = [head, _take(stream, zstandard.frame_header_size(head) - len(head))], False
+    parts = [head, _take(stream, zstandard.frame_header_size(head) - len(head))]
+    is_last, room = False, limit
     while not is_last:
         block = int.from_bytes(header := _take(stream, 3), "little")
         is_last, is_run, size = block & 1, block >> 1 & 3 == 1, block >> 3
         parts += [header, _take(stream, 1 if is_run else size)]
+        if (room := room - len(header) - len(parts[-1])) < 0:
+            raise DamagedArchive(f"the frame is longer than {limit} bytes")
     has_checksum = head[4] & 4
     return b"".join([*parts, _take(stream, 4 if has_checksum else 0)])
 
@@ -104,27 +118,83 @@ def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> by
     return decoded.getvalue()
 
 
-def read_records(stream: BinaryIO, limit: int) -> Iterator[dict]:
+def _seek_frame(stream: BinaryIO, start: int) -> int:
+    """Go to the next magic number of a compressed frame, or else to the end, and say where."""
+    while True:
+        stream.seek(start)
+        piece = stream.read(_SEARCH_BYTES)
+        if (at := piece.find(zstandard.FRAME_HEADER)) >= 0:
+            return stream.seek(start + at)
+        if len(piece) < _SEARCH_BYTES:
+            return start + len(piece)
+        start += len(piece) - len(zstandard.FRAME_HEADER) + 1
+
+
+def _frames(
+    stream: BinaryIO, limit: int, start: int = 0, stop: float = math.inf
+) -> Iterator[tuple[int, int, bytes | Exception]]:
+    """The start, end and bytes of each frame; for a stretch between frames, what is wrong there."""
+    stream.seek(start)
+    while start < stop:
+        try:
+            frame = _next_frame(stream, limit)
+            end = start + len(frame)
+        except (DamagedArchive, zstandard.ZstdError) as error:
+            frame, end = error, _seek_frame(stream, start + 1)
+        if end == start:
+            return
+        yield start, end, frame
+        start = end
+
+
+def _decoder(stream: BinaryIO, limit: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary of the archive's leading frame, if it has one."""
+    stream.seek(0)
+    if int.from_bytes(stream.read(4), "little") != DICTIONARY:
+        return zstandard.ZstdDecompressor()
+    stream.seek(0)
+    content = _next_frame(stream, limit)[8:]
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = _decode(zstandard.ZstdDecompressor(), content, limit)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+
+
+def cut_into_parts(stream: BinaryIO, limit: int, part_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of about so many bytes that cover an archive and divide no frame.
+
+    The frames' headers are followed without decoding. Searching for a magic number instead would
+    also find the records of an archive that is another one's payload.
+    """
+    start = end = 0
+    for _, end, _ in _frames(stream, limit):
+        if end - start >= part_bytes:
+            yield start, end
+            start = end
+    if start < end:
+        yield start, end
+
+
+def read_records(
+    stream: BinaryIO, limit: int, start: int = 0, stop: float = math.inf
+) -> Iterator[dict]:
     """Each record's ``offset`` and ``length`` with its ``headers`` and ``payload``, or ``error``.
 
-    Reading goes on after a damaged record, and ends with an error where the frames are lost.
+    ``start`` and ``stop`` are those of a part from `cut_into_parts`. After any damage reading goes
+    on at the next frame, unless it is the dictionary that is damaged.
     """
-    decoder, offset = zstandard.ZstdDecompressor(), 0
     try:
-        while frame := _next_frame(stream):
-            magic = int.from_bytes(frame[:4], "little")
-            place = {"offset": offset, "length": len(frame)}
-            if magic == DICTIONARY and offset == 0:
-                content = frame[8:]
-                if content.startswith(zstandard.FRAME_HEADER):
-                    content = _decode(decoder, content, limit)
-                decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
-            elif magic == _COMPRESSED:
-                try:
-                    headers, payload = parse_record(_decode(decoder, frame, limit))
-                    yield place | {"headers": headers, "payload": payload}
-                except (DamagedArchive, zstandard.ZstdError) as error:
-                    yield place | {"error": str(error)}
-            offset += len(frame)
+        decoder = _decoder(stream, limit)
     except (DamagedArchive, zstandard.ZstdError) as error:
-        yield {"offset": offset, "error": str(error)}
+        if start == 0:
+            yield {"offset": 0, "error": f"the dictionary is damaged: {error}"}
+        return
+    for offset, end, frame in _frames(stream, limit, start, stop):
+        place = {"offset": offset, "length": end - offset}
+        if isinstance(frame, Exception):
+            yield place | {"error": str(frame)}
+        elif frame.startswith(zstandard.FRAME_HEADER):
+            try:
+                headers, payload = parse_record(_decode(decoder, frame, limit))
+                yield place | {"headers": headers, "payload": payload}
+            except (DamagedArchive, zstandard.ZstdError) as error:
+                yield place | {"error": str(error)}

@@ -1,7 +1,13 @@
+import base64
+import hashlib
 import io
+import random
 
 import pytest
 import zstandard
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from medalake.llm import warc_records
 from medalake.llm.queries import archived_pages
@@ -93,3 +99,60 @@ def test_the_dictionary_may_be_stored_uncompressed():
     encoder = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(GOOD))
     opening = warc_records.skippable_header(warc_records.DICTIONARY, len(GOOD)) + GOOD
     assert read(opening + encoder.compress(GOOD)) == [b"hello"] != read(encoder.compress(GOOD))
+
+
+@pytest.mark.parametrize("gap", [1, 5, *range(2**16 - 3, 2**16 + 3), 200_000])
+def test_reading_resumes_after_a_stretch_without_frames(gap):
+    frame = zstandard.compress(GOOD)
+    records = list(warc_records.read_records(io.BytesIO(frame + b"?" * gap + frame), 1000))
+    assert [record.get("payload") for record in records] == [b"hello", None, b"hello"]
+    assert (records[1]["offset"], records[1]["length"]) == (len(frame), gap)
+
+
+def test_no_frame_is_held_beyond_the_limit():
+    endless = warc_records.skippable_header(warc_records.SKIPPABLE, 2**32 - 1)
+    for frame in (endless, zstandard.compress(random.Random(1).randbytes(2000))):
+        error, payload = read(frame + zstandard.compress(GOOD), limit=1000)
+        assert "longer than 1000" in error and payload == b"hello"
+
+
+def test_a_damaged_dictionary_is_reported_once():
+    broken = zstandard.FRAME_HEADER + b"\xff" * 20
+    opening = warc_records.skippable_header(warc_records.DICTIONARY, len(broken)) + broken
+    (error,) = read(opening + zstandard.compress(GOOD))
+    assert "dictionary" in error
+
+
+@pytest.mark.parametrize("encode", [base64.b16encode, base64.b32encode, base64.b64encode])
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "SHA-256", "sha512"])
+def test_digests_of_the_usual_algorithms_are_checked(algorithm, encode):
+    digest = encode(hashlib.new(algorithm.lower().replace("-", ""), b"right").digest()).decode()
+    headers = HEADERS | {"WARC-Block-Digest": f"{algorithm}:{digest}"}
+    records = (warc_records.format_record(headers, block) for block in (b"right", b"wrong"))
+    found = read(b"".join(map(zstandard.compress, records)))
+    assert found == [b"right", "the block does not match its digest"]
+
+
+@given(
+    st.lists(st.binary(max_size=9) | st.sampled_from([4, 9, 40, None, None]), max_size=12),
+    st.integers(1, 400),
+)
+def test_the_parts_give_the_records_of_the_whole_however_damaged(pieces, part_bytes):
+    frame = zstandard.compress(GOOD)
+    stream = io.BytesIO(b"".join(v if isinstance(v, bytes) else frame[:v] for v in pieces))
+    parts = list(warc_records.cut_into_parts(stream, 1000, part_bytes))
+    in_parts = [row for part in parts for row in warc_records.read_records(stream, 1000, *part)]
+    assert in_parts == list(warc_records.read_records(stream, 1000))
+
+
+def test_a_large_archive_is_decoded_by_many_tasks(spark, tmp_path):
+    # Noise does not compress, so the inner record's frame stands in the file as it is.
+    noise = [random.Random(at).randbytes(3000) for at in range(60)]
+    blocks = [start + zstandard.compress(GOOD) for start in noise]
+    frames = (zstandard.compress(warc_records.format_record(HEADERS, block)) for block in blocks)
+    (tmp_path / "large one.warc.zst").write_bytes(b"".join(frames))
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(GOOD))
+    records = read_archives(spark, str(tmp_path), stream_from=10_000, part_bytes=20_000)
+    rows = records.select("payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted(bytes(row.payload) for row in rows) == sorted([*blocks, b"hello"])
+    assert len({row.task for row in rows}) > 3
