@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from medalake.llm.bloom import BloomFilter
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
+from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
 # So many 8-byte seeds are broadcast at most. A benchmark with more takes one scan per block.
@@ -147,9 +148,10 @@ def overlaps(
         found = seeds.join(F.broadcast(wanted), "seed")
         return found.select(*KEY, "seed", position, _around(rule).alias("around"))
 
-    candidates = materialize(reduce(DataFrame.union, map(hits, range(blocks)))).join(index, "seed")
+    # A passage that is quoted all over the corpus makes its few seeds hot.
+    candidates = materialize(reduce(DataFrame.union, map(hits, range(blocks))))
     return (
-        _verified(candidates, rule)
+        _verified(skew_join(candidates, index, ["seed"]), rule)
         .groupBy(*KEY, "item_id")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )

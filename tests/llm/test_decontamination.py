@@ -64,6 +64,11 @@ def test_a_benchmark_in_blocks_gives_the_same_overlaps(spark):
     assert_same_rows(in_blocks.select("item_id", "start", "end"), [(0, 0, 25)])
 
 
+def test_a_passage_in_half_of_the_corpus_is_found_in_every_document(spark, huge):
+    texts = [text(prose(at, 3), ITEM[:13] if at % 2 else []) for at in range(400)]
+    assert flagged(spark, texts, [text(ITEM)]) == dict.fromkeys(range(1, 400, 2), "0:3:16")
+
+
 def test_odd_rows(spark):
     shouted = "!! |\n".join(ITEM).upper()
     rows = [(1, None), (2, ""), (3, shouted), (3, shouted), (3, "clean"), (None, text(ITEM))]
