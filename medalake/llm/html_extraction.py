@@ -6,6 +6,8 @@ of its best container, Spark counts the votes per host, and each page is then re
 paths. Only the votes are shuffled, and the pages only if the winners are too many to broadcast.
 """
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +19,13 @@ from medalake.llm.words import per_slice
 from medalake.operators.joins import skew_join
 from medalake.workspace import materialize
 
-# A page votes for its best container and against its closest rivals.
-_RIVALS = 5
-
 # A host may have several templates. A path wins with enough votes, and enough of those cast on it.
 _TEMPLATES = 16
 _LEAST_VOTES = 2
 _LEAST_SUPPORT = 0.25
 
-_BALLOT = pa.list_(pa.struct({"path": pa.string(), "content": pa.int64(), "best": pa.bool_()}))
+# Only a vote for a path spells it out; in a vote against it, ``path`` is null.
+_BALLOT = pa.list_(pa.struct({"path_hash": pa.int64(), "content": pa.int64(), "path": pa.string()}))
 
 
 def _host() -> Column:
@@ -33,18 +33,26 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), authority, 1)).alias("host")
 
 
+def _ballot(page: Page) -> list[tuple]:
+    """A vote for each path of the best container, and one against each path of all the others.
+
+    A general path that covers the best container and a differently numbered one gets both.
+    """
+    best, hashes = page.ranked_containers()[0], page.path_hashes()
+    own, against = hashes.get(best, ()), Counter()
+    for container, paths in hashes.items():
+        if paths != own:
+            for path_hash in set(paths):
+                against[path_hash] += container.text_hash
+    return [
+        (path_hash, best.text_hash % 2**63, path)
+        for path_hash, path in dict(zip(own, paths_to(best))).items()
+    ] + [(path_hash, content % 2**63, None) for path_hash, content in against.items()]
+
+
 def _ballots(markups: pa.Array) -> pa.Array:
     described = {}
-    rankings = (Page(markup, described).ranked_containers() for markup in markups.to_pylist())
-    ballots = [
-        [
-            (path, container.text_hash % 2**63, place == 0)
-            for place, container in enumerate(ranked[: 1 + _RIVALS])
-            for path in paths_to(container)
-        ]
-        for ranked in rankings
-    ]
-    return pa.array(ballots, _BALLOT)
+    return pa.array([_ballot(Page(markup, described)) for markup in markups.to_pylist()], _BALLOT)
 
 
 def _texts(markups: pa.Array, winners: pa.Array) -> pa.Array:
@@ -65,16 +73,16 @@ def elect_paths(pages: DataFrame) -> DataFrame:
     was fetched many times can win by repetition.
     """
     ballot = F.arrow_udf(lambda markups: per_slice(_ballots, markups), from_arrow_type(_BALLOT))
-    votes, ranking = F.count_if("best"), Window.partitionBy("host").orderBy(F.desc("share"), "path")
+    votes, ranking = F.count("path"), Window.partitionBy("host").orderBy(F.desc("share"), "path")
+    path = F.max("path").alias("path")
     return (
         pages.where(_host() != "")
         .select(_host(), ballot(or_empty("html")).alias("ballot"))
         .select("host", F.inline_outer("ballot"))
-        .where(F.col("path") != "body")
-        .groupBy("host", "path", "content")
-        .agg(F.max("best").alias("best"))
-        .groupBy("host", "path")
-        .agg(votes.alias("votes"), (votes / (F.count("*") + 1)).alias("share"))
+        .groupBy("host", "path_hash", "content")
+        .agg(path)
+        .groupBy("host", "path_hash")
+        .agg(path, votes.alias("votes"), (votes / (F.count("*") + 1)).alias("share"))
         .where((F.col("votes") >= _LEAST_VOTES) & (F.col("share") >= _LEAST_SUPPORT))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= _TEMPLATES)

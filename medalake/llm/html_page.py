@@ -213,6 +213,21 @@ class Page:
                 scores[element] = 0 if element.tag in _PROSE else element.prose * weight
         return sorted(filter(scores.get, scores), key=scores.get, reverse=True) or [body]
 
+    def path_hashes(self) -> dict[Element, tuple[int, int]]:
+        """Each container in the body and outside all noise, with its exact and its general path.
+
+        A path is hashed from its parent's hash, as spelling all out is quadratic in the depth.
+        """
+        hashes = {self.elements[0]: (0, 0)}
+        for element in self.elements[1:]:
+            if element.parent in hashes and not element.is_noise:
+                exact, general = hashes[element.parent]
+                hashes[element] = (
+                    xxhash.xxh64_intdigest(element.step, exact) % 2**63,
+                    xxhash.xxh64_intdigest(element.general_step, general) % 2**63,
+                )
+        return {at: paths for at, paths in hashes.items() if at.parent and at.tag not in _PROSE}
+
     def at_path(self, path: str) -> list[Element]:
         """The best element at a path and, unless it is a whole article, its like beside it."""
         steps = path.split(" ")
@@ -239,9 +254,9 @@ class Page:
         return "\n\n".join(block for element, block in self.blocks if element in inside)
 
 
-def paths_to(element: Element) -> list[str]:
+def paths_to(element: Element) -> tuple[str, str]:
     """The steps from the body to an element, joined by spaces: as they are, and generalised."""
     steps = [(element.step, element.general_step)]
     while element := element.parent:
         steps.append((element.step, element.general_step))
-    return sorted(set(map(" ".join, zip(*reversed(steps)))))
+    return tuple(map(" ".join, zip(*reversed(steps))))

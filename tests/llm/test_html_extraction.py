@@ -101,6 +101,27 @@ def test_a_rarer_template_is_not_read_at_the_path_of_the_commoner_one(spark):
     assert [row.text for row in extracted.orderBy("page_id").collect()] == stories
 
 
+def texts_on_one_host(spark, markups):
+    extracted = extract_main_text(pages(spark, [("http://h/", markup) for markup in markups]))
+    return [row.text for row in extracted.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("box", ["Offer {}", "<a href=x>Offer {}</a>"], ids=["prose", "link"])
+def test_a_small_box_votes_against_its_path_however_deep_the_article_lies(spark, box):
+    stories = [text(prose(at, 100)) for at in range(9)]
+    wrappers = "".join(f"<div class={name}>" for name in "wxyz")
+    markups = [f"<div><p>{story}</p></div>" for story in stories[:6]]
+    markups += [f"<div>{box.format(at)}</div>{wrappers}<section>{stories[at]}" for at in (6, 7, 8)]
+    assert texts_on_one_host(spark, markups) == stories
+
+
+def test_many_boxes_at_one_path_of_a_page_do_not_outvote_other_pages(spark):
+    stories = [text(prose(at, 400)) for at in range(3)] + ["Brief news"]
+    markups = [site_page(at, story, text(prose("notice", 40))) for at, story in enumerate(stories)]
+    listing = "".join(site_page(at, f"Teaser {at}", "") for at in range(10, 60))
+    assert texts_on_one_host(spark, [*markups, listing])[:4] == stories
+
+
 def test_odd_rows(spark):
     usual = [("http://h/", f"<article><p>Story {at}</p></article>") for at in (1, 2, 2)]
     deep, long = "<div>" * 50_000 + "deep", "<article>" + "<p>word</p>" * 100_000
