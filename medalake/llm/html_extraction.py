@@ -2,30 +2,37 @@
 
 On its own a page can mislead: its article may be shorter than a comment or a disclaimer beside it.
 But a host's pages share their templates. So each page votes for the generalised tag-and-class path
-of its best container, Spark counts the votes per host, and each page is then read at the winning
-paths. Only the votes are shuffled, and the pages only if the winners are too many to broadcast.
+of its best container, Spark counts the votes per host, and each page is then read at the best of
+the winning paths that it has. Only the votes are shuffled, and the pages that their host overrules
+if those are too many to broadcast.
 """
 
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from medalake.llm.bloom import BloomFilter
 from medalake.llm.html_page import Page, paths_to
 from medalake.llm.rows import or_empty, packed, unpacked
 from medalake.llm.words import per_slice
 from medalake.operators.joins import skew_join
-from medalake.workspace import materialize
+from medalake.operators.skew import fits_broadcast
+from medalake.workspace import materialize, release
 
 # A host may have several templates. A path wins with enough votes, and enough of those cast on it.
-_TEMPLATES = 16
 _LEAST_VOTES = 2
 _LEAST_SUPPORT = 0.25
 
-# Only a vote for a path spells it out; in a vote against it, ``path`` is null.
-_BALLOT = pa.list_(pa.struct({"path_hash": pa.int64(), "content": pa.int64(), "path": pa.string()}))
+# Only a vote for a path spells it out; in a vote against it, ``path`` is null. ``is_own`` says that
+# reading the page at the path gives just its own best container.
+_VOTE = {"path_hash": pa.int64(), "content": pa.int64(), "path": pa.string(), "is_own": pa.bool_()}
+_BALLOT = pa.list_(pa.struct(_VOTE))
+
+# Two pages have the same key only if they agree in both url and html.
+_PAGE_KEY = ["url_hash", "html_hash"]
 
 
 def _host() -> Column:
@@ -33,6 +40,10 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), authority, 1)).alias("host")
 
 
+def _page_key() -> list[Column]:
+    return [F.xxhash64(or_empty(name)).alias(f"{name}_hash") for name in ("url", "html")]
+
+
 def _ballot(page: Page) -> list[tuple]:
     """A vote for each path of the best container, and one against each path of all the others.
 
@@ -45,9 +56,9 @@ def _ballot(page: Page) -> list[tuple]:
             for path_hash in set(paths):
                 against[path_hash] += container.text_hash
     return [
-        (path_hash, best.text_hash % 2**63, path)
+        (path_hash, best.text_hash % 2**63, path, page.at_path(path) == [best])
         for path_hash, path in dict(zip(own, paths_to(best))).items()
-    ] + [(path_hash, content % 2**63, None) for path_hash, content in against.items()]
+    ] + [(path_hash, content % 2**63, None, False) for path_hash, content in against.items()]
 
 
 def _ballots(markups: pa.Array) -> pa.Array:
@@ -55,42 +66,69 @@ def _ballots(markups: pa.Array) -> pa.Array:
     return pa.array([_ballot(Page(markup, described)) for markup in markups.to_pylist()], _BALLOT)
 
 
-def _texts(markups: pa.Array, winners: pa.Array) -> pa.Array:
+def _texts(markups: pa.Array, paths: pa.Array) -> pa.Array:
     texts, described = [], {}
-    for markup, paths in zip(markups.to_pylist(), winners.to_pylist()):
+    for markup, path in zip(markups.to_pylist(), paths.to_pylist()):
         page = Page(markup, described)
-        containers = next(filter(None, map(page.at_path, paths or [])), None)
-        texts.append(page.text_in(containers or page.ranked_containers()[:1]))
+        texts.append(page.text_in(page.at_path(path) if path else page.ranked_containers()[:1]))
     return pa.array(texts, pa.string())
 
 
-def elect_paths(pages: DataFrame) -> DataFrame:
-    """Per ``host``, its winning ``paths``, best first; ties go to the first in code point order.
-
-    Paths are ranked by how often they are the best where they occur, so that one template's article
-    does not lose to a path that only another template keeps its article at. Pages that show the
-    same text at a path share one vote, so neither a notice that is on every page nor a page that
-    was fetched many times can win by repetition.
-    """
+def _votes(pages: DataFrame) -> DataFrame:
+    """One row per vote, with the ``host`` and the key of the page that cast it."""
     ballot = F.arrow_udf(lambda markups: per_slice(_ballots, markups), from_arrow_type(_BALLOT))
-    votes, ranking = F.count("path"), Window.partitionBy("host").orderBy(F.desc("share"), "path")
-    path = F.max("path").alias("path")
     return (
         pages.where(_host() != "")
-        .select(_host(), ballot(or_empty("html")).alias("ballot"))
-        .select("host", F.inline_outer("ballot"))
-        .groupBy("host", "path_hash", "content")
+        .select(_host(), *_page_key(), ballot(or_empty("html")).alias("ballot"))
+        .select("host", *_PAGE_KEY, F.inline_outer("ballot"))
+        .where(F.col("path_hash").isNotNull())
+    )
+
+
+def _winners(votes: DataFrame) -> DataFrame:
+    path, in_favour = F.max("path").alias("path"), F.count("path")
+    return (
+        votes.groupBy("host", "path_hash", "content")
         .agg(path)
         .groupBy("host", "path_hash")
-        .agg(path, votes.alias("votes"), (votes / (F.count("*") + 1)).alias("share"))
+        .agg(path, in_favour.alias("votes"), (in_favour / (F.count("*") + 1)).alias("share"))
         .where((F.col("votes") >= _LEAST_VOTES) & (F.col("share") >= _LEAST_SUPPORT))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= _TEMPLATES)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
+        .select("host", "path", "share", "path_hash")
+    )
+
+
+def _overruled(votes: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per page key its best winning ``path``, unless that gives just its own best container."""
+    options = votes.select(*_PAGE_KEY, "host", "path_hash", "is_own")
+    return (
+        skew_join(options, winners, ["host", "path_hash"])
+        .groupBy(*_PAGE_KEY)
+        .agg(F.min(F.struct(-F.col("share"), "path", "is_own")).alias("choice"))
+        .where(~F.col("choice.is_own"))
+        .select(*_PAGE_KEY, "choice.path")
     )
 
 
+def _with_paths(rows: DataFrame, overruled: DataFrame) -> DataFrame:
+    """Add the ``path`` of the overruled pages to their rows, sparing the others a shuffle."""
+    if fits_broadcast(overruled):
+        return rows.join(overruled, _PAGE_KEY, "left")
+    others, suspects = BloomFilter(overruled, _PAGE_KEY).split(rows)
+    joined = skew_join(suspects, overruled, _PAGE_KEY, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def elect_paths(pages: DataFrame) -> DataFrame:
+    """A row for every winning ``path`` of every ``host``, with its ``share`` and ``path_hash``.
+
+    The share tells how often a path is the best where it occurs, so that one template's article
+    does not lose to a path that only another template keeps its article at. Pages that show the
+    same text at a path share one vote, so neither a notice that is on every page nor a page that
+    was fetched many times can win by repetition.
+    """
+    return _winners(_votes(pages))
+
+
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Add to pages with ``url`` and ``html`` their article as ``text``.
 
@@ -99,12 +137,18 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     and the blocks are joined by blank lines. ``winners`` may be the stored result of `elect_paths`
     for an earlier crawl.
 
+    Of its host's winning paths that a page has, it is read at the one with the greatest share; ties
+    go to the first in code point order.
+
     A page without a host, or without any of its host's paths, is read at its own best container.
     Null or empty html, or a page without an article, gives an empty text. Pages of any length and
     depth are read whole, and repeated rows get equal answers. The result replaces an input column
     ``text``; other columns pass through. An empty table gives an empty table.
     """
-    winners = materialize(elect_paths(pages)) if winners is None else winners
+    votes = materialize(_votes(pages))
+    winners = materialize(_winners(votes)) if winners is None else winners
+    overruled = materialize(_overruled(votes, winners))
+    release(votes)
     extract = F.arrow_udf(lambda *values: per_slice(_texts, *values), "string")
-    rows = skew_join(packed(pages, _host()), winners, ["host"], "left")
-    return unpacked(rows.withColumn("text", extract(or_empty("row.html"), "paths")), "text")
+    rows = _with_paths(packed(pages, *_page_key()), overruled)
+    return unpacked(rows.withColumn("text", extract(or_empty("row.html"), "path")), "text")

@@ -79,7 +79,8 @@ def test_the_host_overrules_pages_that_mislead(spark, any_size):
     markups = [site_page(at * 7, story, notice) for at, story in enumerate(stories)]
     table = pages(spark, [(f"https://News.example/{at}", m) for at, m in enumerate(markups)])
     assert alone(markups[5]) == notice
-    assert elect_paths(table).collect() == [("news.example", ["body div.a.b-# div.q"])]
+    winners = elect_paths(table).select("host", "path", "share")
+    assert winners.collect() == [("news.example", "body div.a.b-# div.q", 3 / 6)]
     assert [row.text for row in extract_main_text(table).orderBy("page_id").collect()] == stories
 
 
@@ -122,6 +123,22 @@ def test_many_boxes_at_one_path_of_a_page_do_not_outvote_other_pages(spark):
     assert texts_on_one_host(spark, [*markups, listing])[:4] == stories
 
 
+def test_every_template_of_a_host_keeps_its_consensus(spark, any_size):
+    stories = [text(prose(at, 400)) for at in range(3)] + ["Brief news"] * 6
+    markups = [site_page(at, story, text(prose("notice", 40))) for at, story in enumerate(stories)]
+    others = [f"Story {at}" for at in range(200)]
+    markups += [f"<article class=cat-{at // 2}>{story}" for at, story in enumerate(others)]
+    assert texts_on_one_host(spark, markups) == stories + others
+
+
+def test_stored_winners_apply_to_later_pages_of_their_own_host(spark):
+    notice = text(prose("notice", 40))
+    earlier = [("http://h/", site_page(at, text(prose(at, 400)), notice)) for at in range(3)]
+    later = [(url, site_page(9, "Brief news", notice)) for url in ("http://h/9", "http://other/9")]
+    extracted = extract_main_text(pages(spark, later), elect_paths(pages(spark, earlier)))
+    assert [row.text for row in extracted.orderBy("page_id").collect()] == ["Brief news", notice]
+
+
 def test_odd_rows(spark):
     usual = [("http://h/", f"<article><p>Story {at}</p></article>") for at in (1, 2, 2)]
     deep, long = "<div>" * 50_000 + "deep", "<article>" + "<p>word</p>" * 100_000
