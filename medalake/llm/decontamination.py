@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from medalake.llm.bloom import BloomFilter
 from medalake.llm.rows import KEY, key_columns, or_empty, packed, unpacked
-from medalake.operators.joins import skew_join
+from medalake.operators.joins import enrich, skew_join
 from medalake.workspace import materialize
 
 # So many 8-byte seeds are broadcast at most. A benchmark with more takes one scan per block.
 SEEDS_PER_BLOCK = 8_000_000
 
+# All that it takes of an item to verify a hit on one of its seeds.
+_CONTEXT = ["seed", "item_around", "item_tokens", "offset"]
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -116,45 +119,64 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: OverlapRule = OverlapRule(),
-    seeds_per_block: int = SEEDS_PER_BLOCK,
-) -> DataFrame:
-    """Per document key and ``item_id`` that overlap, the first and the last token concerned.
-
-    Items that have a passage and its surroundings in common, such as copies or a shared preamble,
-    are represented there by the smallest id, so a common passage does not multiply the rows.
-    """
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``item_id`` with each of its seeds and their `_CONTEXT`."""
     tokens, position = F.col("tokens"), F.col("position")
     span = F.lit([len(mask) for mask in rule.masks])[F.col("mask")]
-    index = materialize(
+    return (
         _seeds(benchmark.select("item_id", "text"), rule)
         .where((position + span <= tokens) & (tokens >= rule.shortest_item))
-        .groupBy(
+        .select(
+            "item_id",
             "seed",
             _around(rule).alias("item_around"),
             F.when(tokens < rule.length, tokens).alias("item_tokens"),
             F.when(tokens < rule.length, position).alias("offset"),
         )
-        .agg(F.min("item_id").alias("item_id"))
     )
+
+
+def _matches(
+    docs: DataFrame, index: DataFrame, rule: OverlapRule, seeds_per_block: int = SEEDS_PER_BLOCK
+) -> DataFrame:
+    """The documents' verified hits in an index that holds each `_CONTEXT` once."""
     blocks = max(1, math.ceil(index.count() / seeds_per_block))
     seeds = _seeds(docs.select(*key_columns(), "text"), rule)
 
     def hits(block: int) -> DataFrame:
         wanted = index.select("seed").where(F.pmod("seed", F.lit(blocks)) == block).distinct()
         found = seeds.join(F.broadcast(wanted), "seed")
-        return found.select(*KEY, "seed", position, _around(rule).alias("around"))
+        return found.select(*KEY, "seed", "position", _around(rule).alias("around"))
 
     # A passage that is quoted all over the corpus makes its few seeds hot.
     candidates = materialize(reduce(DataFrame.union, map(hits, range(blocks))))
-    return (
-        _verified(skew_join(candidates, index, ["seed"]), rule)
-        .groupBy(*KEY, "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return _verified(skew_join(candidates, index, ["seed"]), rule)
+
+
+def overlaps(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    seeds_per_block: int = SEEDS_PER_BLOCK,
+) -> DataFrame:
+    """Per document key and ``item_id`` that overlap, the first and the last token concerned.
+
+    A passage that several items have in common, such as a shared preamble, is verified once for
+    their whole group. Only a document's extent per group is then repeated for each member.
+    """
+    # The struct keeps a null id in the set.
+    contexts = materialize(
+        _item_seeds(benchmark, rule)
+        .groupBy(*_CONTEXT)
+        .agg(F.sort_array(F.collect_set(F.struct("item_id"))).alias("items"))
+        .withColumn("group", F.unhex(F.sha2(F.to_json("items"), 256)))
     )
+    members = contexts.dropDuplicates(["group"]).select("group", F.inline("items"))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    matches = _matches(docs, contexts.drop("items"), rule, seeds_per_block)
+    per_group = materialize(matches.groupBy(*KEY, "group").agg(*extent))
+    per_member = enrich(per_group, materialize(members), "group", "item_")
+    return per_member.groupBy(*KEY, "item_id").agg(*extent)
 
 
 def find_contamination(
@@ -164,7 +186,8 @@ def find_contamination(
 
     The benchmark has ``item_id`` and ``text``. Tokens are runs of letters and digits, lowercased,
     so case, punctuation and line breaks hide nothing. An overlap is ``item_id:start:end`` in
-    tokens of the document, end exclusive; several are joined by commas.
+    tokens of the document, end exclusive; several are joined by commas. Items that share a passage,
+    or their whole text, are each listed and counted.
 
     Null and empty texts overlap nothing, on either side, and long ones are searched whole. Null
     ids are ids like any other, and repeated rows each get the same answer. Other input columns are
@@ -192,6 +215,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows that `find_contamination` calls clean, with all their columns."""
-    contaminated = materialize(overlaps(docs, benchmark, rule).select(KEY))
+    index = materialize(_item_seeds(benchmark, rule).select(_CONTEXT).distinct())
+    contaminated = materialize(_matches(docs, index, rule).select(KEY).distinct())
     clean, suspects = BloomFilter(contaminated, KEY).split(packed(docs, *key_columns()))
     return unpacked(clean.unionByName(suspects.join(contaminated, KEY, "left_anti")))

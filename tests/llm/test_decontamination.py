@@ -69,6 +69,16 @@ def test_a_passage_in_half_of_the_corpus_is_found_in_every_document(spark, huge)
     assert flagged(spark, texts, [text(ITEM)]) == dict.fromkeys(range(1, 400, 2), "0:3:16")
 
 
+def test_every_item_that_shares_a_passage_is_listed(spark, any_size):
+    questions = [prose(f"question {at}", 10) for at in range(3)]
+    items = benchmark(spark, [(at, text(ITEM, own)) for at, own in zip([None, 1, 2], questions)])
+    docs = documents(spark, [text(ITEM[10:25]), text(ITEM, questions[2])])
+    assert_same_rows(
+        find_contamination(docs, items),
+        [(0, True, 3, "null:0:15,1:0:15,2:0:15"), (1, True, 3, "null:0:42,1:0:42,2:0:50")],
+    )
+
+
 def test_odd_rows(spark):
     shouted = "!! |\n".join(ITEM).upper()
     rows = [(1, None), (2, ""), (3, shouted), (3, shouted), (3, "clean"), (None, text(ITEM))]
@@ -77,8 +87,8 @@ def test_odd_rows(spark):
     assert_same_rows(
         find_contamination(docs, items),
         [(clean, False, 0, "") for clean in (1, 2, 3)]
-        + [(leaked, True, 1, "2:0:40") for leaked in (3, 3, None)]
-        + [(4, True, 1, "2:200000:200040")],
+        + [(leaked, True, 2, "2:0:40,3:0:40") for leaked in (3, 3, None)]
+        + [(4, True, 2, "2:200000:200040,3:200000:200040")],
     )
     kept = drop_contaminated(docs, items).collect()
     assert {row.text for row in kept} == {None, "", "clean"} and all(map(passed_through, kept))
