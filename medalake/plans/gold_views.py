@@ -9,6 +9,7 @@ from medalake.domain import GROUP, MEASURES
 from medalake.functions.measures import plausible
 from medalake.operators.averages import JOIN_KEY
 from medalake.operators.cleaning import normalize_text, refine
+from medalake.operators.skew import estimated_bytes
 from medalake.plans.common import FINITE_PHYSIQUE, refined_register, with_repaired_measures
 from medalake.plans.physique import distinct_measures
 from medalake.sources.dataset import Dataset
@@ -16,21 +17,42 @@ from medalake.sources.lake import GOLD, Lake
 
 CUBE = "avg_stats_cube"
 
+_SUBSETS = 2 ** len(GROUP)
+
+# The stored bytes behind one task of the cube, which holds them unpacked and once for each subset.
+_CUBE_TASK_BYTES = 4 * 2**20
+
 _AS_READ_AND_REPAIRED = replace(
     FINITE_PHYSIQUE, measures=("height", "repaired_height", "weight", "repaired_weight")
 )
 
 
+def _cube_tasks(results: DataFrame, bio: DataFrame) -> int:
+    """Among how many tasks to share the athletes, so that larger tables make no task larger.
+
+    One task per subset and shuffle partition is the most, as a source of unknown size counts as
+    huge. The copies then weigh on a task no more than the rows of any other shuffle do.
+    """
+    spark = results.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = (estimated_bytes(results) + estimated_bytes(bio)) // _CUBE_TASK_BYTES
+    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), _SUBSETS * partitions)
+    # Given the join's own number, Spark would reuse the join's partitions, and merge them.
+    return tasks + 1 if tasks == partitions else tasks
+
+
 def subtotals(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
     """The averages and the exact number of athletes for every subset of the group columns.
 
     The bits of ``rolled_up`` say which columns are left out, the first column's being the highest.
     Spark's ``cube`` would shuffle each athlete sixteen times to count them. Here an athlete is
     reduced to one row per group and shuffled once; the sixteen copies stay within the task.
+    The number of tasks is given, as Spark would size them by the rows before they are copied.
     """
     totals = FINITE_PHYSIQUE.totals_by_key(silver_results, silver_bio)
-    cells = FINITE_PHYSIQUE.per(JOIN_KEY).add_up(totals).repartition(JOIN_KEY)
-    subsets = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(GROUP))))))
+    tasks = _cube_tasks(silver_results, silver_bio)
+    cells = FINITE_PHYSIQUE.per(JOIN_KEY).add_up(totals).repartition(tasks, JOIN_KEY)
+    subsets = cells.withColumn("rolled_up", F.explode(F.lit(list(range(_SUBSETS)))))
     kept_labels = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(GROUP))

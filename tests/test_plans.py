@@ -91,6 +91,34 @@ def test_the_cube_reduces_an_athletes_rows_before_it_brings_them_together(spark,
     assert after_join.index("HashAggregate") < after_join.index("Exchange")
 
 
+def _tasks_of_the_cube(spark, athletes):
+    """How many tasks copy the rows for the subsets; 0 if Spark is free to merge them."""
+    ids = spark.range(athletes).toDF("athlete_id")
+    results = ids.selectExpr("*", "'judo' AS sport", "'gold' AS medal", "'ukr' AS country_noc")
+    bio = ids.selectExpr("*", "'female' AS sex", "'165' AS height", "'55' AS weight")
+    before_copies = plan_of(subtotals(results, bio)).partition(") Generate")[0]
+    count, origin = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", before_copies)[-1]
+    return int(count) if origin == "REPARTITION_BY_NUM" else 0
+
+
+def test_ten_times_the_athletes_give_the_cube_ten_times_the_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    assert _tasks_of_the_cube(spark, 10**8) >= 10 * _tasks_of_the_cube(spark, 10**7) > 0
+
+
+def test_the_cube_keeps_its_tasks_when_the_join_has_just_as_many(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    tasks = _tasks_of_the_cube(spark, 10**7)
+    assert tasks > 0
+    configure({"spark.sql.shuffle.partitions": str(tasks)})
+    assert _tasks_of_the_cube(spark, 10**7) >= tasks
+
+
+def test_the_cube_takes_at_most_a_task_per_subset_and_shuffle_partition(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    assert _tasks_of_the_cube(spark, 10**15) == 16 * 5
+
+
 def test_a_payload_is_parsed_once_however_often_its_fields_are_filtered(spark, awkward_dir):
     averages = published_averages(Dataset(spark, awkward_dir).messages(RESULT_TOPIC))
     assert plan_of(averages.where("sport = 'Judo'")).count("from_json(ArrayType(StructType") == 1
